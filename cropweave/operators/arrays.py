@@ -1,0 +1,46 @@
+"""Arrow list columns as flat NumPy arrays and back, for the few steps that run in Python."""
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def offsets(sizes: np.ndarray) -> np.ndarray:
+    """Where each of consecutive groups of these sizes starts, followed by their total."""
+    return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+
+
+def positions_within(sizes: np.ndarray) -> np.ndarray:
+    """0 to size - 1 for each of the sizes, one after the other."""
+    bounds = offsets(sizes)
+    return np.arange(bounds[-1]) - np.repeat(bounds[:-1], sizes)
+
+
+def flatten(lists: pa.Array, sizes: np.ndarray, missing: float) -> np.ndarray:
+    """The lists end to end, each cut or padded to its size. Nulls and padding become ``missing``."""
+    values = pc.fill_null(lists.flatten(), missing).to_numpy(zero_copy_only=False)
+    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+    if np.array_equal(lengths, sizes):
+        return values
+    kept = np.minimum(lengths, sizes)
+    within = positions_within(kept)
+    source, target = (np.repeat(offsets(counts)[:-1], kept) + within for counts in (lengths, sizes))
+    fitted = np.full(sizes.sum(), missing, values.dtype)
+    fitted[target] = values[source]
+    return fitted
+
+
+def to_lists(values: np.ndarray, sizes: np.ndarray, is_null: np.ndarray | None = None) -> pa.Array:
+    """Cut a flat array into lists of the given sizes."""
+    bounds = pa.array(offsets(sizes), pa.int32())
+    return pa.ListArray.from_arrays(bounds, pa.array(values, mask=is_null))
+
+
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, budget: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into consecutive parts whose rows' sizes add up to about the budget."""
+    firsts = np.flatnonzero(np.diff(offsets(sizes)[:-1] // budget, prepend=-1))
+    for first, stop in pairwise([*firsts, batch.num_rows]):
+        yield batch.slice(first, stop - first)
