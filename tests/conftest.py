@@ -45,11 +45,24 @@ def data_dir(request):
 
 
 @pytest.fixture
-def nothing_fits_broadcast(spark):
+def settings(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def nothing_fits_broadcast(settings):
     """Make every join take the way that it takes on large data."""
-    settings = (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for name in settings:
-        spark.conf.set(name, "-1")
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    settings({BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
