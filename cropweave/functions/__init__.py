@@ -1,6 +1,6 @@
-"""Spark SQL expressions for pixels, geometry, map projections and text.
+"""Column expressions for pixels, tiles, geometry, map projections and text.
 
-Every helper takes and returns SQL text, ready for ``selectExpr``, ``where`` or ``F.expr``. The
+Most helpers take and return SQL text, ready for ``selectExpr``, ``where`` or ``F.expr``. Their
 formulas run to hundreds of nodes; as text they read like the mathematics and reach the JVM in one
-call, where the Column API would need several calls per node.
+call. Those in :mod:`.algebra` and :mod:`.runs` build whole tiles and return Arrow UDF columns.
 """

@@ -50,9 +50,3 @@ def is_finite(value: str) -> str:
 def all_of(conditions: Iterable[str]) -> str:
     """The conjunction of the conditions."""
     return "(" + " AND ".join(conditions) + ")"
-
-
-def median(values: str) -> str:
-    """The exact median of a non-empty array of integers without nulls."""
-    middle = "(ordered[(size(ordered) - 1) div 2] + ordered[size(ordered) div 2]) / 2"
-    return let("ordered", f"sort_array({values})", middle)

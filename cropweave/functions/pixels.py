@@ -45,16 +45,6 @@ def ndvi(pixel: str = "pixel") -> str:
     return f"if({defined}, ({nir} - {red}) / ({nir} + {red}), NULL)"
 
 
-def per_pixel(value: str) -> str:
-    """A row-major array of ``value``, an expression of ``pixel``, over the whole tile."""
-    return f"transform({POSITIONS}, pixel -> {value})"
-
-
-def count_values(array: str) -> str:
-    """The number of elements that are not null."""
-    return f"size(array_compact({array}))"
-
-
 def count_equal(array: str, value: int) -> str:
     """The number of elements that equal ``value``."""
     return f"(size({array}) - size(array_remove({array}, {value})))"

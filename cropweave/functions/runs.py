@@ -1,61 +1,93 @@
-"""Scan-line rasterisation into *runs*.
+"""Scan-line rasterisation into *runs*, and tiles made from runs.
 
-A run is a struct of ``start`` and ``stop``: the row-major positions from ``start`` up to but not
-including ``stop``, all in one pixel row. A shape covers a tile with a few runs per row, so masks
-stay small and cost work in proportion to the shape's border, not its area.
+A run is the row-major positions from a start up to but not including a stop, all in one pixel row.
+The column ``runs`` is a struct of the rising arrays ``start`` and ``stop``. A shape covers a tile
+with a few runs per row, so a mask costs space and work in proportion to its border, not its area.
 """
 
-from cropweave.functions.common import clamp, let, struct
-from cropweave.functions.geometry import crossing_x, spans_height
-from cropweave.functions.pixels import PIXEL_HEIGHT, PIXEL_WIDTH, centre_x, centre_y
+from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
 
-def _nearest_row(y: str) -> str:
-    return f"int({clamp(f'(ymax - {y}) / {PIXEL_HEIGHT}', '0', 'n_rows - 1')})"
+from cropweave.functions import arrays
+from cropweave.functions.batches import Fields, TileBatch, tile_udf
+from cropweave.schema import EXTENT, typed
 
 
-def _centres_left_of(x: str) -> str:
-    """How many pixel centres of a row lie strictly left of ``x``.
+def inside_runs() -> Column:
+    """The ``runs`` of the tile's pixels whose centres lie inside the shape with these ``lines``.
 
-    Division only finds the column; comparing with its centre settles ties without rounding error.
+    Every crossing of an edge with a row's centre line switches between outside and inside. A row
+    has an even number of them, so the sorted positions of all switches pair up into runs.
     """
-    column = f"int({clamp(f'({x} - xmin) / {PIXEL_WIDTH}', '0', 'n_cols - 1')})"
-    return f"({column} + int({centre_x(column)} < {x}))"
 
+    def rasterize(tiles: TileBatch) -> Fields:
+        start, stop = np.sort(_switches(tiles)).reshape(-1, 2).T
+        start, stop = start[start < stop], stop[start < stop]
+        n_runs = np.diff(np.searchsorted(start, tiles.starts), append=len(start))
+        origin = np.repeat(tiles.starts, n_runs)
+        ends = [arrays.to_lists((end - origin).astype(np.int32), n_runs) for end in (start, stop)]
+        return {"runs": pa.StructArray.from_arrays(ends, names=["start", "stop"])}
 
-def inside_runs(edges: str) -> str:
-    """The ordered runs of the tile's pixels whose centres lie inside the shape with these edges.
+    returns = "runs struct<start: array<int>, stop: array<int>>"
+    return tile_udf(rasterize, [*EXTENT, "lines"], returns)
 
-    Every crossing of an edge with a row's centre line switches between outside and inside. A row
-    has an even number of them, so the sorted positions of all switches pair up into runs.
-    """
-    y = centre_y("row_no")
-    rows = f"""filter(sequence({_nearest_row('edge.y2')}, {_nearest_row('edge.y1')}),
-        row_no -> {spans_height('edge', y)})"""
-    switch = let("cut", crossing_x("edge", y), f"row_no * n_cols + {_centres_left_of('cut')}")
-    switches = f"flatten(transform({edges}, edge -> transform({rows}, row_no -> {switch})))"
-    run = struct(start="position", stop="switches[i + 1]")
-    paired = f"""array_compact(transform(switches, (position, i) ->
-        if((i & 1) = 0 AND position < get(switches, i + 1), {run}, NULL)))"""
-    return let("switches", f"sort_array({switches})", paired)
 
+def burnt(value: str) -> Column:
+    """The tile ``label``, holding an integer column's value within the runs, and ``n_inside``."""
 
-def pixel_count(runs: str = "runs") -> str:
-    """The number of pixels in the runs."""
-    return f"aggregate({runs}, 0, (total, run) -> total + run.stop - run.start)"
+    def burn(tiles: TileBatch) -> Fields:
+        inside = _is_inside(tiles)
+        label = tiles.to_tiles(tiles.spread(tiles.column(value)), inside)
+        return {"label": label, "n_inside": tiles.count(inside)}
 
+    return tile_udf(burn, ["runs", value], "label array<int>, n_inside int")
 
-def _fill(runs: str, values_of_run: str) -> str:
-    gap = f"array_repeat(NULL, run.start - coalesce(get({runs}, i - 1).stop, 0))"
-    rest = f"array_repeat(NULL, n_cols * n_rows - coalesce(get({runs}, size({runs}) - 1).stop, 0))"
-    return f"concat(flatten(transform({runs}, (run, i) -> concat({gap}, {values_of_run}))), {rest})"
 
+def clipped(bands: Sequence[str]) -> Column:
+    """``n_inside``, and the bands with null for nodata and for all pixels outside the runs."""
 
-def burn(value: str, runs: str = "runs") -> str:
-    """A row-major array over the whole tile: one constant within the runs and null elsewhere."""
-    return _fill(runs, f"array_repeat({value}, run.stop - run.start)")
+    def clip(tiles: TileBatch) -> Fields:
+        inside = _is_inside(tiles)
+        cut = {b: tiles.to_tiles(tiles.readings(b), inside & tiles.is_valid([b])) for b in bands}
+        return {"n_inside": tiles.count(inside), **cut}
 
+    return tile_udf(clip, ["runs", "nodata", *bands], f"n_inside int, {typed(bands, 'array<int>')}")
 
-def clip(value: str, runs: str = "runs") -> str:
-    """A row-major array over the whole tile: an expression of ``pixel`` in the runs, else null."""
-    return _fill(runs, f"transform(sequence(run.start, run.stop - 1), pixel -> {value})")
+
+def _is_inside(tiles: TileBatch) -> np.ndarray:
+    starts, stops = tiles.rows["runs"].flatten()
+    origin = np.repeat(tiles.starts, arrays.lengths(starts))
+    start, stop = (origin + ends.flatten().to_numpy() for ends in (starts, stops))
+    return arrays.within_runs(start, stop, tiles.sizes.sum())
+
+
+def _switches(tiles: TileBatch) -> np.ndarray:
+    """For each crossing, the position in the batch of the first pixel that is not left of it.
+
+    Division only finds the row or column of a coordinate. Comparing with that pixel's centre then
+    settles ties without rounding error.
+    """
+    xmin, ymin, xmax, ymax = map(tiles.column, EXTENT)
+    pixel_width, pixel_height = (xmax - xmin) / tiles.widths, (ymax - ymin) / tiles.heights
+    lines = tiles.rows["lines"].flatten()
+    x, y = (axis.to_numpy() for axis in lines.flatten().flatten())
+    line = arrays.owners(arrays.lengths(lines))
+    tile = arrays.owners(arrays.lengths(tiles.rows["lines"]))[line]
+
+    row = np.clip((ymax[tile] - y) / pixel_height[tile], 0, tiles.heights[tile] - 1).astype(int)
+    rows_above = row + (ymax[tile] - (row + 0.5) * pixel_height[tile] >= y)
+    edge = np.flatnonzero((line[:-1] == line[1:]) & (rows_above[:-1] != rows_above[1:]))
+    # Going from the lower end gives two neighbours bit-identical crossings on a shared border.
+    falls = y[edge] > y[edge + 1]
+    n_crossed = np.abs(rows_above[edge] - rows_above[edge + 1])
+    low, high = np.repeat(edge + falls, n_crossed), np.repeat(edge + ~falls, n_crossed)
+
+    tile, row = tile[low], rows_above[high] + arrays.positions_within(n_crossed)
+    height = ymax[tile] - (row + 0.5) * pixel_height[tile]
+    cut = x[low] + (height - y[low]) * (x[high] - x[low]) / (y[high] - y[low])
+    column = np.clip((cut - xmin[tile]) / pixel_width[tile], 0, tiles.widths[tile] - 1).astype(int)
+    columns_left = column + (xmin[tile] + (column + 0.5) * pixel_width[tile] < cut)
+    return tiles.starts[tile] + row * tiles.widths[tile] + columns_left

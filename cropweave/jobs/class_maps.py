@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropweave.functions import pixels
-from cropweave.ml.forest import CLASS_TILE, Forest, score_tiles
+from cropweave.ml.forest import Forest, score_tiles
 from cropweave.operators.tiles import tile_pixels
 from cropweave.schema import BANDS, OTHER, SOY
 from cropweave.sources import raster
@@ -12,11 +12,13 @@ from cropweave.sources import raster
 CLASS_NODATA = 255
 
 
-def export_class_maps(scene_files: DataFrame, forest: Forest, output: str) -> None:
-    """Write a one-band map for each readable eight-band scene, on its grid and under its path."""
-    tiles = raster.cut_tiles(raster.readable(raster.inspect_images(scene_files), len(BANDS)))
-    classes = score_tiles(tiles, forest).withColumn("crop_class", F.expr(CLASS_TILE))
-    raster.write_rasters(classes, "crop_class", output, CLASS_NODATA)
+def export_class_maps(inspected: DataFrame, forest: Forest, output: str) -> None:
+    """Write a one-band map for each readable eight-band scene, on its grid and under its path.
+
+    ``inspected`` lists the scenes as :func:`cropweave.sources.raster.inspect_images` does.
+    """
+    tiles = raster.cut_tiles(raster.readable(inspected, len(BANDS)))
+    raster.write_rasters(score_tiles(tiles, forest), "prediction", output, CLASS_NODATA)
 
 
 def describe_class_maps(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from cropweave.jobs.download import fetch_missing
 from cropweave.jobs.ingest import ingest_masks, ingest_scenes
 from cropweave.ml.crop_model import CropModel, train_crop_model
-from cropweave.ml.forest import CLASS_TILE, score_tiles
+from cropweave.ml.forest import score_tiles
 from cropweave.operators.labelling import training_shapes, valid_masked_pixels
 from cropweave.operators.manifest import wanted_scenes
 from cropweave.operators.overlay import contact_masks, covered_tiles
@@ -33,7 +33,7 @@ def classify_crops(
     The new folder ``output`` receives:
 
     * ``masks`` and ``scenes``: the ingested polygons and tiles, each with its quarantine;
-    * ``model`` and ``confusion_matrix``: the Spark ML forest and its test counts;
+    * ``forest_nodes``, ``evaluation`` and ``confusion_matrix``: the forest and its test;
     * ``predictions``: a class tile for every tile that meets a labelled polygon.
     """
     features = ingest_masks(spark, mask_folder, f"{output}/masks").table
@@ -44,11 +44,11 @@ def classify_crops(
     shapes = training_shapes(features.withColumnRenamed("path", "mask_path"), _FEATURE_KEY)
     masks = contact_masks(tiles, shapes)
     labelled = valid_masked_pixels(tiles, masks, [*_TILE_KEY, *_FEATURE_KEY, "label"])
-    model = train_crop_model(labelled, [*_TILE_KEY, *_FEATURE_KEY, *PIXEL_INDEX], f"{output}/model")
+    model = train_crop_model(labelled, [*_TILE_KEY, *_FEATURE_KEY, *PIXEL_INDEX])
+    model.save(output)
     write_table(model.confusion_matrix, f"{output}/confusion_matrix")
 
     if model.forest:
         scored = score_tiles(covered_tiles(tiles, masks), model.forest)
-        predictions = scored.selectExpr(*_TILE_KEY, *GRID, f"{CLASS_TILE} AS prediction")
-        write_table(predictions, f"{output}/predictions")
+        write_table(scored.select(*_TILE_KEY, *GRID, "prediction"), f"{output}/predictions")
     return model

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cropweave.operators.manifest import wanted_scenes
+from cropweave.operators.materialize import checkpointed
 from cropweave.session import task_count
 from cropweave.sources import files, raster
 from cropweave.sources.archive import Archive, FetchError
@@ -77,7 +78,8 @@ def fetch_missing(
             entries = [scene | _fetch(scene, archive, folder, tries) for scene in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(entries, _LOG_ENTRY)
 
-    spread = missing.repartition(connections or task_count(spark), "path")
+    # Fixed before the first request: a listing repeated after a failure would show this run's files.
+    spread = checkpointed(missing).repartition(connections or task_count(spark), "path")
     requests = spread.mapInArrow(fetch, from_arrow_schema(_LOG_ENTRY))
     log.append(requests.withColumn("run_no", F.lit(run_no)), run_no)
     return log.read().where(f"run_no = {run_no}")

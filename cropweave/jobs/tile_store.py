@@ -14,7 +14,7 @@ class TileStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = BatchTable(spark, folder, merge=current_tiles, compact_after=None)
+        self._table = BatchTable(spark, folder, merge=current_tiles, compacts_itself=False)
 
     def upsert(self, deliveries: DataFrame) -> None:
         """Merge a batch of deliveries, all or nothing."""

@@ -1,24 +1,27 @@
 """Training Spark ML classifiers on labelled pixels, repeatably."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropweave.functions.sampling import SEED, random_split
 from cropweave.ml.forest import LEAF, Forest
+from cropweave.ml.spectra import BINS, Spectra
+from cropweave.operators.tiles import assemble_tiles, drop_nodata, explode_tiles
 from cropweave.schema import BANDS, CLASSES, SOY
 from cropweave.session import new_work_folder
-from cropweave.sources.tables import write_table
+
+IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
 
 # Training partitions follow from the row count alone, so a model does not depend on the cluster.
-_FEWEST_ROWS_PER_TASK = 10_000
+_FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 1_000_000
 _PREFERRED_TASKS = 8
 
@@ -26,24 +29,8 @@ _PREFERRED_TASKS = 8
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
 
 
-@dataclass(frozen=True)
-class SplitRows:
-    """Stored labelled rows with a ``split`` column, and how many of them are for training."""
-
-    rows: DataFrame
-    n_train: int
-
-    @property
-    def train(self) -> DataFrame:
-        return self.rows.where("split = 'train'")
-
-    @property
-    def test(self) -> DataFrame:
-        return self.rows.where("split = 'test'")
-
-
 class FittedNode(NamedTuple):
-    """A node of a fitted tree, with the weight of the training rows that reached it."""
+    """A node of a fitted tree, with the weight of the training pixels that reached it."""
 
     tree_no: int
     node_no: int
@@ -57,57 +44,39 @@ class FittedNode(NamedTuple):
         return self.n_soy / self.n_rows if self.n_rows else 0.5
 
 
-def store_rows(
-    rows: DataFrame, counted: str = "true", partition_by: str | None = None
-) -> tuple[DataFrame, int]:
-    """Write rows that will be read many times to the shared folder, and count some of them."""
-    stored = write_table(rows, new_work_folder(rows.sparkSession, "training-rows"), partition_by)
-    return stored, stored.where(counted).count()
+def with_split(labelled: DataFrame, key: Sequence[str], test_share: float = 0.2) -> DataFrame:
+    """Add ``split``: 'test' for a random share of the rows, chosen by their key, else 'train'."""
+    return labelled.selectExpr("*", f"{random_split(key, test_share)} AS split")
 
 
-def split_rows(
-    labelled: DataFrame,
-    key: Sequence[str],
-    test_share: float = 0.2,
-    seed: int = SEED,
-    partition_by: str | None = None,
-) -> SplitRows:
-    """Hold out a random share of the labelled rows, chosen by their key."""
-    drawn = labelled.selectExpr("*", f"{random_split(key, test_share, seed)} AS split")
-    return SplitRows(*store_rows(drawn, "split = 'train'", partition_by))
+def with_features(pixel_rows: DataFrame) -> DataFrame:
+    """Add the eight bands as the vector ``features``, and type ``label`` as Spark ML wants it."""
+    label = F.col("label").cast("double").alias("label", metadata=_LABEL_METADATA)
+    features = array_to_vector(F.array(*BANDS).cast("array<double>")).alias("features")
+    return pixel_rows.select(*pixel_rows.drop("label").columns, label, features)
 
 
-@contextmanager
-def in_fixed_order(rows: DataFrame, key: Sequence[str], n_rows: int) -> Iterator[DataFrame]:
-    """The rows, cached, evenly spread and in an order that depends on their keys alone.
+def fit_classifier(classifier: Estimator, labelled: DataFrame) -> PipelineModel | None:
+    """Fit any Spark ML classifier to ``label`` and the eight bands; None without rows.
 
-    Spark ML seeds its sampling per partition, so a seed fixes a model only if the layout is fixed.
+    The model takes rows with the band columns and adds ``prediction``. For trees and forests,
+    :func:`fit_trees` is faster.
     """
-    n_tasks = max(
-        min(n_rows // _FEWEST_ROWS_PER_TASK, _PREFERRED_TASKS), n_rows // _MOST_ROWS_PER_TASK + 1
-    )
-    hashed = rows.withColumn("_order", F.xxhash64(*key)).drop(*key)
-    ordered = hashed.repartition(n_tasks, "_order").sortWithinPartitions("_order").drop("_order")
-    ordered.persist()
-    try:
-        yield ordered
-    finally:
-        ordered.unpersist()
+    if labelled.isEmpty():
+        return None
+    assembler = VectorAssembler(inputCols=list(BANDS), outputCol="features")
+    return PipelineModel([assembler, classifier.fit(with_features(labelled))])
 
 
-def fit_classifier(
-    classifier: Estimator, rows: DataFrame, key: Sequence[str], n_rows: int
-) -> PipelineModel:
-    """Fit any Spark ML classifier to the ``label`` and the eight bands of at least one row.
+def classify_tiles(tiles: DataFrame, model: Model, key: Sequence[str] = ("tile_id",)) -> DataFrame:
+    """Apply a model from :func:`fit_classifier` to all valid pixels, giving tiles of ``prediction``.
 
-    The model that is returned takes rows with the band columns and adds ``prediction``.
+    Tiles without a valid pixel give no row. A forest is applied faster, and without a shuffle, by
+    :func:`cropweave.ml.forest.score_tiles`.
     """
-    assembler = VectorAssembler(inputCols=list(BANDS), outputCol="features")
-    with in_fixed_order(rows.selectExpr(*key, "label", *BANDS), key, n_rows) as ordered:
-        examples = assembler.transform(ordered).select(
-            F.col("label").cast("double").alias("label", metadata=_LABEL_METADATA), "features"
-        )
-        return PipelineModel([assembler, classifier.fit(examples)])
+    valid = drop_nodata(explode_tiles(tiles, [*key, "n_cols", "n_rows"]))
+    classes = model.transform(valid).withColumn("prediction", F.expr("int(prediction)"))
+    return assemble_tiles(classes, key, ["prediction"]).withColumnRenamed("n_filled", "n_scored")
 
 
 def crop_forest(max_depth: int = 5) -> RandomForestClassifier:
@@ -115,29 +84,67 @@ def crop_forest(max_depth: int = 5) -> RandomForestClassifier:
     return RandomForestClassifier(numTrees=20, maxDepth=max_depth, impurity="gini", seed=SEED)
 
 
-def fitted_nodes(spark: SparkSession, model: PipelineModel, folder: str) -> list[FittedNode]:
-    """Save a fitted tree or forest in a new folder and read its nodes back, numbered from 1."""
-    model.stages[-1].write().save(folder)
+def fit_trees(classifier: Estimator, spectra: Spectra) -> Model | None:
+    """Fit a Spark ML tree or forest to tallied pixels; None without any.
+
+    Spark ML seeds its sampling per partition, so the rows are laid out in a way that depends on
+    their values alone. The same pixels then give the same model on any cluster and after any retry.
+    """
+    n_rows = spectra.tallies.count()
+    if not n_rows:
+        return None
+    n_tasks = max(
+        min(n_rows // _FEWEST_ROWS_PER_TASK, _PREFERRED_TASKS), n_rows // _MOST_ROWS_PER_TASK + 1
+    )
+    ordered = (
+        spectra.tallies.select("spectrum", "label", "n")
+        .repartition(n_tasks, "spectrum")
+        .sortWithinPartitions("spectrum", "label", "n")
+    )
+    # A bootstrap sample misses a third of the rows, so a frequent spectrum is shared among several.
+    examples = (
+        replace(spectra, tallies=ordered)
+        .as_pixels()
+        .selectExpr("*", "int(log(4, n)) + 1 AS n_parts")
+        .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+        .selectExpr("label", *BANDS, "(n + part) div n_parts AS weight")
+    )
+    # Spark ML keeps one further bin for the value 0.
+    weighted = {classifier.weightCol: "weight", classifier.maxBins: BINS + 1}
+    return classifier.fit(with_features(examples), weighted)
+
+
+def grow_nodes(classifier: Estimator, spectra: Spectra) -> list[FittedNode]:
+    """Fit a tree or forest and list its nodes, numbered from 1, with thresholds for raw pixels."""
+    model = fit_trees(classifier, spectra)
+    if model is None:
+        return []
+    # The saved form is the only one in which PySpark shows a model's nodes.
+    spark = spectra.tallies.sparkSession
+    folder = new_work_folder(spark, "trees")
+    model.write().save(folder)
     saved = spark.read.parquet(f"{folder}/data")
     is_forest = "nodeData" in saved.columns
     saved = saved.selectExpr(*(("treeID", "nodeData.*") if is_forest else ("0 AS treeID", "*")))
-    by_id = {(row.treeID, row.id): row for row in saved.collect()}
+    by_id = {(row["treeID"], row["id"]): row for row in saved.toArrow().to_pylist()}
 
     def walk(tree_no: int, node_id: int, node_no: int) -> Iterator[FittedNode]:
         row = by_id[tree_no, node_id]
-        weights = (sum(row.impurityStats), row.impurityStats[SOY])
-        if row.leftChild < 0:
+        weights = (sum(row["impurityStats"]), row["impurityStats"][SOY])
+        if row["leftChild"] < 0:
             yield FittedNode(tree_no, node_no, LEAF, 0.0, *weights)
             return
-        threshold = row.split.leftCategoriesOrThreshold[0]
-        yield FittedNode(tree_no, node_no, row.split.featureIndex, threshold, *weights)
-        yield from walk(tree_no, row.leftChild, 2 * node_no)
-        yield from walk(tree_no, row.rightChild, 2 * node_no + 1)
+        band_no = row["split"]["featureIndex"]
+        threshold = spectra.bins[band_no].cut_at(row["split"]["leftCategoriesOrThreshold"][0])
+        yield FittedNode(tree_no, node_no, band_no, threshold, *weights)
+        yield from walk(tree_no, row["leftChild"], 2 * node_no)
+        yield from walk(tree_no, row["rightChild"], 2 * node_no + 1)
 
     tree_numbers = sorted({tree_no for tree_no, _ in by_id})
     return [node for tree_no in tree_numbers for node in walk(tree_no, 0, 1)]
 
 
-def to_forest(spark: SparkSession, model: PipelineModel, folder: str | None = None) -> Forest:
-    """A fitted forest in the form that scores whole tiles. It predicts the same classes."""
-    return Forest.from_rows(fitted_nodes(spark, model, folder or new_work_folder(spark, "forest")))
+def grow_forest(spectra: Spectra, max_depth: int = 5) -> Forest | None:
+    """The standard crop classifier, in the form that scores whole tiles; None without pixels."""
+    nodes = grow_nodes(crop_forest(max_depth), spectra)
+    return Forest.from_rows(nodes) if nodes else None

@@ -9,13 +9,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropweave.functions.common import double
-from cropweave.functions.sampling import SEED
-from cropweave.ml.classifiers import in_fixed_order, store_rows
+from cropweave.functions.common import aliased, double
+from cropweave.functions.sampling import SEED, uniform
+from cropweave.operators.materialize import checkpointed
 
 # Centres are final once moving them to their means would lower the error by less than this share.
 SETTLED = 0.005
-_SEEDING_ITERATIONS = 5
+_SEEDING_ROWS = 50_000
+_SEEDING_TASKS = 4
 
 Centre = tuple[float, ...]
 
@@ -32,27 +33,39 @@ class Cluster(NamedTuple):
 def k_means(rows: DataFrame, key: Sequence[str], columns: Sequence[str], k: int) -> list[Cluster]:
     """Cluster all rows around k centres, in rising order of centre.
 
-    Spark ML finds the first centres. It stops by iteration count and may return too few, so Lloyd
-    steps follow until the error has settled and no centre is idle. There are fewer than k centres
-    only if there are fewer distinct rows.
+    Lloyd steps over all rows go on until the error has settled and no centre is idle. They start
+    from good centres, so one or two usually do. There are fewer than k centres only if there are
+    fewer distinct rows. ``key`` identifies a row and makes the result repeatable.
     """
-    stored, n_rows = store_rows(rows.selectExpr(*key, *columns))
+    n_rows = rows.count()
     if not n_rows:
         return []
-    with in_fixed_order(stored, key, n_rows) as points:
-        vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(points)
-        model = KMeans(k=k, maxIter=_SEEDING_ITERATIONS, seed=SEED).fit(vectors)
-        centres = {tuple(centre.tolist()) for centre in model.clusterCenters()}
-        while True:
-            clusters = _assign(points, columns, sorted(centres))
-            error = sum(cluster.sse for cluster in clusters)
-            if len(clusters) < k and error > 0:
-                centres = {cluster.centre for cluster in clusters}
-                centres.add(_farthest(points, columns, sorted(centres)))
-            elif sum(map(_gain_from_moving, clusters)) > SETTLED * error:
-                centres = {cluster.mean for cluster in clusters}
-            else:
-                return clusters
+    centres = _first_centres(rows, key, columns, k, share=_SEEDING_ROWS / n_rows)
+    while True:
+        clusters = _assign(rows, columns, sorted(centres))
+        error = sum(cluster.sse for cluster in clusters)
+        if len(clusters) < k and error > 0:
+            centres = {cluster.centre for cluster in clusters}
+            centres.add(_farthest(rows, columns, sorted(centres)))
+        elif sum(map(_gain_from_moving, clusters)) > SETTLED * error:
+            centres = {cluster.mean for cluster in clusters}
+        else:
+            return clusters
+
+
+def _first_centres(
+    rows: DataFrame, key: Sequence[str], columns: Sequence[str], k: int, share: float
+) -> set[Centre]:
+    """The centres that Spark ML finds in a random share of the rows, laid out in a fixed order."""
+    drawn = checkpointed(
+        rows.selectExpr(*columns, f"{uniform(key)} AS draw")
+        .where(F.col("draw") < share)
+        .repartition(_SEEDING_TASKS, "draw")
+        .sortWithinPartitions("draw")
+    )
+    vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(drawn)
+    model = KMeans(k=k, maxIter=10, seed=SEED).fit(vectors)
+    return {tuple(centre.tolist()) for centre in model.clusterCenters()}
 
 
 def _gain_from_moving(cluster: Cluster) -> float:
@@ -64,11 +77,12 @@ def _with_nearest(points: DataFrame, columns: Sequence[str], centres: list[Centr
         gaps = [f"({name} - {double(value)})" for name, value in zip(columns, centre)]
         return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    distances = f"array({', '.join(map(squared_distance, centres))}) AS distances"
-    return points.selectExpr("*", distances).selectExpr(
-        *columns,
-        "array_min(distances) AS distance",
-        "array_position(distances, array_min(distances)) - 1 AS nearest",
+    distances = {f"to_{i}": squared_distance(centre) for i, centre in enumerate(centres)}
+    cases = " ".join(f"WHEN {name} THEN {i}" for i, name in enumerate(distances))
+    return (
+        points.selectExpr(*columns, *aliased(distances))
+        .selectExpr("*", f"least(double('Infinity'), {', '.join(distances)}) AS distance")
+        .selectExpr(*columns, "distance", f"CASE distance {cases} END AS nearest")
     )
 
 

@@ -1,17 +1,19 @@
 """Training the crop forest on a random part of the labelled pixels and testing it on the rest."""
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropweave.ml.classifiers import crop_forest, fit_classifier, split_rows, to_forest
-from cropweave.ml.forest import Forest
+from cropweave.ml.classifiers import IS_TEST, IS_TRAIN, grow_forest, with_split
+from cropweave.ml.forest import Forest, pixel_class
 from cropweave.ml.metrics import confusion_table
-from cropweave.schema import BANDS, CLASSES
-from cropweave.sources.tables import small_table
+from cropweave.ml.spectra import tally_spectra
+from cropweave.schema import CLASSES
+from cropweave.sources.tables import small_table, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -35,27 +37,30 @@ class CropModel:
         """The test counts with sorted predictions as rows and labels as columns."""
         return confusion_table(self.evaluation.where("n_test > 0"), weight="n_test")
 
+    def save(self, folder: str) -> None:
+        """Write the tables ``evaluation`` and, if there is a forest, ``forest_nodes``."""
+        write_table(self.evaluation, f"{folder}/evaluation")
+        if self.forest:
+            write_table(self.forest.to_table(self.evaluation.sparkSession), f"{folder}/forest_nodes")
 
-def train_crop_model(
-    labelled: DataFrame, key: Sequence[str], model_folder: str | None = None
-) -> CropModel:
+
+def train_crop_model(labelled: DataFrame, key: Sequence[str]) -> CropModel:
     """Train on 80 percent of the labelled rows, whose ``key`` is unique, and log the accuracy."""
-    spark = labelled.sparkSession
-    split = split_rows(labelled.select(*key, "label", *BANDS), key)
-    forest, confusion = None, {}
-    if split.n_train:
-        model = fit_classifier(crop_forest(), split.train, key, split.n_train)
-        forest = to_forest(spark, model, model_folder)
-        tested = model.transform(split.test).groupBy("label", F.expr("int(prediction)")).count()
-        confusion = {(label, prediction): n for label, prediction, n in tested.collect()}
-
-    n_correct = sum(confusion.get((label, label), 0) for label in CLASSES)
-    accuracy = n_correct / sum(confusion.values()) if confusion else None
-    logger.info("Accuracy on %d held-out pixels: %s", sum(confusion.values()), accuracy)
-    label_rows = dict(split.rows.groupBy("label").count().collect())
+    spectra = tally_spectra(with_split(labelled, key), by=["split"], bins_from=IS_TRAIN)
+    forest = grow_forest(spectra.where(IS_TRAIN))
+    confusion = Counter()
+    if forest:
+        tested = spectra.where(IS_TEST).as_pixels().withColumn("prediction", pixel_class(forest))
+        counts = tested.groupBy("label", "prediction").agg(F.sum("n")).collect()
+        confusion.update({(label, prediction): n for label, prediction, n in counts})
+
+    n_correct = sum(confusion[label, label] for label in CLASSES)
+    accuracy = n_correct / confusion.total() if confusion else None
+    logger.info("Accuracy on %d held-out pixels: %s", confusion.total(), accuracy)
+    label_rows = Counter(dict(spectra.tallies.groupBy("label").agg(F.sum("n")).collect()))
     evaluation = [
-        (label, prediction, label_rows.get(label, 0), confusion.get((label, prediction), 0), accuracy)
+        (label, prediction, label_rows[label], confusion[label, prediction], accuracy)
         for label in CLASSES
         for prediction in CLASSES
     ]
-    return CropModel(forest, accuracy, small_table(spark, evaluation, _EVALUATION))
+    return CropModel(forest, accuracy, small_table(labelled.sparkSession, evaluation, _EVALUATION))

@@ -1,7 +1,7 @@
 """A two-class random forest as a table of nodes, and scoring imagery with it.
 
 Tiles are scored where they lie, a batch at a time, without being exploded and reassembled. That is
-one of the few steps in Python: as SQL, twenty trees exceed the size of method that the JVM compiles.
+done with NumPy: as SQL, twenty trees exceed the size of method that the JVM compiles.
 """
 
 from collections.abc import Iterable
@@ -10,16 +10,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropweave.functions import pixels
-from cropweave.operators import arrays
+from cropweave.functions.batches import Fields, TileBatch, tile_udf
 from cropweave.operators.materialize import collect_small
+from cropweave.operators.tiles import with_fields
 from cropweave.schema import BANDS
+from cropweave.sources.tables import TABLE_SCHEMAS, small_table
 
 LEAF = -1
+# A pixel is soy if its score is above this.
+SOY_ABOVE = 0.5
 MAX_NODES = 500_000
 # Pixels scored at a time, few enough for the working arrays to stay in the processor's cache.
 _CHUNK = 65_536
@@ -58,6 +61,11 @@ class Forest:
             trees.setdefault(row.tree_no, {})[row.node_no] = node
         return cls(tuple(trees[tree_no] for tree_no in sorted(trees)))
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The table that :meth:`from_table` loads."""
+        nodes = [(i, no, *node) for i, tree in enumerate(self.trees) for no, node in tree.items()]
+        return small_table(spark, nodes, TABLE_SCHEMAS["forest_nodes"])
+
     def cut_to_depth(self, max_depth: int) -> "Forest":
         """The forest as it stood when its trees had grown ``max_depth`` levels of splits."""
         first_leaf = 2**max_depth
@@ -112,42 +120,39 @@ def _leaf_numbers(tree: Tree, number: int, values: np.ndarray, shares: list[floa
     return right + _goes_left(node, values).view(np.uint8) * (left - right)
 
 
-def predicted_class(score: str) -> str:
-    """SQL for the class of a score: 1 above one half, else 0, and null for null."""
-    return f"int({score} > 0.5D)"
-
-
 # SQL for tiles that have been through score_tiles.
 PIXEL_SCORE = pixels.element("score")
-PIXEL_CLASS = predicted_class(PIXEL_SCORE)
-IS_SCORED = f"{PIXEL_SCORE} IS NOT NULL"
-IS_SCORED_AND_CLEAR = f"({IS_SCORED} AND {pixels.is_cloud_free()})"
-CLASS_TILE = f"transform(score, value -> {predicted_class('value')})"
+PIXEL_CLASS = pixels.element("prediction")
+IS_SCORED = f"{PIXEL_CLASS} IS NOT NULL"
+
 
+def score_tiles(tiles: DataFrame, forest: Forest, clear_only: bool = False) -> DataFrame:
+    """Add the tiles ``score`` and ``prediction``, and the counts ``n_scored`` and ``n_soy``.
 
-def score_tiles(tiles: DataFrame, forest: Forest) -> DataFrame:
-    """Add ``score``, a row-major array that is null wherever a pixel is not valid."""
+    Both tiles are null wherever a pixel is not valid or, with ``clear_only``, not clear.
+    """
 
-    @F.arrow_udf("array<double>")
-    def forest_scores(n_pixels: pa.Array, nodata: pa.Array, *bands: pa.Array) -> pa.Array:
-        sizes = n_pixels.to_numpy()
-        marks = np.repeat(pc.fill_null(nodata, -1).to_numpy(), sizes)
-        values = np.empty((len(bands), len(marks)), np.uint16)
-        invalid = np.full(len(marks), not forest.trees)
-        for band_no, band in enumerate(bands):
-            readings = arrays.flatten(band, sizes, missing=-1)
-            invalid |= (readings < 0) | (readings == marks)
-            values[band_no] = readings
-        return arrays.to_lists(forest.scores(values), sizes, invalid)
+    def forest_scores(batch: TileBatch) -> Fields:
+        scored = batch.is_clear() if clear_only else batch.is_valid()
+        scores = forest.scores(np.stack([batch.readings(band) for band in BANDS]))
+        is_soy = scored & (scores > SOY_ABOVE)
+        return {
+            "score": batch.to_tiles(scores, scored),
+            "prediction": batch.to_tiles(is_soy.astype(np.int32), scored),
+            "n_scored": batch.count(scored),
+            "n_soy": batch.count(is_soy),
+        }
 
-    return tiles.withColumn("score", forest_scores(F.expr("n_cols * n_rows"), "nodata", *BANDS))
+    returns = "score array<double>, prediction array<int>, n_scored int, n_soy int"
+    return with_fields(tiles, tile_udf(forest_scores, ["nodata", *BANDS], returns))
 
 
-def pixel_score(forest: Forest) -> Column:
-    """The score of a row that holds the eight bands of one valid pixel."""
+def pixel_class(forest: Forest) -> Column:
+    """The predicted class of a row that holds the eight bands of one valid pixel."""
 
-    @F.arrow_udf("double")
-    def forest_score(*bands: pa.Array) -> pa.Array:
-        return pa.array(forest.scores(np.stack([band.to_numpy() for band in bands])))
+    @F.arrow_udf("int")
+    def forest_class(*bands: pa.Array) -> pa.Array:
+        scores = forest.scores(np.stack([band.to_numpy() for band in bands]))
+        return pa.array((scores > SOY_ABOVE).astype(np.int32))
 
-    return forest_score(*BANDS)
+    return forest_class(*BANDS)

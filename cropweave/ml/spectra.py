@@ -1,0 +1,101 @@
+"""Labelled pixels, reduced to what a tree learner can tell apart.
+
+Spark ML sorts each band into 32 bins and splits only between bins, but it keeps every row in memory
+and visits it once per tree and level. Here the binning comes first, so pixels that agree in all
+bins and in their label become one weighted row. Every pixel still counts, yet the number of rows
+levels off as the imagery grows.
+"""
+
+from bisect import bisect_right
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from math import ceil, floor, inf
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cropweave.operators.statistics import band_histograms
+from cropweave.schema import BANDS
+from cropweave.session import new_work_folder
+from cropweave.sources.tables import write_table
+
+_BITS = 5
+BINS = 2**_BITS
+
+
+@dataclass(frozen=True)
+class Bins:
+    """The rising ``cuts`` between the bins of a band. None of them is a whole number."""
+
+    cuts: tuple[float, ...]
+
+    @classmethod
+    def of_histogram(cls, values: np.ndarray, counts: np.ndarray) -> "Bins":
+        """A bin for each of the rising values or, if there are too many, bins of about equal count."""
+        last = np.arange(len(values))
+        if len(values) > BINS:
+            last = np.searchsorted(np.cumsum(counts), counts.sum() * np.arange(1, BINS) / BINS)
+        last = np.unique(last[last < len(values) - 1])
+        return cls(tuple(((values[last] + values[last + 1]) // 2 + 0.5).tolist()) or (0.5,))
+
+    @property
+    def stand_ins(self) -> list[int]:
+        """One value from each bin."""
+        return [*map(floor, self.cuts), ceil(self.cuts[-1])]
+
+    def cut_at(self, threshold: float) -> float:
+        """The cut that divides all values in the way that a threshold divides the stand-ins."""
+        return self.cuts[bisect_right(self.stand_ins, threshold) - 1]
+
+
+@dataclass(frozen=True)
+class Spectra:
+    """``tallies`` has the pixel count ``n`` per ``label`` and ``spectrum``, which packs eight bins."""
+
+    tallies: DataFrame
+    bins: tuple[Bins, ...]
+
+    def where(self, condition: Column | str) -> "Spectra":
+        """The tallies that meet a condition."""
+        return replace(self, tallies=self.tallies.where(condition))
+
+    def as_pixels(self) -> DataFrame:
+        """The tallies with a column per band, which holds the stand-in of its bin."""
+
+        def stand_in(band_no: int) -> str:
+            bin_no = f"int(shiftright(spectrum, {_BITS * band_no}) & {BINS - 1})"
+            return f"array{tuple(self.bins[band_no].stand_ins)!r}[{bin_no}] AS {BANDS[band_no]}"
+
+        return self.tallies.selectExpr("*", *map(stand_in, range(len(BANDS))))
+
+
+def tally_spectra(
+    labelled: DataFrame,
+    by: Sequence[str] = (),
+    bins_from: str = "true",
+    partition_by: str | None = None,
+) -> Spectra:
+    """Count labelled pixels, keeping the columns ``by`` apart, and store the counts.
+
+    The bins are fitted to the band values of the rows that meet the condition ``bins_from``.
+    """
+    histograms = band_histograms(labelled.where(bins_from), bands=BANDS).toArrow().sort_by("value")
+    band_nos, values, counts = (histograms[name].to_numpy() for name in ("band_no", "value", "n"))
+    bins = tuple(
+        Bins.of_histogram(values[band_nos == i], counts[band_nos == i]) for i in range(len(BANDS))
+    )
+    bucketizer = Bucketizer(
+        splitsArray=[[-inf, *band.cuts, inf] for band in bins],
+        inputCols=list(BANDS),
+        outputCols=[f"{band}_bin" for band in BANDS],
+    )
+    packed = [f"shiftleft(bigint({band}_bin), {_BITS * i})" for i, band in enumerate(BANDS)]
+    tallies = (
+        bucketizer.transform(labelled)
+        .groupBy(*by, "label", F.expr(f"{' | '.join(packed)} AS spectrum"))
+        .agg(F.expr("count(*) AS n"))
+    )
+    folder = new_work_folder(labelled.sparkSession, "spectra")
+    return Spectra(write_table(tallies, folder, partition_by), bins)

@@ -1,31 +1,29 @@
-"""A forest's verdicts within polygons. Each tile under a polygon is scored once; others not at all."""
+"""A forest's verdicts within polygons. Only tiles under a polygon are scored, each of them once."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropweave.ml.forest import (
-    IS_SCORED,
-    IS_SCORED_AND_CLEAR,
-    PIXEL_CLASS,
-    PIXEL_SCORE,
-    Forest,
-    score_tiles,
-)
+from cropweave.functions import pixels
+from cropweave.ml.forest import IS_SCORED, PIXEL_CLASS, PIXEL_SCORE, Forest, score_tiles
+from cropweave.operators import overlay
 from cropweave.operators.labelling import training_shapes
-from cropweave.operators.overlay import covered_tiles, masked_runs, pixel_masks, run_pixels
+from cropweave.schema import OTHER, SOY
 
 
-def scored_runs(tiles: DataFrame, shapes: DataFrame, forest: Forest) -> DataFrame:
-    """One row per placed tile, usable shape and run of pixels inside it, with the tile's ``score``."""
-    masks = pixel_masks(tiles, shapes)
-    return masked_runs(score_tiles(covered_tiles(tiles, masks), forest), masks)
+def scored_runs(
+    tiles: DataFrame, shapes: DataFrame, forest: Forest, clear_only: bool = False
+) -> DataFrame:
+    """One row per placed tile, usable shape and run of pixels inside it, with the tile scored."""
+    masks = overlay.pixel_masks(tiles, shapes)
+    scored = score_tiles(overlay.covered_tiles(tiles, masks), forest, clear_only)
+    return overlay.each_run(overlay.masked_tiles(scored, masks))
 
 
 def scored_labels(tiles: DataFrame, features: DataFrame, forest: Forest) -> DataFrame:
     """``interval_no``, ``label``, ``score`` and ``prediction`` of every labelled pixel."""
-    inside = run_pixels(scored_runs(tiles, training_shapes(features), forest))
+    inside = overlay.run_pixels(scored_runs(tiles, training_shapes(features), forest))
     return inside.where(IS_SCORED).selectExpr(
         "interval_no", "label", f"{PIXEL_SCORE} AS score", f"{PIXEL_CLASS} AS prediction"
     )
@@ -33,7 +31,23 @@ def scored_labels(tiles: DataFrame, features: DataFrame, forest: Forest) -> Data
 
 def soy_counts(tiles: DataFrame, shapes: DataFrame, forest: Forest, by: Sequence[str]) -> DataFrame:
     """``n_clear`` and ``n_soy`` over the clear pixels inside shapes, by tile or shape columns."""
-    clear = run_pixels(scored_runs(tiles, shapes, forest)).where(IS_SCORED_AND_CLEAR)
-    return clear.groupBy(*by).agg(
-        F.expr("count(*) AS n_clear"), F.expr(f"sum({PIXEL_CLASS}) AS n_soy")
+    inside = overlay.run_pixels(scored_runs(tiles, shapes, forest, clear_only=True))
+    clear = inside.where(IS_SCORED).groupBy(*by)
+    return clear.agg(F.expr("count(*) AS n_clear"), F.expr(f"sum({PIXEL_CLASS}) AS n_soy"))
+
+
+def class_tiles_within(tiles: DataFrame, shapes: DataFrame, forest: Forest) -> DataFrame:
+    """One row per placed tile and usable shape with a valid pixel inside it.
+
+    The tile ``prediction`` is null outside the shape; ``n_scored`` and ``n_soy`` count the rest.
+    """
+    masks = overlay.pixel_masks(tiles, shapes)
+    scored = score_tiles(overlay.covered_tiles(tiles, masks), forest)
+    # The mark of the bands does not apply to the classes.
+    classes = scored.withColumn("nodata", F.expr("int(NULL)"))
+    n_soy, n_other = (F.expr(pixels.count_equal("prediction", label)) for label in (SOY, OTHER))
+    return (
+        overlay.clip_tiles(classes, masks, ["prediction"])
+        .withColumns({"n_scored": n_soy + n_other, "n_soy": n_soy})
+        .where("n_scored > 0")
     )

@@ -87,6 +87,9 @@ def join_shapes_to_shapes(shapes: DataFrame, others: DataFrame) -> DataFrame:
 
     A pair appears once for each ``box`` of a set that covers its common envelope, with outlines
     that are exact within that box. The columns of ``others`` get the prefix ``other_``.
+
+    If both sides have a text column ``heap``, two shapes of the same heap are never paired, at no
+    cost per pair. Shapes that belong to no heap have the empty text.
     """
     plane = LON_LAT_PLANE
     left, right = _with_home(shapes, plane), _with_home(others, plane)
@@ -95,8 +98,17 @@ def join_shapes_to_shapes(shapes: DataFrame, others: DataFrame) -> DataFrame:
     right_cells = _outline_cells(right_stays).withColumnsRenamed(
         {name: f"other_{name}" for name in ("id", "lines", "box")}
     )
+    left_cells = _outline_cells(left_stays)
+    if "heap" in shapes.columns:
+        heaps_in_cell = right_cells.select(*_CELL_KEY, "heap").distinct()
+        left_cells = (
+            left_cells.withColumnRenamed("heap", "own_heap")
+            .join(heaps_in_cell.hint("merge"), list(_CELL_KEY))
+            .where("heap = '' OR heap != own_heap")
+        )
+        plane = Plane(keys=["heap"])
     box = common_box("box", "other_box", _REACH)
-    return _join(_outline_cells(left_stays), right_cells, plane).selectExpr(
+    return _join(left_cells, right_cells, plane).selectExpr(
         "id", "other_id", "lines", "other_lines", computed_once(box=box)
     )
 

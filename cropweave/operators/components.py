@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropweave.functions import arrays
 from cropweave.operators.materialize import checkpointed, measured
 
 LINKS_PER_CHUNK = 2_000_000
@@ -54,21 +55,11 @@ def _local_stars(links: DataFrame) -> DataFrame:
 
 
 def _stars_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunk, n_links = [], 0
-    for batch in batches:
-        chunk.append(np.stack([column.to_numpy() for column in batch.columns]))
-        n_links += batch.num_rows
-        if n_links >= LINKS_PER_CHUNK:
-            yield _stars(np.hstack(chunk))
-            chunk, n_links = [], 0
-    if n_links:
-        yield _stars(np.hstack(chunk))
-
-
-def _stars(ends: np.ndarray) -> pa.RecordBatch:
-    nodes, numbers = np.unique(ends.ravel(), return_inverse=True)
-    roots = smallest_connected(len(nodes), *numbers.reshape(2, -1))
-    return pa.record_batch({"node": nodes, "root": nodes[roots]})
+    for chunk in arrays.chunks(batches, len, LINKS_PER_CHUNK):
+        ends = np.concatenate([end.to_numpy() for end in pa.concat_batches(chunk).columns])
+        nodes, numbers = np.unique(ends, return_inverse=True)
+        roots = smallest_connected(len(nodes), *np.split(numbers, 2))
+        yield pa.record_batch({"node": nodes, "root": nodes[roots]})
 
 
 def _smallest_roots(stars: DataFrame) -> tuple[DataFrame, int]:

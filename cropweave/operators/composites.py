@@ -1,95 +1,133 @@
-"""Combining several images of the same ground: time series, medians and mosaics."""
-
-from collections.abc import Sequence
+"""Combining several images of the same ground: mosaics, medians and changes over time."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropweave.functions import crs, pixels
-from cropweave.functions.common import let, median, struct
-from cropweave.operators.deliveries import DELIVERY_ORDER, greatest_per_key
-from cropweave.operators.tiles import assemble_tiles, clear_pixels, tile_pixels
-from cropweave.schema import BANDS, PIXEL_INDEX, REFLECTANCES, WINDOW
+from cropweave.functions import arrays, crs
+from cropweave.functions.batches import MISSING, Fields, TileBatch
+from cropweave.operators.deliveries import DELIVERY_ORDER
+from cropweave.operators.fragments import BLOCK, Placement, Stack, Stacking
+from cropweave.schema import BANDS, CLASSES, EXTENT, REFLECTANCES, SCENE, WINDOW, typed
+
+_PIXELS = ("n_cols", "n_rows", "nodata", *BANDS)
+_PLACE = "cell_name string, tile_col int, tile_row int, row_index int, column_index int"
 
-PLACE = (*WINDOW, *PIXEL_INDEX)
-# The later interval wins, and within an interval the later delivery.
-VIEW_ORDER = ("interval_no", *DELIVERY_ORDER)
-STRIPE_ROWS = 16
+# The later interval lies on top, and within an interval the later delivery.
+_LATEST_VIEW = Stacking(WINDOW, ("interval_no", *DELIVERY_ORDER), REFLECTANCES, opaque=True)
 
 
-def time_series(tiles: DataFrame, arrays: Sequence[str], present: str) -> DataFrame:
-    """One row per place, in which each array lists that place's values in its ``intervals``, rising.
+def mosaic(tiles: DataFrame, pixels_per_degree: int = 4096, block_size: int = 32) -> DataFrame:
+    """Reassemble the valid pixels of lon/lat tiles into square blocks of one global grid.
 
-    ``tiles`` must hold one tile per window and interval. Only the pixels that pass ``present``, a
-    condition on ``pixel``, are listed. Arrays are shuffled rather than pixel rows, cut into stripes
-    so that a group holds a few pixel rows per interval however large the tiles are.
+    Per interval and grid position the latest delivery wins, so older ones fill its gaps.
     """
-    first, height = "top * n_cols", f"least({STRIPE_ROWS}, n_rows - top)"
-    view = struct(
-        interval_no="interval_no",
-        width="n_cols",
-        height=height,
-        present=f"transform(sequence({first}, (top + {height}) * n_cols - 1), pixel -> {present})",
-        **{name: f"slice({name}, {first} + 1, {height} * n_cols)" for name in arrays},
-    )
-    stacks = (
-        tiles.selectExpr("*", f"explode(sequence(0, n_rows - 1, {STRIPE_ROWS})) AS top")
-        .groupBy(*WINDOW, "top")
-        .agg(F.expr(f"sort_array(collect_list({view})) AS views"))
-    )
-
-    here = "row_no * view.width + column_no"
-    place = struct(
-        row_index="top + row_no",
-        column_index="column_no",
-        intervals="seen.interval_no",
-        **{name: f"transform(seen, view -> view.{name}[{here}])" for name in arrays},
-    )
-    seen = f"filter(views, view -> column_no < view.width AND get(view.present, {here}))"
-    places = f"""transform(sequence(0, array_max(views.height) - 1), row_no ->
-        transform(sequence(0, array_max(views.width) - 1), column_no ->
-            {let("seen", seen, f"if(size(seen) > 0, {place}, NULL)")}))"""
-    return stacks.selectExpr(*WINDOW, f"inline(array_compact(flatten({places})))")
+    stacking = Stacking(("interval_no",), DELIVERY_ORDER, BANDS, opaque=True, block_size=block_size)
+
+    def on_global_grid(batch: TileBatch) -> Placement:
+        xmin, ymin, xmax, ymax = map(batch.column, EXTENT)
+        row, column = batch.pixel_index()
+        lon = batch.spread(xmin) + (column + 0.5) * batch.spread((xmax - xmin) / batch.widths)
+        lat = batch.spread(ymax) - (row + 0.5) * batch.spread((ymax - ymin) / batch.heights)
+        down, across = (np.floor(d * pixels_per_degree).astype(int) for d in (90 - lat, lon + 180))
+        return Placement(batch.is_valid(), down, across)
+
+    def fill_blocks(stack: Stack) -> Fields:
+        sizes = np.full(len(stack.block_starts), block_size**2)
+        fields = {
+            **stack.columns(["interval_no", *BLOCK], stack.block_starts),
+            "n_filled": np.bincount(stack.place // block_size**2).astype(np.int32),
+        }
+        for band in BANDS:
+            values = np.full(sizes.sum(), MISSING, np.int32)
+            values[stack.place] = stack.values(band)
+            fields[band] = arrays.to_lists(values, sizes, values != MISSING)
+        return fields
+
+    lon_lat = tiles.where(crs.is_lon_lat()).select("interval_no", *DELIVERY_ORDER, *EXTENT, *_PIXELS)
+    returns = f"""{typed(["interval_no", *BLOCK], "bigint")}, n_filled int,
+        {typed(BANDS, "array<int>")}"""
+    return stacking.reduce(stacking.cut(lon_lat, on_global_grid), fill_blocks, returns)
 
 
 def median_composite(tiles: DataFrame) -> DataFrame:
     """Each place's median reflectances over its clear views. Expects current tiles."""
-    return time_series(tiles, REFLECTANCES, present=pixels.is_clear()).selectExpr(
-        *PLACE, "size(blue) AS n_clear", *(f"{median(band)} AS {band}" for band in REFLECTANCES)
-    )
+    season = Stacking(WINDOW, ("interval_no",), REFLECTANCES, opaque=False)
 
+    def medians(stack: Stack) -> Fields:
+        _, pixels, n_clear = np.unique(stack.place, return_index=True, return_counts=True)
+        first = arrays.offsets(n_clear)[:-1]
+        middle = np.stack([first + (n_clear - 1) // 2, first + n_clear // 2])
+        fields = {
+            **stack.columns(WINDOW, stack.fragment[pixels]),
+            **stack.grid_index(pixels),
+            "n_clear": n_clear.astype(np.int32),
+        }
+        for band in REFLECTANCES:
+            by_place_and_value = np.sort(stack.place * 2**16 + stack.values(band))
+            fields[band] = (by_place_and_value[middle] % 2**16).mean(axis=0)
+        return fields
 
-def latest_clear_views(tiles: DataFrame) -> DataFrame:
-    """Each place's most recent clear pixel among all deliveries, with its reflectances."""
-    views = clear_pixels(tiles, [*WINDOW, *VIEW_ORDER]).select(*PLACE, *VIEW_ORDER, *REFLECTANCES)
-    return greatest_per_key(views, PLACE, VIEW_ORDER)
+    views = season.cut(tiles.select(*WINDOW, "interval_no", *_PIXELS), _clear_in_place)
+    return season.reduce(views, medians, f"{_PLACE}, n_clear int, {typed(REFLECTANCES, 'double')}")
 
 
-def mosaic(tiles: DataFrame, pixels_per_degree: int = 4096, block_size: int = 32) -> DataFrame:
-    """Reassemble the valid pixels of lon/lat tiles into square blocks of one global grid.
+def class_changes(tiles: DataFrame) -> DataFrame:
+    """Per scene, how many pixels went from each class to each since their place last had one.
 
-    Per interval and grid position the latest delivery wins, so older ones fill its gaps.
+    Expects current tiles with a class tile ``prediction``.
     """
-    gx = f"floor(({pixels.centre_x()} + 180) * {pixels_per_degree})"
-    gy = f"floor((90 - {pixels.centre_y()}) * {pixels_per_degree})"
-    values = [f"{pixels.element(band)} AS {band}" for band in BANDS]
-    candidates = (
-        tile_pixels(tiles.where(crs.is_lon_lat()))
-        .where(pixels.is_valid())
-        .selectExpr(
-            "interval_no", f"{gx} AS gx", f"{gy} AS gy", *DELIVERY_ORDER, "-pixel AS early", *values
-        )
-    )
-    winners = greatest_per_key(candidates, ["gx", "gy", "interval_no"], [*DELIVERY_ORDER, "early"])
-    placed = winners.selectExpr(
-        "interval_no",
-        f"floor(gx / {block_size}) AS block_col",
-        f"floor(gy / {block_size}) AS block_row",
-        f"{block_size} AS n_cols",
-        f"{block_size} AS n_rows",
-        f"int(pmod(gy, {block_size})) AS row_index",
-        f"int(pmod(gx, {block_size})) AS column_index",
-        *BANDS,
-    )
-    blocks = assemble_tiles(placed, ["interval_no", "block_col", "block_row"], BANDS)
-    return blocks.drop("n_cols", "n_rows")
+    season = Stacking(WINDOW, ("interval_no",), ("prediction",), opaque=False)
+
+    def classified(batch: TileBatch) -> Placement:
+        return Placement(batch.is_valid(["prediction"]), *batch.pixel_index())
+
+    def count_changes(stack: Stack) -> Fields:
+        newest_first = np.argsort(stack.place, kind="stable")
+        follows = np.diff(stack.place[newest_first]) == 0
+        later, earlier = newest_first[:-1][follows], newest_first[1:][follows]
+        classes = stack.values("prediction")
+        shape = (stack.rows.num_rows, len(CLASSES), len(CLASSES))
+        change = (stack.fragment[later], classes[earlier], classes[later])
+        counts = np.bincount(np.ravel_multi_index(change, shape))
+        fragment, before, after = np.unravel_index(np.flatnonzero(counts), shape)
+        return {
+            **stack.columns(SCENE, fragment),
+            "from_class": before.astype(np.int32),
+            "to_class": after.astype(np.int32),
+            "n": counts[counts > 0],
+        }
+
+    views = tiles.select(*WINDOW, "interval_no", "n_cols", "n_rows", "prediction")
+    returns = "cell_name string, interval_no bigint, from_class int, to_class int, n bigint"
+    by_block = season.reduce(season.cut(views, classified), count_changes, returns)
+    return by_block.groupBy(*SCENE, "from_class", "to_class").agg(F.expr("sum(n) AS n_pixels"))
+
+
+def clear_views(tiles: DataFrame) -> DataFrame:
+    """The clear pixels of any deliveries in packed form, to be stored and added to over time."""
+    return _LATEST_VIEW.cut(tiles.select(*WINDOW, *_LATEST_VIEW.order, *_PIXELS), _clear_in_place)
+
+
+def drop_outdated(views: DataFrame) -> DataFrame:
+    """:func:`clear_views` without the pixels that a more recent one has replaced."""
+    return _LATEST_VIEW.flatten(views)
+
+
+def latest_pixels(views: DataFrame) -> DataFrame:
+    """One row per place of :func:`clear_views`: its most recent delivery and reflectances."""
+
+    def unpack(stack: Stack) -> Fields:
+        return {
+            **stack.columns(WINDOW, stack.fragment),
+            **stack.grid_index(slice(None)),
+            **stack.columns(["interval_no", "tile_id"], stack.fragment),
+            **{band: stack.values(band) for band in REFLECTANCES},
+        }
+
+    returns = f"{_PLACE}, interval_no bigint, tile_id bigint, {typed(REFLECTANCES, 'int')}"
+    return _LATEST_VIEW.reduce(views, unpack, returns)
+
+
+def _clear_in_place(batch: TileBatch) -> Placement:
+    return Placement(batch.is_clear(), *batch.pixel_index())

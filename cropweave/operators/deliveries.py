@@ -11,6 +11,7 @@ from cropweave.schema import WINDOW
 DELIVERY_KEY = (*WINDOW, "interval_no")
 # The later delivery wins; the larger tile_id settles a tie.
 DELIVERY_ORDER = ("loaded_at", "tile_id")
+_ID_BYTES = 16
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,23 +26,17 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 def current_tiles(tiles: DataFrame) -> DataFrame:
     """The winning delivery of each window and interval. Apply any other filter afterwards.
 
-    Few windows are delivered twice. They are found from the key columns alone, and while their
-    winners fit a broadcast, the bands are not shuffled at all.
+    Few deliveries are replaced. They are found from the key columns alone, and while their ids fit
+    a broadcast, the bands are not shuffled at all.
     """
-    contested = (
-        tiles.groupBy(*DELIVERY_KEY)
-        .agg(F.max(F.struct(*DELIVERY_ORDER)).alias("winner"), F.expr("count(*) AS n"))
-        .where("n > 1")
-        .selectExpr(*DELIVERY_KEY, "winner.tile_id AS winner_id")
-    )
-    contested, n_bytes = measured(contested, "80 + octet_length(cell_name)")
-    if not fits_broadcast(contested, n_bytes):
+    winners = tiles.groupBy(*DELIVERY_KEY).agg(F.max(F.struct(*DELIVERY_ORDER)).alias("winner"))
+    winning_ids = winners.select("winner.tile_id").hint("merge")
+    replaced, n_replaced = measured(tiles.select("tile_id").join(winning_ids, "tile_id", "left_anti"))
+    if not n_replaced:
+        return tiles
+    if not fits_broadcast(replaced, n_replaced * _ID_BYTES):
         return greatest_per_key(tiles, DELIVERY_KEY, DELIVERY_ORDER)
-    return (
-        tiles.join(F.broadcast(contested), list(DELIVERY_KEY), "left")
-        .where("winner_id IS NULL OR winner_id = tile_id")
-        .selectExpr(*tiles.columns)
-    )
+    return tiles.join(F.broadcast(replaced), "tile_id", "left_anti").select(*tiles.columns)
 
 
 def newer_deliveries(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
@@ -55,5 +50,5 @@ def newer_deliveries(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
         rivals.selectExpr(*columns, "true AS is_stored")
     )
     winners = greatest_per_key(candidates, DELIVERY_KEY, [*DELIVERY_ORDER, "is_stored"])
-    winning_ids = join_side(winners.where("NOT is_stored").select("tile_id"), row_bytes="32")
+    winning_ids = join_side(winners.where("NOT is_stored").select("tile_id"), str(_ID_BYTES))
     return arrivals.join(winning_ids, "tile_id", "left_semi").selectExpr(*arrivals.columns)

@@ -10,7 +10,8 @@ from cropweave.functions.common import struct
 from cropweave.operators import overlay
 from cropweave.operators.materialize import checkpointed
 from cropweave.operators.shapes import with_first_copy
-from cropweave.schema import BANDS, CLASSES, GRID, OTHER, PIXEL_INDEX, SOY
+from cropweave.operators.tiles import read_bands
+from cropweave.schema import CLASSES, GRID, OTHER, PIXEL_INDEX, SOY
 
 LABELLED_KEY = ("tile_id", "feature_id", *PIXEL_INDEX)
 
@@ -23,9 +24,8 @@ def training_shapes(features: DataFrame, key: Sequence[str] = ("feature_id",)) -
 
 def valid_masked_pixels(tiles: DataFrame, masks: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per valid pixel and mask over it: the given columns, its index and its bands."""
-    values = [f"{pixels.element(band)} AS {band}" for band in BANDS]
-    inside = overlay.masked_pixels(tiles, masks)
-    return inside.where(pixels.is_valid()).selectExpr(*columns, *PIXEL_INDEX, *values)
+    inside = overlay.masked_pixels(tiles, masks).where(pixels.is_valid())
+    return read_bands(inside, columns, read=pixels.element)
 
 
 def labelled_pixels(tiles: DataFrame, features: DataFrame) -> DataFrame:
@@ -48,10 +48,8 @@ def conflicting_features(tiles: DataFrame, features: DataFrame) -> DataFrame:
     masks = checkpointed(overlay.rasterize(overlay.placed_candidates(tiles, firsts)))
 
     def runs_of(label: int, name: str) -> DataFrame:
-        return (
-            masks.where(f"label = {label}")
-            .selectExpr(*GRID, f"first_id AS {name}_id", f"explode(runs) AS {name}")
-            .selectExpr("*", f"{name}.start div n_cols AS row_no")
+        return overlay.each_run(masks.where(f"label = {label}")).selectExpr(
+            *GRID, "row_index", f"first_id AS {name}_id", f"struct(start, stop) AS {name}"
         )
 
     def copies_of(name: str) -> DataFrame:
@@ -60,10 +58,11 @@ def conflicting_features(tiles: DataFrame, features: DataFrame) -> DataFrame:
     shared = struct(start="greatest(soy.start, other.start)", stop="least(soy.stop, other.stop)")
     overlaps = (
         runs_of(SOY, "soy")
-        .join(runs_of(OTHER, "other").hint("merge"), [*GRID, "row_no"])
+        .join(runs_of(OTHER, "other").hint("merge"), [*GRID, "row_index"])
         .where("soy.start < other.stop AND other.start < soy.stop")
         .groupBy(*GRID, "soy_id", "other_id")
         .agg(F.expr(f"collect_list({shared}) AS runs"))
+        .withColumn("runs", F.expr(struct(start="runs.start", stop="runs.stop")))
     )
     return (
         overlay.masked_pixels(tiles, overlay.store_masks(overlaps))

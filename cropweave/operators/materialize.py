@@ -1,5 +1,8 @@
 """Computing a frame once, and the size checks that stand before every broadcast and collect."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Row
 
 from cropweave.session import shared_folder
@@ -14,6 +17,15 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep the frame on the executors during a block. Spark recomputes any part that is lost."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def measured(frame: DataFrame, amount: str = "1") -> tuple[DataFrame, int]:
     """Checkpoint the frame and add up ``amount`` over its rows.
 

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cropweave.functions import crs, geometry, pixels, projections
+from cropweave.functions import arrays, crs, geometry, pixels, projections
 from cropweave.functions.common import struct
-from cropweave.operators import arrays
 from cropweave.operators.components import smallest_connected
 from cropweave.operators.patches import FIRST_PIXEL, patch_pieces
 from cropweave.schema import EXTENT, POLYGONS_TYPE, SCENE
@@ -29,7 +28,7 @@ _CORNERS = np.array([(0, 1), (1, 1), (1, 0), (0, 0)])
 _STEPS = np.array([(1, 0), (0, -1), (-1, 0), (0, 1)])
 
 
-def patch_outlines(tiles: DataFrame, members: str, sheet_size: int = SHEET_SIZE) -> DataFrame:
+def patch_outlines(tiles: DataFrame, sheet_size: int = SHEET_SIZE) -> DataFrame:
     """One row per patch of the placed and UTM tiles: scene, first pixel, ``n_pixels``, ``geometry``.
 
     The geometry is in lon/lat, with outer rings anticlockwise and holes clockwise. A patch of more
@@ -37,7 +36,7 @@ def patch_outlines(tiles: DataFrame, members: str, sheet_size: int = SHEET_SIZE)
     one row each, so that no task has to hold an outline of unbounded size.
     """
     locatable = tiles.where(f"{crs.is_placed()} OR {projections.is_utm()}")
-    pieces = patch_pieces(locatable, members, keep=["crs", *EXTENT], whole_outline=True)
+    pieces = patch_pieces(locatable, keep=["crs", *EXTENT], whole_outline=True)
     sizes = pieces.groupBy("patch").agg(F.expr("sum(n_pixels) AS patch_pixels"))
     sheet = f"array(floor(xmin / step_x / {sheet_size}), floor(ymax / step_y / {sheet_size}))"
     parts = (

@@ -8,19 +8,24 @@ the masks are small and otherwise in a single shuffle.
 In every function, all columns of ``shapes`` other than ``geometry`` are carried into the result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cropweave.functions import crs, geometry
-from cropweave.functions.common import computed_once, double, struct
-from cropweave.functions.runs import inside_runs
+from cropweave.functions.batches import fields_of
+from cropweave.functions.common import computed_once, double, let, struct
+from cropweave.functions.runs import clipped, inside_runs
 from cropweave.operators.box_join import join_boxes_to_shapes
 from cropweave.operators.materialize import join_side
-from cropweave.schema import EXTENT, GRID
+from cropweave.operators.tiles import with_fields
+from cropweave.schema import BANDS, EXTENT, GRID
 
 # Degrees by which candidate boxes grow, so that no pair is lost to floating-point error.
 _SLACK = double(1e-9)
+_HAS_PIXELS = "size(runs.start) > 0"
 
 
 def usable(shapes: DataFrame) -> DataFrame:
@@ -41,14 +46,10 @@ def pixel_masks(tiles: DataFrame, shapes: DataFrame) -> DataFrame:
 def contact_masks(tiles: DataFrame, shapes: DataFrame, with_runs: bool = True) -> DataFrame:
     """One mask per placed grid and usable shape that meet, even if only at a point."""
     edges = geometry.edges_between("lines", "ymin", "ymax")
-    contacts = (
-        placed_candidates(tiles, shapes)
-        .selectExpr("* EXCEPT (lines)", computed_once(edges=edges))
-        .where(geometry.meets_rectangle("edges", *EXTENT))
-    )
-    if with_runs:
-        contacts = contacts.selectExpr("*", f"{inside_runs('edges')} AS runs")
-    return store_masks(contacts.drop("edges"))
+    meet = let("edges", edges, geometry.meets_rectangle("edges", *EXTENT))
+    candidates = placed_candidates(tiles, shapes).select("*", fields_of(inside_runs()))
+    contacts = candidates.where(f"{_HAS_PIXELS} OR {meet}").drop("lines")
+    return store_masks(contacts if with_runs else contacts.drop("runs"))
 
 
 def placed_candidates(tiles: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -68,9 +69,7 @@ def placed_candidates(tiles: DataFrame, shapes: DataFrame) -> DataFrame:
 
 def rasterize(candidates: DataFrame) -> DataFrame:
     """Replace ``lines`` by the ``runs`` of pixels inside them, and drop the pairs without any."""
-    runs = inside_runs(geometry.edges_between("lines", "ymin", "ymax"))
-    masks = candidates.selectExpr("* EXCEPT (lines)", computed_once(runs=runs))
-    return masks.where("size(runs) > 0")
+    return candidates.select("*", fields_of(inside_runs())).where(_HAS_PIXELS).drop("lines")
 
 
 def store_masks(masks: DataFrame) -> DataFrame:
@@ -78,7 +77,7 @@ def store_masks(masks: DataFrame) -> DataFrame:
     sizes = [str(32 + 8 * len(masks.columns))]
     for field in masks.schema:
         if field.name == "runs":
-            sizes.append("32 * size(runs)")
+            sizes.append("64 + 9 * size(runs.start)")
         elif not isinstance(field.dataType, NumericType):
             sizes.append(f"coalesce(octet_length(string({field.name})), 0)")
     return join_side(masks, " + ".join(sizes))
@@ -94,16 +93,23 @@ def masked_tiles(tiles: DataFrame, masks: DataFrame) -> DataFrame:
     return tiles.join(masks, list(GRID))
 
 
-def masked_runs(tiles: DataFrame, masks: DataFrame) -> DataFrame:
-    """One row per tile, mask and run: ``start``, ``stop`` and ``row_index``."""
-    runs = masked_tiles(tiles, masks).selectExpr("* EXCEPT (runs)", "inline(runs)")
-    return runs.selectExpr("*", "int(start div n_cols) AS row_index")
+def clip_tiles(tiles: DataFrame, masks: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
+    """One row per tile and mask, with ``n_inside`` and with the bands blank outside the mask."""
+    return with_fields(masked_tiles(tiles, masks), clipped(bands))
+
+
+def each_run(masks: DataFrame) -> DataFrame:
+    """One row per run in ``runs``: its ``start``, ``stop`` and ``row_index``."""
+    numbered = masks.selectExpr("*", "posexplode(runs.start) AS (run_no, start)")
+    return numbered.selectExpr(
+        "* EXCEPT (runs, run_no)", "runs.stop[run_no] AS stop", "int(start div n_cols) AS row_index"
+    )
 
 
 def run_pixels(runs: DataFrame) -> DataFrame:
     """One row per pixel of the runs, adding ``pixel`` and ``column_index``."""
-    pixels = runs.selectExpr("* EXCEPT (start, stop)", "explode(sequence(start, stop - 1)) AS pixel")
-    return pixels.selectExpr("*", "pixel - row_index * n_cols AS column_index")
+    pixels = runs.selectExpr("*", "explode(sequence(start, stop - 1)) AS pixel")
+    return pixels.selectExpr("* EXCEPT (start, stop)", "pixel - row_index * n_cols AS column_index")
 
 
 def masked_pixels(tiles: DataFrame, masks: DataFrame) -> DataFrame:
@@ -112,4 +118,4 @@ def masked_pixels(tiles: DataFrame, masks: DataFrame) -> DataFrame:
     The bands remain arrays, to be read at ``pixel`` with :mod:`cropweave.functions.pixels`; Spark
     fuses that into the same loop and never copies them.
     """
-    return run_pixels(masked_runs(tiles, masks))
+    return run_pixels(each_run(masked_tiles(tiles, masks)))

@@ -1,4 +1,4 @@
-"""Connected patches of pixels, across tile borders.
+"""Connected patches of soy pixels, across tile borders.
 
 Each tile is first split into its own connected *pieces*. Only the pieces, and the pixel sides with
 which they touch the tile's border, are shuffled and joined into patches.
@@ -15,33 +15,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cropweave.operators import arrays
+from cropweave.functions import arrays
+from cropweave.functions.batches import TileBatch
 from cropweave.operators.components import connected_components, smallest_connected
 from cropweave.operators.materialize import checkpointed
-from cropweave.schema import PIXEL_INDEX, SCENE
+from cropweave.schema import PIXEL_INDEX, SCENE, SOY
 
 BOTTOM, RIGHT, TOP, LEFT = range(4)
 FIRST_PIXEL = ("tile_row", "tile_col", *PIXEL_INDEX)
 # Borders are matched in squares of 2^5 by 2^5 tiles, so most patches are joined within one task.
 _NEIGHBOURHOOD_BITS = 5
-_PIXELS_PER_STEP = 1_000_000
 _PIECE = "row_index int, column_index int, n_pixels bigint, sides array<int>"
 
 
 def patch_pieces(
-    tiles: DataFrame, members: str, keep: Sequence[str] = (), whole_outline: bool = False
+    tiles: DataFrame, keep: Sequence[str] = (), whole_outline: bool = False
 ) -> DataFrame:
     """One row per piece: its tile, first pixel, ``n_pixels``, ``sides`` and the id of its ``patch``.
 
-    ``members`` is SQL for a row-major boolean array. Members of a scene are linked if they share a
-    side; ``tiles`` must hold one tile per window and interval. ``sides`` lists those on the tile's
-    border or, with ``whole_outline``, all around the piece.
+    ``tiles`` must hold one class tile ``prediction`` per window and interval. Soy pixels of a scene
+    are linked if they share a side. ``sides`` lists those on the tile's border or, with
+    ``whole_outline``, all around the piece.
     """
-    described = tiles.selectExpr(
-        *SCENE, "tile_row", "tile_col", "n_cols", "n_rows", *keep, f"{members} AS members"
-    )
-    schema = StructType(described.drop("members").schema.fields + StructType.fromDDL(_PIECE).fields)
-    found = described.mapInArrow(partial(_find_pieces, whole_outline=whole_outline), schema)
+    described = [*SCENE, "tile_row", "tile_col", "n_cols", "n_rows", *keep]
+    schema = StructType([*tiles.select(*described).schema, *StructType.fromDDL(_PIECE)])
+    classes = tiles.select(*described, "prediction")
+    found = classes.mapInArrow(partial(_find_pieces, whole_outline=whole_outline), schema)
     pieces = checkpointed(found.withColumn("piece", F.monotonically_increasing_id()))
     patches = connected_components(_touching_pieces(pieces)).toDF("piece", "patch")
     return pieces.join(patches, "piece", "left").selectExpr(
@@ -90,23 +89,22 @@ def _touching_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _find_pieces(batches: Iterator[pa.RecordBatch], whole_outline: bool) -> Iterator[pa.RecordBatch]:
+def _find_pieces(
+    batches: Iterator[pa.RecordBatch], whole_outline: bool
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes = batch["n_cols"].to_numpy() * batch["n_rows"].to_numpy()
-        for tiles in arrays.slices(batch, sizes, _PIXELS_PER_STEP):
+        for tiles in TileBatch.steps(batch):
             yield _pieces(tiles, whole_outline)
 
 
-def _pieces(tiles: pa.RecordBatch, whole_outline: bool) -> pa.RecordBatch:
-    widths, heights = tiles["n_cols"].to_numpy(), tiles["n_rows"].to_numpy()
-    is_member = arrays.flatten(tiles["members"], widths * heights, missing=False)
+def _pieces(tiles: TileBatch, whole_outline: bool) -> pa.RecordBatch:
+    is_member = tiles.readings("prediction") == SOY
     at = np.flatnonzero(is_member)
-    starts = arrays.offsets(widths * heights)
-    tile = np.searchsorted(starts, at, side="right") - 1
-    pixel, width = at - starts[tile], widths[tile]
+    tile = arrays.owners(tiles.sizes)[at]
+    pixel, width, height = at - tiles.starts[tile], tiles.widths[tile], tiles.heights[tile]
     row, column = np.divmod(pixel, width)
 
-    on_border = np.stack([row == heights[tile] - 1, column == width - 1, row == 0, column == 0], 1)
+    on_border = np.stack([row == height - 1, column == width - 1, row == 0, column == 0], 1)
     beyond = np.stack([at + width, at + 1, at - width, at - 1], 1)
     is_linked = ~on_border & is_member.take(beyond, mode="clip")
     member, side = np.nonzero(is_linked[:, :TOP])
@@ -118,7 +116,7 @@ def _pieces(tiles: pa.RecordBatch, whole_outline: bool) -> pa.RecordBatch:
     codes = (4 * pixel[member] + side)[np.argsort(piece[member], kind="stable")]
     n_sides = np.bincount(piece[member], minlength=len(first))
     return (
-        tiles.drop_columns("members")
+        tiles.rows.drop_columns("prediction")
         .take(tile[first])
         .append_column("row_index", pa.array(row[first], pa.int32()))
         .append_column("column_index", pa.array(column[first], pa.int32()))

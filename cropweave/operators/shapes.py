@@ -1,4 +1,4 @@
-"""Relations between polygons, and between polygons and degree cells. Edges are straight in lon/lat."""
+"""How polygons relate to each other and to degree cells. Edges are straight in lon/lat."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropweave.functions import cells, geometry
-from cropweave.functions.common import computed_once
+from cropweave.functions.common import computed_once, let
 from cropweave.operators.box_join import join_shapes_to_shapes
 from cropweave.operators.components import connected_components
-from cropweave.operators.materialize import checkpointed
+from cropweave.operators.materialize import checkpointed, measured
 from cropweave.operators.overlay import usable
 
+# From this many shapes on one spot, linking them through the spot beats comparing their pairs.
+HEAP_SIZE = 64
+
 
 def with_first_copy(features: DataFrame, alike_in: Sequence[str] = ()) -> DataFrame:
     """Add ``first_id``: the smallest feature_id among the usable features with the same polygons.
@@ -32,7 +35,8 @@ def meeting_pairs(shapes: DataFrame, others: DataFrame, where: str = "true") ->
 
     Only pairs that pass ``where`` are examined. Two large shapes may be listed more than once.
     """
-    sides = [side.selectExpr("id", f"{geometry.rings()} AS lines") for side in (shapes, others)]
+    lines = f"{geometry.rings()} AS lines"
+    sides = [side.selectExpr("* EXCEPT (geometry)", lines) for side in (shapes, others)]
     candidates = join_shapes_to_shapes(*sides).where(where)
     meet = geometry.shapes_meet("lines", "other_lines", "box")
     return candidates.where(meet).select("id", "other_id")
@@ -42,13 +46,45 @@ def touching_blocks(features: DataFrame) -> DataFrame:
     """Give each usable feature the smallest feature_id that a chain of meeting shapes leads to."""
     copies = checkpointed(with_first_copy(usable(features).select("feature_id", "geometry")))
     distinct = copies.where("feature_id = first_id").selectExpr("feature_id AS id", "geometry")
-    links = meeting_pairs(distinct, distinct, where="id < other_id").toDF("a", "b")
-    blocks = connected_components(links).toDF("first_id", "block_id")
+    blocks = connected_components(_spanning_links(distinct)).toDF("first_id", "block_id")
     return copies.join(blocks, "first_id", "left").selectExpr(
         "feature_id", "coalesce(block_id, first_id) AS block_id"
     )
 
 
+def _spanning_links(shapes: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect the same shapes as all their meeting pairs would.
+
+    Shapes that hold a common point meet. Where many do, they are tied into a *heap* with one link
+    each, and only the pairs outside a heap are compared.
+    """
+    probes = _lattice_points(shapes)
+    crowded, n_crowded = measured(probes.groupBy("x", "y").count().where(f"count >= {HEAP_SIZE}"))
+    if not n_crowded:
+        return meeting_pairs(shapes, shapes, where="id < other_id").toDF("a", "b")
+    holds = geometry.encloses(geometry.edges_between(geometry.rings(), "y", "y"), "x", "y")
+    pinned = checkpointed(probes.join(crowded, ["x", "y"]).where(holds).select("x", "y", "id"))
+    firsts = pinned.groupBy("x", "y").agg(F.expr("min(id) AS b"))
+    heaps = connected_components(pinned.join(firsts, ["x", "y"]).selectExpr("id AS a", "b"))
+    tagged = shapes.join(heaps.toDF("id", "heap"), "id", "left").selectExpr(
+        "id", "geometry", "coalesce(string(heap), '') AS heap"
+    )
+    return meeting_pairs(tagged, tagged, where="id < other_id").union(heaps).toDF("a", "b")
+
+
+def _lattice_points(shapes: DataFrame) -> DataFrame:
+    """A few points ``x``, ``y`` across each shape, on lattices that shapes of like size share."""
+
+    def along(axis: str) -> str:
+        low, high = f"box.{axis}min", f"box.{axis}max"
+        step = f"pow(2, floor(log2(greatest({high} - {low}, 1e-9D) / 2)))"
+        numbers = f"sequence(floor({low} / step) + 1, floor({high} / step))"
+        return f"explode({let('step', step, f'transform({numbers}, i -> i * step)')}) AS {axis}"
+
+    boxed = shapes.selectExpr("*", computed_once(box=geometry.envelope(geometry.vertices())))
+    return boxed.selectExpr("*", along("x")).selectExpr("* EXCEPT (box)", along("y"))
+
+
 def cells_with_vertices(features: DataFrame) -> DataFrame:
     """The degree cells in which usable features have vertices, with ``n_features`` in each."""
     occupied = usable(features).selectExpr(f"inline({cells.vertex_cells()})")

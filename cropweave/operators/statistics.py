@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropweave.functions.common import struct
+from cropweave.functions.common import double, struct
 from cropweave.schema import MEASURED_BANDS
 
 
@@ -22,3 +22,36 @@ def per_band(
     ]
     grouped = pixel_rows.groupBy(*by).agg(F.expr(f"array({', '.join(rows)}) AS bands"))
     return grouped.selectExpr(*by, "inline(bands)")
+
+
+def band_histograms(
+    pixel_rows: DataFrame, by: Sequence[str] = (), bands: Sequence[str] = MEASURED_BANDS
+) -> DataFrame:
+    """The number ``n`` of pixels per group, ``band_no`` and ``value``: at most 65,536 rows a band."""
+    values = pixel_rows.selectExpr(*by, f"posexplode(array({', '.join(bands)})) AS (band_no, value)")
+    counted = values.where("value IS NOT NULL").groupBy(*by, "band_no", "value")
+    return counted.agg(F.expr("count(*) AS n"))
+
+
+def band_quantiles(
+    pixel_rows: DataFrame,
+    shares: Sequence[float],
+    by: Sequence[str] = (),
+    bands: Sequence[str] = MEASURED_BANDS,
+) -> DataFrame:
+    """Per group and ``band``: ``n_pixels`` and the exact ``quantiles``, one for each share.
+
+    Only histograms are shuffled and sorted, which for 16-bit values is faster than a sketch.
+    """
+    band = ", ".join([*by, "band_no"])
+    cumulated = band_histograms(pixel_rows, by, bands).selectExpr(
+        "*",
+        f"sum(n) OVER (PARTITION BY {band} ORDER BY value) AS n_up_to",
+        f"sum(n) OVER (PARTITION BY {band}) AS n_pixels",
+    )
+    quantiles = [f"min(if(n_up_to >= {double(share)} * n_pixels, value, NULL))" for share in shares]
+    return (
+        cumulated.groupBy(*by, "band_no", "n_pixels")
+        .agg(F.expr(f"array({', '.join(quantiles)}) AS quantiles"))
+        .select(*by, F.lit(list(bands))[F.col("band_no")].alias("band"), "n_pixels", "quantiles")
+    )

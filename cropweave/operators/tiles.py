@@ -1,12 +1,13 @@
 """Moving between tiles and pixel rows, and map algebra on whole tiles."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropweave.functions import crs, pixels
-from cropweave.functions.common import aliased, computed_once
+from cropweave.functions import algebra, crs, pixels
+from cropweave.functions.batches import fields_of
+from cropweave.functions.common import aliased
 from cropweave.schema import BANDS, PIXEL_INDEX
 
 
@@ -21,16 +22,27 @@ def tile_pixels(tiles: DataFrame) -> DataFrame:
     )
 
 
+def read_bands(
+    pixel_rows: DataFrame,
+    keep: Sequence[str],
+    bands: Sequence[str] = BANDS,
+    read: Callable[[str], str] = pixels.reading,
+) -> DataFrame:
+    """The given columns, the pixel index and each band's value, without the band arrays."""
+    values = pixel_rows.selectExpr(*keep, *PIXEL_INDEX, *(f"{read(b)} AS {b}" for b in bands))
+    # Without this one-row generator, Spark would move the reads into a later UDF or lambda and copy
+    # the whole tile for every pixel.
+    return values.selectExpr("*", "explode(array(0)) AS _fence").drop("_fence")
+
+
 def explode_tiles(tiles: DataFrame, keep: Sequence[str], bands: Sequence[str] = BANDS) -> DataFrame:
     """One row per pixel with the bands side by side, null where a band is nodata."""
-    values = [f"{pixels.reading(band)} AS {band}" for band in bands]
-    return tile_pixels(tiles).selectExpr(*keep, *PIXEL_INDEX, *values)
+    return read_bands(tile_pixels(tiles), keep, bands)
 
 
 def clear_pixels(tiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per clear pixel with the bands side by side."""
-    values = [f"{pixels.element(band)} AS {band}" for band in BANDS]
-    return tile_pixels(tiles).where(pixels.is_clear()).selectExpr(*keep, *PIXEL_INDEX, *values)
+    return read_bands(tile_pixels(tiles).where(pixels.is_clear()), keep, read=pixels.element)
 
 
 def drop_nodata(pixel_rows: DataFrame, columns: Sequence[str] = BANDS) -> DataFrame:
@@ -45,73 +57,35 @@ def assemble_tiles(pixel_rows: DataFrame, key: Sequence[str], bands: Sequence[st
     index, so a group is never larger than its tile. ``n_filled`` counts a tile's rows.
     """
     cell = f"struct(row_index * n_cols + column_index AS pixel, {', '.join(bands)})"
-    gathered = pixel_rows.groupBy(*key, "n_cols", "n_rows").agg(
-        F.expr(f"collect_list({cell}) AS cells")
-    )
-    # Sorting position and list index as one number is much cheaper than sorting the structs.
-    order = "sort_array(transform(cells.pixel, (pixel, i) -> shiftleft(bigint(pixel), 32) + i))"
-
-    def position(i: str) -> str:
-        return f"coalesce(int(shiftright(get(ordered, {i}), 32)), -1)"
-
-    sources = f"""concat(
-        flatten(transform(ordered, (entry, i) -> concat(
-            array_repeat(NULL, {position('i')} - {position('i - 1')} - 1),
-            array(int(entry & 4294967295))))),
-        array_repeat(NULL, n_cols * n_rows - 1 - {position('size(ordered) - 1')}))"""
-    columns = {band: f"cells.{band}" for band in bands}
+    tile = [*key, "n_cols", "n_rows"]
     return (
-        gathered.selectExpr(*key, "n_cols", "n_rows", computed_once(ordered=order, **columns))
-        .selectExpr("*", computed_once(sources=sources))
-        .selectExpr(*key, "n_cols", "n_rows", "size(ordered) AS n_filled", *_gather(bands))
+        pixel_rows.groupBy(*tile)
+        .agg(F.expr(f"collect_list({cell}) AS cells"))
+        .select(*tile, *(f"cells.{name}" for name in ("pixel", *bands)))
+        .select(*tile, fields_of(algebra.scattered("pixel", bands)))
     )
 
 
+def with_fields(tiles: DataFrame, *structs: Column) -> DataFrame:
+    """Add a struct's fields as columns, replacing any of the same name; one row per struct."""
+    replaced = tiles.select(fields_of(*structs)).columns
+    return tiles.select(*tiles.drop(*replaced).columns, fields_of(*structs))
+
+
 def mask_clouds(tiles: DataFrame) -> DataFrame:
     """Blank all bands wherever a pixel is not clear, and add ``n_clear``."""
-    sources = pixels.per_pixel(f"if({pixels.is_clear()}, pixel, NULL)")
-    return tiles.selectExpr("*", computed_once(sources=sources)).selectExpr(
-        f"* EXCEPT (sources, {', '.join(BANDS)})",
-        f"{pixels.count_values('sources')} AS n_clear",
-        *_gather(BANDS),
-    )
+    return with_fields(tiles, algebra.cloud_masked())
 
 
-def _gather(bands: Sequence[str]) -> list[str]:
-    """Rebuild each band from the positions in the array ``sources``."""
-    return [f"transform(sources, pixel -> {pixels.element(band)}) AS {band}" for band in bands]
+def with_ndvi(tiles: DataFrame) -> DataFrame:
+    """Add the vegetation index tile ``ndvi`` and ``n_values``, the number of pixels that have one."""
+    return with_fields(tiles, algebra.vegetation_index())
 
 
 def overviews(tiles: DataFrame, factors: Sequence[int], bands: Sequence[str]) -> DataFrame:
-    """One row per tile and ``factor``, with each band averaged over squares of that many pixels.
-
-    Nodata is left out of the mean band by band. Squares at the right and bottom may be smaller.
-    """
-    coarse_cols, coarse_rows = (f"int(({n} + factor - 1) div factor)" for n in ("n_cols", "n_rows"))
-    left, top = "square % coarse_cols * factor", "int(square div coarse_cols) * factor"
-    squares = f"""transform(sequence(0, coarse_cols * coarse_rows - 1), square ->
-        flatten(transform(sequence({top}, least({top} + factor, n_rows) - 1), row_no -> sequence(
-            row_no * n_cols + {left}, row_no * n_cols + least({left} + factor, n_cols) - 1))))"""
-
-    def means(band: str) -> str:
-        # One running number holds the count in its low 24 bits and the sum above them.
-        tally = f"coalesce(shiftleft(bigint({pixels.reading(band)}), 24) + 1, 0)"
-        return f"""transform(squares, square -> aggregate(square, 0L,
-            (total, pixel) -> total + {tally},
-            total -> if(total > 0, shiftright(total, 24) / (total & 16777215), NULL))) AS {band}"""
-
-    replaced = ", ".join(["n_cols", "n_rows", "coarse_cols", "coarse_rows", "squares", *bands])
-    return (
-        tiles.withColumn("factor", F.explode(F.lit(list(factors))))
-        .selectExpr("*", computed_once(coarse_cols=coarse_cols, coarse_rows=coarse_rows))
-        .selectExpr("*", computed_once(squares=squares))
-        .selectExpr(
-            f"* EXCEPT ({replaced})",
-            "coarse_cols AS n_cols",
-            "coarse_rows AS n_rows",
-            *map(means, bands),
-        )
-    )
+    """One row per tile and ``factor``, with the bands averaged over squares of that many pixels."""
+    others = set(BANDS).difference(bands)
+    return with_fields(tiles.drop(*others), *(algebra.coarsened(f, bands) for f in factors))
 
 
 def with_bounds(tiles: DataFrame) -> DataFrame:
@@ -121,9 +95,4 @@ def with_bounds(tiles: DataFrame) -> DataFrame:
 
 def with_checksums(tiles: DataFrame) -> DataFrame:
     """Add ``n_valid`` and ``nir_sum`` over the valid pixels, to check stored tiles at a glance."""
-    nir = pixels.per_pixel(f"if({pixels.is_valid()}, {pixels.element('nir')}, NULL)")
-    return tiles.selectExpr("*", computed_once(valid_nir=f"array_compact({nir})")).selectExpr(
-        "* EXCEPT (valid_nir)",
-        "size(valid_nir) AS n_valid",
-        "aggregate(valid_nir, 0L, (total, value) -> total + value) AS nir_sum",
-    )
+    return with_fields(tiles, algebra.checksums())

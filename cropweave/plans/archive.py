@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropweave.jobs.class_maps import describe_class_maps, export_class_maps
-from cropweave.ml.forest import Forest
 from cropweave.operators.manifest import interval_numbers, wanted_scenes
 from cropweave.operators.products import stack_bands
 from cropweave.operators.tiles import drop_nodata, explode_tiles
+from cropweave.plans.inputs import read_forest
 from cropweave.schema import BANDS, EXTENT, PIXEL_INDEX
 from cropweave.session import new_work_folder
 from cropweave.sources import raster
@@ -59,8 +59,8 @@ def class_map_geotiff_export(
 ) -> DataFrame:
     """Write the saved forest's crop map of each scene as a GeoTIFF, and describe what was written."""
     output = output or new_work_folder(spark, "class-maps")
-    forest = Forest.from_table(read_table(spark, data_dir, "forest_nodes"))
-    export_class_maps(read_table(spark, data_dir, "scene_files"), forest, output)
+    scenes = raster.inspect_images(read_table(spark, data_dir, "scene_files"))
+    export_class_maps(scenes, read_forest(spark, data_dir), output)
     return describe_class_maps(spark, output)
 
 

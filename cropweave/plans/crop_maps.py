@@ -4,25 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropweave.functions import crs, pixels
-from cropweave.functions.common import double, struct
+from cropweave.functions.common import double
 from cropweave.functions.sampling import uniform
 from cropweave.ml import metrics, zonal
-from cropweave.ml.forest import (
-    CLASS_TILE,
-    IS_SCORED_AND_CLEAR,
-    PIXEL_CLASS,
-    Forest,
-    pixel_score,
-    predicted_class,
-    score_tiles,
-)
-from cropweave.operators.composites import time_series
+from cropweave.ml.forest import IS_SCORED, PIXEL_CLASS, Forest, pixel_class, score_tiles
+from cropweave.operators.composites import class_changes
 from cropweave.operators.deliveries import current_tiles
 from cropweave.operators.materialize import checkpointed
 from cropweave.operators.outlines import patch_outlines
 from cropweave.operators.overlay import run_pixels, usable
 from cropweave.operators.patches import patch_pieces, summarise_patches
 from cropweave.operators.tiles import clear_pixels
+from cropweave.plans.inputs import read_forest
 from cropweave.schema import BANDS, CLASSES, PIXEL_INDEX, SCENE, SOY
 from cropweave.session import new_work_folder
 from cropweave.sources.geojson import write_geojson
@@ -32,17 +25,12 @@ ZOOMS = (6, 8, 10)
 WEB_TILE_SIZE = 256
 SAMPLE_SHARE = 0.05
 
-_CLEAR_SOY = pixels.per_pixel(f"{PIXEL_CLASS} = {SOY} AND {pixels.is_cloud_free()}")
-
 
 def stored_forest_score_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score tile and a class tile for every tile."""
     tiles, forest = _tiles_and_forest(spark, data_dir)
-    return (
-        score_tiles(tiles, forest)
-        .selectExpr("tile_id", "n_cols", "n_rows", "score", f"{CLASS_TILE} AS prediction")
-        .selectExpr("*", f"{pixels.count_equal('prediction', SOY)} AS n_soy")
-    )
+    scored = score_tiles(tiles, forest)
+    return scored.select("tile_id", "n_cols", "n_rows", "score", "prediction", "n_soy")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +52,11 @@ def municipality_soy_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear and soy pixels, and their hectares, per municipality and interval."""
     tiles, forest = _tiles_and_forest(spark, data_dir)
     zones = read_table(spark, data_dir, "municipalities")
-    runs = zonal.scored_runs(current_tiles(tiles), zones.select("zone_id", "geometry"), forest)
+    shapes = zones.select("zone_id", "geometry")
+    runs = zonal.scored_runs(current_tiles(tiles), shapes, forest, clear_only=True)
     areas = (
         run_pixels(runs.selectExpr("*", f"{crs.pixel_hectares()} AS hectares"))
-        .where(IS_SCORED_AND_CLEAR)
+        .where(IS_SCORED)
         .groupBy("zone_id", "interval_no")
         .agg(
             F.expr("count(*) AS n_clear"),
@@ -104,20 +93,7 @@ def field_majority_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crop_class_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each class follows each class from one clear view of a place to the next."""
-    tiles, forest = _tiles_and_forest(spark, data_dir)
-    scored = score_tiles(current_tiles(tiles), forest)
-    change = struct(
-        interval_no="intervals[i]",
-        from_class=predicted_class("score[i - 1]"),
-        to_class=predicted_class("score[i]"),
-    )
-    return (
-        time_series(scored, ["score"], present=IS_SCORED_AND_CLEAR)
-        .where("size(intervals) > 1")
-        .selectExpr("cell_name", f"inline(transform(sequence(1, size(score) - 1), i -> {change}))")
-        .groupBy(*SCENE, "from_class", "to_class")
-        .agg(F.expr("count(*) AS n_pixels"))
-    )
+    return class_changes(_crop_map(spark, data_dir))
 
 
 def soy_web_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +101,7 @@ def soy_web_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Pixels are counted once, at the finest zoom; the coarser ones are sums of those counts.
     """
-    tiles, forest = _tiles_and_forest(spark, data_dir)
-    scored = score_tiles(current_tiles(tiles).where(crs.is_placed()), forest)
+    scored = _crop_map(spark, data_dir).where(crs.is_placed())
     finest, y = max(ZOOMS), pixels.centre_y()
     size = WEB_TILE_SIZE * 2**finest
     northing = f"if({crs.is_web_mercator()}, {y}, {crs.mercator_y(y)})"
@@ -143,7 +118,7 @@ def soy_web_map(spark: SparkSession, data_dir: str) -> DataFrame:
     map_x = f"floor(({crs.longitude(pixels.centre_x())} + 180) * {size} / 360) AS map_x"
     counts = (
         run_pixels(rows)
-        .where(IS_SCORED_AND_CLEAR)
+        .where(IS_SCORED)
         .groupBy(F.expr(map_x), "map_y")
         .agg(F.expr("count(*) AS n_pixels"), F.expr(f"sum({PIXEL_CLASS}) AS n_soy"))
     )
@@ -160,16 +135,17 @@ def soy_share_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     tiles, forest = _tiles_and_forest(spark, data_dir)
     is_sampled = f"{uniform(['tile_id', *PIXEL_INDEX])} < {double(SAMPLE_SHARE)}"
     # Blanking the pixels outside the sample folds them into one row, so one scan counts them too.
+    bands = [F.expr(f"if(is_sampled, {band}, 0) AS {band}") for band in BANDS]
     spectra = (
         clear_pixels(tiles, ["tile_id", "interval_no"])
         .selectExpr("*", f"{is_sampled} AS is_sampled")
-        .groupBy("interval_no", "is_sampled", *(F.expr(f"if(is_sampled, {b}, 0) AS {b}") for b in BANDS))
+        .groupBy("interval_no", "is_sampled", *bands)
         .agg(F.expr("count(*) AS n"))
     )
     n_sampled = "sum(if(is_sampled, n, 0))"
-    n_soy = f"sum(if(is_sampled, n * {predicted_class('score')}, 0))"
+    n_soy = "sum(if(is_sampled, n * prediction, 0))"
     return (
-        spectra.withColumn("score", pixel_score(forest))
+        spectra.withColumn("prediction", pixel_class(forest))
         .groupBy("interval_no")
         .agg(
             F.expr("sum(n) AS n_clear"),
@@ -181,14 +157,12 @@ def soy_share_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def soy_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected patches of clear soy pixels in each scene, across tile borders."""
-    tiles, forest = _tiles_and_forest(spark, data_dir)
-    return summarise_patches(patch_pieces(score_tiles(current_tiles(tiles), forest), _CLEAR_SOY))
+    return summarise_patches(patch_pieces(_crop_map(spark, data_dir)))
 
 
 def soy_patch_outlines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The soy patches as simplified lon/lat polygons, also written as GeoJSON mask files."""
-    tiles, forest = _tiles_and_forest(spark, data_dir)
-    outlines = checkpointed(patch_outlines(score_tiles(current_tiles(tiles), forest), _CLEAR_SOY))
+    outlines = checkpointed(patch_outlines(_crop_map(spark, data_dir)))
     write_geojson(
         outlines.selectExpr("*", f"{SOY} AS id", "'soy' AS label"),
         ["id", "label", *SCENE, "n_pixels"],
@@ -198,8 +172,13 @@ def soy_patch_outlines(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _tiles_and_forest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Forest]:
-    forest = Forest.from_table(read_table(spark, data_dir, "forest_nodes"))
-    return read_table(spark, data_dir, "raster_tiles"), forest
+    return read_table(spark, data_dir, "raster_tiles"), read_forest(spark, data_dir)
+
+
+def _crop_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current tiles, with their clear pixels classified."""
+    tiles, forest = _tiles_and_forest(spark, data_dir)
+    return score_tiles(current_tiles(tiles), forest, clear_only=True)
 
 
 def _scored_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropweave.functions import pixels, projections, runs
+from cropweave.functions.batches import fields_of
 from cropweave.functions.sampling import random_split
 from cropweave.operators import labelling, overlay
 from cropweave.operators.labelling import LABELLED_KEY
 from cropweave.operators.manifest import for_each_interval, interval_numbers
 from cropweave.operators.reprojection import projected_masks
 from cropweave.operators.statistics import per_band
+from cropweave.plans.inputs import read_labelled_pixels, read_tiles_and_features
 from cropweave.schema import BANDS, LAND, WATER
 from cropweave.session import new_work_folder
 from cropweave.sources.tables import read_table, write_table
@@ -18,14 +20,9 @@ from cropweave.sources.tables import read_table, write_table
 UTM_REACH = 6
 
 
-def read_labelled_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid pixels inside the features of class 0 or 1, with their label and bands."""
-    return labelling.labelled_pixels(*_tiles_and_features(spark, data_dir))
-
-
 def tile_label_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of placed tile and usable feature that share a point."""
-    tiles, features = _tiles_and_features(spark, data_dir)
+    tiles, features = read_tiles_and_features(spark, data_dir)
     shapes = features.select("feature_id", "class_code", "geometry")
     contacts = overlay.contact_masks(tiles, shapes, with_runs=False)
     return overlay.masked_tiles(tiles, contacts).select("tile_id", "feature_id", "class_code")
@@ -33,16 +30,11 @@ def tile_label_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_rasterize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's class, burnt into a label tile for every placed tile that it meets."""
-    tiles, features = _tiles_and_features(spark, data_dir)
+    tiles, features = read_tiles_and_features(spark, data_dir)
     shapes = features.where("class_code IS NOT NULL").select("feature_id", "class_code", "geometry")
-    return overlay.masked_tiles(tiles, overlay.contact_masks(tiles, shapes)).selectExpr(
-        "tile_id",
-        "feature_id",
-        "n_cols",
-        "n_rows",
-        f"{runs.burn('class_code')} AS label",
-        f"{runs.pixel_count()} AS n_inside",
-    )
+    pairs = overlay.masked_tiles(tiles, overlay.contact_masks(tiles, shapes))
+    label_tile = fields_of(runs.burnt("class_code"))
+    return pairs.select("tile_id", "feature_id", "n_cols", "n_rows", label_tile)
 
 
 def training_pixel_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -65,7 +57,7 @@ def pixel_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def utm_label_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled pixels of the UTM tiles, with each feature moved to the tile's own zone."""
-    tiles, features = _tiles_and_features(spark, data_dir)
+    tiles, features = read_tiles_and_features(spark, data_dir)
     in_utm = tiles.where(projections.is_utm())
     shapes = labelling.training_shapes(features)
     masks = projected_masks(in_utm, shapes, max_meridian_distance=UTM_REACH)
@@ -75,7 +67,7 @@ def utm_label_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def any_crs_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled pixels of all tiles whose EPSG code or PROJ string is supported, on any datum."""
-    tiles, features = _tiles_and_features(spark, data_dir)
+    tiles, features = read_tiles_and_features(spark, data_dir)
     masks = projected_masks(tiles, labelling.training_shapes(features))
     inside = overlay.masked_pixels(tiles, masks)
     return inside.where(pixels.is_valid()).select(*LABELLED_KEY, "label", "crs")
@@ -83,12 +75,12 @@ def any_crs_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of features that give the same valid pixels opposite classes."""
-    return labelling.conflicting_features(*_tiles_and_features(spark, data_dir))
+    return labelling.conflicting_features(*read_tiles_and_features(spark, data_dir))
 
 
 def label_imagery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intervals in which a usable feature has no clear pixel, and why."""
-    tiles, features = _tiles_and_features(spark, data_dir)
+    tiles, features = read_tiles_and_features(spark, data_dir)
     masks = overlay.pixel_masks(tiles, features.select("feature_id", "geometry"))
     seen = (
         overlay.masked_pixels(tiles, masks)
@@ -121,7 +113,3 @@ def class_spectral_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
         mean="avg({band})",
         stddev="stddev_pop({band})",
     )
-
-
-def _tiles_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "raster_tiles"), read_table(spark, data_dir, "field_labels")

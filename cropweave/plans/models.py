@@ -1,199 +1,73 @@
 """Queries that train models on the imagery."""
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from statistics import fmean
-
-from pyspark import inheritable_thread_target
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-
-from cropweave.functions import pixels, runs
-from cropweave.functions.common import computed_once
-from cropweave.functions.sampling import SEED
-from cropweave.ml.classifiers import (
-    crop_forest,
-    fit_classifier,
-    fitted_nodes,
-    split_rows,
-    store_rows,
-    to_forest,
-)
+from pyspark.ml.classification import NaiveBayes
+from pyspark.sql import DataFrame, SparkSession
+
+from cropweave.ml import studies
+from cropweave.ml.classifiers import classify_tiles, fit_classifier
 from cropweave.ml.clustering import k_means
 from cropweave.ml.crop_model import train_crop_model
-from cropweave.ml.elastic_net import LinearModel
-from cropweave.ml.forest import (
-    CLASS_TILE,
-    LEAF,
-    PIXEL_CLASS,
-    Forest,
-    pixel_score,
-    predicted_class,
-    score_tiles,
-)
+from cropweave.ml.forest import Forest, score_tiles
+from cropweave.ml.zonal import class_tiles_within
 from cropweave.operators.labelling import LABELLED_KEY
-from cropweave.operators.manifest import MAX_INTERVALS
-from cropweave.operators.materialize import collect_small
-from cropweave.operators.overlay import covered_tiles, masked_tiles, pixel_masks
 from cropweave.operators.tiles import clear_pixels
-from cropweave.plans.labels import read_labelled_pixels
-from cropweave.schema import BANDS, PIXEL_INDEX, REFLECTANCES, SOY
+from cropweave.plans.inputs import read_labelled_pixels
+from cropweave.schema import PIXEL_INDEX, REFLECTANCES
 from cropweave.session import new_work_folder
-from cropweave.sources.tables import read_table, small_table, write_table
+from cropweave.sources.tables import read_table, small_table
 
-TREE_DEPTH = 5
 CANDIDATE_DEPTHS = (3, 5, 8)
-FOLDS = 3
 SPECTRAL_CLASSES = 6
-# Independent models that are fitted at the same time, so that their short jobs fill the cluster.
-PARALLEL_FITS = 4
 
 
 def scene_scoring_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the crop forest, then classify every tile. ``output`` gets the model and its test."""
-    tiles, forest = _tiles_and_new_forest(spark, data_dir, output)
-    return score_tiles(tiles, forest).selectExpr(
-        "tile_id",
-        "n_cols",
-        "n_rows",
-        f"{pixels.count_values('score')} AS n_scored",
-        f"{CLASS_TILE} AS prediction",
-    )
+    scored = score_tiles(*_tiles_and_new_forest(spark, data_dir, output))
+    return scored.select("tile_id", "n_cols", "n_rows", "n_scored", "prediction")
 
 
 def municipality_scoring_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Train the crop forest, then classify the valid pixels inside each municipality, tile by tile."""
+    """Train the crop forest, then classify the valid pixels inside each municipality."""
     tiles, forest = _tiles_and_new_forest(spark, data_dir, output)
-    masks = pixel_masks(tiles, read_table(spark, data_dir, "municipalities"))
-    key = ("zone_id", "tile_id", "zone_name")
-    return (
-        masked_tiles(score_tiles(covered_tiles(tiles, masks), forest), masks)
-        .selectExpr(*key, computed_once(prediction=runs.clip(PIXEL_CLASS)))
-        .selectExpr(
-            *key,
-            f"{pixels.count_values('prediction')} AS n_scored",
-            "prediction",
-            f"{pixels.count_equal('prediction', SOY)} AS n_soy",
-        )
-        .where("n_scored > 0")
-    )
+    scored = class_tiles_within(tiles, read_table(spark, data_dir, "municipalities"), forest)
+    return scored.select("zone_id", "tile_id", "zone_name", "n_scored", "prediction", "n_soy")
 
 
 def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One readable decision tree over all labelled pixels, as a row per node."""
-    rows, n_rows = store_rows(read_labelled_pixels(spark, data_dir))
-    nodes = []
-    if n_rows:
-        classifier = DecisionTreeClassifier(maxDepth=TREE_DEPTH, seed=SEED)
-        model = fit_classifier(classifier, rows, LABELLED_KEY, n_rows)
-        nodes = fitted_nodes(spark, model, new_work_folder(spark, "tree"))
-    rules = [
-        (
-            node.node_no,
-            *((None, None) if node.band_no == LEAF else (BANDS[node.band_no], node.threshold)),
-            int(node.n_rows),
-            int(node.n_soy),
-            int(node.soy_share > 0.5),
-        )
-        for node in sorted(nodes)
-    ]
-    return small_table(
-        spark,
-        rules,
-        "node_no int, band string, threshold double, n_labelled bigint, n_soy bigint, prediction int",
-    )
+    """One readable decision tree that tells soy from other cover, as a row per node."""
+    return studies.tree_rules(read_labelled_pixels(spark, data_dir))
 
 
 def linear_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear support vector classifier's margin and class for every labelled pixel."""
-    split = split_rows(read_labelled_pixels(spark, data_dir), LABELLED_KEY)
-    plane = LinearModel(intercept=0.0, weights={})
-    if split.n_train:
-        classifier = LinearSVC(regParam=0.001, maxIter=20, tol=1e-4)
-        fitted = fit_classifier(classifier, split.train, LABELLED_KEY, split.n_train).stages[-1]
-        plane = LinearModel(fitted.intercept, dict(zip(BANDS, fitted.coefficients.toArray())))
-    return split.rows.selectExpr(
-        *LABELLED_KEY, "label", "split", f"{plane.prediction()} AS margin"
-    ).selectExpr("*", "int(margin > 0) AS prediction")
+    classified = studies.with_svm_margin(read_labelled_pixels(spark, data_dir), LABELLED_KEY)
+    return classified.select(*LABELLED_KEY, "label", "split", "margin", "prediction")
+
+
+def naive_bayes_class_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A baseline crop map from a Gaussian naive Bayes classifier, which trains in one pass."""
+    model = fit_classifier(NaiveBayes(modelType="gaussian"), read_labelled_pixels(spark, data_dir))
+    if model is None:
+        columns = "tile_id bigint, n_cols int, n_rows int, n_scored int, prediction array<int>"
+        return small_table(spark, [], columns)
+    return classify_tiles(read_table(spark, data_dir, "raster_tiles"), model)
 
 
 def forest_band_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bands ranked by their share of the crop forest's decrease in Gini impurity."""
-    rows, n_rows = store_rows(read_labelled_pixels(spark, data_dir))
-    shares = [0.0] * len(BANDS)
-    if n_rows:
-        fitted = fit_classifier(crop_forest(), rows, LABELLED_KEY, n_rows).stages[-1]
-        shares = fitted.featureImportances.toArray().tolist()
-    ranked = sorted(zip(BANDS, shares), key=lambda entry: -entry[1])
-    return small_table(
-        spark,
-        [(band, n_rows, share, place) for place, (band, share) in enumerate(ranked, 1)],
-        "band string, n_train bigint, importance double, place int",
-    )
+    """The bands ranked by how much the crop forest relies on them."""
+    return studies.band_importance(read_labelled_pixels(spark, data_dir))
 
 
 def forest_field_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the forest's depth by cross-validation that holds out whole fields.
-
-    Trees grow level by level, so the top of a deep forest is a shallower forest: one fit per fold
-    serves every depth.
-    """
-    labelled = read_labelled_pixels(spark, data_dir)
-    rows, n_rows = store_rows(labelled.selectExpr("*", f"pmod(feature_id, {FOLDS}) AS fold"))
-    n_test = dict.fromkeys(range(FOLDS), 0) | dict(rows.groupBy("fold").count().collect())
-
-    def accuracy_by_depth(fold: int) -> dict[int, float]:
-        if n_test[fold] in (0, n_rows):
-            return {}
-        classifier, others = crop_forest(max(CANDIDATE_DEPTHS)), rows.where(f"fold != {fold}")
-        model = fit_classifier(classifier, others, LABELLED_KEY, n_rows - n_test[fold])
-        forest = to_forest(spark, model)
-        scores = {f"at_{d}": pixel_score(forest.cut_to_depth(d)) for d in CANDIDATE_DEPTHS}
-        hits = [f"avg(int({predicted_class(score)} = label))" for score in scores]
-        tested = rows.where(f"fold = {fold}").withColumns(scores).selectExpr(*hits)
-        return dict(zip(CANDIDATE_DEPTHS, tested.collect()[0]))
-
-    folds = _side_by_side(spark, accuracy_by_depth, range(FOLDS))
-    best = max(CANDIDATE_DEPTHS, key=lambda d: fmean([fold[d] for fold in folds if fold] or [0]))
-    return small_table(
-        spark,
-        [
-            (depth, fold, n_rows - n_test[fold], n_test[fold], folds[fold].get(depth), depth == best)
-            for depth in CANDIDATE_DEPTHS
-            for fold in range(FOLDS)
-        ],
-        "max_depth int, fold int, n_train bigint, n_test bigint, accuracy double, chosen boolean",
-    )
+    """Choose the forest's depth by cross-validation that holds out whole fields."""
+    return studies.cross_validate_depth(read_labelled_pixels(spark, data_dir), CANDIDATE_DEPTHS)
 
 
 def forest_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A crop forest for each interval and its held-out accuracy, to find the best time to map soy."""
-    labelled = read_labelled_pixels(spark, data_dir)
-    split = split_rows(labelled, LABELLED_KEY, partition_by="interval_no")
-    sizes = split.rows.groupBy("interval_no").agg(
-        F.expr("count(*) AS n_labelled"),
-        F.expr(f"count_if(label = {SOY}) AS n_soy"),
-        F.expr("count_if(split = 'test') AS n_test"),
-    )
-
-    def train_and_test(size: Row) -> tuple:
-        n_train, own = size.n_labelled - size.n_test, F.col("interval_no") == size.interval_no
-        if not (n_train and size.n_test):
-            return (*size, None, None)
-        model = fit_classifier(crop_forest(), split.train.where(own), LABELLED_KEY, n_train)
-        n_correct = model.transform(split.test.where(own)).where("prediction = label").count()
-        return (*size, n_correct, n_correct / size.n_test)
-
-    intervals = sorted(collect_small(sizes, MAX_INTERVALS, "intervals"))
-    return small_table(
-        spark,
-        _side_by_side(spark, train_and_test, intervals),
-        """interval_no bigint, n_labelled bigint, n_soy bigint, n_test bigint, n_correct bigint,
-        accuracy double""",
-    )
+    """A crop forest for each interval and its accuracy, to find the best time to map soy."""
+    return studies.compare_intervals(read_labelled_pixels(spark, data_dir), LABELLED_KEY)
 
 
 def spectral_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,14 +85,7 @@ def _tiles_and_new_forest(
     spark: SparkSession, data_dir: str, output: str | None
 ) -> tuple[DataFrame, Forest]:
     """The tiles to classify and a forest trained for them. Without training rows, no tiles."""
-    output = output or new_work_folder(spark, "crop-model")
-    model = train_crop_model(read_labelled_pixels(spark, data_dir), LABELLED_KEY, f"{output}/model")
-    write_table(model.evaluation, f"{output}/evaluation")
+    model = train_crop_model(read_labelled_pixels(spark, data_dir), LABELLED_KEY)
+    model.save(output or new_work_folder(spark, "crop-model"))
     tiles = read_table(spark, data_dir, "raster_tiles")
     return (tiles, model.forest) if model.forest else (tiles.where("false"), Forest(trees=()))
-
-
-def _side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]

@@ -10,6 +10,8 @@ from cropweave.sources.tables import read_table
 DISTINCT_SKETCH_BITS = 14
 # A word is frequent if it makes up one in this many words.
 FREQUENT_ONE_IN = 1000
+# The tasks' sketches are merged in this many groups first, so that no one task gets them all.
+SKETCH_MERGERS = 1024
 
 
 def vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +31,14 @@ def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     The sketch tracks enough words to be off by less than a quarter of that share, so reporting
     from three quarters of it upwards meets both bounds.
     """
-    sketch = f"approx_top_k(word, {2 * FREQUENT_ONE_IN}, {16 * FREQUENT_ONE_IN})"
+    sketch = f"approx_top_k_accumulate(word, {16 * FREQUENT_ONE_IN})"
+    candidates = f"approx_top_k_estimate(approx_top_k_combine(sketch), {2 * FREQUENT_ONE_IN})"
     return (
         _words(spark, data_dir)
-        .selectExpr(f"{sketch} AS candidates", "count(*) AS n_total")
+        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(F.expr(f"{sketch} AS sketch"), F.expr("count(*) AS n"))
+        .selectExpr(f"{candidates} AS candidates", "sum(n) AS n_total")
         .selectExpr("inline(candidates) AS (word, n_estimate)", "n_total")
         .where(f"n_estimate >= 0.75D * n_total / {FREQUENT_ONE_IN}")
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropweave.functions import pixels, runs
+from cropweave.functions import pixels
 from cropweave.operators.deliveries import current_tiles
-from cropweave.operators.overlay import masked_pixels, masked_tiles, pixel_masks
+from cropweave.operators.overlay import clip_tiles, masked_pixels, pixel_masks
 from cropweave.operators.statistics import per_band
 from cropweave.schema import BANDS, MEASURED_BANDS
 from cropweave.sources.tables import read_table
@@ -15,14 +15,8 @@ def municipality_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each placed tile cut to each municipality that holds some of it, blank outside the border."""
     tiles = read_table(spark, data_dir, "raster_tiles")
     zones = read_table(spark, data_dir, "municipalities").select("zone_id", "geometry")
-    return masked_tiles(tiles, pixel_masks(tiles, zones)).selectExpr(
-        "zone_id",
-        "tile_id",
-        "n_cols",
-        "n_rows",
-        f"{runs.pixel_count()} AS n_inside",
-        *(f"{runs.clip(pixels.reading(band))} AS {band}" for band in BANDS),
-    )
+    clipped = clip_tiles(tiles, pixel_masks(tiles, zones))
+    return clipped.select("zone_id", "tile_id", "n_cols", "n_rows", "n_inside", *BANDS)
 
 
 def municipality_band_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

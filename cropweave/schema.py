@@ -4,6 +4,8 @@ A *tile* is a row with the ``GRID`` columns, a ``nodata`` mark and one row-major
 band. A *shape* is a row with a ``geometry`` in longitude and latitude.
 """
 
+from collections.abc import Iterable
+
 # The bands of a scene, in file order.
 REFLECTANCES = ("blue", "green", "red", "nir", "swir1", "swir2")
 MEASURED_BANDS = (*REFLECTANCES, "brightness_temperature")
@@ -40,3 +42,8 @@ WINE_MEASURES = (
     "sulphates",
     "alcohol",
 )
+
+
+def typed(names: Iterable[str], sql_type: str) -> str:
+    """The schema of columns that all have one type."""
+    return ", ".join(f"{name} {sql_type}" for name in names)

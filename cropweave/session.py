@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -13,9 +15,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A 256 x 256 tile is 2 MB, too much for the default batch of 4,096 rows.
     "spark.sql.parquet.columnarReaderBatchSize": "128",
-    # Keep array-valued aggregates in a hash map for longer before sorting instead.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Small Arrow batches let the JVM and Python work at the same time and reuse their memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
+PARALLEL_JOBS = 4
 
 
 def build_session(
@@ -55,3 +58,10 @@ def task_count(spark: SparkSession) -> int:
     if context.master.partition("[")[0] == "local":
         return context.defaultParallelism
     return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
+    """Call ``work`` for each item, a few at a time, so that their short jobs fill the cluster."""
+    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]

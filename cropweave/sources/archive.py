@@ -1,14 +1,18 @@
-"""Where scenes are fetched from. The download job takes any object that follows :class:`Archive`."""
+"""Where scenes are fetched from. The download job takes anything that follows :class:`Archive`."""
 
 import base64
 import http.client
+import netrc
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Protocol
 
+from pyspark.sql import SparkSession
+
 from cropweave.sources import files
 
 CHUNK_BYTES = 2**20
@@ -56,13 +60,13 @@ class HttpArchive:
     """
 
     base_url: str
-    credentials: Callable[[], tuple[str, str]] | None = field(default=None, repr=False)
+    credentials: Callable[[], tuple[str, str] | None] | None = field(default=None, repr=False)
     timeout_seconds: float = 60
 
     def fetch(self, path: str, request_no: int) -> Iterator[bytes]:
         request = urllib.request.Request(f"{self.base_url.rstrip('/')}/{urllib.parse.quote(path)}")
-        if self.credentials:
-            token = base64.b64encode(":".join(self.credentials()).encode()).decode()
+        if self.credentials and (login := self.credentials()):
+            token = base64.b64encode(":".join(login).encode()).decode()
             request.add_unredirected_header("Authorization", f"Basic {token}")
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
@@ -76,3 +80,20 @@ class HttpArchive:
             raise FetchError(None, str(error) or type(error).__name__) from None
         if missing > 0:
             raise FetchError(None, "connection closed before the end of the file")
+
+
+def netrc_login(host: str) -> tuple[str, str] | None:
+    """The user name and password that this machine's ``~/.netrc`` holds for a host, if any."""
+    try:
+        entry = netrc.netrc().authenticators(host)
+    except FileNotFoundError:
+        return None
+    return (entry[0], entry[2]) if entry else None
+
+
+def open_archive(spark: SparkSession, address: str) -> Archive:
+    """The archive at an HTTP address, with the executors' ``~/.netrc`` logins, or in a folder."""
+    parts = urllib.parse.urlsplit(address)
+    if parts.scheme in ("http", "https"):
+        return HttpArchive(address, partial(netrc_login, parts.hostname))
+    return FolderArchive(files.qualified(spark, address))

@@ -28,12 +28,12 @@ class BatchTable:
         spark: SparkSession,
         folder: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        compact_after: int | None = MAX_UNMERGED_BATCHES,
+        compacts_itself: bool = True,
     ):
         self._spark = spark
         self._folder = files.qualified(spark, folder)
         self._merge = merge
-        self._compact_after = compact_after if merge else None
+        self._compacts_itself = compacts_itself and merge is not None
 
     @property
     def last_batch(self) -> int | None:
@@ -53,7 +53,7 @@ class BatchTable:
         if batch <= previous["batch"]:
             return
         self._commit(rows, previous["version"] + 1, batch, previous["folders"])
-        if self._compact_after and len(previous["folders"]) >= self._compact_after:
+        if self._compacts_itself and len(previous["folders"]) >= MAX_UNMERGED_BATCHES:
             self.compact()
 
     def compact(self) -> None:

@@ -14,6 +14,7 @@ from contextlib import contextmanager, suppress
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,23 +122,30 @@ def entries(folder: str, below: str = "", recursive: bool = False) -> pa.Table:
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """The file table (``path``, ``n_bytes``, ``location``) of a folder and all that lies below it.
 
-    Tasks share out the subfolders. Unlike Spark's own listing this one includes empty files, which
-    an ingest has to report.
+    The tree is opened until there are enough subfolders for tasks to share out. Unlike Spark's own
+    listing this one includes empty files, which an ingest has to report.
     """
     folder = qualified(spark, folder)
+    top = entries(folder)
+    while 0 < len(subfolders := _subfolders(top)) < task_count(spark):
+        found = [entries(folder, subfolder) for subfolder in subfolders]
+        top = pa.concat_tables([top.filter(pc.invert(top["is_folder"])), *found])
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch
-            for subfolder in batch.filter(batch["is_folder"])["path"].to_pylist():
+            for subfolder in _subfolders(batch):
                 yield from entries(folder, subfolder, recursive=True).to_batches()
 
-    top_level = spark.createDataFrame(entries(folder))
-    return (
-        top_level.mapInArrow(descend, top_level.schema)
-        .where(~F.col("is_folder") & F.col("path").endswith(suffix))
-        .select("path", "n_bytes", F.concat(F.lit(f"{folder}/"), "path").alias("location"))
-    )
+    listed = spark.createDataFrame(top.combine_chunks())
+    if subfolders:
+        listed = listed.mapInArrow(descend, listed.schema)
+    wanted = listed.where(~F.col("is_folder") & F.col("path").endswith(suffix))
+    return wanted.select("path", "n_bytes", F.concat(F.lit(f"{folder}/"), "path").alias("location"))
+
+
+def _subfolders(listing: pa.Table | pa.RecordBatch) -> list[str]:
+    return listing.filter(listing["is_folder"])["path"].to_pylist()
 
 
 def read_texts(listed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from cropweave.operators import arrays
+from cropweave.functions import arrays
 from cropweave.operators.materialize import checkpointed
 from cropweave.schema import BANDS
 from cropweave.session import task_count
@@ -73,7 +73,7 @@ def inspect_folder(spark: SparkSession, folder: str, only: DataFrame | None = No
     listed = files.list_files(spark, folder, SUFFIX)
     if only is not None:
         listed = listed.join(only.select("path").hint("merge"), "path", "left_semi")
-    return checkpointed(inspect_images(listed.repartition(task_count(spark), "path")))
+    return checkpointed(inspect_images(listed.repartition(task_count(spark), "location")))
 
 
 def inspect_images(file_table: DataFrame) -> DataFrame:
@@ -131,7 +131,8 @@ def cut_tiles(
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = (_windows(batch, list(numbers.values()), *tile_size) for batch in batches)
-        yield from _tile_batches(chain.from_iterable(windows), schema)
+        for chunk in arrays.chunks(chain.from_iterable(windows), lambda w: w[1].size, BATCH_VALUES):
+            yield _tile_batch(*zip(*chunk), schema)
 
     width, height = tile_size
     tiles = _stripes(images, height).mapInArrow(decode, from_arrow_schema(schema))
@@ -194,20 +195,6 @@ def _windows(
                 yield shared | place | size, values.reshape(len(bands), -1)
 
 
-def _tile_batches(
-    windows: Iterable[tuple[dict, np.ndarray]], schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    pending, n_values = [], 0
-    for window in windows:
-        pending.append(window)
-        n_values += window[1].size
-        if n_values >= BATCH_VALUES:
-            yield _tile_batch(*zip(*pending), schema)
-            pending, n_values = [], 0
-    if pending:
-        yield _tile_batch(*zip(*pending), schema)
-
-
 def _tile_batch(
     windows: Sequence[dict], values: Sequence[np.ndarray], schema: pa.Schema
 ) -> pa.RecordBatch:
@@ -215,7 +202,7 @@ def _tile_batch(
     marks = np.repeat([-1 if w["nodata"] is None else w["nodata"] for w in windows], sizes)
     bands = np.concatenate(values, axis=1, dtype=np.int32)
     described = pa.RecordBatch.from_pylist(list(windows), _WINDOW).columns
-    lists = [arrays.to_lists(band, sizes, is_null=band == marks) for band in bands]
+    lists = [arrays.to_lists(band, sizes, present=band != marks) for band in bands]
     return pa.record_batch([*described, *lists], schema=schema)
 
 

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cropweave.schema import BANDS, GEOMETRY_TYPE, WINE_MEASURES
+from cropweave.schema import BANDS, GEOMETRY_TYPE, WINE_MEASURES, typed
 
 # Declared schemas spare every query a footer scan, and streams cannot start without one.
 TABLE_SCHEMAS = {
     "raster_tiles": f"""
         tile_id bigint, cell_name string, interval_no bigint, tile_col int, tile_row int,
         crs string, xmin double, ymin double, xmax double, ymax double, n_cols int, n_rows int,
-        nodata int, {", ".join(f"{band} array<int>" for band in BANDS)}, loaded_at timestamp""",
+        nodata int, {typed(BANDS, "array<int>")}, loaded_at timestamp""",
     "field_labels": f"""
         feature_id bigint, class_code int, label string, geometry {GEOMETRY_TYPE},
         drawn_at timestamp""",
@@ -28,7 +28,7 @@ TABLE_SCHEMAS = {
     "forest_nodes": "tree_no int, node_no int, band_no int, threshold double, soy_share double",
     "wine_samples": f"""
         sample_id bigint, winery_id bigint, tested_at timestamp,
-        {", ".join(f"{measure} double" for measure in WINE_MEASURES)}, quality int""",
+        {typed(WINE_MEASURES, "double")}, quality int""",
     "run_log": """
         run_id string, experiment string, entry_kind string, entry_key string, entry_value string,
         logged_at timestamp""",

@@ -1,7 +1,7 @@
 """Running totals over streams: word counts, archive faults and the progress of training runs.
 
-None of them sets a watermark, because a row has to count however late it is. Their state grows
-with the number of keys; on a cluster, use Spark's RocksDB state store.
+None of them sets a watermark, because a row has to count however late it is. The state of the
+last two grows with the number of faults and runs; on a cluster, use Spark's RocksDB state store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,22 +9,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cropweave.functions.text import words
+from cropweave.sources.batch_table import BatchTable
 from cropweave.sources.run_log import EXPECTED_ENTRIES, is_entry
-from cropweave.streaming.runner import read_totals, start_totals
+from cropweave.streaming.runner import read_totals, start_batches, start_totals
 
-_WORD, _FAULT, _RUN = ("word",), ("fault_day", "kind"), ("run_id",)
+_FAULT, _RUN = ("fault_day", "kind"), ("run_id",)
 _SECONDS_PER_DAY = 86_400
 
 
 def start_word_count(texts: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep the count of every word in a stream of ``text``."""
-    counts = texts.selectExpr(f"explode({words()}) AS word").groupBy(*_WORD)
-    return start_totals(counts.agg(F.expr("count(*) AS n")), _WORD, folder, every)
+    """Keep the count of every word in a stream of ``text``.
+
+    A vocabulary never stops growing, so it is kept out of the state store: each batch stores its
+    own counts, and the table adds them up.
+    """
+
+    def count(arrivals: DataFrame, batch: int) -> None:
+        occurrences = arrivals.selectExpr(f"explode({words()}) AS word", "1L AS n")
+        _word_table(arrivals.sparkSession, folder).append(_add_up(occurrences), batch)
+
+    return start_batches(texts.select("text"), folder, count, every)
 
 
 def read_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``word`` and ``n`` over all texts so far."""
-    return read_totals(spark, _WORD, folder)
+    return _word_table(spark, folder).read()
+
+
+def _word_table(spark: SparkSession, folder: str) -> BatchTable:
+    return BatchTable(spark, f"{folder}/counts", _add_up)
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(F.expr("sum(n) AS n"))
 
 
 def start_fault_monitor(faults: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cropweave.jobs.ingest import Ingested
+from cropweave.operators.materialize import cached
 from cropweave.schema import BANDS
 from cropweave.sources import files, raster
 from cropweave.sources.batch_table import BatchTable
@@ -32,12 +33,9 @@ def start_scene_ingest(
 
     def ingest(arrivals: DataFrame, batch: int) -> None:
         tiles, quarantine = _tables(arrivals.sparkSession, folder)
-        images = raster.inspect_images(arrivals).persist()
-        try:
+        with cached(raster.inspect_images(arrivals)) as images:
             quarantine.append(raster.refused(images, len(BANDS)), batch)
             tiles.append(raster.cut_tiles(raster.readable(images, len(BANDS))).drop("image"), batch)
-        finally:
-            images.unpersist()
 
     return start_batches(file_table, folder, ingest, every)
 

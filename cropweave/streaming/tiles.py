@@ -1,4 +1,7 @@
-"""Tables that follow a stream of tile deliveries, whatever order those arrive in."""
+"""Tables that follow a stream of tile deliveries, whatever order those arrive in.
+
+Spark reads all columns of a micro-batch each time it is used, so those used twice are cached.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,16 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cropweave.ml.forest import Forest
 from cropweave.ml.zonal import soy_counts
-from cropweave.operators.composites import PLACE, VIEW_ORDER, latest_clear_views
+from cropweave.operators.composites import clear_views, drop_outdated, latest_pixels
 from cropweave.operators.deliveries import (
     DELIVERY_KEY,
     DELIVERY_ORDER,
     current_tiles,
-    greatest_per_key,
     newer_deliveries,
 )
 from cropweave.operators.labelling import labelled_pixels
-from cropweave.operators.materialize import checkpointed
+from cropweave.operators.materialize import cached, checkpointed
 from cropweave.sources.batch_table import BatchTable
 from cropweave.streaming.runner import start_batches
 
@@ -28,7 +30,8 @@ def start_training_pixels(
     def label(arrivals: DataFrame, batch: int) -> None:
         table = BatchTable(arrivals.sparkSession, f"{folder}/pixels")
         if not table.has_batch(batch):
-            table.append(labelled_pixels(arrivals, features), batch)
+            with cached(arrivals):
+                table.append(labelled_pixels(arrivals, features), batch)
 
     return start_batches(tiles, folder, label, every)
 
@@ -59,20 +62,18 @@ def start_clear_mosaic(tiles: DataFrame, folder: str, every: str | None = None)
     """
 
     def update(arrivals: DataFrame, batch: int) -> None:
-        _mosaic_table(arrivals.sparkSession, folder).append(latest_clear_views(arrivals), batch)
+        _mosaic_table(arrivals.sparkSession, folder).append(clear_views(arrivals), batch)
 
     return start_batches(tiles, folder, update, every)
 
 
 def read_clear_mosaic(spark: SparkSession, folder: str) -> DataFrame:
     """One row per place ever seen clear: the winning delivery and its reflectances there."""
-    return _mosaic_table(spark, folder).read()
+    return latest_pixels(_mosaic_table(spark, folder).read_unmerged())
 
 
 def _mosaic_table(spark: SparkSession, folder: str) -> BatchTable:
-    return BatchTable(
-        spark, f"{folder}/mosaic", lambda views: greatest_per_key(views, PLACE, VIEW_ORDER)
-    )
+    return BatchTable(spark, f"{folder}/mosaic", drop_outdated)
 
 
 def start_zone_soy_counts(
@@ -90,7 +91,8 @@ def start_zone_soy_counts(
         if ledger.has_batch(batch):
             return
         booked = None if ledger.last_batch is None else ledger.read_unmerged()
-        entries = checkpointed(_ledger_entries(arrivals, booked, zones, forest))
+        with cached(arrivals):
+            entries = checkpointed(_ledger_entries(arrivals, booked, zones, forest))
         # The ledger commits last: until it has, a repeated batch works out the same entries.
         _counts_table(arrivals.sparkSession, folder).append(_zone_totals(entries), batch)
         ledger.append(entries, batch)

@@ -92,6 +92,22 @@ def classifier(nodes):
     return lambda values: int(sum(leaf_share(root, values) for root in roots) > len(roots) / 2)
 
 
+def linked_groups(nodes, links):
+    """The maximal sets of nodes that chains of links join."""
+    neighbours = {node: [] for node in nodes}
+    for a, b in links:
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    for start in nodes:
+        group, waiting = [], [start]
+        while waiting:
+            if (node := waiting.pop()) in neighbours:
+                group.append(node)
+                waiting += neighbours.pop(node)
+        if group:
+            yield group
+
+
 def is_usable(geometry):
     def is_point(point):
         x, y = (point["x"], point["y"]) if point else (None, None)
@@ -210,6 +226,20 @@ def downloads(data_dir, n_runs=1):
                 break
 
 
+def download_summary(log):
+    """One row per path of such a log, over all its runs."""
+    return [
+        {
+            "path": path,
+            "requests": sum(entry["attempts"] for entry in log if entry["path"] == path),
+            "status": last["status"],
+            "stored_in_run": last["run_no"] if last["status"] == 200 else None,
+            "n_bytes": last["n_bytes"],
+        }
+        for path, last in {entry["path"]: entry for entry in log}.items()
+    ]
+
+
 def trains(key):
     """Whether the MD5 split puts this key among the training rows."""
     return int(hashlib.md5(str(key).encode()).hexdigest()[:8], 16) % 100 < 75

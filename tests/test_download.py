@@ -50,17 +50,7 @@ def test_a_second_run_fetches_only_what_the_first_left(spark, data_dir, tmp_path
         assert before.items() <= after.items()
         before = after
 
-    summary = {
-        entry["path"]: {
-            "path": entry["path"],
-            "requests": sum(other["attempts"] for other in log if other["path"] == entry["path"]),
-            "status": entry["status"],
-            "stored_in_run": entry["run_no"] if entry["status"] == 200 else None,
-            "n_bytes": entry["n_bytes"],
-        }
-        for entry in log
-    }
-    assert_same_rows(download_report(spark, str(scenes)).drop("error"), list(summary.values()))
+    assert_same_rows(download_report(spark, str(scenes)).drop("error"), plain.download_summary(log))
 
 
 class Response(io.BytesIO):
