@@ -1,7 +1,6 @@
 """Run the jobs and the ready-made queries from the command line."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -14,7 +13,7 @@ from cropweave.jobs.download import download_scenes
 from cropweave.jobs.wine_quality import train_from_csv
 from cropweave.jobs.word_count import count_words
 from cropweave.ml.forest import Forest
-from cropweave.plans import archive, crop_maps, imagery, labels, models, polygons, wine, words, zones
+from cropweave.plans.catalog import QUERIES
 from cropweave.session import build_session
 from cropweave.sources import raster
 from cropweave.sources.archive import open_archive
@@ -30,13 +29,6 @@ INGEST_JOBS = {
     "wine": ingest.ingest_wine_csv,
 }
 
-QUERIES = {
-    name: function
-    for module in (archive, crop_maps, imagery, labels, models, polygons, wine, words, zones)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its outcome."""
@@ -128,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("watch-scenes", _watch_scenes, scenes=scene_folder, output="the stream's folder")
     command.add_argument("--every", help="such as '1 minute'; without it, stop when up to date")
 
-    add("class-maps", _class_maps, scenes=scene_folder, forest="a table of nodes", output=new_folder)
+    add("class-maps", _class_maps, scenes=scene_folder, forest="its node table", output=new_folder)
     add("count-words", _count_words, source="a text file or a folder of them", output=new_folder)
 
     command = add("train-wine", _train_wine, source="CSV files", tracking="the folder of all runs")

@@ -77,6 +77,7 @@ def checksums() -> Column:
 
     def sum_up(tiles: TileBatch) -> Fields:
         valid = tiles.is_valid()
-        return {"n_valid": tiles.count(valid), "nir_sum": tiles.total(valid * tiles.readings("nir"))}
+        nir_sum = tiles.total(valid * tiles.readings("nir"))
+        return {"n_valid": tiles.count(valid), "nir_sum": nir_sum}
 
     return tile_udf(sum_up, ["nodata", *BANDS], "n_valid int, nir_sum bigint")

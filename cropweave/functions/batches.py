@@ -90,7 +90,8 @@ def tile_udf(kernel: Callable[[TileBatch], Fields], inputs: Sequence[str], retur
 
     def apply(*columns: pa.Array) -> pa.Array:
         steps = TileBatch.steps(pa.record_batch(list(columns), names=names))
-        return pa.concat_batches([pa.record_batch(kernel(step)) for step in steps]).to_struct_array()
+        results = [pa.record_batch(kernel(step)) for step in steps]
+        return pa.concat_batches(results).to_struct_array()
 
     apply.__name__ = kernel.__name__
     return F.arrow_udf(apply, returns)(*names)

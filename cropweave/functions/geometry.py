@@ -68,6 +68,16 @@ def envelope(points: str) -> str:
     return let("bounded", points, box)
 
 
+def longer_side(box: str) -> str:
+    """The width or the height of a box, whichever is greater."""
+    return f"greatest({box}.xmax - {box}.xmin, {box}.ymax - {box}.ymin)"
+
+
+def rectangle_corners(xmin: str, ymin: str, xmax: str, ymax: str) -> str:
+    """An array of a rectangle's four corners."""
+    return f"array({', '.join(struct(x=x, y=y) for x in (xmin, xmax) for y in (ymin, ymax))})"
+
+
 def rectangle_ring(xmin: str, ymin: str, xmax: str, ymax: str) -> str:
     """A rectangle as a closed ring, anticlockwise from the south-west corner."""
     corners = [(xmin, ymin), (xmax, ymin), (xmax, ymax), (xmin, ymax), (xmin, ymin)]

@@ -1,48 +1,23 @@
 """Reading the pixels of a tile row.
 
-A pixel is addressed by its row-major position in the tile, by default the column ``pixel``.
+A pixel is addressed by its row-major position in the tile, which is in the column ``pixel``.
 """
 
-from collections.abc import Sequence
-
 from cropweave.functions.common import all_of
 from cropweave.schema import BANDS, LAND, WATER
 
-POSITIONS = "sequence(0, n_cols * n_rows - 1)"
 PIXEL_WIDTH = "((xmax - xmin) / n_cols)"
 PIXEL_HEIGHT = "((ymax - ymin) / n_rows)"
 
+# For rows that hold one pixel's readings in the band columns.
+IS_VALID = all_of(f"{band} IS NOT NULL" for band in BANDS)
+IS_CLEAR = all_of([IS_VALID, f"quality IN ({LAND}, {WATER})"])
+NDVI = "try_divide(nir - red, nir + red)"
 
-def element(array: str, pixel: str = "pixel") -> str:
-    """What the array stores at the pixel, the nodata mark included; null beyond its end."""
-    return f"get({array}, {pixel})"
-
-
-def reading(band: str, pixel: str = "pixel") -> str:
-    """The band's value at the pixel, or null where it is nodata."""
-    return f"if({element(band, pixel)} = nodata, NULL, {element(band, pixel)})"
-
-
-def is_valid(pixel: str = "pixel", bands: Sequence[str] = BANDS) -> str:
-    """True if none of the bands is nodata at the pixel; otherwise false or null."""
-    return all_of(f"{element(band, pixel)} != coalesce(nodata, -1)" for band in bands)
 
-
-def is_cloud_free(pixel: str = "pixel") -> str:
-    """True if the quality band shows land or water, whatever the other bands hold."""
-    return f"{element('quality', pixel)} IN ({LAND}, {WATER})"
-
-
-def is_clear(pixel: str = "pixel") -> str:
-    """True if the pixel is valid and shows land or water; otherwise false or null."""
-    return all_of([is_cloud_free(pixel), is_valid(pixel)])
-
-
-def ndvi(pixel: str = "pixel") -> str:
-    """The normalised difference vegetation index; null where red or nir is nodata or both are 0."""
-    nir, red = element("nir", pixel), element("red", pixel)
-    defined = f"{is_valid(pixel, ('red', 'nir'))} AND {nir} + {red} != 0"
-    return f"if({defined}, ({nir} - {red}) / ({nir} + {red}), NULL)"
+def element(array: str) -> str:
+    """What the array stores at the pixel, the nodata mark included; null beyond its end."""
+    return f"get({array}, pixel)"
 
 
 def count_equal(array: str, value: int) -> str:

@@ -22,7 +22,7 @@ def export_class_maps(inspected: DataFrame, forest: Forest, output: str) -> None
 
 
 def describe_class_maps(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per map in the folder: its grid, its class counts and a checksum of where soy lies."""
+    """One row per map in the folder: its grid, its class counts and a checksum of where soy is."""
     tiles = raster.read_raster(spark, folder, ["classes"], n_bands=1)
     cells = tile_pixels(tiles).selectExpr(
         "path", "image", *raster.IMAGE_PIXEL_INDEX, f"{pixels.element('classes')} AS crop_class"

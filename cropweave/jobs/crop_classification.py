@@ -13,7 +13,7 @@ from cropweave.operators.manifest import wanted_scenes
 from cropweave.operators.overlay import contact_masks, covered_tiles
 from cropweave.schema import GRID, PIXEL_INDEX
 from cropweave.sources.archive import Archive
-from cropweave.sources.tables import write_table
+from cropweave.sources.tables import tiles_per_group, write_table
 
 _TILE_KEY = ("path", "tile_col", "tile_row")
 _FEATURE_KEY = ("mask_path", "feature_index")
@@ -50,5 +50,9 @@ def classify_crops(
 
     if model.forest:
         scored = score_tiles(covered_tiles(tiles, masks), model.forest)
-        write_table(scored.select(*_TILE_KEY, *GRID, "prediction"), f"{output}/predictions")
+        write_table(
+            scored.select(*_TILE_KEY, *GRID, "prediction"),
+            f"{output}/predictions",
+            rows_per_group=tiles_per_group(tiles, n_bands=1),
+        )
     return model

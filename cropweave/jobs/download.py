@@ -78,7 +78,7 @@ def fetch_missing(
             entries = [scene | _fetch(scene, archive, folder, tries) for scene in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(entries, _LOG_ENTRY)
 
-    # Fixed before the first request: a listing repeated after a failure would show this run's files.
+    # Fixed before the first request, since a listing repeated later would show this run's files.
     spread = checkpointed(missing).repartition(connections or task_count(spark), "path")
     requests = spread.mapInArrow(fetch, from_arrow_schema(_LOG_ENTRY))
     log.append(requests.withColumn("run_no", F.lit(run_no)), run_no)

@@ -4,6 +4,7 @@ Each job writes its table to ``<output>/table`` and what it had to set aside, wi
 ``<output>/quarantine``. Neither may exist yet.
 """
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from cropweave.operators.tiles import with_bounds
 from cropweave.schema import BANDS
 from cropweave.sources import raster
 from cropweave.sources.geojson import read_geojson
-from cropweave.sources.tables import write_table
+from cropweave.sources.tables import tiles_per_group, write_table
 from cropweave.sources.wine_csv import read_wine_csv
 
 
@@ -33,15 +34,13 @@ def ingest_scenes(
     ``only`` limits the job to the files whose ``path`` it lists.
     """
     images = raster.inspect_folder(spark, scene_folder, only)
-    tiles = raster.cut_tiles(raster.readable(images, len(BANDS))).drop("image")
-    return _store(with_bounds(tiles), raster.refused(images, len(BANDS)), output)
+    return _ingest_images(images, BANDS, with_bounds, output)
 
 
 def ingest_band_files(spark: SparkSession, band_folder: str, output: str) -> Ingested:
     """Cut one-band GeoTIFFs into tiles of ``cells``, naming product and band after the file."""
     images = raster.inspect_folder(spark, band_folder)
-    tiles = raster.cut_tiles(raster.readable(images, 1), ["cells"]).drop("image")
-    return _store(with_product_and_band(tiles), raster.refused(images, 1), output)
+    return _ingest_images(images, ["cells"], with_product_and_band, output)
 
 
 def ingest_masks(spark: SparkSession, mask_folder: str, output: str) -> Ingested:
@@ -57,7 +56,22 @@ def ingest_wine_csv(spark: SparkSession, csv_path: str, output: str) -> Ingested
     return _store(lines.where("status = 'ok'").drop("status", "text"), bad, output)
 
 
-def _store(table: DataFrame, quarantine: DataFrame, output: str) -> Ingested:
+def _ingest_images(
+    inspected: DataFrame,
+    bands: Sequence[str],
+    describe: Callable[[DataFrame], DataFrame],
+    output: str,
+) -> Ingested:
+    images = raster.readable(inspected, len(bands))
+    tiles = describe(raster.cut_tiles(images, bands).drop("image"))
+    rows_per_group = tiles_per_group(raster.first_tile_sizes(images), len(bands))
+    return _store(tiles, raster.refused(inspected, len(bands)), output, rows_per_group)
+
+
+def _store(
+    table: DataFrame, quarantine: DataFrame, output: str, rows_per_group: int | None = None
+) -> Ingested:
     return Ingested(
-        write_table(table, f"{output}/table"), write_table(quarantine, f"{output}/quarantine")
+        write_table(table, f"{output}/table", rows_per_group=rows_per_group),
+        write_table(quarantine, f"{output}/quarantine"),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropweave.operators.deliveries import current_tiles, newer_deliveries
 from cropweave.sources.batch_table import BatchTable
+from cropweave.sources.tables import tiles_per_group
 
 
 class TileStore:
@@ -19,9 +20,10 @@ class TileStore:
     def upsert(self, deliveries: DataFrame) -> None:
         """Merge a batch of deliveries, all or nothing."""
         if self._table.last_batch is None:
-            self._table.append(current_tiles(deliveries))
+            winners = current_tiles(deliveries)
         else:
-            self._table.append(newer_deliveries(deliveries, self._table.read_unmerged()))
+            winners = newer_deliveries(deliveries, self._table.read_unmerged())
+        self._table.append(winners, rows_per_group=tiles_per_group(deliveries))
 
     def read(self) -> DataFrame:
         """One tile per window and interval, with all its columns."""
@@ -29,4 +31,4 @@ class TileStore:
 
     def compact(self) -> None:
         """Rewrite the store without the tiles that have been replaced."""
-        self._table.compact()
+        self._table.compact(tiles_per_group(self._table.read_unmerged()))

@@ -62,7 +62,7 @@ def compare_penalties(
     if training:
         models = [training.fit(penalty) for penalty in penalties]
         predictions = ", ".join(model.prediction() for model in models)
-        predicted = test.selectExpr("quality", f"posexplode(array({predictions})) AS (i, prediction)")
+        predicted = test.selectExpr("*", f"posexplode(array({predictions})) AS (i, prediction)")
         reports = {row.i: row for row in regression_report(predicted, "quality", ["i"]).collect()}
         n_train, n_test = training.n_rows, reports[0].n_test if reports else 0
     else:

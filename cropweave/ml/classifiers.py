@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cropweave.functions.sampling import SEED, random_split
 from cropweave.ml.forest import LEAF, Forest
 from cropweave.ml.spectra import BINS, Spectra
-from cropweave.operators.tiles import assemble_tiles, drop_nodata, explode_tiles
+from cropweave.operators.tiles import assemble_tiles, valid_pixels
 from cropweave.schema import BANDS, CLASSES, SOY
 from cropweave.session import new_work_folder
 
@@ -69,12 +69,12 @@ def fit_classifier(classifier: Estimator, labelled: DataFrame) -> PipelineModel
 
 
 def classify_tiles(tiles: DataFrame, model: Model, key: Sequence[str] = ("tile_id",)) -> DataFrame:
-    """Apply a model from :func:`fit_classifier` to all valid pixels, giving tiles of ``prediction``.
+    """Apply a model from :func:`fit_classifier` to all valid pixels, as tiles of ``prediction``.
 
     Tiles without a valid pixel give no row. A forest is applied faster, and without a shuffle, by
     :func:`cropweave.ml.forest.score_tiles`.
     """
-    valid = drop_nodata(explode_tiles(tiles, [*key, "n_cols", "n_rows"]))
+    valid = valid_pixels(tiles, [*key, "n_cols", "n_rows"])
     classes = model.transform(valid).withColumn("prediction", F.expr("int(prediction)"))
     return assemble_tiles(classes, key, ["prediction"]).withColumnRenamed("n_filled", "n_scored")
 

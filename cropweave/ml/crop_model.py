@@ -41,7 +41,8 @@ class CropModel:
         """Write the tables ``evaluation`` and, if there is a forest, ``forest_nodes``."""
         write_table(self.evaluation, f"{folder}/evaluation")
         if self.forest:
-            write_table(self.forest.to_table(self.evaluation.sparkSession), f"{folder}/forest_nodes")
+            nodes = self.forest.to_table(self.evaluation.sparkSession)
+            write_table(nodes, f"{folder}/forest_nodes")
 
 
 def train_crop_model(labelled: DataFrame, key: Sequence[str]) -> CropModel:

@@ -31,7 +31,7 @@ _SHALLOW = 6
 
 
 class Node(NamedTuple):
-    """A value of band ``band_no`` at or below ``threshold`` goes from node n to 2n, else to 2n+1."""
+    """A pixel goes from node n to 2n if its band is at or below the threshold, else to 2n + 1."""
 
     band_no: int
     threshold: float

@@ -43,9 +43,10 @@ def roc_curve(scored: DataFrame) -> DataFrame:
     Running totals are taken within a fixed number of score buckets and then offset by the totals of
     the higher buckets, so only one row per bucket passes through a single task.
     """
+    is_soy = F.col("label") == SOY
     points = checkpointed(
         scored.groupBy("score")
-        .agg(F.expr(f"count_if(label = {SOY}) AS soy"), F.expr(f"count_if(label != {SOY}) AS other"))
+        .agg(F.count_if(is_soy).alias("soy"), F.count_if(~is_soy).alias("other"))
         .selectExpr("*", "1 AS points", f"floor(score * {_SCORE_BUCKETS}) AS bucket")
     )
     amounts = ("points", "soy", "other")

@@ -33,7 +33,7 @@ class Bins:
 
     @classmethod
     def of_histogram(cls, values: np.ndarray, counts: np.ndarray) -> "Bins":
-        """A bin for each of the rising values or, if there are too many, bins of about equal count."""
+        """A bin for each of the rising values or, if they are too many, bins of like count."""
         last = np.arange(len(values))
         if len(values) > BINS:
             last = np.searchsorted(np.cumsum(counts), counts.sum() * np.arange(1, BINS) / BINS)
@@ -52,7 +52,7 @@ class Bins:
 
 @dataclass(frozen=True)
 class Spectra:
-    """``tallies`` has the pixel count ``n`` per ``label`` and ``spectrum``, which packs eight bins."""
+    """``tallies`` has the pixel count ``n`` per ``label`` and ``spectrum``, a set of eight bins."""
 
     tallies: DataFrame
     bins: tuple[Bins, ...]

@@ -42,7 +42,7 @@ def tree_rules(labelled: DataFrame, max_depth: int = 5) -> DataFrame:
 
 
 def with_svm_margin(labelled: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``split``, and the ``margin`` and ``prediction`` of a linear SVM fitted to its train side."""
+    """Add ``split``, and the ``margin`` and ``prediction`` of an SVM fitted to its train side."""
     rows = with_split(labelled, key)
     classifier = LinearSVC(regParam=0.001, maxIter=20, tol=1e-4)
     plane = LinearModel(intercept=0.0, weights={})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropweave.functions import pixels
+from cropweave.functions.common import computed_once
 from cropweave.ml.forest import IS_SCORED, PIXEL_CLASS, PIXEL_SCORE, Forest, score_tiles
 from cropweave.operators import overlay
 from cropweave.operators.labelling import training_shapes
@@ -24,9 +25,8 @@ def scored_runs(
 def scored_labels(tiles: DataFrame, features: DataFrame, forest: Forest) -> DataFrame:
     """``interval_no``, ``label``, ``score`` and ``prediction`` of every labelled pixel."""
     inside = overlay.run_pixels(scored_runs(tiles, training_shapes(features), forest))
-    return inside.where(IS_SCORED).selectExpr(
-        "interval_no", "label", f"{PIXEL_SCORE} AS score", f"{PIXEL_CLASS} AS prediction"
-    )
+    verdict = computed_once(score=PIXEL_SCORE, prediction=PIXEL_CLASS)
+    return inside.where(IS_SCORED).selectExpr("interval_no", "label", verdict)
 
 
 def soy_counts(tiles: DataFrame, shapes: DataFrame, forest: Forest, by: Sequence[str]) -> DataFrame:

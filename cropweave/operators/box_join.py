@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropweave.functions.common import clamp, computed_once, double, let, struct
-from cropweave.functions.geometry import boxes_meet, common_box, envelope
+from cropweave.functions.geometry import boxes_meet, common_box, envelope, longer_side
 
 FINEST_CELL_DEGREES = 1 / 128
 LEVEL_FACTOR = 16
@@ -54,7 +54,7 @@ class Plane:
 
     def home_level(self, span: int) -> str:
         """The finest level at which ``box`` is less than ``span`` cells wide and high."""
-        degrees = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) / {self.units_per_degree}"
+        degrees = f"{longer_side('box')} / {self.units_per_degree}"
         ratio = f"{degrees} / {double(0.999999 * span * FINEST_CELL_DEGREES)}"
         return f"int(ceil(log({LEVEL_FACTOR}, {clamp(ratio, '1D', '1e300D')})))"
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropweave.functions import arrays
-from cropweave.operators.materialize import checkpointed, measured
+from cropweave.operators.materialize import checkpointed, join_side, measured
 
 LINKS_PER_CHUNK = 2_000_000
 
@@ -49,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _local_stars(links: DataFrame) -> DataFrame:
-    """Each ``node`` with the smallest ``root`` it reaches, once per chunk of links it is part of."""
+    """Each ``node`` with the smallest ``root`` it reaches, once per chunk of links that has it."""
     stars = links.select("a", "b").mapInArrow(_stars_by_chunk, "node bigint, root bigint")
     return checkpointed(stars)
 
@@ -63,7 +63,7 @@ def _stars_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _smallest_roots(stars: DataFrame) -> tuple[DataFrame, int]:
-    """Each node's smallest root, and how many nodes have several. With none, the roots are final."""
+    """Each node's smallest root, and how many nodes have several. If none, the roots are final."""
     nodes = stars.groupBy("node").agg(
         F.expr("min(root) AS component"), F.expr("int(min(root) != max(root)) AS is_split")
     )
@@ -74,7 +74,7 @@ def _smallest_roots(stars: DataFrame) -> tuple[DataFrame, int]:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it. Gives ``a > b``."""
     both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-    smallest = both_ways.groupBy("a").agg(F.expr("least(a, min(b)) AS smallest"))
+    smallest = join_side(both_ways.groupBy("a").agg(F.expr("least(a, min(b)) AS smallest")))
     return both_ways.where("b > a").join(smallest, "a").selectExpr("b AS a", "smallest AS b")
 
 

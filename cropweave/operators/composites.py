@@ -44,7 +44,8 @@ def mosaic(tiles: DataFrame, pixels_per_degree: int = 4096, block_size: int = 32
             fields[band] = arrays.to_lists(values, sizes, values != MISSING)
         return fields
 
-    lon_lat = tiles.where(crs.is_lon_lat()).select("interval_no", *DELIVERY_ORDER, *EXTENT, *_PIXELS)
+    needed = ["interval_no", *DELIVERY_ORDER, *EXTENT, *_PIXELS]
+    lon_lat = tiles.where(crs.is_lon_lat()).select(*needed)
     returns = f"""{typed(["interval_no", *BLOCK], "bigint")}, n_filled int,
         {typed(BANDS, "array<int>")}"""
     return stacking.reduce(stacking.cut(lon_lat, on_global_grid), fill_blocks, returns)

@@ -20,7 +20,8 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     Spark applies the limit before the shuffle too, so a hot key sends one row per task.
     """
     ranking = Window.partitionBy(*key).orderBy(*map(F.desc, order))
-    return rows.withColumn("_place", F.row_number().over(ranking)).where("_place = 1").drop("_place")
+    ranked = rows.withColumn("_place", F.row_number().over(ranking))
+    return ranked.where("_place = 1").drop("_place")
 
 
 def current_tiles(tiles: DataFrame) -> DataFrame:
@@ -31,7 +32,8 @@ def current_tiles(tiles: DataFrame) -> DataFrame:
     """
     winners = tiles.groupBy(*DELIVERY_KEY).agg(F.max(F.struct(*DELIVERY_ORDER)).alias("winner"))
     winning_ids = winners.select("winner.tile_id").hint("merge")
-    replaced, n_replaced = measured(tiles.select("tile_id").join(winning_ids, "tile_id", "left_anti"))
+    losing_ids = tiles.select("tile_id").join(winning_ids, "tile_id", "left_anti")
+    replaced, n_replaced = measured(losing_ids)
     if not n_replaced:
         return tiles
     if not fits_broadcast(replaced, n_replaced * _ID_BYTES):
@@ -45,10 +47,10 @@ def newer_deliveries(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     ``stored`` needs only the key and order columns. A delivery does not win against itself.
     """
     columns = [*DELIVERY_KEY, *DELIVERY_ORDER]
-    rivals = stored.join(arrivals.select(*DELIVERY_KEY), list(DELIVERY_KEY), "left_semi")
+    rivals = stored.join(arrivals.select(*DELIVERY_KEY).distinct(), list(DELIVERY_KEY), "left_semi")
     candidates = arrivals.selectExpr(*columns, "false AS is_stored").unionByName(
         rivals.selectExpr(*columns, "true AS is_stored")
     )
     winners = greatest_per_key(candidates, DELIVERY_KEY, [*DELIVERY_ORDER, "is_stored"])
-    winning_ids = join_side(winners.where("NOT is_stored").select("tile_id"), str(_ID_BYTES))
+    winning_ids = join_side(winners.where("NOT is_stored").select("tile_id"))
     return arrivals.join(winning_ids, "tile_id", "left_semi").selectExpr(*arrivals.columns)

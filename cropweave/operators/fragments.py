@@ -37,7 +37,7 @@ class Placement(NamedTuple):
 class Stack:
     """The fragments of whole blocks, from the top one down, unpacked to an array element per pixel.
 
-    ``fragment`` is a pixel's row in ``rows``, and ``place`` is equal for pixels on top of each other.
+    ``fragment`` is a pixel's row in ``rows``. Pixels on top of each other have the same ``place``.
     """
 
     def __init__(self, rows: pa.RecordBatch, layout: "Stacking"):
@@ -88,7 +88,7 @@ class Stacking:
 
     If the stacking is ``opaque``, only the top pixel of a place counts. The others are then dropped
     before the shuffle and while a block is read, so a block may receive any number of tiles.
-    Otherwise a task holds all fragments of a block at once, and ``order`` has to bound their number.
+    Otherwise a task holds all fragments of a block at once, so ``order`` must bound their number.
     """
 
     key: tuple[str, ...]

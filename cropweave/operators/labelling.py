@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cropweave.functions import pixels
 from cropweave.functions.common import struct
 from cropweave.operators import overlay
-from cropweave.operators.materialize import checkpointed
+from cropweave.operators.materialize import checkpointed, join_side, spread
 from cropweave.operators.shapes import with_first_copy
 from cropweave.operators.tiles import read_bands
 from cropweave.schema import CLASSES, GRID, OTHER, PIXEL_INDEX, SOY
@@ -24,8 +24,7 @@ def training_shapes(features: DataFrame, key: Sequence[str] = ("feature_id",)) -
 
 def valid_masked_pixels(tiles: DataFrame, masks: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per valid pixel and mask over it: the given columns, its index and its bands."""
-    inside = overlay.masked_pixels(tiles, masks).where(pixels.is_valid())
-    return read_bands(inside, columns, read=pixels.element)
+    return read_bands(overlay.masked_pixels(tiles, masks), columns).where(pixels.IS_VALID)
 
 
 def labelled_pixels(tiles: DataFrame, features: DataFrame) -> DataFrame:
@@ -43,7 +42,8 @@ def conflicting_features(tiles: DataFrame, features: DataFrame) -> DataFrame:
     Overlaps are found between the runs of one pixel row of one grid, and only for the first of any
     identical features; the copies take over its results at the end.
     """
-    copies = checkpointed(with_first_copy(overlay.usable(training_shapes(features)), ["label"]))
+    shapes = spread(overlay.usable(training_shapes(features)))
+    copies = checkpointed(with_first_copy(shapes, ["label"]))
     firsts = copies.where("feature_id = first_id").drop("feature_id")
     masks = checkpointed(overlay.rasterize(overlay.placed_candidates(tiles, firsts)))
 
@@ -65,8 +65,7 @@ def conflicting_features(tiles: DataFrame, features: DataFrame) -> DataFrame:
         .withColumn("runs", F.expr(struct(start="runs.start", stop="runs.stop")))
     )
     return (
-        overlay.masked_pixels(tiles, overlay.store_masks(overlaps))
-        .where(pixels.is_valid())
+        valid_masked_pixels(tiles, join_side(overlaps), ["soy_id", "other_id", "tile_id"])
         .groupBy("soy_id", "other_id")
         .agg(F.expr("count(*) AS n_pixels"), F.expr("count(DISTINCT tile_id) AS n_tiles"))
         .join(copies_of("soy"), "soy_id")

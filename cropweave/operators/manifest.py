@@ -25,7 +25,7 @@ def for_each_interval(rows: DataFrame, intervals: Sequence[int]) -> DataFrame:
 
 
 def wanted_scenes(features: DataFrame, intervals: Sequence[int]) -> DataFrame:
-    """One row per interval and degree cell with a vertex, with ``cell_name`` and archive ``path``."""
+    """One row per interval and degree cell with a vertex, with ``cell_name`` and ``path``."""
     return for_each_interval(cells_with_vertices(features), intervals).selectExpr(
         "*", f"{cells.cell_name()} AS cell_name", f"{cells.scene_path()} AS path"
     )

@@ -4,11 +4,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from cropweave.session import shared_folder
+from cropweave.session import heap_bytes, shared_folder, task_count
 
 BROADCAST_SETTING = "spark.cropweave.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+# Without that setting, a broadcast may take this share of a JVM's memory, up to so many bytes.
+BROADCAST_HEAP_SHARE, MAX_BROADCAST_BYTES = 1 / 32, 512 * 2**20
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -38,24 +40,54 @@ def measured(frame: DataFrame, amount: str = "1") -> tuple[DataFrame, int]:
 
 def fits_broadcast(frame: DataFrame, n_bytes: int) -> bool:
     """Whether a frame of this measured size may be sent to every executor."""
-    limit = frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return n_bytes <= int(limit)
+    spark = frame.sparkSession
+    default = min(int(BROADCAST_HEAP_SHARE * heap_bytes(spark)), MAX_BROADCAST_BYTES)
+    return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(default)))
 
 
-def join_side(frame: DataFrame, row_bytes: str) -> DataFrame:
+def join_side(frame: DataFrame) -> DataFrame:
     """Checkpoint one side of a join and choose the join strategy from its measured size.
 
     A small side is broadcast, which leaves the other side where it is. A large one takes a
     sort-merge join, which spills and whose oversized partitions adaptive execution splits.
-    Adaptive execution alone would learn the size only after it has shuffled both sides.
+    Adaptive execution alone would learn the size only after it has shuffled both sides, and splits
+    no hot key in a join that comes straight after an aggregate.
     """
-    stored, n_bytes = measured(frame, row_bytes)
+    stored, n_bytes = measured(frame, _row_bytes(frame.schema))
     return stored.hint("broadcast" if fits_broadcast(frame, n_bytes) else "merge")
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Share out rows that stand for much work, if too few files hold them to fill all tasks."""
+    n_tasks = task_count(frame.sparkSession)
+    return frame.repartition(n_tasks) if 0 < len(frame.inputFiles()) < n_tasks else frame
+
+
 def collect_small(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Collect a table that does not grow with the data, and refuse one that evidently does."""
     rows = frame.take(max_rows + 1)
     if len(rows) > max_rows:
         raise ValueError(f"Expected at most {max_rows} {what}.")
     return rows
+
+
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """SQL for about how much memory a row or a struct takes in Spark's binary format."""
+    fields = [_extra_bytes(f"{prefix}`{field.name}`", field.dataType) for field in schema]
+    return " + ".join([str(8 + 8 * len(schema)), *filter(None, fields)])
+
+
+def _extra_bytes(value: str, kind: DataType) -> str | None:
+    """The same for what a value takes beyond its eight-byte slot; None if nothing."""
+    match kind:
+        case StringType() | BinaryType():
+            size = f"8 + octet_length({value})"
+        case StructType():
+            size = _row_bytes(kind, prefix=f"{value}.")
+        case ArrayType():
+            size = f"16 + 8L * size({value})"
+            if each := _extra_bytes("item", kind.elementType):
+                size = f"aggregate({value}, {size}, (total, item) -> total + {each})"
+        case _:
+            return None
+    return f"coalesce({size}, 0)"

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from cropweave.functions import arrays, crs, geometry, pixels, projections
 from cropweave.functions.common import struct
 from cropweave.operators.components import smallest_connected
+from cropweave.operators.materialize import join_side
 from cropweave.operators.patches import FIRST_PIXEL, patch_pieces
 from cropweave.schema import EXTENT, POLYGONS_TYPE, SCENE
 
@@ -29,50 +30,65 @@ _STEPS = np.array([(1, 0), (0, -1), (-1, 0), (0, 1)])
 
 
 def patch_outlines(tiles: DataFrame, sheet_size: int = SHEET_SIZE) -> DataFrame:
-    """One row per patch of the placed and UTM tiles: scene, first pixel, ``n_pixels``, ``geometry``.
+    """The soy patches of placed and UTM class tiles: first pixel, ``n_pixels`` and ``geometry``.
 
     The geometry is in lon/lat, with outer rings anticlockwise and holes clockwise. A patch of more
-    than ``sheet_size`` squared pixels is cut at tile borders into sheets of about that size, with
-    one row each, so that no task has to hold an outline of unbounded size.
+    than ``sheet_size`` squared pixels is cut at tile borders into sheets of about that size, so no
+    task has to hold an outline of unbounded size. It is also cut where its tiles change their CRS
+    or resolution. Each part is a row, and the parts of one patch share the name in ``patch``.
     """
     locatable = tiles.where(f"{crs.is_placed()} OR {projections.is_utm()}")
-    pieces = patch_pieces(locatable, keep=["crs", *EXTENT], whole_outline=True)
-    sizes = pieces.groupBy("patch").agg(F.expr("sum(n_pixels) AS patch_pixels"))
-    sheet = f"array(floor(xmin / step_x / {sheet_size}), floor(ymax / step_y / {sheet_size}))"
-    parts = (
-        pieces.join(sizes.where(f"patch_pixels > {sheet_size**2}"), "patch", "left")
-        .withColumn("crs", F.expr(crs.normalised()))
+    parts = _parts(patch_pieces(locatable, keep=["crs", *EXTENT], whole_outline=True), sheet_size)
+    polygons = StructType.fromDDL(f"polygons {POLYGONS_TYPE}")
+    traced = parts.mapInArrow(_trace_parts, StructType([*parts.drop("pieces").schema, *polygons]))
+    in_degrees = geometry.map_polygons(
+        "polygons",
+        lambda p: projections.to_lon_lat(f"(xmin + {p}.x * step_x)", f"(ymax - {p}.y * step_y)"),
+    )
+    shape = struct(type="if(size(polygons) = 1, 'Polygon', 'MultiPolygon')", polygons=in_degrees)
+    return traced.selectExpr(*SCENE, *FIRST_PIXEL, "patch", "n_pixels", f"{shape} AS geometry")
+
+
+def _parts(pieces: DataFrame, sheet_size: int) -> DataFrame:
+    """One row per part, with its ``pieces`` placed on the pixel lattice of its first tile."""
+    pieces = (
+        pieces.withColumn("crs", F.expr(crs.normalised()))
         .selectExpr("*", f"{pixels.PIXEL_WIDTH} AS step_x", f"{pixels.PIXEL_HEIGHT} AS step_y")
-        .selectExpr(
-            "*",
-            "array(float(step_x), float(step_y)) AS resolution",
-            f"if(patch_pixels IS NULL, NULL, {sheet}) AS sheet",
-        )
-        .groupBy(*SCENE, "patch", "crs", "resolution", "sheet")
+        .selectExpr("*", "xxhash64(crs, float(step_x), float(step_y)) AS lattice")
+    )
+    cut_patches = (
+        pieces.groupBy("patch")
         .agg(
-            F.min(F.struct(*FIRST_PIXEL, "xmin", "ymax", "step_x", "step_y")).alias("first"),
-            F.expr("sum(n_pixels) AS n_pixels"),
-            F.expr("collect_list(struct(xmin, ymax, n_cols, sides)) AS pieces"),
+            F.min(F.struct(*FIRST_PIXEL)).alias("origin"),
+            F.expr(f"sum(n_pixels) > {sheet_size**2} AS is_vast"),
+            F.expr("min(lattice) != max(lattice) AS is_mixed"),
         )
+        .where("is_vast OR is_mixed")
     )
+    sheet = f"array(floor(xmin / step_x / {sheet_size}), floor(ymax / step_y / {sheet_size}))"
+    name = [*SCENE, *(f"coalesce(origin.{index}, first.{index})" for index in FIRST_PIXEL)]
     on_lattice = struct(
         left="bigint(rint((piece.xmin - first.xmin) / first.step_x))",
         top="bigint(rint((first.ymax - piece.ymax) / first.step_y))",
         n_cols="piece.n_cols",
         sides="piece.sides",
     )
-    parts = parts.selectExpr(
-        *SCENE, "crs", "first.*", "n_pixels", f"transform(pieces, piece -> {on_lattice}) AS pieces"
-    )
-    traced = StructType.fromDDL(f"polygons {POLYGONS_TYPE}").fields
-    in_degrees = geometry.map_polygons(
-        "polygons",
-        lambda p: projections.to_lon_lat(f"(xmin + {p}.x * step_x)", f"(ymax - {p}.y * step_y)"),
+    return (
+        pieces.join(join_side(cut_patches), "patch", "left")
+        .groupBy(*SCENE, "patch", "origin", "lattice", F.expr(f"if(is_vast, {sheet}, NULL)"))
+        .agg(
+            F.min(F.struct(*FIRST_PIXEL, "crs", "xmin", "ymax", "step_x", "step_y")).alias("first"),
+            F.expr("sum(n_pixels) AS n_pixels"),
+            F.expr("collect_list(struct(xmin, ymax, n_cols, sides)) AS pieces"),
+        )
+        .selectExpr(
+            *SCENE,
+            "first.*",
+            f"concat_ws('/', {', '.join(name)}) AS patch",
+            "n_pixels",
+            f"transform(pieces, piece -> {on_lattice}) AS pieces",
+        )
     )
-    shape = struct(type="if(size(polygons) = 1, 'Polygon', 'MultiPolygon')", polygons=in_degrees)
-    return parts.mapInArrow(
-        _trace_parts, StructType(parts.drop("pieces").schema.fields + traced)
-    ).selectExpr(*SCENE, *FIRST_PIXEL, "n_pixels", f"{shape} AS geometry")
 
 
 def _trace_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +141,7 @@ def _rings(start: np.ndarray, side: np.ndarray, polygon: np.ndarray) -> tuple[np
 
 
 def _around(ring: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For points listed ring by ring, the index of the previous and of the next in the same ring."""
+    """For points listed ring by ring, the index of the previous and the next in the same ring."""
     bounds = arrays.offsets(np.bincount(ring))
     before, after = np.arange(len(ring)) - 1, np.arange(len(ring)) + 1
     before[bounds[:-1]], after[bounds[1:] - 1] = bounds[1:] - 1, bounds[:-1]
@@ -146,7 +162,7 @@ def _corners(points: np.ndarray, ring: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _simplify(points: np.ndarray, ring: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keep corners only, and replace the two corners of each one-pixel step by its middle.
 
-    A stretch between two steps keeps its middle too, which lies on the line if both go the same way.
+    A stretch between two steps keeps its middle too, which is on the line if both go the same way.
     """
     points, ring = _corners(points, ring)
     before, after = _around(ring)

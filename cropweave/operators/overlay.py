@@ -12,14 +12,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from cropweave.functions import crs, geometry
 from cropweave.functions.batches import fields_of
 from cropweave.functions.common import computed_once, double, let, struct
 from cropweave.functions.runs import clipped, inside_runs
 from cropweave.operators.box_join import join_boxes_to_shapes
-from cropweave.operators.materialize import join_side
+from cropweave.operators.materialize import join_side, spread
 from cropweave.operators.tiles import with_fields
 from cropweave.schema import BANDS, EXTENT, GRID
 
@@ -35,12 +34,12 @@ def usable(shapes: DataFrame) -> DataFrame:
 
 def outlines(shapes: DataFrame) -> DataFrame:
     """The usable shapes, with their rings as ``lines`` in place of ``geometry``."""
-    return usable(shapes).selectExpr("* EXCEPT (geometry)", f"{geometry.rings()} AS lines")
+    return spread(usable(shapes)).selectExpr("* EXCEPT (geometry)", f"{geometry.rings()} AS lines")
 
 
 def pixel_masks(tiles: DataFrame, shapes: DataFrame) -> DataFrame:
     """One mask per placed grid and usable shape that holds a pixel centre of it."""
-    return store_masks(rasterize(placed_candidates(tiles, shapes)))
+    return join_side(rasterize(placed_candidates(tiles, shapes)))
 
 
 def contact_masks(tiles: DataFrame, shapes: DataFrame, with_runs: bool = True) -> DataFrame:
@@ -49,7 +48,7 @@ def contact_masks(tiles: DataFrame, shapes: DataFrame, with_runs: bool = True) -
     meet = let("edges", edges, geometry.meets_rectangle("edges", *EXTENT))
     candidates = placed_candidates(tiles, shapes).select("*", fields_of(inside_runs()))
     contacts = candidates.where(f"{_HAS_PIXELS} OR {meet}").drop("lines")
-    return store_masks(contacts if with_runs else contacts.drop("runs"))
+    return join_side(contacts if with_runs else contacts.drop("runs"))
 
 
 def placed_candidates(tiles: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -72,17 +71,6 @@ def rasterize(candidates: DataFrame) -> DataFrame:
     return candidates.select("*", fields_of(inside_runs())).where(_HAS_PIXELS).drop("lines")
 
 
-def store_masks(masks: DataFrame) -> DataFrame:
-    """Compute the masks now and settle, from their size, how they will be joined to tiles."""
-    sizes = [str(32 + 8 * len(masks.columns))]
-    for field in masks.schema:
-        if field.name == "runs":
-            sizes.append("64 + 9 * size(runs.start)")
-        elif not isinstance(field.dataType, NumericType):
-            sizes.append(f"coalesce(octet_length(string({field.name})), 0)")
-    return join_side(masks, " + ".join(sizes))
-
-
 def covered_tiles(tiles: DataFrame, masks: DataFrame) -> DataFrame:
     """The tiles that have a mask, each once. Use it to spare the others costly work."""
     return tiles.join(masks, list(GRID), "left_semi")
@@ -115,7 +103,7 @@ def run_pixels(runs: DataFrame) -> DataFrame:
 def masked_pixels(tiles: DataFrame, masks: DataFrame) -> DataFrame:
     """One row per tile, mask and pixel inside it.
 
-    The bands remain arrays, to be read at ``pixel`` with :mod:`cropweave.functions.pixels`; Spark
+    The bands remain arrays, to be read with :func:`cropweave.operators.tiles.read_bands`; Spark
     fuses that into the same loop and never copies them.
     """
     return run_pixels(each_run(masked_tiles(tiles, masks)))

@@ -3,7 +3,7 @@
 Each tile is first split into its own connected *pieces*. Only the pieces, and the pixel sides with
 which they touch the tile's border, are shuffled and joined into patches.
 
-A pixel side is coded as ``4 * pixel + side``, with the sides numbered anticlockwise from the bottom.
+A pixel side is coded as ``4 * pixel + side``, with sides numbered anticlockwise from the bottom.
 """
 
 from collections.abc import Iterator, Sequence
@@ -31,7 +31,7 @@ _PIECE = "row_index int, column_index int, n_pixels bigint, sides array<int>"
 def patch_pieces(
     tiles: DataFrame, keep: Sequence[str] = (), whole_outline: bool = False
 ) -> DataFrame:
-    """One row per piece: its tile, first pixel, ``n_pixels``, ``sides`` and the id of its ``patch``.
+    """One row per piece: its tile, first pixel, ``n_pixels``, ``sides`` and its ``patch`` id.
 
     ``tiles`` must hold one class tile ``prediction`` per window and interval. Soy pixels of a scene
     are linked if they share a side. ``sides`` lists those on the tile's border or, with

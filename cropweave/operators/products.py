@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropweave.functions import pixels
-from cropweave.operators.materialize import checkpointed, join_side
+from cropweave.operators.materialize import checkpointed, join_side, spread
 from cropweave.operators.tiles import tile_pixels
 from cropweave.sources import raster
 
@@ -71,7 +71,7 @@ def stack_bands(file_table: DataFrame, bands: Sequence[str] = PRODUCT_BANDS) ->
         .agg(F.expr("min(struct(path, image, n_bands, block_height)) AS file"))
         .select("file.*")
     )
-    images = file_table.join(join_side(chosen, "160 + octet_length(path)"), "path")
+    images = spread(file_table).join(join_side(chosen), "path")
     tiles = (
         with_product_and_band(raster.cut_tiles(images, ["cells"]))
         .groupBy("product", "tile_col", "tile_row", "n_cols", "n_rows")

@@ -9,7 +9,7 @@ from cropweave.functions import cells, geometry
 from cropweave.functions.common import computed_once, let
 from cropweave.operators.box_join import join_shapes_to_shapes
 from cropweave.operators.components import connected_components
-from cropweave.operators.materialize import checkpointed, measured
+from cropweave.operators.materialize import checkpointed, join_side, measured, spread
 from cropweave.operators.overlay import usable
 
 # From this many shapes on one spot, linking them through the spot beats comparing their pairs.
@@ -24,7 +24,7 @@ def with_first_copy(features: DataFrame, alike_in: Sequence[str] = ()) -> DataFr
     keyed = features.selectExpr("*", "geometry.polygons AS copy_key")
     key = [*alike_in, "copy_key"]
     firsts = keyed.groupBy(*key).agg(F.expr("min(feature_id) AS first_id"), F.expr("count(*) AS n"))
-    copied = firsts.where("n > 1").drop("n")
+    copied = join_side(firsts.where("n > 1").drop("n"))
     return keyed.join(copied, key, "left").selectExpr(
         *features.columns, "coalesce(first_id, feature_id) AS first_id"
     )
@@ -36,7 +36,7 @@ def meeting_pairs(shapes: DataFrame, others: DataFrame, where: str = "true") ->
     Only pairs that pass ``where`` are examined. Two large shapes may be listed more than once.
     """
     lines = f"{geometry.rings()} AS lines"
-    sides = [side.selectExpr("* EXCEPT (geometry)", lines) for side in (shapes, others)]
+    sides = [spread(side).selectExpr("* EXCEPT (geometry)", lines) for side in (shapes, others)]
     candidates = join_shapes_to_shapes(*sides).where(where)
     meet = geometry.shapes_meet("lines", "other_lines", "box")
     return candidates.where(meet).select("id", "other_id")
@@ -44,7 +44,8 @@ def meeting_pairs(shapes: DataFrame, others: DataFrame, where: str = "true") ->
 
 def touching_blocks(features: DataFrame) -> DataFrame:
     """Give each usable feature the smallest feature_id that a chain of meeting shapes leads to."""
-    copies = checkpointed(with_first_copy(usable(features).select("feature_id", "geometry")))
+    shapes = spread(usable(features).select("feature_id", "geometry"))
+    copies = checkpointed(with_first_copy(shapes))
     distinct = copies.where("feature_id = first_id").selectExpr("feature_id AS id", "geometry")
     blocks = connected_components(_spanning_links(distinct)).toDF("first_id", "block_id")
     return copies.join(blocks, "first_id", "left").selectExpr(
@@ -64,7 +65,7 @@ def _spanning_links(shapes: DataFrame) -> DataFrame:
         return meeting_pairs(shapes, shapes, where="id < other_id").toDF("a", "b")
     holds = geometry.encloses(geometry.edges_between(geometry.rings(), "y", "y"), "x", "y")
     pinned = checkpointed(probes.join(crowded, ["x", "y"]).where(holds).select("x", "y", "id"))
-    firsts = pinned.groupBy("x", "y").agg(F.expr("min(id) AS b"))
+    firsts = join_side(pinned.groupBy("x", "y").agg(F.expr("min(id) AS b")))
     heaps = connected_components(pinned.join(firsts, ["x", "y"]).selectExpr("id AS a", "b"))
     tagged = shapes.join(heaps.toDF("id", "heap"), "id", "left").selectExpr(
         "id", "geometry", "coalesce(string(heap), '') AS heap"

@@ -14,7 +14,7 @@ def per_band(
 ) -> DataFrame:
     """One row per group and ``band``, with aggregates in which ``{band}`` stands for its column.
 
-    The bands are aggregated side by side and turned into rows afterwards, so pixels are not repeated.
+    The bands are aggregated side by side and become rows afterwards, so no pixel is repeated.
     """
     rows = [
         struct(band=f"'{band}'", **{name: sql.format(band=band) for name, sql in measures.items()})
@@ -27,8 +27,8 @@ def per_band(
 def band_histograms(
     pixel_rows: DataFrame, by: Sequence[str] = (), bands: Sequence[str] = MEASURED_BANDS
 ) -> DataFrame:
-    """The number ``n`` of pixels per group, ``band_no`` and ``value``: at most 65,536 rows a band."""
-    values = pixel_rows.selectExpr(*by, f"posexplode(array({', '.join(bands)})) AS (band_no, value)")
+    """The pixel count ``n`` per group, ``band_no`` and ``value``: at most 65,536 rows a band."""
+    values = pixel_rows.select(*by, F.posexplode(F.array(*bands)).alias("band_no", "value"))
     counted = values.where("value IS NOT NULL").groupBy(*by, "band_no", "value")
     return counted.agg(F.expr("count(*) AS n"))
 

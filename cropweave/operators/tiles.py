@@ -1,38 +1,37 @@
 """Moving between tiles and pixel rows, and map algebra on whole tiles."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropweave.functions import algebra, crs, pixels
 from cropweave.functions.batches import fields_of
-from cropweave.functions.common import aliased
+from cropweave.functions.common import aliased, computed_once
 from cropweave.schema import BANDS, PIXEL_INDEX
 
 
 def tile_pixels(tiles: DataFrame) -> DataFrame:
     """One row per pixel of each tile, adding ``pixel``, ``row_index`` and ``column_index``.
 
-    The bands remain arrays, to be read at ``pixel`` with :mod:`cropweave.functions.pixels`. Spark
-    fuses that into the same loop, and scans only the bands that are read.
+    The bands remain arrays, to be read with :func:`read_bands`. Spark fuses that into the same
+    loop, and scans only the bands that are read.
     """
-    return tiles.selectExpr("*", f"explode({pixels.POSITIONS}) AS pixel").selectExpr(
+    return tiles.selectExpr("*", "explode(sequence(0, n_cols * n_rows - 1)) AS pixel").selectExpr(
         "*", "int(pixel div n_cols) AS row_index", "pixel % n_cols AS column_index"
     )
 
 
 def read_bands(
-    pixel_rows: DataFrame,
-    keep: Sequence[str],
-    bands: Sequence[str] = BANDS,
-    read: Callable[[str], str] = pixels.reading,
+    pixel_rows: DataFrame, keep: Sequence[str], bands: Sequence[str] = BANDS
 ) -> DataFrame:
-    """The given columns, the pixel index and each band's value, without the band arrays."""
-    values = pixel_rows.selectExpr(*keep, *PIXEL_INDEX, *(f"{read(b)} AS {b}" for b in bands))
-    # Without this one-row generator, Spark would move the reads into a later UDF or lambda and copy
-    # the whole tile for every pixel.
-    return values.selectExpr("*", "explode(array(0)) AS _fence").drop("_fence")
+    """The columns ``keep``, the pixel index and each band's value there, or null for nodata."""
+    # Left to itself, Spark would repeat the reads in a later filter, or move them into a later UDF
+    # and copy the whole tile for every pixel.
+    stored = computed_once(**{band: pixels.element(band) for band in bands})
+    return pixel_rows.selectExpr(*keep, *PIXEL_INDEX, "nodata AS _mark", stored).selectExpr(
+        *keep, *PIXEL_INDEX, *(f"nullif({band}, _mark) AS {band}" for band in bands)
+    )
 
 
 def explode_tiles(tiles: DataFrame, keep: Sequence[str], bands: Sequence[str] = BANDS) -> DataFrame:
@@ -40,9 +39,14 @@ def explode_tiles(tiles: DataFrame, keep: Sequence[str], bands: Sequence[str] =
     return read_bands(tile_pixels(tiles), keep, bands)
 
 
+def valid_pixels(tiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per pixel at which no band is nodata, with the bands side by side."""
+    return read_bands(tile_pixels(tiles), keep).where(pixels.IS_VALID)
+
+
 def clear_pixels(tiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per clear pixel with the bands side by side."""
-    return read_bands(tile_pixels(tiles).where(pixels.is_clear()), keep, read=pixels.element)
+    """One row per valid pixel that shows land or water, with the bands side by side."""
+    return read_bands(tile_pixels(tiles), keep).where(pixels.IS_CLEAR)
 
 
 def drop_nodata(pixel_rows: DataFrame, columns: Sequence[str] = BANDS) -> DataFrame:
@@ -78,7 +82,7 @@ def mask_clouds(tiles: DataFrame) -> DataFrame:
 
 
 def with_ndvi(tiles: DataFrame) -> DataFrame:
-    """Add the vegetation index tile ``ndvi`` and ``n_values``, the number of pixels that have one."""
+    """Add the vegetation index tile ``ndvi``, and ``n_values`` for how many pixels have one."""
     return with_fields(tiles, algebra.vegetation_index())
 
 

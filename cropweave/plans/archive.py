@@ -57,7 +57,7 @@ def band_files_stack(spark: SparkSession, data_dir: str, report: str | None = No
 def class_map_geotiff_export(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the saved forest's crop map of each scene as a GeoTIFF, and describe what was written."""
+    """Write the saved forest's crop map of each scene as a GeoTIFF, and describe those files."""
     output = output or new_work_folder(spark, "class-maps")
     scenes = raster.inspect_images(read_table(spark, data_dir, "scene_files"))
     export_class_maps(scenes, read_forest(spark, data_dir), output)

@@ -122,7 +122,7 @@ def soy_web_map(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.expr(map_x), "map_y")
         .agg(F.expr("count(*) AS n_pixels"), F.expr(f"sum({PIXEL_CLASS}) AS n_soy"))
     )
-    coarser = [F.expr(f"shiftright({axis}, {finest} - zoom) AS {axis}") for axis in ("map_x", "map_y")]
+    coarser = [F.expr(f"shiftright({at}, {finest} - zoom) AS {at}") for at in ("map_x", "map_y")]
     return (
         counts.selectExpr("*", f"explode(array{ZOOMS!r}) AS zoom")
         .groupBy("zoom", *coarser)
@@ -131,7 +131,7 @@ def soy_web_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def soy_share_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quick estimate of each interval's soy share, from a repeatable sample of its clear pixels."""
+    """A quick estimate of each interval's soy share, from a repeatable sample of clear pixels."""
     tiles, forest = _tiles_and_forest(spark, data_dir)
     is_sampled = f"{uniform(['tile_id', *PIXEL_INDEX])} < {double(SAMPLE_SHARE)}"
     # Blanking the pixels outside the sample folds them into one row, so one scan counts them too.
@@ -165,7 +165,7 @@ def soy_patch_outlines(spark: SparkSession, data_dir: str, output: str | None =
     outlines = checkpointed(patch_outlines(_crop_map(spark, data_dir)))
     write_geojson(
         outlines.selectExpr("*", f"{SOY} AS id", "'soy' AS label"),
-        ["id", "label", *SCENE, "n_pixels"],
+        ["id", "label", *SCENE, "patch", "n_pixels"],
         output or new_work_folder(spark, "soy-outlines"),
     )
     return outlines

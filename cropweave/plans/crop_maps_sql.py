@@ -80,7 +80,8 @@ FIELD_MAJORITY_CLASS = statement(
     """SELECT feature_id, class_code, count(prediction) AS n_clear,
         count(*) FILTER (prediction = 1) AS n_soy, (avg(prediction) > 0.5)::INT AS majority_class,
         coalesce(class_code = 1 - majority_class, false) AS disagrees
-    FROM fields LEFT JOIN (SELECT * FROM inside JOIN clear USING (tile_id, pixel)) USING (feature_id)
+    FROM fields
+    LEFT JOIN (SELECT * FROM inside JOIN clear USING (tile_id, pixel)) USING (feature_id)
     GROUP BY feature_id, class_code""",
 )
 

@@ -11,8 +11,9 @@ from cropweave.operators.labelling import LABELLED_KEY
 from cropweave.operators.manifest import for_each_interval, interval_numbers
 from cropweave.operators.reprojection import projected_masks
 from cropweave.operators.statistics import per_band
+from cropweave.operators.tiles import read_bands
 from cropweave.plans.inputs import read_labelled_pixels, read_tiles_and_features
-from cropweave.schema import BANDS, LAND, WATER
+from cropweave.schema import BANDS
 from cropweave.session import new_work_folder
 from cropweave.sources.tables import read_table, write_table
 
@@ -37,8 +38,10 @@ def label_rasterize(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("tile_id", "feature_id", "n_cols", "n_rows", label_tile)
 
 
-def training_pixel_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The labelled pixels with their bands as a feature vector, written to a table and read back."""
+def training_pixel_table(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The labelled pixels with their bands as a feature vector, stored as a table and read back."""
     vectors = read_labelled_pixels(spark, data_dir).selectExpr(
         *LABELLED_KEY,
         "interval_no",
@@ -61,16 +64,16 @@ def utm_label_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     in_utm = tiles.where(projections.is_utm())
     shapes = labelling.training_shapes(features)
     masks = projected_masks(in_utm, shapes, max_meridian_distance=UTM_REACH)
-    inside = overlay.masked_pixels(in_utm, masks)
-    return inside.where(pixels.is_valid()).select(*LABELLED_KEY, "label")
+    inside = labelling.valid_masked_pixels(in_utm, masks, ["tile_id", "feature_id", "label"])
+    return inside.select(*LABELLED_KEY, "label")
 
 
 def any_crs_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled pixels of all tiles whose EPSG code or PROJ string is supported, on any datum."""
+    """The labelled pixels of all tiles with a supported EPSG code or PROJ string, on any datum."""
     tiles, features = read_tiles_and_features(spark, data_dir)
     masks = projected_masks(tiles, labelling.training_shapes(features))
-    inside = overlay.masked_pixels(tiles, masks)
-    return inside.where(pixels.is_valid()).select(*LABELLED_KEY, "label", "crs")
+    inside = labelling.valid_masked_pixels(tiles, masks, ["tile_id", "feature_id", "label", "crs"])
+    return inside.select(*LABELLED_KEY, "label", "crs")
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +85,10 @@ def label_imagery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intervals in which a usable feature has no clear pixel, and why."""
     tiles, features = read_tiles_and_features(spark, data_dir)
     masks = overlay.pixel_masks(tiles, features.select("feature_id", "geometry"))
-    seen = (
-        overlay.masked_pixels(tiles, masks)
-        .selectExpr("*", f"{pixels.is_valid()} IS TRUE AS is_valid")
-        .groupBy("feature_id", "interval_no")
-        .agg(
-            F.expr("bool_or(is_valid) AS any_valid"),
-            F.expr(f"bool_or(is_valid AND {pixels.is_cloud_free()}) AS any_clear"),
-        )
+    inside = read_bands(overlay.masked_pixels(tiles, masks), ["feature_id", "interval_no"])
+    seen = inside.groupBy("feature_id", "interval_no").agg(
+        F.expr(f"bool_or({pixels.IS_VALID}) AS any_valid"),
+        F.expr(f"bool_or({pixels.IS_CLEAR}) AS any_clear"),
     )
     intervals = interval_numbers(read_table(spark, data_dir, "composite_intervals"))
     reason = """CASE WHEN any_valid IS NULL THEN 'no_pixels'
@@ -104,9 +103,11 @@ def label_imagery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_spectral_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of each band over the clear labelled pixels, per class and interval."""
-    clear = read_labelled_pixels(spark, data_dir).where(f"quality IN ({LAND}, {WATER})")
+    tiles, features = read_tiles_and_features(spark, data_dir)
+    masks = overlay.pixel_masks(tiles, labelling.training_shapes(features))
+    inside = overlay.masked_pixels(tiles, masks)
     return per_band(
-        clear,
+        read_bands(inside, ["label", "interval_no", "feature_id"]).where(pixels.IS_CLEAR),
         by=["label", "interval_no"],
         n_pixels="count(*)",
         n_features="count(DISTINCT feature_id)",

@@ -7,6 +7,7 @@ from cropweave.functions import cells, crs, geometry
 from cropweave.functions.common import computed_once
 from cropweave.operators import shapes
 from cropweave.operators.manifest import interval_numbers, wanted_scenes
+from cropweave.operators.materialize import join_side
 from cropweave.operators.overlay import usable
 from cropweave.schema import CLASSES, SCENE
 from cropweave.sources.tables import read_table
@@ -59,10 +60,12 @@ def field_municipality_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_block_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blocks of touching or overlapping features, which should be held out from training together."""
+    """Blocks of touching or overlapping features, to be held out from training together."""
     members = shapes.touching_blocks(read_table(spark, data_dir, "field_labels"))
     sizes = members.groupBy("block_id").agg(F.expr("count(*) AS block_size"))
-    return members.join(sizes, "block_id").select("feature_id", "block_id", "block_size")
+    return members.join(join_side(sizes.where("block_size > 1")), "block_id", "left").selectExpr(
+        "feature_id", "block_id", "coalesce(block_size, 1) AS block_size"
+    )
 
 
 def degree_cells_by_vertex(spark: SparkSession, data_dir: str) -> DataFrame:

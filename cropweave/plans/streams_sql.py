@@ -1,8 +1,10 @@
-"""DuckDB statements for what the replayed streams hold at the end."""
+"""DuckDB statements for what the streams hold once they have caught up."""
 
-from cropweave.plans.common_sql import ALL_TILES, LABELLED, PIXELS, statement
+from cropweave.plans.common_sql import ALL_TILES, LABELLED, PIXELS, WORDS, statement
 from cropweave.plans.crop_maps_sql import MUNICIPALITY_SOY_AREA
 
+WORD_COUNTS = statement(WORDS, "SELECT word, count(*) AS n FROM words GROUP BY ALL")
+
 FAULTS_PER_DAY = """
 SELECT make_timestamp(epoch_us(seen_at))::DATE AS fault_day,
        coalesce(status::VARCHAR, 'connection') AS kind,
@@ -36,4 +38,5 @@ LATEST_CLEAR_MOSAIC = statement(
                                ORDER BY interval_no DESC, loaded_at DESC, tile_id DESC) = 1""",
 )
 
-MUNICIPALITY_SOY_COUNTS = f"SELECT zone_id, interval_no, n_clear, n_soy FROM ({MUNICIPALITY_SOY_AREA})"
+MUNICIPALITY_SOY_COUNTS = f"""
+SELECT zone_id, interval_no, n_clear, n_soy FROM ({MUNICIPALITY_SOY_AREA})"""

@@ -48,7 +48,8 @@ def untasted_wine_scoring(
     samples = read_table(spark, data_dir, "wine_samples")
     training = moments(samples.where(IS_RATED), WINE_MEASURES, "quality")
     if training is None:
-        return small_table(spark, [], "sample_id bigint, winery_id bigint, predicted_quality double")
+        columns = "sample_id bigint, winery_id bigint, predicted_quality double"
+        return small_table(spark, [], columns)
     folder = model_folder or new_work_folder(spark, "wine-model")
     training.fit(STANDARD_PENALTY).save(spark, folder)
     prediction = LinearModel.load(spark, folder).prediction()
@@ -81,7 +82,7 @@ def best_runs_per_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["experiment", "run_id", "rmse", "model_path"]
     competing = checkpointed(run_log_summary(spark, data_dir).select(*columns).dropna())
     sizes = competing.groupBy("experiment").agg(F.expr("count(*) AS n_runs"))
-    # Spark applies the limit before the shuffle too, so a large experiment sends three rows per task.
+    # Spark applies the limit before the shuffle too, so an experiment sends three rows per task.
     place = "row_number() OVER (PARTITION BY experiment ORDER BY rmse, run_id)"
     return (
         competing.selectExpr("*", f"{place} AS place")

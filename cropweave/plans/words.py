@@ -38,7 +38,9 @@ def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
         .groupBy("merger")
         .agg(F.expr(f"{sketch} AS sketch"), F.expr("count(*) AS n"))
-        .selectExpr(f"{candidates} AS candidates", "sum(n) AS n_total")
+        # Without any words a constant key gives no row, where combining no sketches would fail.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"{candidates} AS candidates"), F.expr("sum(n) AS n_total"))
         .selectExpr("inline(candidates) AS (word, n_estimate)", "n_total")
         .where(f"n_estimate >= 0.75D * n_total / {FREQUENT_ONE_IN}")
     )

@@ -7,6 +7,7 @@ from cropweave.functions import pixels
 from cropweave.operators.deliveries import current_tiles
 from cropweave.operators.overlay import clip_tiles, masked_pixels, pixel_masks
 from cropweave.operators.statistics import per_band
+from cropweave.operators.tiles import read_bands
 from cropweave.schema import BANDS, MEASURED_BANDS
 from cropweave.sources.tables import read_table
 
@@ -20,14 +21,12 @@ def municipality_clip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def municipality_band_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, range, mean and spread of each band per municipality and interval, on current tiles."""
+    """Count, range, mean and spread of each band per municipality and interval of current tiles."""
     tiles = current_tiles(read_table(spark, data_dir, "raster_tiles"))
     zones = read_table(spark, data_dir, "municipalities").select("zone_id", "geometry")
-    readings = masked_pixels(tiles, pixel_masks(tiles, zones)).selectExpr(
-        "zone_id", "interval_no", *(f"{pixels.reading(band)} AS {band}" for band in MEASURED_BANDS)
-    )
+    inside = masked_pixels(tiles, pixel_masks(tiles, zones))
     statistics = per_band(
-        readings,
+        read_bands(inside, ["zone_id", "interval_no"], MEASURED_BANDS),
         by=["zone_id", "interval_no"],
         n_pixels="count({band})",
         min_value="min({band})",
@@ -43,10 +42,11 @@ def field_ndvi_series(spark: SparkSession, data_dir: str) -> DataFrame:
     tiles = current_tiles(read_table(spark, data_dir, "raster_tiles"))
     fields = read_table(spark, data_dir, "field_labels").select("feature_id", "geometry")
     season = "OVER (PARTITION BY feature_id ORDER BY interval_no)"
+    inside = masked_pixels(tiles, pixel_masks(tiles, fields))
     return (
-        masked_pixels(tiles, pixel_masks(tiles, fields))
-        .where(pixels.is_clear())
-        .selectExpr("feature_id", "interval_no", f"{pixels.ndvi()} AS ndvi")
+        read_bands(inside, ["feature_id", "interval_no"])
+        .where(pixels.IS_CLEAR)
+        .selectExpr("feature_id", "interval_no", f"{pixels.NDVI} AS ndvi")
         .groupBy("feature_id", "interval_no")
         .agg(F.expr("count(ndvi) AS n_pixels"), F.expr("avg(ndvi) AS mean_ndvi"))
         .where("n_pixels > 0")

@@ -1,5 +1,6 @@
 """Session settings and the shared folder that holds intermediate results."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -9,28 +10,39 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A 256 x 256 tile is 2 MB, too much for the default batch of 4,096 rows.
+    # Tile rows are large, so read fewer than the default 4,096 at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "128",
+    # A megabyte of compressed tiles is already worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # Small Arrow batches let the JVM and Python work at the same time and reuse their memory.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 PARALLEL_JOBS = 4
 
+_UNIT_BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
+
 
 def build_session(
     app_name: str = "cropweave",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session with the recommended settings. The library also runs on any other session."""
-    builder = SparkSession.builder.appName(app_name)
+    """Start a session, with the recommended settings wherever none are given.
+
+    The library also runs on any other session.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cropweave-"))
     return context.getCheckpointDir()
@@ -55,13 +67,28 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 def task_count(spark: SparkSession) -> int:
     """How many tasks should share rows that are small but stand for much work, such as paths."""
     context = spark.sparkContext
-    if context.master.partition("[")[0] == "local":
+    if _is_local(spark):
         return context.defaultParallelism
     return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """The configured memory of the application's smallest JVM."""
+
+    def configured(setting: str) -> int:
+        amount, unit = re.search(r"(\d+)([kmgt]?)", spark.conf.get(setting, "1g").lower()).groups()
+        return int(amount) * _UNIT_BYTES[unit]
+
+    here = configured("spark.driver.memory")
+    return here if _is_local(spark) else min(here, configured("spark.executor.memory"))
+
+
 def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
     """Call ``work`` for each item, a few at a time, so that their short jobs fill the cluster."""
     with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

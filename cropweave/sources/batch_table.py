@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cropweave.sources import files
+from cropweave.sources.tables import write_table
 
 MAX_UNMERGED_BATCHES = 16
 
@@ -46,20 +47,22 @@ class BatchTable:
         last = self.last_batch
         return last is not None and batch <= last
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch: int | None = None, rows_per_group: int | None = None
+    ) -> None:
         """Add a batch, by default under the next number. A committed batch is not added again."""
         previous = self._latest_commit() or {"version": 0, "batch": -1, "folders": []}
         batch = previous["batch"] + 1 if batch is None else batch
         if batch <= previous["batch"]:
             return
-        self._commit(rows, previous["version"] + 1, batch, previous["folders"])
+        self._commit(rows, previous["version"] + 1, batch, previous["folders"], rows_per_group)
         if self._compacts_itself and len(previous["folders"]) >= MAX_UNMERGED_BATCHES:
-            self.compact()
+            self.compact(rows_per_group)
 
-    def compact(self) -> None:
+    def compact(self, rows_per_group: int | None = None) -> None:
         """Replace all batches by one folder that holds the merged rows."""
         previous = self._latest_commit()
-        self._commit(self.read(), previous["version"] + 1, previous["batch"], kept_folders=[])
+        self._commit(self.read(), previous["version"] + 1, previous["batch"], [], rows_per_group)
 
     def read(self) -> DataFrame:
         """The table's content as of the latest commit."""
@@ -74,13 +77,15 @@ class BatchTable:
         folders = [f"{self._folder}/{name}" for name in commit["folders"]]
         return self._spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*folders)
 
-    def _commit(self, rows: DataFrame, version: int, batch: int, kept_folders: list[str]) -> None:
+    def _commit(
+        self, rows: DataFrame, version: int, batch: int, kept: list[str], rows_per_group: int | None
+    ) -> None:
         name = f"batch-{batch}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._folder}/{name}")
+        write_table(rows, f"{self._folder}/{name}", rows_per_group=rows_per_group)
         commit = {
             "version": version,
             "batch": batch,
-            "folders": [*kept_folders, name],
+            "folders": [*kept, name],
             "schema": rows.schema.jsonValue(),
         }
         files.write_json(f"{self._folder}/_commits/{version:012d}.json", commit)

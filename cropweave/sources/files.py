@@ -28,7 +28,7 @@ _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The path as a full URI, resolved as Spark would, so that tasks and Spark see the same files."""
+    """The path as a full URI, resolved as Spark would, so tasks and Spark see the same files."""
     path = os.fspath(path).rstrip("/")
     if "://" in path or path.startswith("file:"):
         return path
@@ -48,7 +48,7 @@ def child(folder: str, relative: str) -> str:
 
 
 def relative_path(location: str, folder: str) -> str:
-    """SQL for the path of a location below a qualified folder; its file name if it is the folder."""
+    """SQL for the path of a location below a qualified folder; its name if it is that folder."""
     scheme_and_host = "^[^/]*:(//[^/]*)?"
     root = posixpath.normpath(re.sub(scheme_and_host, "", folder) or "/").rstrip("/")
     full = f"regexp_replace({location}, '{scheme_and_host}', '')"

@@ -24,6 +24,9 @@ FILE_BYTES = 64 * 2**20
 _STRICT = "map('allowSingleQuotes', 'false')"
 _COLLECTION = "struct<type: string, crs: string, features: array<string>>"
 _FEATURE = "properties variant, geometry variant"
+_POSITIONS = "array<array<array<array<double>>>>"
+# JSON texts and truth values. As null they spoil an x or a y, but not a third coordinate.
+_NO_NUMBER = r"""r'"(?:[^"\\]|\\.)*+"|true|false'"""
 
 
 class MaskFiles(NamedTuple):
@@ -89,22 +92,16 @@ def parse_geojson(texts: DataFrame) -> MaskFiles:
 def _feature_columns() -> dict[str, str]:
     def typed_property(name: str, json_type: str, sql_type: str) -> str:
         value = f"try_variant_get(feature.properties, '$.{name}')"
-        return f"if(schema_of_variant({value}) = '{json_type}', try_cast({value} AS {sql_type}), NULL)"
-
-    def number(value: str) -> str:
-        is_lookalike = f"schema_of_variant({value}) IN ('STRING', 'BOOLEAN')"
-        return f"if({is_lookalike}, NULL, try_cast({value} AS double))"
+        has_type = f"schema_of_variant({value}) = '{json_type}'"
+        return f"if({has_type}, try_cast({value} AS {sql_type}), NULL)"
 
     def point(position: str) -> str:
-        return struct(x=number(f"get({position}, 0)"), y=number(f"get({position}, 1)"))
-
-    def coordinates(depth: int) -> str:
-        nested = "array<" * depth + "variant" + ">" * depth
-        return f"try_variant_get(feature.geometry, '$.coordinates', '{nested}')"
+        return struct(x=f"get({position}, 0)", y=f"get({position}, 1)")
 
     kind = "try_variant_get(feature.geometry, '$.type', 'string')"
-    positions = f"""CASE {kind} WHEN 'Polygon' THEN array({coordinates(3)})
-        WHEN 'MultiPolygon' THEN {coordinates(4)} END"""
+    text = "to_json(try_variant_get(feature.geometry, '$.coordinates'))"
+    nested = f"CASE {kind} WHEN 'Polygon' THEN concat('[', {text}, ']') ELSE {text} END"
+    positions = f"from_json(regexp_replace({nested}, {_NO_NUMBER}, 'null'), '{_POSITIONS}')"
     return {
         "class_code": typed_property("id", "BIGINT", "int"),
         "label": typed_property("label", "STRING", "string"),
@@ -139,7 +136,9 @@ def write_geojson(shapes: DataFrame, properties: Sequence[str], folder: str) ->
     written.write.format("noop").mode("append").save()
 
 
-def _write_collection(stream: pa.NativeFile, name: str, first: bytes, rest: Iterator[bytes]) -> None:
+def _write_collection(
+    stream: pa.NativeFile, name: str, first: bytes, rest: Iterator[bytes]
+) -> None:
     """Write features until the file is full, leaving the others in ``rest``."""
     system = f'{{"type": "name", "properties": {{"name": "{crs.CRS84}"}}}}'
     opening = f'{{"type": "FeatureCollection", "name": "{name}", "crs": {system}, "features": [\n'

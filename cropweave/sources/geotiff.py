@@ -253,7 +253,7 @@ def write_image(
 
 
 def _directory(fields: Sequence[tuple[int, int, Sequence]], offset: int) -> bytes:
-    """An image file directory for the given offset, followed by the values too long to sit in it."""
+    """An image file directory for the given offset, followed by the values too long for it."""
     entries, overflow = struct.pack("<H", len(fields)), b""
     overflow_at = offset + 2 + 12 * len(fields) + 4
     for tag, kind, values in fields:

@@ -48,7 +48,7 @@ def read_numbered_lines(spark: SparkSession, source: str) -> DataFrame:
     )
     ends_in_crlf = r"endswith(value, '\r') AND line_no != open_line_no"
     return (
-        lines.join(join_side(splits, "80 + 2 * octet_length(uri)"), ["uri", "split"])
+        lines.join(join_side(splits), ["uri", "split"])
         .selectExpr("*", "int(serial + shift + 1) AS line_no")
         .selectExpr(
             "path", "line_no", f"if({ends_in_crlf}, left(value, length(value) - 1), value) AS text"

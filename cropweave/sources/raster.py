@@ -5,7 +5,7 @@ file gives no tile at all. :func:`cut_tiles` then decodes the good ones. Files o
 decoded in stripes by separate tasks, each of which fetches only its own byte ranges.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from cropweave.functions import arrays
-from cropweave.operators.materialize import checkpointed
+from cropweave.operators.materialize import checkpointed, spread
 from cropweave.schema import BANDS
 from cropweave.session import task_count
 from cropweave.sources import files, geotiff
@@ -77,7 +77,7 @@ def inspect_folder(spark: SparkSession, folder: str, only: DataFrame | None = No
 
 
 def inspect_images(file_table: DataFrame) -> DataFrame:
-    """Add to each ``.tif`` file its ``n_bands``, ``nodata`` and ``image`` grid, or a ``problem``."""
+    """Add to each ``.tif`` file its ``n_bands``, ``nodata`` and ``image``, or a ``problem``."""
 
     @F.arrow_udf(from_arrow_type(_HEADER))
     def inspect_image(sources: pa.Array) -> pa.Array:
@@ -85,7 +85,7 @@ def inspect_images(file_table: DataFrame) -> DataFrame:
 
     # Marked nondeterministic so that a later filter on the outcome does not read each file again.
     header = inspect_image.asNondeterministic()(_source_column(file_table))
-    images = file_table.where(F.col("path").endswith(SUFFIX))
+    images = spread(file_table.where(F.col("path").endswith(SUFFIX)))
     return images.withColumn("header", header).selectExpr("* EXCEPT (header)", "header.*")
 
 
@@ -100,13 +100,20 @@ def refused(inspected: DataFrame, n_bands: int) -> DataFrame:
     return inspected.where(f"NOT n_bands <=> {n_bands}").selectExpr("path", f"{reason} AS reason")
 
 
+def first_tile_sizes(images: DataFrame) -> DataFrame:
+    """``n_cols`` and ``n_rows`` of the largest standard tile of each readable image."""
+    return images.selectExpr(
+        f"least(image.width, {TILE_SIZE}) AS n_cols", f"least(image.height, {TILE_SIZE}) AS n_rows"
+    )
+
+
 def placement(
     first_column: str = "0",
     first_row: str = "0",
     n_cols: str = "image.width",
     n_rows: str = "image.height",
 ) -> list[str]:
-    """Select items for the CRS, outer edges and size of a window of ``image``, by default all of it."""
+    """Select items for the CRS, outer edges and size of ``image``, or of a window of it."""
     return [
         "concat('EPSG:', image.epsg) AS crs",
         f"image.left + {first_column} * image.pixel_width AS xmin",

@@ -1,6 +1,7 @@
 """The standard Parquet tables of a data folder, each stored as ``<name>.parquet``."""
 
 from collections.abc import Iterable, Sequence
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cropweave.schema import BANDS, GEOMETRY_TYPE, WINE_MEASURES, typed
+from cropweave.session import task_count
+
+VALUES_PER_ROW_GROUP = 2**23
+BATCH_BYTES_PER_TASK = 128 * 2**20
+# By default, a file stream skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
 
 # Declared schemas spare every query a footer scan, and streams cannot start without one.
 TABLE_SCHEMAS = {
@@ -41,12 +48,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def write_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    """Write a new Parquet table and return it as read back. Fails if the folder exists."""
-    rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Follow one of the standard tables as a stream of the files that are added to it."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(
+        maxBytesPerTrigger=task_count(spark) * BATCH_BYTES_PER_TASK, maxFileAge=ANY_FILE_AGE
+    )
+    # As a pattern, the path may match a single file as well as a folder.
+    return reader.parquet(f"{data_dir}/{name}.{{parquet}}")
+
+
+def write_table(
+    rows: DataFrame, folder: str, partition_by: str | None = None, rows_per_group: int | None = None
+) -> DataFrame:
+    """Write a new Parquet table and return it as read back. Fails if the folder exists.
+
+    Tiles need a limit on their ``rows_per_group``; see :func:`tiles_per_group`.
+    """
+    writer = rows.write.mode("errorifexists")
+    if rows_per_group:
+        writer = writer.option("parquet.block.row.count.limit", rows_per_group)
+    writer.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
+def tiles_per_group(sizes: DataFrame, n_bands: int = len(BANDS)) -> int:
+    """How many tiles of these ``n_cols`` and ``n_rows`` a Parquet row group should hold.
+
+    Spark decodes up to 4,096 rows of a group at once, and a 256 by 256 tile takes it over 10 MB.
+    """
+    n_pixels = "double(n_cols) * n_rows"
+    (typical,) = sizes.selectExpr(f"sum(pow({n_pixels}, 2)) / sum({n_pixels})").first()
+    return ceil(VALUES_PER_ROW_GROUP / n_bands / (typical or 1))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows, such as a model's terms. Going by Arrow needs no Python task."""
     columns = StructType.fromDDL(schema)

@@ -49,7 +49,7 @@ def start_fault_monitor(faults: DataFrame, folder: str, every: str | None = None
     day = f"date_from_unix_date(int(floor(unix_seconds(seen_at) / {_SECONDS_PER_DAY})))"
     counts = (
         faults.dropDuplicates(["path", "attempt"])
-        .selectExpr(f"{day} AS fault_day", "coalesce(string(status), 'connection') AS kind", "attempt")
+        .selectExpr("*", f"{day} AS fault_day", "coalesce(string(status), 'connection') AS kind")
         .groupBy(*_FAULT)
         .agg(F.expr("count(*) AS n_faults"), F.expr("count_if(attempt > 1) AS n_retries"))
     )
@@ -64,7 +64,7 @@ def read_fault_counts(spark: SparkSession, folder: str) -> DataFrame:
 def start_run_monitor(entries: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Track which of the expected entries each run has logged, as one bit per entry."""
     bits = " ".join(
-        f"WHEN {is_entry(kind, key)} THEN {1 << i}" for i, (kind, key) in enumerate(EXPECTED_ENTRIES)
+        f"WHEN {is_entry(*entry)} THEN {1 << i}" for i, entry in enumerate(EXPECTED_ENTRIES)
     )
     runs = entries.groupBy(*_RUN).agg(
         F.expr(f"bit_or(CASE WHEN entry_value IS NULL THEN 0 {bits} ELSE 0 END) AS logged"),

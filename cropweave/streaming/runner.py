@@ -1,6 +1,7 @@
 """How every stream in this package is started and where it keeps its state."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,9 @@ def start_batches(
     )
 
 
-def start_totals(totals: DataFrame, key: Sequence[str], folder: str, every: str | None) -> StreamingQuery:
+def start_totals(
+    totals: DataFrame, key: Sequence[str], folder: str, every: str | None
+) -> StreamingQuery:
     """Store a streaming aggregate. Each batch writes only the keys that it changed."""
 
     def store(changed: DataFrame, batch: int) -> None:
@@ -53,4 +56,5 @@ def read_totals(spark: SparkSession, key: Sequence[str], folder: str) -> DataFra
 
 
 def _totals_table(spark: SparkSession, key: Sequence[str], folder: str) -> BatchTable:
-    return BatchTable(spark, f"{folder}/totals", lambda rows: greatest_per_key(rows, key, ["batch"]))
+    latest = partial(greatest_per_key, key=key, order=["batch"])
+    return BatchTable(spark, f"{folder}/totals", latest)

@@ -8,6 +8,7 @@ from cropweave.operators.materialize import cached
 from cropweave.schema import BANDS
 from cropweave.sources import files, raster
 from cropweave.sources.batch_table import BatchTable
+from cropweave.sources.tables import ANY_FILE_AGE, tiles_per_group
 from cropweave.streaming.runner import start_batches
 
 
@@ -20,22 +21,26 @@ def watch_folder(spark: SparkSession, scene_folder: str) -> DataFrame:
     landed = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter=f"*{raster.SUFFIX}", maxFileAge="36500d")
+        .options(recursiveFileLookup=True, pathGlobFilter=f"*{raster.SUFFIX}")
+        .option("maxFileAge", ANY_FILE_AGE)
         .load(scene_folder)
     )
-    return landed.selectExpr(f"{files.relative_path('path', scene_folder)} AS path", "path AS location")
+    relative = files.relative_path("path", scene_folder)
+    return landed.selectExpr(f"{relative} AS path", "path AS location")
 
 
 def start_scene_ingest(
     file_table: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append the tiles of each arriving eight-band scene once, and set other ``.tif`` files aside."""
+    """Append the tiles of each arriving eight-band scene once, and set other images aside."""
 
     def ingest(arrivals: DataFrame, batch: int) -> None:
         tiles, quarantine = _tables(arrivals.sparkSession, folder)
-        with cached(raster.inspect_images(arrivals)) as images:
-            quarantine.append(raster.refused(images, len(BANDS)), batch)
-            tiles.append(raster.cut_tiles(raster.readable(images, len(BANDS))).drop("image"), batch)
+        with cached(raster.inspect_images(arrivals)) as inspected:
+            quarantine.append(raster.refused(inspected, len(BANDS)), batch)
+            images = raster.readable(inspected, len(BANDS))
+            rows_per_group = tiles_per_group(raster.first_tile_sizes(images))
+            tiles.append(raster.cut_tiles(images).drop("image"), batch, rows_per_group)
 
     return start_batches(file_table, folder, ingest, every)
 

@@ -1,7 +1,4 @@
-"""Tables that follow a stream of tile deliveries, whatever order those arrive in.
-
-Spark reads all columns of a micro-batch each time it is used, so those used twice are cached.
-"""
+"""Tables that follow a stream of tile deliveries, whatever order those arrive in."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +27,7 @@ def start_training_pixels(
     def label(arrivals: DataFrame, batch: int) -> None:
         table = BatchTable(arrivals.sparkSession, f"{folder}/pixels")
         if not table.has_batch(batch):
-            with cached(arrivals):
-                table.append(labelled_pixels(arrivals, features), batch)
+            table.append(labelled_pixels(arrivals, features), batch)
 
     return start_batches(tiles, folder, label, every)
 
@@ -91,6 +87,7 @@ def start_zone_soy_counts(
         if ledger.has_batch(batch):
             return
         booked = None if ledger.last_batch is None else ledger.read_unmerged()
+        # Spark would read all columns of the micro-batch again for each look at its keys.
         with cached(arrivals):
             entries = checkpointed(_ledger_entries(arrivals, booked, zones, forest))
         # The ledger commits last: until it has, a repeated batch works out the same entries.
@@ -110,7 +107,7 @@ def _counts_table(spark: SparkSession, folder: str) -> BatchTable:
 
 
 def _sum_counts(entries: DataFrame, *key: str) -> DataFrame:
-    return entries.groupBy(*key).agg(F.expr("sum(n_clear) AS n_clear"), F.expr("sum(n_soy) AS n_soy"))
+    return entries.groupBy(*key).agg(*(F.sum(name).alias(name) for name in ("n_clear", "n_soy")))
 
 
 def _zone_totals(entries: DataFrame) -> DataFrame:
@@ -128,7 +125,8 @@ def _ledger_entries(
     """What a batch adds to the ledger. An entry without a zone counts the delivery itself, as 1."""
     delivery = [*DELIVERY_KEY, *DELIVERY_ORDER]
     winners = current_tiles(arrivals) if booked is None else newer_deliveries(arrivals, booked)
-    by_zone = soy_counts(winners, zones.select("zone_id", "geometry"), forest, [*delivery, "zone_id"])
+    shapes = zones.select("zone_id", "geometry")
+    by_zone = soy_counts(winners, shapes, forest, [*delivery, "zone_id"])
     added = by_zone.unionByName(
         winners.selectExpr(*delivery, "bigint(NULL) AS zone_id", "1L AS n_clear", "0L AS n_soy")
     )

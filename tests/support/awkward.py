@@ -60,7 +60,8 @@ def write_awkward_tables(folder, seed=7):
 def _tiles(rng):
     around_origin = {"size": (6, 5), "origin": (-12 * PIXEL, 10 * PIXEL)}
     windows = [
-        {"col": col, "row": row, "crs": rng.choice(["EPSG:4326", CRS84, PROJ_LON_LAT])} | around_origin
+        around_origin
+        | {"col": col, "row": row, "crs": rng.choice(["EPSG:4326", CRS84, PROJ_LON_LAT])}
         for col in range(4)
         for row in range(4)
     ]

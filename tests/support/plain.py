@@ -153,7 +153,8 @@ def mask_features(contents):
         for index, feature in enumerate(_accepted_features(text)):
             geometry = _geometry(feature)
             if is_usable(geometry):
-                properties = feature["properties"] if type(feature.get("properties")) is dict else {}
+                given = feature.get("properties")
+                properties = given if type(given) is dict else {}
                 code, label = properties.get("id"), properties.get("label")
                 yield {
                     "path": path,
@@ -182,7 +183,8 @@ def _geometry(feature):
     with suppress(ValueError, LookupError, TypeError):
         kind, positions = feature["geometry"]["type"], feature["geometry"]["coordinates"]
         nested = [positions] if kind == "Polygon" else positions
-        return {"type": kind, "polygons": [[list(map(point, r)) for r in rings] for rings in nested]}
+        polygons = [[list(map(point, ring)) for ring in rings] for rings in nested]
+        return {"type": kind, "polygons": polygons}
     return None
 
 

@@ -87,7 +87,8 @@ def _decode(content):
         tag, kind, count, offset = struct.unpack_from(order + "HHII", content, start + 2 + 12 * i)
         layout = f"{order}{count}{_FORMATS[kind]}"
         is_inline = struct.calcsize(layout) <= 4
-        tags[tag] = struct.unpack_from(layout, content, start + 10 + 12 * i if is_inline else offset)
+        position = start + 10 + 12 * i if is_inline else offset
+        tags[tag] = struct.unpack_from(layout, content, position)
 
     (width,), (height,), (n_bands,) = tags[256], tags[257], tags[277]
     is_tiled, is_planar = 324 in tags, tags.get(284) == (2,)

@@ -7,7 +7,7 @@ import urllib.request
 import pytest
 
 from cropweave.jobs.download import download_report, download_scenes
-from cropweave.sources.archive import FetchError, FolderArchive, HttpArchive
+from cropweave.sources.archive import FetchError, FolderArchive, HttpArchive, open_archive
 from tests.support import plain
 from tests.support.tables import assert_same_rows, file_contents, read_rows, rows_of, write_folder
 
@@ -88,6 +88,15 @@ def test_credentials_go_into_the_request_and_nowhere_else(answer_with):
     assert "credentials" not in repr(archive)
 
 
+def test_the_login_for_an_address_comes_from_netrc(spark, tmp_path, monkeypatch):
+    archive = open_archive(spark, "https://archive.invalid/v1")
+    monkeypatch.setenv("HOME", str(tmp_path))
+    assert archive.credentials() is None
+    (tmp_path / ".netrc").touch(mode=0o600)
+    (tmp_path / ".netrc").write_text("machine archive.invalid login someone password made-up")
+    assert archive.credentials() == ("someone", "made-up")
+
+
 @pytest.mark.parametrize(
     ("outcome", "status"),
     [

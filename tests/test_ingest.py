@@ -1,6 +1,8 @@
 """The jobs that turn folders of files into tables."""
 
+import numpy as np
 import pytest
+from pyarrow.dataset import dataset
 from pyspark.errors import AnalysisException
 
 from cropweave.jobs import ingest
@@ -9,7 +11,7 @@ from cropweave.sources import raster
 from cropweave.sources.geojson import read_geojson, write_geojson
 from cropweave.sources.lines import read_numbered_lines
 from cropweave.sources.tables import read_table
-from tests.support import plain
+from tests.support import plain, tiff
 from tests.support.tables import assert_same_rows, file_contents, read_rows, rows_of, write_folder
 
 
@@ -51,6 +53,13 @@ def test_a_large_image_is_decoded_in_stripes(spark, awkward_dir, tmp_path, monke
     assert_same_rows(tiles.drop("nodata", "image"), expected)
 
 
+def test_full_size_tiles_are_stored_a_few_to_a_row_group(spark, tmp_path):
+    blank = tiff.encode(np.zeros((8, 256, 256 * 17), int), deflate=True)
+    ingest.ingest_scenes(spark, write_folder(tmp_path / "in", {"a.tif": blank}), f"{tmp_path}/out")
+    parts = dataset(tmp_path / "out" / "table").get_fragments()
+    assert [group.num_rows for part in parts for group in part.row_groups] == [16, 1]
+
+
 def test_masks_become_features(spark, data_dir, tmp_path):
     contents = file_contents(data_dir, "mask_files")
     folder = write_folder(tmp_path / "in", contents)

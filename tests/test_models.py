@@ -59,7 +59,7 @@ def test_a_fifth_of_every_group_is_held_out(spark, data_dir):
         assert abs((group.split == "test").sum() - len(group) / 5) <= 2 * len(group) ** 0.5
 
 
-def test_scored_tiles_and_reported_accuracy_are_those_of_the_saved_forest(spark, data_dir, tmp_path):
+def test_scored_tiles_and_accuracy_are_those_of_the_saved_forest(spark, data_dir, tmp_path):
     scored = models.scene_scoring_job(spark, data_dir, str(tmp_path))
     predict = saved_classifier(spark, tmp_path)
     assert_same_rows(scored, class_tiles(data_dir, predict))
@@ -85,10 +85,10 @@ def test_the_forest_is_accurate_and_does_not_depend_on_the_layout_of_its_rows(sp
 def test_municipalities_get_the_classes_of_the_pixels_inside_them(spark, awkward_dir, tmp_path):
     scored = models.municipality_scoring_job(spark, awkward_dir, str(tmp_path))
     predict = saved_classifier(spark, tmp_path)
-    names = {zone["zone_id"]: zone["zone_name"] for zone in read_rows(awkward_dir, "municipalities")}
+    names = {row["zone_id"]: row["zone_name"] for row in read_rows(awkward_dir, "municipalities")}
     expected = []
     for clipped in run_sql(awkward_dir, MUNICIPALITY_CLIP):
-        row = class_tile(clipped, predict) | {name: clipped[name] for name in ("zone_id", "tile_id")}
+        row = class_tile(clipped, predict) | {key: clipped[key] for key in ("zone_id", "tile_id")}
         row |= {"zone_name": names[row["zone_id"]], "n_soy": row["prediction"].count(1)}
         expected += [row] if row["n_scored"] else []
     assert_same_rows(scored, expected)

@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -72,18 +73,21 @@ def twice_the_area(ring):
 @pytest.mark.parametrize("sheet_size", [1024, 12])
 def test_outlines_hold_exactly_the_pixels_of_their_patch(spark, sheet_size):
     classes = (np.random.default_rng(5).random((30, 30)) < 0.62).astype(int)
-    covered, n_holes = np.zeros_like(classes), 0
+    patches, n_holes = defaultdict(list), 0
     for outline in rows_of(patch_outlines(class_map_tiles(spark, classes), sheet_size)):
         assert plain.is_usable(outline["geometry"])
         edges = plain.edges_of(outline["geometry"])
         centres = ((PIXEL * (x + 0.5), -PIXEL * (y + 0.5)) for y, x in np.ndindex(classes.shape))
         inside = np.reshape([plain.is_inside(edges, *centre) for centre in centres], classes.shape)
         assert inside.sum() == outline["n_pixels"]
-        covered += inside
+        patches[outline["patch"]] += zip(*np.nonzero(inside))
         for outer, *holes in outline["geometry"]["polygons"]:
             assert twice_the_area(outer) > 0 and all(twice_the_area(hole) < 0 for hole in holes)
             n_holes += len(holes)
-    assert np.array_equal(covered, classes)
+    soy = set(zip(*np.nonzero(classes)))
+    links = [((y, x), other) for y, x in soy for other in {(y + 1, x), (y, x + 1)} & soy]
+    expected = plain.linked_groups(soy, links)
+    assert sorted(map(sorted, patches.values())) == sorted(map(sorted, expected))
     assert n_holes
 
 

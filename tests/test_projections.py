@@ -9,9 +9,19 @@ from cropweave.functions import epsg
 from cropweave.functions.projections import project
 from cropweave.functions.systems import SYSTEM_TYPE, UnknownSystem, resolve_system
 from cropweave.plans import imagery, labels
+from cropweave.plans.inputs import read_labelled_pixels
 from cropweave.sources.tables import small_table
 from tests.support import plain
-from tests.support.tables import box, feature, polygon, read_rows, rows_of, tile, write_tables
+from tests.support.tables import (
+    assert_same_rows,
+    box,
+    feature,
+    polygon,
+    read_rows,
+    rows_of,
+    tile,
+    write_tables,
+)
 
 _CLARKE = "+ellps=clrk66 +proj="
 
@@ -124,6 +134,12 @@ def test_utm_tiles_are_labelled_in_their_own_zone(spark, awkward_dir):
     assert sorted(labels.utm_label_pixels(spark, awkward_dir).collect()) == sorted(expected)
 
 
+def test_placed_and_utm_tiles_get_the_labels_that_their_own_queries_give(spark, sample_dir):
+    found = labels.any_crs_label_join(spark, sample_dir).drop("crs")
+    placed = read_labelled_pixels(spark, sample_dir).select(*found.columns)
+    assert_same_rows(found, placed.union(labels.utm_label_pixels(spark, sample_dir)))
+
+
 def test_a_small_field_labels_the_pixel_under_it_in_every_system(spark, tmp_path):
     tiles, fields = [tile(-1, crs="EPSG:1"), tile(-2, crs=None)], []
     for i, (crs, (lon, lat), (x, y)) in enumerate(EXAMPLES):
@@ -132,7 +148,8 @@ def test_a_small_field_labels_the_pixel_under_it_in_every_system(spark, tmp_path
         fields += [] if spot in [field["geometry"] for field in fields] else [feature(i, spot)]
     data_dir = write_tables(tmp_path, raster_tiles=tiles, field_labels=fields)
 
-    found = labels.any_crs_label_join(spark, data_dir).select("tile_id", "row_index", "column_index")
+    labelled = labels.any_crs_label_join(spark, data_dir)
+    found = labelled.select("tile_id", "row_index", "column_index")
     assert sorted(found.collect()) == [(i, 2, 1) for i in range(len(EXAMPLES))]
     report = rows_of(imagery.crs_support_report(spark, data_dir))
     assert {row["crs"] for row in report if row["problem"]} == {"EPSG:1", None}

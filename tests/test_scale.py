@@ -36,7 +36,7 @@ def plan_of(result, capsys):
         zones.municipality_clip,
     ],
 )
-def test_results_do_not_depend_on_where_batches_end(spark, awkward_dir, settings, monkeypatch, query):
+def test_batches_may_end_anywhere(spark, awkward_dir, settings, monkeypatch, query):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     monkeypatch.setattr(batches, "PIXELS_PER_STEP", 100)
     monkeypatch.setattr(fragments, "PLACES_PER_STEP", 3 * 32 * 32)

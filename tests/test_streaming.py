@@ -1,21 +1,17 @@
 """Streams that get their rows out of order, are restarted and have to repeat a batch."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
-from cropweave.ml.forest import Forest
-from cropweave.plans.common_sql import LABELLED, WORDS, statement
-from cropweave.plans.crop_maps_sql import MUNICIPALITY_SOY_AREA
-from cropweave.schema import REFLECTANCES, WINDOW
+from cropweave.plans import streams, streams_sql
 from cropweave.sources import batch_table
-from cropweave.sources.run_log import EXPECTED_ENTRIES
-from cropweave.sources.tables import TABLE_SCHEMAS, read_table
-from cropweave.streaming import monitors, scenes, tiles
+from cropweave.streaming import scenes
 from tests.support import plain
 from tests.support.tables import (
+    SCHEMAS,
     arrow_table,
     assert_same_rows,
     file_contents,
@@ -26,90 +22,51 @@ from tests.support.tables import (
 
 N_LOTS = 3
 
+# Each query, the table that it follows and what it should hold in the end.
+STREAMS = {
+    streams.stream_word_count: ("documents", streams_sql.WORD_COUNTS),
+    streams.stream_archive_faults: ("archive_faults", streams_sql.FAULTS_PER_DAY),
+    streams.stream_run_progress: ("run_log", streams_sql.RUN_PROGRESS),
+    streams.stream_training_pixels: ("raster_tiles", streams_sql.TRAINING_PIXEL_TOTALS),
+    streams.stream_latest_clear_mosaic: ("raster_tiles", streams_sql.LATEST_CLEAR_MOSAIC),
+    streams.stream_municipality_soy: ("raster_tiles", streams_sql.MUNICIPALITY_SOY_COUNTS),
+}
+
 
 def forget_that_batch_finished(folder, batch):
     """Leave the checkpoint as a stop between the batch's writes and Spark's commit would."""
-    for record in (folder / "checkpoint" / "commits").iterdir():
-        if record.name.strip(".").partition(".")[0] == str(batch):
-            record.unlink()
+    for name in (f"{batch}", f".{batch}.crc"):
+        (folder / "checkpoint" / "commits" / name).unlink()
 
 
-@pytest.fixture
-def replay(spark, awkward_dir, tmp_path, settings, monkeypatch):
-    """A function that streams a table in shuffled lots and returns the stream's folder."""
+@pytest.mark.parametrize("query", STREAMS)
+def test_a_restarted_stream_ends_up_like_sql(
+    spark, awkward_dir, tmp_path, settings, monkeypatch, query
+):
     settings({"spark.sql.shuffle.partitions": 2})
     monkeypatch.setattr(batch_table, "MAX_UNMERGED_BATCHES", 1)
-    inbox, folder = write_folder(tmp_path / "inbox", {}), tmp_path / "stream"
-
-    def run(table, start):
-        rows = read_rows(awkward_dir, table)
-        random.Random(1).shuffle(rows)
-        for lot in range(N_LOTS):
-            pq.write_table(arrow_table(table, rows[lot::N_LOTS]), f"{inbox}/{lot}.parquet")
-            stream = spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(inbox)
-            start(stream, str(folder)).awaitTermination()
-            if lot == 1:
-                forget_that_batch_finished(folder, lot)
-        return str(folder)
-
-    return run
-
-
-def test_word_counts(spark, awkward_dir, replay):
-    counts = monitors.read_word_counts(spark, replay("documents", monitors.start_word_count))
-    counting = statement(WORDS, "SELECT word, count(*) AS n FROM words GROUP BY ALL")
-    assert_same_rows(counts, run_sql(awkward_dir, counting))
-
-
-def test_fault_counts(spark, awkward_dir, replay):
-    faults = {(f["path"], f["attempt"]): f for f in read_rows(awkward_dir, "archive_faults")}
-    attempts = defaultdict(list)
-    for (_, attempt), fault in faults.items():
-        attempts[fault["seen_at"].date(), str(fault["status"] or "connection")].append(attempt)
-    expected = [(*key, len(made), len(made) - made.count(1)) for key, made in attempts.items()]
-    folder = replay("archive_faults", monitors.start_fault_monitor)
-    assert sorted(monitors.read_fault_counts(spark, folder).collect()) == sorted(expected)
-
+    followed, expected = STREAMS[query]
+    for name in SCHEMAS.keys() - {followed}:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{awkward_dir}/{name}.parquet")
+    inbox, folder = write_folder(tmp_path / f"{followed}.parquet", {}), tmp_path / "stream"
 
-def test_run_progress(spark, awkward_dir, replay):
-    runs, expected = defaultdict(list), []
-    for entry in read_rows(awkward_dir, "run_log"):
-        runs[entry["run_id"]].append(entry)
-    for run_id, entries in runs.items():
-        logged = {(e["entry_kind"], e["entry_key"]) for e in entries if e["entry_value"] is not None}
-        missing = sorted(key for _, key in set(EXPECTED_ENTRIES) - logged)
-        progress = {"run_id": run_id, "missing": missing, "finished": not missing}
-        expected.append(progress | {"last_logged_at": max(e["logged_at"] for e in entries)})
-    folder = replay("run_log", monitors.start_run_monitor)
-    assert_same_rows(monitors.read_run_progress(spark, folder), expected)
-
-
-def test_training_pixels(spark, awkward_dir, replay):
-    fields = read_table(spark, awkward_dir, "field_labels")
-    folder = replay("raster_tiles", lambda new, to: tiles.start_training_pixels(new, fields, to))
-    stored = tiles.read_training_pixels(spark, folder)
-    labelled = statement(LABELLED, f"SELECT {', '.join(stored.columns)} FROM labelled")
-    assert_same_rows(stored, run_sql(awkward_dir, labelled))
-
-
-def test_latest_clear_mosaic(spark, awkward_dir, replay):
-    deliveries, latest = read_rows(awkward_dir, "raster_tiles"), {}
-    for tile in sorted(deliveries, key=lambda t: (t["interval_no"], t["loaded_at"], t["tile_id"])):
-        for row, column, values in plain.clear_pixels(tile):
-            view = (tile["interval_no"], tile["tile_id"], *values[: len(REFLECTANCES)])
-            latest[*(tile[name] for name in WINDOW), row, column] = view
-    mosaic = tiles.read_clear_mosaic(spark, replay("raster_tiles", tiles.start_clear_mosaic))
-    assert sorted(mosaic.collect()) == sorted(place + view for place, view in latest.items())
+    rows = read_rows(awkward_dir, followed)
+    random.Random(1).shuffle(rows)
+    for lot in range(N_LOTS):
+        pq.write_table(arrow_table(followed, rows[lot::N_LOTS]), f"{inbox}/{lot}.parquet")
+        result = query(spark, str(tmp_path), str(folder))
+        if lot == 1:
+            forget_that_batch_finished(folder, lot)
+    assert_same_rows(result, run_sql(awkward_dir, expected))
 
 
-def test_zone_counts_withdraw_replaced_deliveries(spark, awkward_dir, replay):
-    zones = read_table(spark, awkward_dir, "municipalities")
-    forest = Forest.from_table(read_table(spark, awkward_dir, "forest_nodes"))
-    folder = replay(
-        "raster_tiles", lambda new, to: tiles.start_zone_soy_counts(new, zones, forest, to)
-    )
-    counts = f"SELECT zone_id, interval_no, n_clear, n_soy FROM ({MUNICIPALITY_SOY_AREA})"
-    assert_same_rows(tiles.read_zone_soy_counts(spark, folder), run_sql(awkward_dir, counts))
+def test_a_table_in_a_single_file_can_be_followed_too(spark, data_dir):
+    expected = []
+    for tile in plain.image_tiles(file_contents(data_dir, "scene_files")):
+        nir = [values[3] for *_, values in plain.valid_pixels(tile)]
+        window = {name: tile[name] for name in ("path", "tile_col", "tile_row", "n_cols", "n_rows")}
+        expected.append(window | {"n_valid": len(nir), "nir_sum": sum(nir)})
+    assert_same_rows(streams.stream_scene_ingest(spark, data_dir), expected)
 
 
 def test_scenes_that_land_in_a_folder_are_ingested_once(spark, awkward_dir, tmp_path):

@@ -27,7 +27,8 @@ def test_exploding_dropping_nodata_and_assembling_keeps_the_valid_pixels(spark,
 
     tiles = read_table(spark, awkward_dir, "raster_tiles")
     pixels = tile_operators.explode_tiles(tiles, ["tile_id", "n_cols", "n_rows"]).repartition(5)
-    assembled = tile_operators.assemble_tiles(tile_operators.drop_nodata(pixels), ["tile_id"], BANDS)
+    valid = tile_operators.drop_nodata(pixels)
+    assembled = tile_operators.assemble_tiles(valid, ["tile_id"], BANDS)
     assert_same_rows(assembled, expected)
 
 

@@ -67,7 +67,8 @@ def errors(model, rows):
 def evaluation(train, test, alpha, l1_ratio):
     metrics = errors(fit(train, alpha, l1_ratio), test)
     metrics["r2"] = float(1 - metrics["rmse"] ** 2 / marks(test).var())
-    return {"alpha": alpha, "l1_ratio": l1_ratio, "n_train": len(train), "n_test": len(test)} | metrics
+    sizes = {"n_train": len(train), "n_test": len(test)}
+    return {"alpha": alpha, "l1_ratio": l1_ratio} | sizes | metrics
 
 
 def test_coefficients(spark, data_dir):

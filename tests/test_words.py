@@ -7,16 +7,17 @@ import pytest
 from cropweave.jobs.word_count import count_words
 from cropweave.plans import words
 from cropweave.plans.common_sql import WORDS, statement
+from cropweave.plans.streams_sql import WORD_COUNTS
 from tests.support.tables import read_rows, rows_of, run_sql, write_folder
 
 
 def true_counts(data_dir):
-    rows = run_sql(data_dir, statement(WORDS, "SELECT word, count(*) AS n FROM words GROUP BY ALL"))
-    return Counter({row["word"]: row["n"] for row in rows})
+    return Counter({row["word"]: row["n"] for row in run_sql(data_dir, WORD_COUNTS)})
 
 
 def test_counts_are_written_as_python_pairs_and_never_overwritten(spark, awkward_dir, tmp_path):
-    texts = {f"{row['doc_id']}.txt": row["text"] or "" for row in read_rows(awkward_dir, "documents")}
+    documents = read_rows(awkward_dir, "documents")
+    texts = {f"{row['doc_id']}.txt": row["text"] or "" for row in documents}
     folder, output = write_folder(tmp_path / "in", texts), tmp_path / "out"
     expected = true_counts(awkward_dir)
     assert dict(count_words(spark, folder, str(output)).collect()) == expected
