@@ -43,7 +43,7 @@ def _classify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Download the scenes under the masks, train a forest on them and map the crops."""
     source = open_archive(spark, options.archive)
     inputs = (options.masks, options.intervals, source, options.scenes)
-    return classify_crops(spark, *inputs, options.output).confusion_matrix
+    return classify_crops(spark, *inputs, options.output, options.any_crs).confusion_matrix
 
 
 def _download(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -108,10 +108,9 @@ def _parser() -> argparse.ArgumentParser:
         "archive": "the archive's HTTP address, with any login in ~/.netrc, or a mirror folder",
         "scenes": scene_folder,
     }
-    for command in (
-        add("classify", _classify, **fetching, output=new_folder),
-        add("download", _download, **fetching),
-    ):
+    classify = add("classify", _classify, **fetching, output=new_folder)
+    classify.add_argument("--any-crs", action="store_true", help="also label UTM and other scenes")
+    for command in (classify, add("download", _download, **fetching)):
         command.add_argument("--intervals", required=True, type=int, nargs="+", metavar="NUMBER")
 
     command = add("ingest", _ingest, source="the folder of delivered files", output=new_folder)

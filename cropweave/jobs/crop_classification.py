@@ -11,6 +11,7 @@ from cropweave.ml.forest import score_tiles
 from cropweave.operators.labelling import training_shapes, valid_masked_pixels
 from cropweave.operators.manifest import wanted_scenes
 from cropweave.operators.overlay import contact_masks, covered_tiles
+from cropweave.operators.reprojection import projected_masks
 from cropweave.schema import GRID, PIXEL_INDEX
 from cropweave.sources.archive import Archive
 from cropweave.sources.tables import tiles_per_group, write_table
@@ -26,10 +27,12 @@ def classify_crops(
     archive: Archive,
     scene_folder: str,
     output: str,
+    any_crs: bool = False,
 ) -> CropModel:
     """Download the scenes under the masks, train a forest on their pixels and map the crops.
 
     Scenes already in ``scene_folder`` are not fetched again, and others that lie there are ignored.
+    Only placed scenes are labelled or, with ``any_crs``, those in any supported system.
     The new folder ``output`` receives:
 
     * ``masks`` and ``scenes``: the ingested polygons and tiles, each with its quarantine;
@@ -42,7 +45,7 @@ def classify_crops(
     tiles = ingest_scenes(spark, scene_folder, f"{output}/scenes", only=wanted).table
 
     shapes = training_shapes(features.withColumnRenamed("path", "mask_path"), _FEATURE_KEY)
-    masks = contact_masks(tiles, shapes)
+    masks = projected_masks(tiles, shapes) if any_crs else contact_masks(tiles, shapes)
     labelled = valid_masked_pixels(tiles, masks, [*_TILE_KEY, *_FEATURE_KEY, "label"])
     model = train_crop_model(labelled, [*_TILE_KEY, *_FEATURE_KEY, *PIXEL_INDEX])
     model.save(output)

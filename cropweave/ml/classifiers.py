@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cropweave.functions.sampling import SEED, random_split
 from cropweave.ml.forest import LEAF, Forest
 from cropweave.ml.spectra import BINS, Spectra
+from cropweave.operators.materialize import cached
 from cropweave.operators.tiles import assemble_tiles, valid_pixels
 from cropweave.schema import BANDS, CLASSES, SOY
 from cropweave.session import new_work_folder
@@ -97,21 +98,25 @@ def fit_trees(classifier: Estimator, spectra: Spectra) -> Model | None:
         min(n_rows // _FEWEST_ROWS_PER_TASK, _PREFERRED_TASKS), n_rows // _MOST_ROWS_PER_TASK + 1
     )
     ordered = (
-        spectra.tallies.select("spectrum", "label", "n")
-        .repartition(n_tasks, "spectrum")
-        .sortWithinPartitions("spectrum", "label", "n")
+        spectra.tallies.repartition(n_tasks, "spectrum")
+        .groupBy("spectrum", "label")
+        .agg(F.expr("sum(n) AS n"))
+        .sortWithinPartitions("spectrum", "label")
     )
-    # A bootstrap sample misses a third of the rows, so a frequent spectrum is shared among several.
-    examples = (
-        replace(spectra, tallies=ordered)
-        .as_pixels()
+    # Spark ML keeps one further bin for the value 0.
+    weighted = {classifier.weightCol: "weight", classifier.maxBins: BINS + 1}
+    with cached(ordered):
+        return classifier.fit(_examples(replace(spectra, tallies=ordered)), weighted)
+
+
+def _examples(spectra: Spectra) -> DataFrame:
+    """Weighted rows. A bootstrap misses a third of them, so a common spectrum gets several."""
+    return with_features(
+        spectra.as_pixels()
         .selectExpr("*", "int(log(4, n)) + 1 AS n_parts")
         .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
         .selectExpr("label", *BANDS, "(n + part) div n_parts AS weight")
     )
-    # Spark ML keeps one further bin for the value 0.
-    weighted = {classifier.weightCol: "weight", classifier.maxBins: BINS + 1}
-    return classifier.fit(with_features(examples), weighted)
 
 
 def grow_nodes(classifier: Estimator, spectra: Spectra) -> list[FittedNode]:

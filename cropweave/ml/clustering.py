@@ -64,7 +64,8 @@ def _first_centres(
         .sortWithinPartitions("draw")
     )
     vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(drawn)
-    model = KMeans(k=k, maxIter=10, seed=SEED).fit(vectors)
+    # The default solver fails if it finds fewer than k centres.
+    model = KMeans(k=k, maxIter=10, seed=SEED, solver="row").fit(vectors)
     return {tuple(centre.tolist()) for centre in model.clusterCenters()}
 
 

@@ -81,6 +81,8 @@ class Forest:
 
     def scores(self, values: np.ndarray) -> np.ndarray:
         """The scores of pixels given as a matrix of bands by pixels, with values 0 to 65535."""
+        if not self.trees:
+            raise ValueError("A forest without trees cannot score pixels.")
         total = np.zeros(values.shape[1])
         for start in range(0, len(total), _CHUNK):
             chunk = values[:, start : start + _CHUNK].astype(np.uint16)

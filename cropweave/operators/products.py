@@ -6,9 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropweave.functions import pixels
 from cropweave.operators.materialize import checkpointed, join_side, spread
-from cropweave.operators.tiles import tile_pixels
+from cropweave.operators.tiles import explode_tiles
 from cropweave.sources import raster
 
 # A file is named <product id>_<band>.tif, and these are the bands of a full product.
@@ -77,10 +76,10 @@ def stack_bands(file_table: DataFrame, bands: Sequence[str] = PRODUCT_BANDS) ->
         .groupBy("product", "tile_col", "tile_row", "n_cols", "n_rows")
         .agg(*(F.expr(f"first(cells) FILTER (WHERE band = '{band}') AS {band}") for band in bands))
     )
-    stacked = tile_pixels(tiles).selectExpr(
-        "product",
-        *raster.IMAGE_PIXEL_INDEX,
-        *(f"{pixels.element(band)} AS {band}" for band in bands),
+    # Each file's own mark has already become null.
+    unmarked = tiles.selectExpr("*", "int(NULL) AS nodata")
+    stacked = explode_tiles(unmarked, ["product", "tile_col", "tile_row"], bands).selectExpr(
+        "product", *raster.IMAGE_PIXEL_INDEX, *bands
     )
     left_out = judged.where("image != product_grid").selectExpr(
         "path", "product", "band", "image AS file_grid", "product_grid"

@@ -14,6 +14,7 @@ from cropweave.operators.materialize import checkpointed
 from cropweave.operators.outlines import patch_outlines
 from cropweave.operators.overlay import run_pixels, usable
 from cropweave.operators.patches import patch_pieces, summarise_patches
+from cropweave.operators.smoothing import majority_filter
 from cropweave.operators.tiles import clear_pixels
 from cropweave.plans.inputs import read_forest
 from cropweave.schema import BANDS, CLASSES, PIXEL_INDEX, SCENE, SOY
@@ -155,6 +156,11 @@ def soy_share_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def smoothed_class_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crop map of the current tiles' clear pixels, with stray pixels voted away."""
+    return majority_filter(_crop_map(spark, data_dir))
+
+
 def soy_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected patches of clear soy pixels in each scene, across tile borders."""
     return summarise_patches(patch_pieces(_crop_map(spark, data_dir)))

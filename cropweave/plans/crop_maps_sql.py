@@ -107,3 +107,29 @@ SOY_WEB_MAP = statement(
         count(*) AS n_pixels, sum(prediction)::BIGINT AS n_soy
     FROM located WHERE abs(lat) <= 85.06::DOUBLE GROUP BY ALL""",
 )
+
+SMOOTHED_CLASS_TILES = statement(
+    CURRENT_TILES,
+    PIXELS,
+    SCORED,
+    """voters AS (
+        SELECT *, unnest([-1, -1, -1, 0, 0, 0, 1, 1, 1]) AS down,
+               unnest([-1, 0, 1, -1, 0, 1, -1, 0, 1]) AS across
+        FROM scored WHERE is_clear)""",
+    """leads AS (
+        SELECT t.tile_id,
+               [t.n_rows - 1, v.row_index + down, 0][t.tile_row - v.tile_row + 2] AS row_index,
+               [t.n_cols - 1, v.column_index + across, 0][t.tile_col - v.tile_col + 2]
+                   AS column_index,
+               sum(2 * prediction - 1) AS lead
+        FROM voters v JOIN tiles t ON t.cell_name = v.cell_name AND t.interval_no = v.interval_no
+            AND t.tile_row = v.tile_row + floor((v.row_index + down) / v.n_rows)
+            AND t.tile_col = v.tile_col + floor((v.column_index + across) / v.n_cols)
+        GROUP BY 1, 2, 3)""",
+    """SELECT tile_id, n_cols, n_rows, list(smoothed ORDER BY pixel) AS prediction,
+        (count(*) FILTER (smoothed != rough))::INT AS n_changed
+    FROM (SELECT *, prediction AS rough,
+                 if(is_clear, if(lead = 0, prediction, (lead > 0)::INT), NULL) AS smoothed
+          FROM scored LEFT JOIN leads USING (tile_id, row_index, column_index))
+    GROUP BY ALL""",
+)

@@ -12,7 +12,7 @@ from cropweave.ml.zonal import class_tiles_within
 from cropweave.operators.labelling import LABELLED_KEY
 from cropweave.operators.tiles import clear_pixels
 from cropweave.plans.inputs import read_labelled_pixels
-from cropweave.schema import PIXEL_INDEX, REFLECTANCES
+from cropweave.schema import CLASSES, PIXEL_INDEX, REFLECTANCES
 from cropweave.session import new_work_folder
 from cropweave.sources.tables import read_table, small_table
 
@@ -47,9 +47,9 @@ def linear_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_bayes_class_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A baseline crop map from a Gaussian naive Bayes classifier, which trains in one pass."""
+    """A baseline crop map from a Gaussian naive Bayes classifier, if both classes are labelled."""
     model = fit_classifier(NaiveBayes(modelType="gaussian"), read_labelled_pixels(spark, data_dir))
-    if model is None:
+    if model is None or model.stages[-1].numClasses < len(CLASSES):
         columns = "tile_id bigint, n_cols int, n_rows int, n_scored int, prediction array<int>"
         return small_table(spark, [], columns)
     return classify_tiles(read_table(spark, data_dir, "raster_tiles"), model)

@@ -9,8 +9,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Settings that cannot be changed once a session runs.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # One job generates more classes than the default 100, and a stream needs them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Spark describes a plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Split an oversized join partition even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tile rows are large, so read fewer than the default 4,096 at a time.
@@ -34,7 +42,7 @@ def build_session(
 
     The library also runs on any other session.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()

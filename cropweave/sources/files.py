@@ -24,6 +24,7 @@ from cropweave.session import task_count
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _LISTING = pa.schema([("path", pa.string()), ("n_bytes", pa.int64()), ("is_folder", pa.bool_())])
+_UNFINISHED = ".partial"
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -86,7 +87,7 @@ def create_file(location: str) -> Iterator[pa.NativeFile]:
     system, path = _resolve(location)
     folder = posixpath.dirname(path)
     system.create_dir(folder, recursive=True)
-    partial = f"{folder}/.{uuid.uuid4().hex}.partial"
+    partial = f"{folder}/.{uuid.uuid4().hex}{_UNFINISHED}"
     try:
         with system.open_output_stream(partial, compression=None) as stream:
             yield stream
@@ -140,7 +141,8 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     listed = spark.createDataFrame(top.combine_chunks())
     if subfolders:
         listed = listed.mapInArrow(descend, listed.schema)
-    wanted = listed.where(~F.col("is_folder") & F.col("path").endswith(suffix))
+    is_file = ~F.col("is_folder") & ~F.col("path").endswith(_UNFINISHED)
+    wanted = listed.where(is_file & F.col("path").endswith(suffix))
     return wanted.select("path", "n_bytes", F.concat(F.lit(f"{folder}/"), "path").alias("location"))
 
 

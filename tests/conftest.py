@@ -8,6 +8,9 @@ from cropweave.session import build_session
 from tests.support.awkward import write_awkward_tables
 from tests.support.tables import write_tables
 
+# On tables this small, the JVM's optimising compiler costs more time than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,8 +20,7 @@ def spark():
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # On tables this small, the JVM's optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
         },
     )

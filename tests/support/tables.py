@@ -148,11 +148,15 @@ def feature(feature_id, geometry, class_code=1):
     return {"feature_id": feature_id, "class_code": class_code, "geometry": geometry}
 
 
-def run_sql(data_dir, sql):
+def _sql_table(data_dir, sql):
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.sql(sql).to_arrow_table().to_pylist()
+        return connection.sql(sql).to_arrow_table()
+
+
+def run_sql(data_dir, sql):
+    return _sql_table(data_dir, sql).to_pylist()
 
 
 def rows_of(result):
@@ -186,3 +190,16 @@ def assert_same_rows(actual, expected, tolerance=1e-7):
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         assert _is_close(got, wanted, tolerance), f"{got} != {wanted}"
+
+
+def assert_matches_sql(result, data_dir, sql):
+    """Compare a result with that of a statement, which has to have rows."""
+    actual, expected = result.toArrow(), _sql_table(data_dir, sql)
+    assert expected.num_rows and sorted(actual.column_names) == sorted(expected.column_names)
+    order = [(field.name, "ascending") for field in actual.schema if not field.type.num_fields]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            values = actual[name].to_pylist(), expected[name].to_pylist()
+            for got, wanted in zip(*values, strict=True):
+                assert _is_close(got, wanted, tolerance=1e-7), f"{name}: {got} != {wanted}"

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from cropweave import cli
@@ -56,6 +57,23 @@ def test_from_masks_and_an_archive_to_crop_maps(spark, data_dir, sample_dir, tmp
         assert tile["prediction"] == [None if value == 255 else value for value in window.flat]
 
 
+def test_scenes_in_utm_are_labelled_on_request(spark, awkward_dir, tmp_path):
+    # The image's corner is at 0 degrees east and north, and the soy field covers 10 by 11 pixels.
+    scene = tiff.encode(np.ones((8, 20, 20)), epsg=32631, corner=(166_021.4, 0.0), step=30.0)
+    masks = {"plain.geojson": file_contents(awkward_dir, "mask_files")["plain.geojson"]}
+    run(
+        "classify",
+        "--any-crs",
+        intervals=1,
+        masks=write_folder(tmp_path / "masks", masks),
+        archive=write_folder(tmp_path / "archive", {"00N/001E_00N/1.tif": scene}),
+        scenes=tmp_path / "scenes",
+        output=tmp_path / "out",
+    )
+    soy = spark.read.parquet(f"{tmp_path}/out/evaluation").where("label = 1")
+    assert soy.first().label_rows == 110
+
+
 def test_download_and_ingest(spark, awkward_dir, tmp_path, capsys):
     masks = write_folder(tmp_path / "masks", file_contents(awkward_dir, "mask_files"))
     mirror = write_folder(tmp_path / "archive", file_contents(awkward_dir, "scene_files"))

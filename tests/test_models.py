@@ -16,7 +16,7 @@ from cropweave.plans import labels, models
 from cropweave.plans.common_sql import LABELLED, statement
 from cropweave.plans.zones_sql import MUNICIPALITY_CLIP
 from cropweave.schema import BANDS
-from tests.support import plain
+from tests.support import plain, tables
 from tests.support.tables import assert_same_rows, read_rows, rows_of, run_sql
 
 KEY, FEATURES = list(LABELLED_KEY), list(BANDS)
@@ -199,3 +199,14 @@ def test_rare_values_get_a_centre_if_there_are_centres_to_spare(spark):
     rows = spark.range(2_000_000).selectExpr("id", "if(id < 2, 100 + id, 0) AS value")
     clusters = k_means(rows, ["id"], ["value"], k=6)
     assert [(c.centre, c.n_rows) for c in clusters] == [((0,), 1_999_998), ((100,), 1), ((101,), 1)]
+
+
+def test_a_single_labelled_pixel(spark, tmp_path):
+    data_dir = tables.write_tables(
+        tmp_path,
+        raster_tiles=[tables.tile(7, size=(1, 1))],
+        field_labels=[tables.feature(1, tables.polygon(tables.box(0, -1, 1, 0)))],
+    )
+    assert models.decision_tree_rules(spark, data_dir).collect() == [(1, None, None, 1, 1, 1)]
+    assert models.spectral_clusters(spark, data_dir).collect() == [(0, [1] * 6, 1, 0)]
+    assert models.naive_bayes_class_tiles(spark, data_dir).isEmpty()

@@ -9,12 +9,11 @@ from cropweave.functions import batches
 from cropweave.operators import fragments, shapes
 from cropweave.plans import crop_maps, imagery, labels, polygons, zones
 from tests.support.tables import (
-    assert_same_rows,
+    assert_matches_sql,
     box,
     feature,
     frame,
     polygon,
-    run_sql,
     tile,
     write_tables,
 )
@@ -40,7 +39,7 @@ def test_batches_may_end_anywhere(spark, awkward_dir, settings, monkeypatch, que
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     monkeypatch.setattr(batches, "PIXELS_PER_STEP", 100)
     monkeypatch.setattr(fragments, "PLACES_PER_STEP", 3 * 32 * 32)
-    assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[query]))
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query])
 
 
 def test_a_window_that_is_delivered_again_and_again(spark, tmp_path):
@@ -51,13 +50,13 @@ def test_a_window_that_is_delivered_again_and_again(spark, tmp_path):
     ]
     data_dir = write_tables(tmp_path, raster_tiles=deliveries)
     for query in (imagery.mosaic_retile, imagery.scene_quality_report):
-        assert_same_rows(query(spark, data_dir), run_sql(data_dir, STATEMENTS[query]))
+        assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
 
 
 def test_heaps_change_no_block(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(shapes, "HEAP_SIZE", 2)
     query = polygons.label_block_groups
-    assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[query]))
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query])
 
 
 def test_a_field_that_is_drawn_again_and_again_is_not_compared_pair_by_pair(spark):

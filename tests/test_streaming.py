@@ -13,10 +13,10 @@ from tests.support import plain
 from tests.support.tables import (
     SCHEMAS,
     arrow_table,
+    assert_matches_sql,
     assert_same_rows,
     file_contents,
     read_rows,
-    run_sql,
     write_folder,
 )
 
@@ -57,7 +57,7 @@ def test_a_restarted_stream_ends_up_like_sql(
         result = query(spark, str(tmp_path), str(folder))
         if lot == 1:
             forget_that_batch_finished(folder, lot)
-    assert_same_rows(result, run_sql(awkward_dir, expected))
+    assert_matches_sql(result, awkward_dir, expected)
 
 
 def test_a_table_in_a_single_file_can_be_followed_too(spark, data_dir):
