@@ -2,5 +2,5 @@
 
 Most helpers take and return SQL text, ready for ``selectExpr``, ``where`` or ``F.expr``. Their
 formulas run to hundreds of nodes; as text they read like the mathematics and reach the JVM in one
-call. Those in :mod:`.algebra` and :mod:`.runs` build whole tiles and return Arrow UDF columns.
+call. Those in :mod:`.algebra` and :mod:`.runs` build whole tiles, with NumPy on Arrow batches.
 """

@@ -1,16 +1,15 @@
-"""Map algebra: struct columns that are computed from all the pixels of a tile."""
+"""Map algebra: functions of all the pixels of a tile."""
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column
 
 from cropweave.functions import arrays
-from cropweave.functions.batches import MISSING, Fields, TileBatch, tile_udf
+from cropweave.functions.batches import MISSING, Fields, TileBatch, TileFunction
 from cropweave.schema import BANDS, typed
 
 
-def cloud_masked() -> Column:
+def cloud_masked() -> TileFunction:
     """``n_clear``, and the eight bands with null wherever a pixel is not clear."""
 
     def mask_clouds(tiles: TileBatch) -> Fields:
@@ -18,10 +17,11 @@ def cloud_masked() -> Column:
         bands = {band: tiles.to_tiles(tiles.readings(band), clear) for band in BANDS}
         return {"n_clear": tiles.count(clear), **bands}
 
-    return tile_udf(mask_clouds, ["nodata", *BANDS], f"n_clear int, {typed(BANDS, 'array<int>')}")
+    returns = f"n_clear int, {typed(BANDS, 'array<int>')}"
+    return TileFunction(mask_clouds, ["nodata", *BANDS], returns)
 
 
-def vegetation_index() -> Column:
+def vegetation_index() -> TileFunction:
     """The tile ``ndvi``, null where red or nir is nodata or both are 0, and its ``n_values``."""
 
     def ndvi(tiles: TileBatch) -> Fields:
@@ -30,10 +30,10 @@ def vegetation_index() -> Column:
         values = (nir - red) / np.where(defined, nir + red, 1)
         return {"ndvi": tiles.to_tiles(values, defined), "n_values": tiles.count(defined)}
 
-    return tile_udf(ndvi, ["nodata", "red", "nir"], "ndvi array<double>, n_values int")
+    return TileFunction(ndvi, ["nodata", "red", "nir"], "ndvi array<double>, n_values int")
 
 
-def coarsened(factor: int, bands: Sequence[str]) -> Column:
+def coarsened(factor: int, bands: Sequence[str]) -> TileFunction:
     """``factor``, the new size, and each band's mean over squares of that many pixels a side.
 
     Nodata is left out of the mean band by band. Squares at the right and bottom may be smaller.
@@ -53,10 +53,10 @@ def coarsened(factor: int, bands: Sequence[str]) -> Column:
         return fields
 
     returns = f"factor int, n_cols int, n_rows int, {typed(bands, 'array<double>')}"
-    return tile_udf(coarsen, ["nodata", *bands], returns)
+    return TileFunction(coarsen, ["nodata", *bands], returns)
 
 
-def scattered(positions: str, bands: Sequence[str]) -> Column:
+def scattered(positions: str, bands: Sequence[str]) -> TileFunction:
     """``n_filled`` and full tiles, from bands that list values only for the given positions."""
 
     def scatter(tiles: TileBatch) -> Fields:
@@ -69,10 +69,10 @@ def scattered(positions: str, bands: Sequence[str]) -> Column:
             fields[band] = tiles.to_tiles(values, values != MISSING)
         return fields
 
-    return tile_udf(scatter, [positions, *bands], f"n_filled int, {typed(bands, 'array<int>')}")
+    return TileFunction(scatter, [positions, *bands], f"n_filled int, {typed(bands, 'array<int>')}")
 
 
-def checksums() -> Column:
+def checksums() -> TileFunction:
     """``n_valid``, and ``nir_sum`` over the valid pixels."""
 
     def sum_up(tiles: TileBatch) -> Fields:
@@ -80,4 +80,4 @@ def checksums() -> Column:
         nir_sum = tiles.total(valid * tiles.readings("nir"))
         return {"n_valid": tiles.count(valid), "nir_sum": nir_sum}
 
-    return tile_udf(sum_up, ["nodata", *BANDS], "n_valid int, nir_sum bigint")
+    return TileFunction(sum_up, ["nodata", *BANDS], "n_valid int, nir_sum bigint")

@@ -4,13 +4,16 @@ Spark interprets array lambdas element by element. Where a tile goes in and a ti
 Arrow batch is several times faster; pixels that are filtered or aggregated stay in Spark SQL.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cropweave.functions import arrays
 from cropweave.schema import BANDS, LAND, WATER
@@ -31,11 +34,6 @@ class TileBatch:
         self.starts = arrays.offsets(self.sizes)[:-1]
         self._readings: dict[str, np.ndarray] = {}
 
-    @classmethod
-    def steps(cls, rows: pa.RecordBatch) -> Iterator["TileBatch"]:
-        """The rows in consecutive batches of a size that is quick to work on."""
-        return map(cls, arrays.slices(rows, cls(rows).sizes, PIXELS_PER_STEP))
-
     def column(self, name: str) -> np.ndarray:
         """A numeric column with one value per tile."""
         return pc.fill_null(self.rows[name], MISSING).to_numpy()
@@ -81,25 +79,61 @@ class TileBatch:
         return arrays.to_lists(values, self.sizes, present)
 
 
-Fields = Mapping[str, pa.Array | np.ndarray]
+Fields = dict[str, pa.Array | np.ndarray]
+# How much work each tile of a batch is, counted in pixels.
+Cost = Callable[[TileBatch], np.ndarray]
+_SIZES: Cost = attrgetter("sizes")
+
+
+def steps(batches: Iterable[pa.RecordBatch], cost: Cost = _SIZES) -> Iterator[TileBatch]:
+    """Tile rows again, in batches of a size that is quick to work on."""
+    for rows in batches:
+        yield from map(TileBatch, arrays.slices(rows, cost(TileBatch(rows)), PIXELS_PER_STEP))
+
+
+@dataclass(frozen=True)
+class TileFunction:
+    """A ``kernel`` that computes the columns in ``returns`` from a tile's size and ``inputs``."""
+
+    kernel: Callable[[TileBatch], Fields]
+    inputs: Sequence[str]
+    returns: str
+    cost: Cost = _SIZES
+
+    def column(self) -> Column:
+        """The results as a struct, around which Spark prunes columns and pushes filters."""
+        names = ["n_cols", "n_rows", *self.inputs]
+
+        def apply(*columns: pa.Array) -> pa.Array:
+            rows = pa.record_batch(list(columns), names=names)
+            results = [pa.record_batch(self.kernel(step)) for step in steps([rows], self.cost)]
+            return pa.concat_batches(results).to_struct_array()
+
+        apply.__name__ = self.kernel.__name__
+        return F.arrow_udf(apply, self.returns)(*names)
 
+    def add_to(self, tiles: DataFrame) -> DataFrame:
+        """The tiles with the results as columns, which replace any of the same name."""
+        return with_results(tiles, [self])
 
-def tile_udf(kernel: Callable[[TileBatch], Fields], inputs: Sequence[str], returns: str) -> Column:
-    """A struct of the fields in ``returns``, which ``kernel`` computes from the input columns."""
-    names = ["n_cols", "n_rows", *inputs]
+    def expand(self, tiles: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep``, the tile's size and the results, if those dwarf the inputs.
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        steps = TileBatch.steps(pa.record_batch(list(columns), names=names))
-        results = [pa.record_batch(kernel(step)) for step in steps]
-        return pa.concat_batches(results).to_struct_array()
+        A UDF has to answer a whole batch of rows at once; here they are answered a few at a time.
+        """
+        kept = [*keep, "n_cols", "n_rows"]
 
-    apply.__name__ = kernel.__name__
-    return F.arrow_udf(apply, returns)(*names)
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for step in steps(batches, self.cost):
+                yield pa.record_batch({name: step.rows[name] for name in kept} | self.kernel(step))
 
+        schema = StructType([*tiles.select(*kept).schema, *StructType.fromDDL(self.returns)])
+        return tiles.select(*dict.fromkeys([*kept, *self.inputs])).mapInArrow(apply, schema)
 
-def fields_of(*structs: Column) -> Column:
-    """A select item that turns a struct's fields into columns, with one row per struct given.
 
-    Unlike ``struct.*``, it keeps a later filter on a field from evaluating the struct again.
-    """
-    return F.inline(F.array(*structs))
+def with_results(tiles: DataFrame, functions: Sequence[TileFunction]) -> DataFrame:
+    """One row per tile and function, for functions that return the same columns."""
+    replaced = StructType.fromDDL(functions[0].returns).names
+    # Unlike struct.*, the generator keeps a later filter from evaluating a function again.
+    results = F.inline(F.array(*(function.column() for function in functions)))
+    return tiles.select(*(f"`{name}`" for name in tiles.columns if name not in replaced), results)

@@ -9,14 +9,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
 
 from cropweave.functions import arrays
-from cropweave.functions.batches import Fields, TileBatch, tile_udf
+from cropweave.functions.batches import Fields, TileBatch, TileFunction
 from cropweave.schema import EXTENT, typed
 
 
-def inside_runs() -> Column:
+def inside_runs() -> TileFunction:
     """The ``runs`` of the tile's pixels whose centres lie inside the shape with these ``lines``.
 
     Every crossing of an edge with a row's centre line switches between outside and inside. A row
@@ -32,10 +31,10 @@ def inside_runs() -> Column:
         return {"runs": pa.StructArray.from_arrays(ends, names=["start", "stop"])}
 
     returns = "runs struct<start: array<int>, stop: array<int>>"
-    return tile_udf(rasterize, [*EXTENT, "lines"], returns)
+    return TileFunction(rasterize, [*EXTENT, "lines"], returns, cost=_most_crossings)
 
 
-def burnt(value: str) -> Column:
+def burnt(value: str) -> TileFunction:
     """The tile ``label``, holding an integer column's value within the runs, and ``n_inside``."""
 
     def burn(tiles: TileBatch) -> Fields:
@@ -43,10 +42,10 @@ def burnt(value: str) -> Column:
         label = tiles.to_tiles(tiles.spread(tiles.column(value)), inside)
         return {"label": label, "n_inside": tiles.count(inside)}
 
-    return tile_udf(burn, ["runs", value], "label array<int>, n_inside int")
+    return TileFunction(burn, ["runs", value], "label array<int>, n_inside int")
 
 
-def clipped(bands: Sequence[str]) -> Column:
+def clipped(bands: Sequence[str]) -> TileFunction:
     """``n_inside``, and the bands with null for nodata and for all pixels outside the runs."""
 
     def clip(tiles: TileBatch) -> Fields:
@@ -54,7 +53,8 @@ def clipped(bands: Sequence[str]) -> Column:
         cut = {b: tiles.to_tiles(tiles.readings(b), inside & tiles.is_valid([b])) for b in bands}
         return {"n_inside": tiles.count(inside), **cut}
 
-    return tile_udf(clip, ["runs", "nodata", *bands], f"n_inside int, {typed(bands, 'array<int>')}")
+    returns = f"n_inside int, {typed(bands, 'array<int>')}"
+    return TileFunction(clip, ["runs", "nodata", *bands], returns)
 
 
 def _is_inside(tiles: TileBatch) -> np.ndarray:
@@ -64,6 +64,12 @@ def _is_inside(tiles: TileBatch) -> np.ndarray:
     return arrays.within_runs(start, stop, tiles.sizes.sum())
 
 
+def _most_crossings(tiles: TileBatch) -> np.ndarray:
+    lines = tiles.rows["lines"]
+    points_before = arrays.offsets(arrays.lengths(lines.flatten()))
+    return np.diff(points_before[arrays.offsets(arrays.lengths(lines))]) * tiles.heights
+
+
 def _switches(tiles: TileBatch) -> np.ndarray:
     """For each crossing, the position in the batch of the first pixel that is not left of it.
 

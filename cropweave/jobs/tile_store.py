@@ -18,7 +18,7 @@ class TileStore:
         self._table = BatchTable(spark, folder, merge=current_tiles, compacts_itself=False)
 
     def upsert(self, deliveries: DataFrame) -> None:
-        """Merge a batch of deliveries, all or nothing."""
+        """Merge a batch of deliveries, each with its own ``tile_id``, all or nothing."""
         if self._table.last_batch is None:
             winners = current_tiles(deliveries)
         else:

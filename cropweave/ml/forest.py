@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropweave.functions import pixels
-from cropweave.functions.batches import Fields, TileBatch, tile_udf
+from cropweave.functions.batches import Fields, TileBatch, TileFunction
 from cropweave.operators.materialize import collect_small
-from cropweave.operators.tiles import with_fields
 from cropweave.schema import BANDS
 from cropweave.sources.tables import TABLE_SCHEMAS, small_table
 
@@ -146,7 +145,7 @@ def score_tiles(tiles: DataFrame, forest: Forest, clear_only: bool = False) -> D
         }
 
     returns = "score array<double>, prediction array<int>, n_scored int, n_soy int"
-    return with_fields(tiles, tile_udf(forest_scores, ["nodata", *BANDS], returns))
+    return TileFunction(forest_scores, ["nodata", *BANDS], returns).add_to(tiles)
 
 
 def pixel_class(forest: Forest) -> Column:

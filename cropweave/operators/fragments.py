@@ -7,7 +7,6 @@ row whose binary column ``pixels`` packs their positions in the block and their
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cropweave.functions import arrays
-from cropweave.functions.batches import Fields, TileBatch
+from cropweave.functions.batches import Fields, TileBatch, steps
 
 BLOCK = ("block_col", "block_row")
 PLACES_PER_STEP = 2**19
@@ -106,8 +105,7 @@ class Stacking:
         keep = [*self.key, *self.order]
 
         def cut_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            steps = chain.from_iterable(map(TileBatch.steps, batches))
-            parts = (self._cut(step, place(step), keep) for step in steps)
+            parts = (self._cut(step, place(step), keep) for step in steps(batches))
             return self._combine(parts) if self.opaque else parts
 
         added = StructType.fromDDL("block_col bigint, block_row bigint, pixels binary")

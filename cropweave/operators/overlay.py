@@ -14,12 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropweave.functions import crs, geometry
-from cropweave.functions.batches import fields_of
 from cropweave.functions.common import computed_once, double, let, struct
-from cropweave.functions.runs import clipped, inside_runs
+from cropweave.functions.runs import burnt, clipped, inside_runs
 from cropweave.operators.box_join import join_boxes_to_shapes
 from cropweave.operators.materialize import join_side, spread
-from cropweave.operators.tiles import with_fields
 from cropweave.schema import BANDS, EXTENT, GRID
 
 # Degrees by which candidate boxes grow, so that no pair is lost to floating-point error.
@@ -46,7 +44,7 @@ def contact_masks(tiles: DataFrame, shapes: DataFrame, with_runs: bool = True) -
     """One mask per placed grid and usable shape that meet, even if only at a point."""
     edges = geometry.edges_between("lines", "ymin", "ymax")
     meet = let("edges", edges, geometry.meets_rectangle("edges", *EXTENT))
-    candidates = placed_candidates(tiles, shapes).select("*", fields_of(inside_runs()))
+    candidates = inside_runs().add_to(placed_candidates(tiles, shapes))
     contacts = candidates.where(f"{_HAS_PIXELS} OR {meet}").drop("lines")
     return join_side(contacts if with_runs else contacts.drop("runs"))
 
@@ -68,7 +66,7 @@ def placed_candidates(tiles: DataFrame, shapes: DataFrame) -> DataFrame:
 
 def rasterize(candidates: DataFrame) -> DataFrame:
     """Replace ``lines`` by the ``runs`` of pixels inside them, and drop the pairs without any."""
-    return candidates.select("*", fields_of(inside_runs())).where(_HAS_PIXELS).drop("lines")
+    return inside_runs().add_to(candidates).where(_HAS_PIXELS).drop("lines")
 
 
 def covered_tiles(tiles: DataFrame, masks: DataFrame) -> DataFrame:
@@ -83,7 +81,12 @@ def masked_tiles(tiles: DataFrame, masks: DataFrame) -> DataFrame:
 
 def clip_tiles(tiles: DataFrame, masks: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
     """One row per tile and mask, with ``n_inside`` and with the bands blank outside the mask."""
-    return with_fields(masked_tiles(tiles, masks), clipped(bands))
+    return clipped(bands).add_to(masked_tiles(tiles, masks))
+
+
+def label_tiles(tiles: DataFrame, masks: DataFrame, value: str, keep: Sequence[str]) -> DataFrame:
+    """One row per tile and mask, with a tile ``label`` that holds ``value`` inside the mask."""
+    return burnt(value).expand(masked_tiles(tiles, masks), keep)
 
 
 def each_run(masks: DataFrame) -> DataFrame:

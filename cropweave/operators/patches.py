@@ -7,7 +7,6 @@ A pixel side is coded as ``4 * pixel + side``, with sides numbered anticlockwise
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cropweave.functions import arrays
-from cropweave.functions.batches import TileBatch
+from cropweave.functions.batches import TileBatch, steps
 from cropweave.operators.components import connected_components, smallest_connected
 from cropweave.operators.materialize import checkpointed
 from cropweave.schema import PIXEL_INDEX, SCENE, SOY
@@ -37,10 +36,13 @@ def patch_pieces(
     are linked if they share a side. ``sides`` lists those on the tile's border or, with
     ``whole_outline``, all around the piece.
     """
+
+    def find_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_pieces(step, whole_outline) for step in steps(batches))
+
     described = [*SCENE, "tile_row", "tile_col", "n_cols", "n_rows", *keep]
     schema = StructType([*tiles.select(*described).schema, *StructType.fromDDL(_PIECE)])
-    classes = tiles.select(*described, "prediction")
-    found = classes.mapInArrow(partial(_find_pieces, whole_outline=whole_outline), schema)
+    found = tiles.select(*described, "prediction").mapInArrow(find_pieces, schema)
     pieces = checkpointed(found.withColumn("piece", F.monotonically_increasing_id()))
     patches = connected_components(_touching_pieces(pieces)).toDF("piece", "patch")
     return pieces.join(patches, "piece", "left").selectExpr(
@@ -89,14 +91,6 @@ def _touching_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _find_pieces(
-    batches: Iterator[pa.RecordBatch], whole_outline: bool
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for tiles in TileBatch.steps(batch):
-            yield _pieces(tiles, whole_outline)
-
-
 def _pieces(tiles: TileBatch, whole_outline: bool) -> pa.RecordBatch:
     is_member = tiles.readings("prediction") == SOY
     at = np.flatnonzero(is_member)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropweave.functions import arrays
-from cropweave.functions.batches import MISSING, Fields, TileBatch, fields_of, tile_udf
-from cropweave.functions.common import struct
+from cropweave.functions.batches import MISSING, Fields, TileBatch, TileFunction
+from cropweave.functions.common import aliased, struct
 from cropweave.schema import OTHER, SCENE, SOY
 
 _STEPS = tuple(product((-1, 0, 1), repeat=2))
@@ -27,18 +27,15 @@ def majority_filter(tiles: DataFrame) -> DataFrame:
     """
     parts = ", ".join(_part(down, across) for down, across in _STEPS)
     receiver = ["bigint(tile_row) - part.down", "bigint(tile_col) - part.across"]
-    own = [f"max({name}) FILTER (WHERE part.down = 0 AND part.across = 0)" for name in _TILE]
-    smoothed = tile_udf(_vote, ["parts"], "prediction array<int>, n_changed int")
-    return (
+    own = {name: f"max({name}) FILTER (WHERE part.down = 0 AND part.across = 0)" for name in _TILE}
+    gathered = (
         tiles.selectExpr("*", f"explode(array({parts})) AS part")
         .groupBy(*SCENE, *map(F.expr, receiver))
-        .agg(
-            *(F.expr(value).alias(name) for value, name in zip(own, _TILE)),
-            F.expr("collect_list(part) AS parts"),
-        )
+        .agg(*map(F.expr, aliased(own | {"parts": "collect_list(part)"})))
         .where("tile_id IS NOT NULL")
-        .select(*_TILE, fields_of(smoothed))
     )
+    vote = TileFunction(_vote, ["parts"], "prediction array<int>, n_changed int")
+    return vote.add_to(gathered).select(*_TILE, "prediction", "n_changed")
 
 
 def _part(down: int, across: int) -> str:

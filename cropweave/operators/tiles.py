@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropweave.functions import algebra, crs, pixels
-from cropweave.functions.batches import fields_of
+from cropweave.functions.batches import with_results
 from cropweave.functions.common import aliased, computed_once
 from cropweave.schema import BANDS, PIXEL_INDEX
 
@@ -62,34 +62,25 @@ def assemble_tiles(pixel_rows: DataFrame, key: Sequence[str], bands: Sequence[st
     """
     cell = f"struct(row_index * n_cols + column_index AS pixel, {', '.join(bands)})"
     tile = [*key, "n_cols", "n_rows"]
-    return (
-        pixel_rows.groupBy(*tile)
-        .agg(F.expr(f"collect_list({cell}) AS cells"))
-        .select(*tile, *(f"cells.{name}" for name in ("pixel", *bands)))
-        .select(*tile, fields_of(algebra.scattered("pixel", bands)))
-    )
-
-
-def with_fields(tiles: DataFrame, *structs: Column) -> DataFrame:
-    """Add a struct's fields as columns, replacing any of the same name; one row per struct."""
-    replaced = tiles.select(fields_of(*structs)).columns
-    return tiles.select(*tiles.drop(*replaced).columns, fields_of(*structs))
+    gathered = pixel_rows.groupBy(*tile).agg(F.expr(f"collect_list({cell}) AS cells"))
+    listed = gathered.select(*tile, *(f"cells.{name}" for name in ("pixel", *bands)))
+    return algebra.scattered("pixel", bands).expand(listed, key)
 
 
 def mask_clouds(tiles: DataFrame) -> DataFrame:
     """Blank all bands wherever a pixel is not clear, and add ``n_clear``."""
-    return with_fields(tiles, algebra.cloud_masked())
+    return algebra.cloud_masked().add_to(tiles)
 
 
 def with_ndvi(tiles: DataFrame) -> DataFrame:
     """Add the vegetation index tile ``ndvi``, and ``n_values`` for how many pixels have one."""
-    return with_fields(tiles, algebra.vegetation_index())
+    return algebra.vegetation_index().add_to(tiles)
 
 
 def overviews(tiles: DataFrame, factors: Sequence[int], bands: Sequence[str]) -> DataFrame:
     """One row per tile and ``factor``, with the bands averaged over squares of that many pixels."""
     others = set(BANDS).difference(bands)
-    return with_fields(tiles.drop(*others), *(algebra.coarsened(f, bands) for f in factors))
+    return with_results(tiles.drop(*others), [algebra.coarsened(f, bands) for f in factors])
 
 
 def with_bounds(tiles: DataFrame) -> DataFrame:
@@ -99,4 +90,4 @@ def with_bounds(tiles: DataFrame) -> DataFrame:
 
 def with_checksums(tiles: DataFrame) -> DataFrame:
     """Add ``n_valid`` and ``nir_sum`` over the valid pixels, to check stored tiles at a glance."""
-    return with_fields(tiles, algebra.checksums())
+    return algebra.checksums().add_to(tiles)

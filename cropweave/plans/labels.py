@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropweave.functions import pixels, projections, runs
-from cropweave.functions.batches import fields_of
+from cropweave.functions import pixels, projections
 from cropweave.functions.sampling import random_split
 from cropweave.operators import labelling, overlay
 from cropweave.operators.labelling import LABELLED_KEY
@@ -33,9 +32,8 @@ def label_rasterize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's class, burnt into a label tile for every placed tile that it meets."""
     tiles, features = read_tiles_and_features(spark, data_dir)
     shapes = features.where("class_code IS NOT NULL").select("feature_id", "class_code", "geometry")
-    pairs = overlay.masked_tiles(tiles, overlay.contact_masks(tiles, shapes))
-    label_tile = fields_of(runs.burnt("class_code"))
-    return pairs.select("tile_id", "feature_id", "n_cols", "n_rows", label_tile)
+    masks = overlay.contact_masks(tiles, shapes)
+    return overlay.label_tiles(tiles, masks, "class_code", keep=["tile_id", "feature_id"])
 
 
 def training_pixel_table(

@@ -26,7 +26,7 @@ from tests.support.tables import (
 _CLARKE = "+ellps=clrk66 +proj="
 
 # A system, a lon/lat point and its place in the system. The examples are from Snyder (1987), from
-# IOGP Guidance Note 7-2 and from the Ordnance Survey's guide to coordinate systems.
+# IOGP Guidance Note 7-2 and from "A Guide to Coordinate Systems in Great Britain".
 EXAMPLES = [
     (f"{_CLARKE}merc +lon_0=-180", (-75, 35), (11688673.7, 4139145.6)),
     (f"{_CLARKE}tmerc +lon_0=-75 +k=0.9996", (-73.5, 40.5), (127106.5, 4484124.4)),
