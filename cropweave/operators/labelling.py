@@ -39,7 +39,8 @@ def labelled_pixels(tiles: DataFrame, features: DataFrame) -> DataFrame:
 def conflicting_features(tiles: DataFrame, features: DataFrame) -> DataFrame:
     """Pairs of a soy and an other feature with valid pixels inside both, counted with their tiles.
 
-    Overlaps are found between the runs of one pixel row of one grid, and only for the first of any
+    A soy run is compared with the distinct runs of its pixel row, whose number the tile's width
+    bounds, so only features that really overlap are ever paired. That is done for the first of any
     identical features; the copies take over its results at the end.
     """
     shapes = spread(overlay.usable(training_shapes(features)))
@@ -56,10 +57,12 @@ def conflicting_features(tiles: DataFrame, features: DataFrame) -> DataFrame:
         return copies.selectExpr(f"first_id AS {name}_id", f"feature_id AS {name}_feature_id")
 
     shared = struct(start="greatest(soy.start, other.start)", stop="least(soy.stop, other.stop)")
+    others = runs_of(OTHER, "other")
     overlaps = (
         runs_of(SOY, "soy")
-        .join(runs_of(OTHER, "other").hint("merge"), [*GRID, "row_index"])
+        .join(others.drop("other_id").distinct().hint("merge"), [*GRID, "row_index"])
         .where("soy.start < other.stop AND other.start < soy.stop")
+        .join(others.hint("merge"), [*GRID, "row_index", "other"])
         .groupBy(*GRID, "soy_id", "other_id")
         .agg(F.expr(f"collect_list({shared}) AS runs"))
         .withColumn("runs", F.expr(struct(start="runs.start", stop="runs.stop")))

@@ -8,6 +8,7 @@ from cropweave.jobs.word_count import count_words
 from cropweave.plans import words
 from cropweave.plans.common_sql import WORDS, statement
 from cropweave.plans.streams_sql import WORD_COUNTS
+from cropweave.sources.tables import read_table
 from tests.support.tables import read_rows, rows_of, run_sql, write_folder
 
 
@@ -37,8 +38,11 @@ def test_vocabulary_sizes_are_within_five_percent(spark, data_dir):
         assert row["n_distinct"] == pytest.approx(expected[row["source"]]["size"], rel=0.05, abs=2)
 
 
-def test_frequent_words_are_all_found_with_close_counts(spark, data_dir):
-    counts, found = true_counts(data_dir), rows_of(words.frequent_words_approx(spark, data_dir))
+def test_frequent_words_are_all_found_with_close_counts(spark, data_dir, tmp_path):
+    in_many_files = read_table(spark, data_dir, "documents").repartition(6)
+    in_many_files.write.parquet(f"{tmp_path}/documents.parquet")
+    counts = true_counts(data_dir)
+    found = rows_of(words.frequent_words_approx(spark, str(tmp_path)))
     total = counts.total()
     assert {row["word"] for row in found} >= {w for w, n in counts.items() if n >= total / 1000}
     for row in found:
