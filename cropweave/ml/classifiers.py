@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -25,6 +26,8 @@ IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
 _FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 1_000_000
 _PREFERRED_TASKS = 8
+# No training row stands for more than this share of the pixels.
+_HEAVIEST_ROW_SHARE = 1e-4
 
 # Telling Spark ML the classes spares it a pass, and keeps both even if the rows show only one.
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
@@ -91,7 +94,7 @@ def fit_trees(classifier: Estimator, spectra: Spectra) -> Model | None:
     Spark ML seeds its sampling per partition, so the rows are laid out in a way that depends on
     their values alone. The same pixels then give the same model on any cluster and after any retry.
     """
-    n_rows = spectra.tallies.count()
+    n_rows, n_pixels = spectra.tallies.selectExpr("count(*)", "sum(n)").first()
     if not n_rows:
         return None
     n_tasks = max(
@@ -106,14 +109,15 @@ def fit_trees(classifier: Estimator, spectra: Spectra) -> Model | None:
     # Spark ML keeps one further bin for the value 0.
     weighted = {classifier.weightCol: "weight", classifier.maxBins: BINS + 1}
     with cached(ordered):
-        return classifier.fit(_examples(replace(spectra, tallies=ordered)), weighted)
+        return classifier.fit(_examples(replace(spectra, tallies=ordered), n_pixels), weighted)
 
 
-def _examples(spectra: Spectra) -> DataFrame:
+def _examples(spectra: Spectra, n_pixels: int) -> DataFrame:
     """Weighted rows. A bootstrap misses a third of them, so a common spectrum gets several."""
+    heaviest = ceil(_HEAVIEST_ROW_SHARE * n_pixels)
     return with_features(
         spectra.as_pixels()
-        .selectExpr("*", "int(log(4, n)) + 1 AS n_parts")
+        .selectExpr("*", f"ceil(n / {heaviest}) AS n_parts")
         .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
         .selectExpr("label", *BANDS, "(n + part) div n_parts AS weight")
     )
