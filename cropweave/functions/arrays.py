@@ -84,3 +84,10 @@ def chunks[T](items: Iterable[T], size_of: Callable[[T], int], budget: int) -> I
             chunk, size = [], 0
     if chunk:
         yield chunk
+
+
+def records(batches: Iterable[pa.RecordBatch], rows_at_once: int = 256) -> Iterator[dict]:
+    """The rows one by one, without turning a whole batch into Python objects."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows_at_once):
+            yield from batch.slice(first, rows_at_once).to_pylist()

@@ -6,11 +6,18 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from cropweave.session import heap_bytes, shared_folder, task_count
+from cropweave.session import (
+    changed_settings,
+    heap_bytes,
+    new_work_folder,
+    shared_folder,
+    task_count,
+)
 
 BROADCAST_SETTING = "spark.cropweave.maxBroadcastBytes"
 # Without that setting, a broadcast may take this share of a JVM's memory, up to so many bytes.
 BROADCAST_HEAP_SHARE, MAX_BROADCAST_BYTES = 1 / 32, 512 * 2**20
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -19,6 +26,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute the frame now into a Parquet table in the shared folder, and free its shuffle files.
+
+    Unlike a checkpoint, the table is compressed, and later steps read only the columns they need.
+    """
+    spark, folder = frame.sparkSession, new_work_folder(frame.sparkSession, purpose)
+    with changed_settings(spark, _FREE_SHUFFLE_FILES):
+        frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep the frame on the executors during a block. Spark recomputes any part that is lost."""
@@ -34,8 +52,8 @@ def measured(frame: DataFrame, amount: str = "1") -> tuple[DataFrame, int]:
     An ``Observation`` would spare the second look, but in Spark 4.1 using one leaves the session
     unable to serialise fitted Spark ML models.
     """
-    stored = checkpointed(frame)
-    return stored, stored.selectExpr(f"coalesce(sum({amount}), 0)").collect()[0][0]
+    kept = checkpointed(frame)
+    return kept, kept.selectExpr(f"coalesce(sum({amount}), 0)").collect()[0][0]
 
 
 def fits_broadcast(frame: DataFrame, n_bytes: int) -> bool:
@@ -53,8 +71,8 @@ def join_side(frame: DataFrame) -> DataFrame:
     Adaptive execution alone would learn the size only after it has shuffled both sides, and splits
     no hot key in a join that comes straight after an aggregate.
     """
-    stored, n_bytes = measured(frame, _row_bytes(frame.schema))
-    return stored.hint("broadcast" if fits_broadcast(frame, n_bytes) else "merge")
+    kept, n_bytes = measured(frame, _row_bytes(frame.schema))
+    return kept.hint("broadcast" if fits_broadcast(frame, n_bytes) else "merge")
 
 
 def spread(frame: DataFrame) -> DataFrame:
