@@ -7,6 +7,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# The multipliers of the SplitMix64 generator.
+_MIX_1, _MIX_2 = np.uint64([0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit numbers, one to one."""
+    values = values ^ values >> 30
+    values *= _MIX_1
+    values ^= values >> 27
+    values *= _MIX_2
+    values ^= values >> 31
+    return values
+
 
 def offsets(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive groups of these sizes starts, followed by their total."""
