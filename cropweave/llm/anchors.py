@@ -74,7 +74,7 @@ def _anchor_runs(rows: pa.RecordBatch, window: int) -> np.ndarray:
     counts = np.minimum(np.diff(starts, append=len(anchors)), n_windows[owners] - offsets)
     inside = counts > 0
     runs = np.empty(np.count_nonzero(inside), _RUN)
-    runs["key"] = texts.mix(anchors[starts[inside]])
+    runs["key"] = arrays.mix(anchors[starts[inside]])
     runs["doc_id"] = rows["doc_id"].to_numpy()[owners[inside]]
     runs["start"], runs["count"] = offsets[inside], counts[inside]
     return runs
@@ -102,7 +102,7 @@ def _first_occurrences(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     earliest = np.minimum.reduceat(runs["doc_id"], firsts)
     is_later = runs["doc_id"] != np.repeat(earliest, sizes)
     places = np.minimum.reduceat(np.where(is_later, 2**32 - 1, runs["start"]), firsts)
-    homes = texts.mix(earliest.view(np.uint64)) + places // BYTES_PER_HOME
+    homes = arrays.mix(earliest.view(np.uint64)) + places // BYTES_PER_HOME
     return sizes, homes, np.logical_or.reduceat(is_later, firsts)
 
 

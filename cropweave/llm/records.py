@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropweave.functions import arrays
-from cropweave.llm.texts import mix, utf8
+from cropweave.llm.texts import utf8
 from cropweave.session import task_count
 
 PARCELS = "bucket int, records binary"
@@ -37,7 +37,7 @@ def send(
     """Pack structured arrays into ``PARCELS``. Records of equal 64-bit ``route`` share a bucket."""
     for parts in arrays.chunks(records, len, RECORDS_PER_DELIVERY):
         delivery = np.concatenate(parts)
-        buckets = mix(route(delivery).view(np.uint64)) % np.uint64(n_buckets)
+        buckets = arrays.mix(route(delivery).view(np.uint64)) % np.uint64(n_buckets)
         order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
         firsts = arrays.group_starts(buckets[order])
         bounds = (np.append(firsts, len(order)) * delivery.itemsize).astype(np.int32)

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cropweave.functions import arrays
+from cropweave.functions.arrays import mix
 
 # Few enough for the working arrays to stay in the processor's cache.
 BYTES_PER_STEP = 2**18
-# The multipliers of the SplitMix64 generator.
-GOLDEN, _MIX_1, _MIX_2 = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
+# 2^64 divided by the golden ratio, an odd multiplier that spreads bits well.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.uint64([2 ** (8 * n) - 1 for n in range(9)])
 
 
@@ -40,16 +41,6 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<u8", padded, strides=1)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit numbers, one to one."""
-    values = values ^ values >> 30
-    values *= _MIX_1
-    values ^= values >> 27
-    values *= _MIX_2
-    values ^= values >> 31
-    return values
-
-
 def split_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     """The runs of bytes other than space, tab, line feed, vertical tab, form feed and return."""
     in_word = (data != 32) & (data - np.uint8(9) > 4)
