@@ -8,6 +8,7 @@ passage thus keeps one home for many windows, and travels there in one piece.
 """
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cropweave.functions import arrays
 from cropweave.llm import records, texts
-from cropweave.llm.records import FrequentKeys
+from cropweave.llm.records import Exchange, FrequentKeys
 
 BYTES_PER_HOME = 2048
 # Anchors are counted in tallies of this many; one that repeats so often in a tally is frequent.
@@ -32,7 +33,7 @@ def shared_stretches(docs: DataFrame, window: int) -> DataFrame:
     """
     spark = docs.sparkSession
     (n_bytes,) = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
-    n_buckets = records.bucket_count(spark, 4 * n_bytes // window)
+    exchange = Exchange.sized(spark, _RUN, 4 * n_bytes // window)
     frequent = spark.sparkContext.broadcast(_homes_of_frequent_anchors(docs, window))
 
     def by_anchor(runs: np.ndarray) -> np.ndarray:
@@ -40,20 +41,20 @@ def shared_stretches(docs: DataFrame, window: int) -> DataFrame:
 
     def anchor_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (_anchor_runs(rows, window) for rows in texts.steps(batches))
-        return records.send(runs, by_anchor, n_buckets)
+        return exchange.send(runs, by_anchor)
 
     def shared_runs(buckets: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         runs = (_with_homes(bucket, frequent.value) for bucket in buckets)
-        return records.send(runs, lambda some: some["doc_id"], n_buckets)
+        return exchange.send(runs, itemgetter("doc_id"))
 
     anchors = docs.mapInArrow(anchor_runs, records.PARCELS)
-    shared = records.receive(anchors, _RUN, shared_runs, records.PARCELS)
+    shared = exchange.receive(anchors, shared_runs, records.PARCELS)
     returns = "doc_id bigint, stretches array<struct<home: bigint, start: int, length: int>>"
 
     def stretches(buckets: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         return (_stretches(runs, window) for runs in buckets)
 
-    return records.receive(shared, _RUN, stretches, returns)
+    return exchange.receive(shared, stretches, returns)
 
 
 def _anchor_runs(rows: pa.RecordBatch, window: int) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cropweave.functions import arrays
 from cropweave.llm import records, texts
-from cropweave.llm.records import FrequentKeys
+from cropweave.llm.records import Exchange, FrequentKeys
 from cropweave.llm.shingles import ShingleSets
 
 _ENTRY = np.dtype([("shingle", "u8"), ("set_id", "i8"), ("size", "i4"), ("reach", "i4")])
@@ -34,7 +34,7 @@ def build(docs: DataFrame, n_shingles: int, n_words: int, threshold: Fraction) -
     """
     spark = docs.sparkSession
     frequent = spark.sparkContext.broadcast(_frequent_shingles(docs, n_words))
-    n_buckets = records.bucket_count(spark, int(n_shingles * (1 - threshold)))
+    exchange = Exchange.sized(spark, _ENTRY, int(n_shingles * (1 - threshold)))
 
     def route(entries: np.ndarray) -> np.ndarray:
         return frequent.value.salted(entries["shingle"], entries["set_id"])
@@ -43,7 +43,7 @@ def build(docs: DataFrame, n_shingles: int, n_words: int, threshold: Fraction) -
         prefixes = (
             _prefixes(sets, frequent.value, threshold) for sets in _sets(batches, n_words, 2**19)
         )
-        return records.send(prefixes, route, n_buckets)
+        return exchange.send(prefixes, route)
 
     def entries_with_partners(buckets: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         for entries in buckets:
@@ -52,7 +52,7 @@ def build(docs: DataFrame, n_shingles: int, n_words: int, threshold: Fraction) -
 
     parcels = docs.select("text").mapInArrow(prefix_entries, records.PARCELS)
     returns = "shingle bigint, set_id bigint, size bigint, reach bigint"
-    return records.receive(parcels, _ENTRY, entries_with_partners, returns).distinct()
+    return exchange.receive(parcels, entries_with_partners, returns).distinct()
 
 
 def candidate_pairs(entries: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ bucket always fits in a task.
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
+from math import ceil
 from operator import itemgetter
 
 import numpy as np
@@ -20,57 +21,67 @@ from cropweave.llm.texts import utf8
 from cropweave.session import task_count
 
 PARCELS = "bucket int, records binary"
-RECORDS_PER_BUCKET = 2**18
+RECORDS_PER_BUCKET, BUCKETS_PER_TASK = 2**19, 32
 RECORDS_PER_DELIVERY = 2**19
 # At 16 bytes each, this bounds what is collected and broadcast.
 MAX_FREQUENT_KEYS = 2**20
 
 
-def bucket_count(spark: SparkSession, n_records: int) -> int:
-    """Enough buckets to keep each small and to load all tasks evenly."""
-    return max(8 * task_count(spark), n_records // RECORDS_PER_BUCKET)
-
-
-def send(
-    records: Iterable[np.ndarray], route: Callable[[np.ndarray], np.ndarray], n_buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """Pack structured arrays into ``PARCELS``. Records of equal 64-bit ``route`` share a bucket."""
-    for parts in arrays.chunks(records, len, RECORDS_PER_DELIVERY):
-        delivery = np.concatenate(parts)
-        buckets = arrays.mix(route(delivery).view(np.uint64)) % np.uint64(n_buckets)
-        order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-        firsts = arrays.group_starts(buckets[order])
-        bounds = (np.append(firsts, len(order)) * delivery.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(delivery.take(order).view(np.uint8))]
-        yield pa.record_batch(
-            {
-                "bucket": buckets[order[firsts]].astype(np.int32),
-                "records": pa.Array.from_buffers(pa.binary(), len(firsts), buffers),
-            }
-        )
-
-
-def receive(
-    parcels: DataFrame,
-    record: np.dtype,
-    work: Callable[[Iterator[np.ndarray]], Iterator[pa.RecordBatch]],
-    returns: str,
-) -> DataFrame:
-    """Shuffle the parcels and let ``work`` go through a task's buckets, one array for each."""
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        for rows in batches:
-            buckets, (data, bounds) = rows["bucket"].to_numpy(), utf8(rows["records"])
-            for first, stop in pairwise([*arrays.group_starts(buckets), len(buckets)]):
-                yield buckets[first], data[bounds[first] : bounds[stop]]
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets = groupby(pieces(batches), itemgetter(0))
-        return work(np.concatenate([data for _, data in same]).view(record) for _, same in buckets)
-
-    apply.__name__ = work.__name__
-    dealt = parcels.repartition("bucket").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(apply, returns)
+@dataclass(frozen=True)
+class Exchange:
+    """A shuffle of structured arrays of one ``record`` type, through buckets that tasks share."""
+
+    record: np.dtype
+    n_tasks: int
+    n_buckets: int
+
+    @classmethod
+    def sized(cls, spark: SparkSession, record: np.dtype, n_records: int) -> "Exchange":
+        """As few buckets as keep each small, and equally many for every task."""
+        n_needed = max(ceil(n_records / RECORDS_PER_BUCKET), 1)
+        n_tasks = max(task_count(spark), ceil(n_needed / BUCKETS_PER_TASK))
+        return cls(record, n_tasks, n_tasks * ceil(n_needed / n_tasks))
+
+    def send(
+        self, records: Iterable[np.ndarray], route: Callable[[np.ndarray], np.ndarray]
+    ) -> Iterator[pa.RecordBatch]:
+        """Pack the records into ``PARCELS``. Those of equal 64-bit ``route`` share a bucket."""
+        for parts in arrays.chunks(records, len, RECORDS_PER_DELIVERY):
+            delivery = np.concatenate(parts)
+            buckets = arrays.mix(route(delivery).view(np.uint64)) % np.uint64(self.n_buckets)
+            order = np.argsort(buckets.astype(np.min_scalar_type(self.n_buckets)), kind="stable")
+            firsts = arrays.group_starts(buckets[order])
+            bounds = (np.append(firsts, len(order)) * delivery.itemsize).astype(np.int32)
+            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(delivery.take(order).view("u1"))]
+            yield pa.record_batch(
+                {
+                    "bucket": buckets[order[firsts]].astype(np.int32),
+                    "records": pa.Array.from_buffers(pa.binary(), len(firsts), buffers),
+                }
+            )
+
+    def receive(
+        self,
+        parcels: DataFrame,
+        work: Callable[[Iterator[np.ndarray]], Iterator[pa.RecordBatch]],
+        returns: str,
+    ) -> DataFrame:
+        """Shuffle the parcels and let ``work`` go through a task's buckets, one array for each."""
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            buckets = (same for _, same in groupby(_bucket_pieces(batches), itemgetter(0)))
+            return work(np.concatenate([d for _, d in same]).view(self.record) for same in buckets)
+
+        apply.__name__ = work.__name__
+        dealt = parcels.repartitionById(self.n_tasks, "bucket").sortWithinPartitions("bucket")
+        return dealt.mapInArrow(apply, returns)
+
+
+def _bucket_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for rows in batches:
+        buckets, (data, bounds) = rows["bucket"].to_numpy(), utf8(rows["records"])
+        for first, stop in pairwise([*arrays.group_starts(buckets), len(buckets)]):
+            yield buckets[first], data[bounds[first] : bounds[stop]]
 
 
 def with_equal_keys(keys: np.ndarray) -> np.ndarray:
