@@ -8,6 +8,7 @@ each window in each part goes on to a final comparison.
 """
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,16 @@ from pyspark.sql import functions as F
 
 from cropweave.functions import arrays
 from cropweave.functions.common import computed_once
-from cropweave.llm import texts
+from cropweave.llm import records, texts
 from cropweave.llm.anchors import shared_stretches
+from cropweave.llm.records import Exchange
 from cropweave.llm.suffix_array import permuted_common_prefixes, suffix_array
 from cropweave.operators.materialize import stored
 
 MIN_BYTES = 50
 BYTES_PER_PART = 2**18
 BYTES_PER_ARRAY = 2**20
+_RANGES = "doc_id bigint, start int, stop int, text binary"
 _NOBODY = np.iinfo(np.int64).max
 
 
@@ -54,8 +57,8 @@ def remove_repeats(
         .selectExpr("home", "doc_id", "start", "substring(text, start + 1, length) AS text")
     )
     runs = stored(_judge_in_shards(stored(pieces, "pieces"), min_bytes, bytes_per_part), "runs")
-    removed = runs.where("text IS NULL").select("doc_id", "start", "stop")
-    removed = removed.union(_judge_between_parts(runs.where("text IS NOT NULL"), min_bytes))
+    settled, unsettled = runs.where("text IS NULL"), runs.where("text IS NOT NULL")
+    removed = settled.union(_judge_between_parts(unsettled, min_bytes))
     spans = removed.groupBy("doc_id").agg(
         F.expr("sort_array(collect_list(start)) AS starts"),
         F.expr("sort_array(collect_list(stop)) AS stops"),
@@ -86,7 +89,7 @@ def _judge_in_shards(pieces: DataFrame, window: int, bytes_per_part: int) -> Dat
             yield from _judge(rows, window)
 
     dealt = sharded.repartition("shard").sortWithinPartitions("shard")
-    return dealt.mapInArrow(judge_shards, "doc_id bigint, start int, stop int, text binary")
+    return dealt.mapInArrow(judge_shards, _RANGES)
 
 
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,12 +155,40 @@ def _ranges(
 
 def _judge_between_parts(runs: DataFrame, window: int) -> DataFrame:
     """The unsettled windows that another part has earlier. A part gives one document for each."""
-    windows = runs.selectExpr("*", f"explode(sequence(0, length(text) - {window})) AS skip")
-    windows = windows.selectExpr(
-        "doc_id", "start + skip AS start", f"substring(text, skip + 1, {window}) AS text"
-    )
-    judged = windows.selectExpr("*", "min(doc_id) OVER (PARTITION BY text) AS earliest")
-    return judged.where("doc_id > earliest").selectExpr("doc_id", "start", f"start + {window}")
+    record = np.dtype([("key", "u8"), ("doc_id", "i8"), ("start", "i4"), ("text", f"S{window}")])
+    (n_windows,) = runs.selectExpr(f"coalesce(sum(length(text) - {window - 1}), 0)").first()
+    exchange = Exchange.sized(runs.sparkSession, record, n_windows)
+
+    def windows_of(rows: pa.RecordBatch) -> np.ndarray:
+        data, bounds = texts.utf8(rows["text"])
+        counts = np.diff(bounds) - window + 1
+        owners, skips = arrays.owners(counts), arrays.positions_within(counts)
+        at, windows = bounds[owners] + skips, np.empty(len(owners), record)
+        windows["key"] = texts.run_hashes(data.astype(np.uint64), window)[at]
+        windows["doc_id"] = rows["doc_id"].to_numpy()[owners]
+        windows["start"] = rows["start"].to_numpy()[owners] + skips
+        windows["text"] = np.ndarray(len(data) - window + 1, record["text"], data, strides=1)[at]
+        return windows
+
+    def unsettled_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return exchange.send(map(windows_of, texts.steps(batches)), itemgetter("key"))
+
+    def later_windows(buckets: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for windows in buckets:
+            rivals = windows.take(records.with_equal_keys(windows["key"]))
+            rivals = rivals.take(np.lexsort((rivals["doc_id"], rivals["text"])))
+            later = np.delete(rivals, _of_first_document(rivals))
+            yield _ranges(later["doc_id"], later["start"], later["start"] + window)
+
+    parcels = runs.mapInArrow(unsettled_windows, records.PARCELS)
+    return exchange.receive(parcels, later_windows, _RANGES)
+
+
+def _of_first_document(windows: np.ndarray) -> np.ndarray:
+    """Which of the windows, ordered by text and document, are in their text's first document."""
+    firsts = arrays.group_starts(windows["text"])
+    sizes = np.diff(firsts, append=len(windows))
+    return windows["doc_id"] == np.repeat(windows["doc_id"][firsts], sizes)
 
 
 def _merged(starts: str, stops: str) -> str:
