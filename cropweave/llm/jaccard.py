@@ -64,8 +64,9 @@ def near_duplicate_classes(
     (n_shingles,) = documents.selectExpr("coalesce(sum(size), 0)").first()
     index = stored(prefix_index.build(docs, n_shingles, n_words, limit), "prefix-index")
 
-    leaders = stored(_leaders(index), "leaders")
-    shingles = _shingles_of(sets.join(leaders, "set_id", "semi"), docs, n_words)
+    leaders = stored(_leaders(index, limit), "leaders")
+    involved = leaders.selectExpr("explode(array(set_id, leader)) AS set_id").distinct()
+    shingles = _shingles_of(sets.join(involved, "set_id", "semi"), docs, n_words)
     members = stored(_as_differences(leaders, shingles, limit), "differences")
     to_leaders = members.where("is_similar").selectExpr("set_id AS a", "leader AS b")
     links = to_leaders.union(_links_between_families(index, members, shingles, limit))
@@ -91,14 +92,19 @@ def drop_near_duplicates(
     return docs.join(later, "doc_id", "anti").select(*texts.other_columns(docs, []))
 
 
-def _leaders(index: DataFrame) -> DataFrame:
-    """Each set's ``leader``: the set that enters its longest list at the earliest position."""
+def _leaders(index: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``leader`` of each set that stands in enough lists: the earliest in its longest one."""
     heads = index.groupBy("shingle").agg(
         F.expr("count(*) AS length"),
         F.expr("max_by(set_id, struct(reach / size, set_id)) AS head"),
     )
     lists = index.join(stored(heads, "list-heads"), "shingle")
-    return lists.groupBy("set_id").agg(F.expr("max_by(head, struct(length, shingle)) AS leader"))
+    smallest_partner = f"min(size) * {threshold.numerator} DIV {threshold.denominator}"
+    sets = lists.groupBy("set_id").agg(
+        F.expr("max_by(head, struct(length, shingle)) AS leader"),
+        F.expr(f"count(*) >= {prefix_index.min_meetings(smallest_partner, threshold)} AS may_link"),
+    )
+    return sets.where("may_link").drop("may_link")
 
 
 def _shingles_of(sets: DataFrame, docs: DataFrame, n_words: int) -> DataFrame:
@@ -155,7 +161,7 @@ def _links_between_families(
         F.expr("count_if(NOT is_similar) > 1 AS is_loose"),
     )
     families = stored(families, "families")
-    pairs = prefix_index.candidate_pairs(stored(entries, "family-index"))
+    pairs = prefix_index.candidate_pairs(stored(entries, "family-index"), threshold)
     pairs = pairs.union(families.where("is_loose").selectExpr("family AS a", "family AS b"))
     pairs = stored(pairs, "family-pairs")
 

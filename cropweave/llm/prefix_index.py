@@ -5,6 +5,9 @@ share has ``rest`` shingles from there to the end of a set, they share at most `
 position has a *reach*: the size of the largest set that could still be similar. Two sets are
 candidates only if they stand in one list, each within the other's reach. That single test is the
 prefix, length and position filter.
+
+Long texts share a shingle or two by chance. So a set's prefix and reach are extended by a few
+*spare* shingles, and two sets must then meet in that many more lists.
 """
 
 from collections.abc import Iterator
@@ -22,9 +25,11 @@ from cropweave.llm.shingles import ShingleSets
 
 _ENTRY = np.dtype([("shingle", "u8"), ("set_id", "i8"), ("size", "i4"), ("reach", "i4")])
 # Shingles are counted in tallies of this many; one that repeats so often in a tally is frequent.
-SHINGLES_PER_TALLY, MIN_REPEATS = 2**22, 4
+SHINGLES_PER_TALLY, MIN_REPEATS = 2**22, 3
 # The sizes, and the reaches, within one block of a list differ by at most this factor.
 BLOCK_RATIO = 1.05
+# A set has a spare shingle for every so many that it must share with a similar set.
+SHARED_PER_SPARE = 32
 
 
 def build(docs: DataFrame, n_shingles: int, n_words: int, threshold: Fraction) -> DataFrame:
@@ -55,8 +60,14 @@ def build(docs: DataFrame, n_shingles: int, n_words: int, threshold: Fraction) -
     return exchange.receive(parcels, entries_with_partners, returns).distinct()
 
 
-def candidate_pairs(entries: DataFrame) -> DataFrame:
-    """The distinct pairs ``a < b`` of an ``owner`` that stand in a list within each other's reach.
+def min_meetings(size: str, threshold: Fraction) -> str:
+    """SQL for the number of lists in which two similar sets of at least this size must meet."""
+    above, below = threshold.as_integer_ratio()
+    return f"(1 + bigint({size}) * {above} DIV {below * SHARED_PER_SPARE})"
+
+
+def candidate_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs ``a < b`` of an ``owner`` that stand within each other's reach in enough lists.
 
     A list is cut into blocks by size and position. A probe looks at a block's header and skips the
     block unless an entry in it could pass, so a list of late, frequent shingles is never paired.
@@ -70,8 +81,10 @@ def candidate_pairs(entries: DataFrame) -> DataFrame:
     probes = entries.selectExpr("shingle", "owner AS a", "size AS a_size", "reach AS a_reach")
     passes = "a < owner AND size <= a_reach AND a_size <= reach"
     opened = probes.join(headers, "shingle").where(passes).select(*probes.columns, "block")
-    pairs = opened.join(blocked, ["shingle", "block"]).where(passes)
-    return pairs.selectExpr("a", "owner AS b").distinct()
+    meetings = opened.join(blocked, ["shingle", "block"]).where(passes).groupBy("a", "owner")
+    needed = min_meetings("min(least(a_size, size))", threshold)
+    pairs = meetings.agg(F.expr(f"count(*) >= {needed} AS is_candidate"))
+    return pairs.where("is_candidate").selectExpr("a", "owner AS b")
 
 
 def _sets(batches: Iterator[pa.RecordBatch], n_words: int, budget: int) -> Iterator[ShingleSets]:
@@ -105,13 +118,14 @@ def _prefixes(sets: ShingleSets, frequent: FrequentKeys, threshold: Fraction) ->
     ordered[is_tail] = sets.hashes[late[np.lexsort((counts, owners[late]))]]
 
     above, below = threshold.as_integer_ratio()
-    lengths = np.minimum(sets.sizes * (below - above) // below + 1, sets.sizes)
+    spares = sets.sizes * above // (below * SHARED_PER_SPARE)
+    lengths = np.minimum(sets.sizes * (below - above) // below + 1 + spares, sets.sizes)
     positions, sizes = arrays.positions_within(lengths), np.repeat(sets.sizes, lengths)
     entries = np.empty(len(positions), _ENTRY)
     entries["shingle"] = ordered[np.repeat(stops - sets.sizes, lengths) + positions]
     entries["set_id"] = np.repeat(sets.ids(), lengths)
     entries["size"] = sizes
-    reach = (sizes - positions) * (above + below) // above - sizes
+    reach = (sizes - positions + np.repeat(spares, lengths)) * (above + below) // above - sizes
     entries["reach"] = np.minimum(reach, np.iinfo(np.int32).max)
     return entries
 

@@ -10,6 +10,9 @@ from cropweave.functions import arrays
 from cropweave.llm import texts
 
 SHINGLE_WORDS = 5
+# A hash begins with so many bits that fall as its shingle gets longer. Long shingles are the rare
+# ones, so sorting by hash puts runs of common words last.
+_LENGTH_BITS = 6
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,12 @@ class ShingleSets:
         spaced = np.zeros(firsts[-1], np.uint64)
         is_word = arrays.within_runs(firsts[:-1], firsts[:-1] + words.counts, len(spaced))
         spaced[is_word] = texts.word_hashes(data, words)
-        runs = texts.run_hashes(spaced, n_words)
+        lengths = np.zeros(len(spaced), np.int64)
+        lengths[is_word] = words.stops - words.starts
+        totals = arrays.offsets(lengths)
+        shortness = np.maximum(2**_LENGTH_BITS - 1 - (totals[n_words:] - totals[:-n_words]), 0)
+        runs = texts.run_hashes(spaced, n_words) >> _LENGTH_BITS
+        runs |= shortness.view(np.uint64) << 64 - _LENGTH_BITS
         n_runs = np.maximum(words.counts - n_words + 1, words.counts > 0)
         is_shingle = arrays.within_runs(firsts[:-1], firsts[:-1] + n_runs, len(runs))
         return cls.distinct(runs[is_shingle], n_runs)
@@ -60,7 +68,7 @@ class ShingleSets:
 
     def ids(self) -> np.ndarray:
         """A 64-bit hash of each whole set."""
-        totals = np.concatenate((np.zeros(1, np.uint64), np.cumsum(self.hashes)))
+        totals = np.concatenate((np.zeros(1, np.uint64), np.cumsum(arrays.mix(self.hashes))))
         return np.diff(totals[arrays.offsets(self.sizes)]).view(np.int64)
 
     def without_copies(self) -> "ShingleSets":
