@@ -73,10 +73,12 @@ def pack_documents(
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or sequences_per_step < 1:
         raise ValueError("Tiers and steps must have positive sizes.")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    # As a broadcast, the encoder keeps the words that it has learnt from one task to the next.
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(Encoder(Path(tokenizer_file).read_text("utf-8")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first_id = Encoder(definition.value), TaskContext.get().partitionId() << 32
+        encoder, first_id = shared.value, TaskContext.get().partitionId() << 32
         sequence_ids, step_ids = count(first_id), count(first_id)
         parts = texts.steps(batches, _BYTES_PER_ENCODING)
         for pool in arrays.chunks(parts, attrgetter("nbytes"), BYTES_PER_POOL):

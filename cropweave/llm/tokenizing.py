@@ -1,6 +1,7 @@
 """Turning many texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Iterator, Sequence
 from itertools import batched, chain
 
 import numpy as np
@@ -10,7 +11,10 @@ from tokenizers import Tokenizer
 
 from cropweave.functions import arrays
 
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_WORDS = 2_000_000
+_TEXTS_PER_CALL = 128
+# Stands between words that are encoded in one go.
+_DIVIDER = "\x01"
 _IDS = pa.list_(pa.uint32())
 _PROBE = " It's  one test,\tof 12 words!\r\n\nÉh (so) "
 
@@ -23,20 +27,21 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._encode([_PROBE, *_PROBE.split()]).to_pylist()
-        self._goes_by_word = whole == list(chain(*words))
+        self._divider, whole, *words = (
+            self._tokenizer.encode(text, add_special_tokens=False).ids
+            for text in (_DIVIDER, _PROBE, *_PROBE.split())
+        )
+        self._goes_by_word = len(self._divider) == 1 and whole == list(chain(*words))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and how many each has. Null is empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         if not self._goes_by_word:
-            ids = self._encode(texts.to_pylist())
+            ids = pa.array(self._encode(texts.to_pylist()), _IDS)
             return ids.flatten().to_numpy(), arrays.lengths(ids)
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
@@ -47,19 +52,31 @@ class Encoder:
     def _look_up(self, words: pa.Array) -> pa.Array:
         if len(self._words) > MAX_REMEMBERED_WORDS:
             self._forget()
-        places = pc.fill_null(pc.index_in(words, self._words), -1).to_numpy().copy()
+        matches = pc.fill_null(pc.index_in(self._words, words), -1).to_numpy()
+        known, places = np.flatnonzero(matches >= 0), np.full(len(words), -1)
+        places[matches[known]] = known
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
+        learnt = map(self._encode_words, batched(new.to_pylist(), _TEXTS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *learnt])
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode(new.to_pylist())])
         return self._ids.take(places)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
-    def _encode(self, texts: list[str]) -> pa.Array:
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            for some in batched(texts, 128)
-        )
-        return pa.array((encoding.ids for encoding in encodings), _IDS, size=len(texts))
+    def _encode_words(self, words: Sequence[str]) -> pa.Array:
+        """One long text costs less than many short ones, unless a word holds the divider."""
+        (ids,) = np.array(list(self._encode([f" {_DIVIDER} ".join(["", *words, ""])])), np.uint32)
+        dividers = np.flatnonzero(ids == self._divider[0])
+        if len(dividers) != len(words) + 1:
+            return pa.array(self._encode(words), _IDS)
+        bounds = (dividers - np.arange(len(dividers))).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, ids[ids != self._divider[0]])
+
+    def _encode(self, texts: Sequence[str]) -> Iterator[list[int]]:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        for some in batched(texts, _TEXTS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield encoding.ids
