@@ -4,6 +4,7 @@ Patterns find the standard spellings. A tagger reads every character too and add
 such as national phone numbers, mistyped card numbers, IPv6 and addresses with "[at]".
 """
 
+import re
 from bisect import bisect_left
 from functools import cache
 from itertools import accumulate
@@ -25,6 +26,8 @@ _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "stop": pa.int32(), "by_pattern": pa.bool_()}
 )
 _BYTES_PER_STEP = 2**20
+# What a span of each built-in kind cannot do without, however it is spelt.
+_ESSENTIALS = dict.fromkeys(KINDS, r"(?:[0-9][^0-9]*+){4}") | {"email": r"(?i)@|[(\[]at[)\]]"}
 
 
 @cache
@@ -63,12 +66,18 @@ def with_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """
 
     def find(column: pa.Array) -> dict:
-        both = zip(pattern_spans(column), tagger.spans(column), strict=True)
-        return {"spans": pa.array([_combined(*spans) for spans in both], pa.list_(_SPAN))}
+        tagged = map(_plausible, column, tagger.spans(column))
+        spans = list(map(_combined, pattern_spans(column), tagged))
+        return {"spans": pa.array(spans, pa.list_(_SPAN))}
 
     return texts.with_results(docs, find, f"spans {_SPANS}", _BYTES_PER_STEP)
 
 
+def _plausible(value: pa.Scalar, tagged: list[Span]) -> list[Span]:
+    text = value.as_py() if tagged else ""
+    return [s for s in tagged if re.search(_ESSENTIALS.get(s.kind, ""), text[s.start : s.stop])]
+
+
 def _combined(matched: list[Span], tagged: list[Span]) -> list[tuple[str, int, int, bool]]:
     matched = sorted(matched, key=lambda span: span.start)
     starts = [span.start for span in matched]

@@ -41,19 +41,24 @@ def starter_examples(n_texts: int = 2500, seed: int = SEED) -> list[tuple[str, l
 
 def _example(random: Random) -> tuple[str, list[Span]]:
     is_shouted, is_noisy = random.random() < 0.1, random.random() < 0.2
+    # Half the texts are in a language of their own, so that no spelling alone looks personal.
+    letters = ascii_lowercase + "aeiou" * 3 + _OTHER_LETTERS
+    invented = ["".join(random.choices(letters, k=random.randint(1, 3))) for _ in range(12)]
+    syllables, pause = random.choice([_SYLLABLES, invented]), random.choice([0, 0.1, 0.3])
     text, spans = "", []
+    density = random.choice([0, 1, 1, 2])
     for _ in range(random.choice([2, 40, 60, 80, 100])):
         luck = random.random()
-        if luck < 0.06:
+        if luck < 0.06 * density:
             kind = random.choice(["email", *_LAYOUTS])
             piece = _personal(kind, random)
             spans.append(Span(kind, len(text), len(text) + len(piece)))
-        elif luck < 0.17:
+        elif luck < 0.17 * density:
             piece = _fill(random.choice(_LOOKALIKES), random)
         else:
-            piece = _word(random, _OTHER_LETTERS)
+            piece = _word(random, syllables)
             piece = piece.capitalize() if random.random() < 0.15 else piece
-        text += (piece.upper() if is_shouted else piece) + _gap(random, is_noisy)
+        text += (piece.upper() if is_shouted else piece) + _gap(random, pause, is_noisy)
     return text.rstrip(), spans
 
 
@@ -74,16 +79,16 @@ def _fill(layout: str, random: Random) -> str:
     return "".join(fillers[sign]() if sign in fillers else sign for sign in layout)
 
 
-def _word(random: Random, other_letters: str = "") -> str:
+def _word(random: Random, syllables: list[str] = _SYLLABLES) -> str:
     parts = (
-        random.choice(_SYLLABLES if random.random() < 0.6 else ascii_lowercase + other_letters)
+        random.choice(syllables if random.random() < 0.7 else ascii_lowercase)
         for _ in range(random.choice([1, 2, 2, 3, 3, 4, 5, 8]))
     )
     return "".join(parts)
 
 
-def _gap(random: Random, is_noisy: bool) -> str:
-    closing = random.choices(["", ",", "."], [8, 1, 1])[0]
+def _gap(random: Random, pause: float, is_noisy: bool) -> str:
+    closing = random.choice(",.") if random.random() < pause else ""
     if is_noisy:
         closing += random.choice(["", "", " "]) + random.choice(punctuation) * random.randint(1, 3)
     return closing + random.choices([" ", "\n"], [12, 1])[0]
