@@ -2,16 +2,21 @@
 
 import re
 from collections.abc import Sequence
+from string import ascii_letters, digits
 
+from cropweave.llm.texts import listed
+
+_KEY_SIGNS, _SYMBOLS = ascii_letters + digits + "_+/-", "!#$%&*?@^~"
+_KEY, _SYMBOL, _ANY = (f"[{listed(s)}]" for s in (_KEY_SIGNS, _SYMBOLS, _KEY_SIGNS + _SYMBOLS))
 # A private key block, a web token, a long run of key characters, or a short assigned value.
-CANDIDATE = "|".join(
-    [
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,32}-----)?",
-        r"eyJ[\w-]++\.[\w-]++\.[\w-]++",
-        r"[\w+/-]{16,}+={0,2}(?:[!#$%&*?@^~]{1,2}[\w+/-][\w!#$%&*?@^~+/-]*+)?",
-        r"(?<=[=:]|[=:][ \x22\x27]|[=:] [\x22\x27])(?!//)[\w!#$%&*?@^~+/-]{8,}+={0,2}",
-    ]
-)
+_FORMS = [
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s]*+(?:-----END [A-Z ]{0,32}-----)?",
+    r"eyJ[\w-]++\.[\w-]++\.[\w-]++",
+    rf"{_KEY}{{16,}}+={{0,2}}(?:{_SYMBOL}{{1,2}}{_KEY}{_ANY}*+)?",
+    rf"(?<=[=:]|[=:][ \x22\x27]|[=:] [\x22\x27])(?!//){_ANY}++={{0,2}}",
+]
+# All forms open a run of eight or more characters, which rules out most words at a glance.
+CANDIDATE = f"(?<!{_KEY})(?={_ANY}{{8}})(?:{'|'.join(_FORMS)})"
 # The characters on either side of a candidate that are searched for telling words.
 CONTEXT_CHARS = 32
 

@@ -84,6 +84,11 @@ def steps(
         yield from arrays.slices(rows, sizes, budget)
 
 
+def listed(characters: Iterable[str]) -> str:
+    """ASCII characters for a regex class, one by one: Java tests a list far faster than ranges."""
+    return "".join(rf"\x{ord(character):02x}" for character in characters)
+
+
 def other_columns(frame: DataFrame, replaced: Sequence[str]) -> list[Column]:
     """The frame's columns, whatever their names, except those that results will replace."""
     names = [name for name in frame.columns if name.lower() not in replaced]
