@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from cropweave.functions.common import computed_once
 from cropweave.llm.shingles import SHINGLE_WORDS
-from cropweave.llm.texts import other_columns
+from cropweave.llm.texts import listed, other_columns
 from cropweave.operators.materialize import join_side, stored
 
 WINDOW_WORDS = 10
 # A word is a run of anything but ASCII controls, spaces and punctuation.
-_WORD = r"r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
+_WORD = f"r'[^{listed(sign for sign in map(chr, range(128)) if not sign.isalnum())}]+'"
 _LOWERED = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORDS = f"regexp_extract_all({_LOWERED}, {_WORD}, 0)"
 # Tells documents apart even where ids are missing or used twice.
