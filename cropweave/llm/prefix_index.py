@@ -6,8 +6,8 @@ position has a *reach*: the size of the largest set that could still be similar.
 candidates only if they stand in one list, each within the other's reach. That single test is the
 prefix, length and position filter.
 
-Long texts share a shingle or two by chance. So a set's prefix and reach are extended by a few
-*spare* shingles, and two sets must then meet in that many more lists.
+Many texts share a phrase or a passage and nothing else. So a set's prefix and reach are extended by
+some *spare* shingles, and two sets must then meet in that many more lists.
 """
 
 from collections.abc import Iterator
@@ -29,7 +29,7 @@ SHINGLES_PER_TALLY, MIN_REPEATS = 2**22, 3
 # The sizes, and the reaches, within one block of a list differ by at most this factor.
 BLOCK_RATIO = 1.05
 # A set has a spare shingle for every so many that it must share with a similar set.
-SHARED_PER_SPARE = 32
+SHARED_PER_SPARE = 8
 
 
 def build(docs: DataFrame, n_shingles: int, n_words: int, threshold: Fraction) -> DataFrame:
