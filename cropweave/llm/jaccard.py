@@ -69,7 +69,8 @@ def near_duplicate_classes(
     shingles = _shingles_of(sets.join(involved, "set_id", "semi"), docs, n_words)
     members = stored(_as_differences(leaders, shingles, limit), "differences")
     to_leaders = members.where("is_similar").selectExpr("set_id AS a", "leader AS b")
-    links = to_leaders.union(_links_between_families(index, members, shingles, limit))
+    between = _links_between_families(index, members, shingles, limit)
+    links = to_leaders.union(stored(between, "links"))
 
     linked = sets.join(connected_components(links).toDF("set_id", "component"), "set_id", "left")
     linked = linked.withColumn("component", F.coalesce("component", "set_id"))
