@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cropweave.session import (
+    SMALL_ARROW_BATCHES,
     changed_settings,
     heap_bytes,
     new_work_folder,
@@ -17,7 +18,10 @@ from cropweave.session import (
 BROADCAST_SETTING = "spark.cropweave.maxBroadcastBytes"
 # Without that setting, a broadcast may take this share of a JVM's memory, up to so many bytes.
 BROADCAST_HEAP_SHARE, MAX_BROADCAST_BYTES = 1 / 32, 512 * 2**20
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    **SMALL_ARROW_BATCHES,
+}
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -26,14 +30,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
+def stored(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute the frame now into a Parquet table in the shared folder, and free its shuffle files.
 
     Unlike a checkpoint, the table is compressed, and later steps read only the columns they need.
     """
     spark, folder = frame.sparkSession, new_work_folder(frame.sparkSession, purpose)
-    with changed_settings(spark, _FREE_SHUFFLE_FILES):
-        frame.write.parquet(folder)
+    with changed_settings(spark, _FRUGAL_SETTINGS):
+        frame.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

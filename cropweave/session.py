@@ -16,6 +16,8 @@ STARTUP_SETTINGS = {
     # One job generates more classes than the default 100, and a stream needs them in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# Small Arrow batches let the JVM and Python work at the same time and reuse their memory.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark describes a plan again after every stage.
@@ -26,8 +28,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "128",
     # A megabyte of compressed tiles is already worth a task of its own.
     "spark.sql.files.openCostInBytes": "1m",
-    # Small Arrow batches let the JVM and Python work at the same time and reuse their memory.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    **SMALL_ARROW_BATCHES,
 }
 PARALLEL_JOBS = 4
 
@@ -57,14 +58,17 @@ def build_session(
 @contextmanager
 def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings during a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
