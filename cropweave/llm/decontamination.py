@@ -102,7 +102,8 @@ def _occurrences(docs: DataFrame, windows: DataFrame) -> DataFrame:
         .selectExpr("document", "words", "inline(places)")
         .selectExpr("* EXCEPT (words)", "slice(words, start + 1, last - start + 1) AS window")
     )
-    return stored(passages.join(windows.select("window").distinct(), "window"), "occurrences")
+    verified = passages.join(join_side(windows.select("window").distinct()), "window")
+    return stored(verified, "occurrences")
 
 
 def _matches(docs: DataFrame, shingles: DataFrame, widths: list[int]) -> DataFrame:

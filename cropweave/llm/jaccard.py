@@ -26,7 +26,7 @@ from cropweave.functions import arrays
 from cropweave.llm import prefix_index, texts
 from cropweave.llm.shingles import SHINGLE_WORDS, ShingleSets
 from cropweave.operators.components import connected_components, smallest_connected
-from cropweave.operators.materialize import join_side, stored
+from cropweave.operators.materialize import checkpointed, join_side, stored
 
 THRESHOLD = 0.75
 # A part of a family has about so many members, or bytes of differences, at most.
@@ -71,12 +71,7 @@ def near_duplicate_classes(
     to_leaders = members.where("is_similar").selectExpr("set_id AS a", "leader AS b")
     between = _links_between_families(index, members, shingles, limit)
     links = to_leaders.union(stored(between, "links"))
-
-    linked = sets.join(connected_components(links).toDF("set_id", "component"), "set_id", "left")
-    linked = linked.withColumn("component", F.coalesce("component", "set_id"))
-    firsts = linked.groupBy("component").agg(F.expr("min(first_id) AS component_id"))
-    classes = linked.join(firsts, "component").select("set_id", "component_id", "n")
-    return documents.join(join_side(classes), "set_id", "left").selectExpr(
+    return documents.join(_classes(sets, links), "set_id", "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
@@ -93,6 +88,15 @@ def drop_near_duplicates(
     return docs.join(later, "doc_id", "anti").select(*texts.other_columns(docs, []))
 
 
+def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``component_id`` and document count ``n`` of each set that is copied or linked."""
+    linked = sets.join(connected_components(links).toDF("set_id", "component"), "set_id", "left")
+    shared = checkpointed(linked.where("n > 1 OR component IS NOT NULL"))
+    firsts = shared.groupBy("component").agg(F.expr("min(first_id) AS component_id"))
+    classes = shared.join(join_side(firsts), "component", "left")
+    return join_side(classes.selectExpr("set_id", "n", "nvl(component_id, first_id) component_id"))
+
+
 def _leaders(index: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``leader`` of each set that stands in enough lists: the earliest in its longest one."""
     heads = index.groupBy("shingle").agg(

@@ -55,6 +55,7 @@ def remove_repeats(
         ordered.join(stretches, "doc_id")
         .selectExpr("doc_id", "text", "inline(stretches)")
         .selectExpr("home", "doc_id", "start", "substring(text, start + 1, length) AS text")
+        .where(f"length(text) >= {min_bytes}")
     )
     runs = stored(_judge_in_shards(stored(pieces, "pieces"), min_bytes, bytes_per_part), "runs")
     settled, unsettled = runs.where("text IS NULL"), runs.where("text IS NOT NULL")
