@@ -26,3 +26,12 @@ def scene_path(lon: str = "cell_lon", lat: str = "cell_lat", interval: str = "in
     """Where the archive keeps a cell's image of one interval, such as ``17S/051W_17S/666.tif``."""
     parts = f"{_latitude_name(lat)}, {cell_name(lon, lat)}, {interval}"
     return f"format_string('%s/%s/%d.tif', {parts})"
+
+
+def scene_at(path: str) -> list[str]:
+    """Select items for a scene path's ``cell_name`` and ``interval_no``, else null."""
+    pattern = r"r'\A([0-9]{2}[NS])/([0-9]{3}[EW]_\1)/(0|-?[1-9][0-9]*)\.tif\z'"
+    return [
+        f"nullif(regexp_extract({path}, {pattern}, 2), '') AS cell_name",
+        f"try_cast(regexp_extract({path}, {pattern}, 3) AS bigint) AS interval_no",
+    ]

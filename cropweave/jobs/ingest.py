@@ -1,23 +1,29 @@
-"""Turning folders of delivered files into Parquet tables.
+"""Turning delivered files, a folder of them or a single one, into Parquet tables.
 
-Each job writes its table to ``<output>/table`` and what it had to set aside, with the reason, to
-``<output>/quarantine``. Neither may exist yet.
+Each job writes once, to the new folder ``output``: its table to ``part=table``, and what it had to
+set aside, with the reason, to ``part=quarantine``.
 """
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cropweave.operators.materialize import checkpointed
+from cropweave.functions import cells, crs, projections
+from cropweave.operators.materialize import join_side
 from cropweave.operators.products import with_product_and_band
 from cropweave.operators.tiles import with_bounds
-from cropweave.schema import BANDS
+from cropweave.schema import BANDS, GRID, SCENE
+from cropweave.session import changed_settings
 from cropweave.sources import raster
 from cropweave.sources.geojson import read_geojson
 from cropweave.sources.tables import tiles_per_group, write_table
 from cropweave.sources.wine_csv import read_wine_csv
 
+# A task that may keep both its files open does not have to sort its rows first.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 class Ingested(NamedTuple):
     """Both outputs of an ingest job, as read back."""
@@ -37,6 +43,30 @@ def ingest_scenes(
     return _ingest_images(images, BANDS, with_bounds, output)
 
 
+def ingest_deliveries(spark: SparkSession, scenes: str, output: str) -> Ingested:
+    """Cut an archive's scenes into tiles with all columns of the standard tile table, and ``path``.
+
+    A file must lie at a scene path, which names its cell and interval, and be placed or in WGS84
+    UTM. Its time of change is the tiles' ``loaded_at``, so a newer file replaces an older one.
+    """
+    # A folder within the archive, or a single file, leaves part of the scene path outside.
+    scene_path = "if(path LIKE '%/%/%', path, substring_index(location, '/', -3))"
+    problem = f"""coalesce(problem, CASE WHEN interval_no IS NULL THEN 'not at a scene path'
+        WHEN NOT ({crs.is_placed(raster.IMAGE_CRS)} OR {projections.is_utm(raster.IMAGE_CRS)})
+            THEN 'neither placed nor in WGS84 UTM' END)"""
+    images = raster.inspect_folder(spark, scenes).selectExpr("*", *cells.scene_at(scene_path))
+    names = join_side(images.selectExpr("path", *SCENE, "modified_at AS loaded_at"))
+
+    def as_deliveries(tiles: DataFrame) -> DataFrame:
+        key = [*SCENE, "tile_col", "tile_row"]
+        tile_id = F.xxhash64(*key, "loaded_at").alias("tile_id")
+        named = tiles.join(names, "path")
+        return named.select(tile_id, *key, *GRID, "nodata", *BANDS, "loaded_at", "path", "reason")
+
+    judged = images.withColumn("problem", F.expr(problem))
+    return _ingest_images(judged, BANDS, as_deliveries, output)
+
+
 def ingest_band_files(spark: SparkSession, band_folder: str, output: str) -> Ingested:
     """Cut one-band GeoTIFFs into tiles of ``cells``, naming product and band after the file."""
     images = raster.inspect_folder(spark, band_folder)
@@ -45,15 +75,20 @@ def ingest_band_files(spark: SparkSession, band_folder: str, output: str) -> Ing
 
 def ingest_masks(spark: SparkSession, mask_folder: str, output: str) -> Ingested:
     """Read GeoJSON mask files into a table of labelled polygons."""
-    masks = read_geojson(spark, mask_folder)
-    return _store(masks.features, masks.refused, output)
+    features, refused = read_geojson(spark, mask_folder)
+    table, quarantine = _store(features.unionByName(refused, allowMissingColumns=True), output)
+    return Ingested(table, quarantine.select(*refused.columns))
 
 
 def ingest_wine_csv(spark: SparkSession, csv_path: str, output: str) -> Ingested:
     """Read laboratory CSV batches into typed rows; bad lines are kept with their text."""
-    lines = checkpointed(read_wine_csv(spark, csv_path))
-    bad = lines.where("status != 'ok'").selectExpr("path", "line_no", "text", "status AS reason")
-    return _store(lines.where("status = 'ok'").drop("status", "text"), bad, output)
+    lines = read_wine_csv(spark, csv_path).selectExpr(
+        "* EXCEPT (status, text)",
+        "if(status = 'ok', NULL, text) AS text",
+        "nullif(status, 'ok') AS reason",
+    )
+    table, quarantine = _store(lines, output)
+    return Ingested(table.drop("text"), quarantine.select("path", "line_no", "text", "reason"))
 
 
 def _ingest_images(
@@ -62,16 +97,16 @@ def _ingest_images(
     describe: Callable[[DataFrame], DataFrame],
     output: str,
 ) -> Ingested:
-    images = raster.readable(inspected, len(bands))
-    tiles = describe(raster.cut_tiles(images, bands).drop("image"))
-    rows_per_group = tiles_per_group(raster.first_tile_sizes(images), len(bands))
-    return _store(tiles, raster.refused(inspected, len(bands)), output, rows_per_group)
-
-
-def _store(
-    table: DataFrame, quarantine: DataFrame, output: str, rows_per_group: int | None = None
-) -> Ingested:
-    return Ingested(
-        write_table(table, f"{output}/table", rows_per_group=rows_per_group),
-        write_table(quarantine, f"{output}/quarantine"),
-    )
+    sizes = raster.first_tile_sizes(raster.readable(inspected, len(bands)))
+    rows = describe(raster.tiles_or_reasons(inspected, bands).drop("image"))
+    table, quarantine = _store(rows, output, tiles_per_group(sizes, len(bands)))
+    return Ingested(table, quarantine.select("path", "reason"))
+
+
+def _store(rows: DataFrame, output: str, rows_per_group: int | None = None) -> Ingested:
+    """Write the rows without a ``reason`` as the table, and the others as its quarantine."""
+    parted = rows.selectExpr("*", "if(reason IS NULL, 'table', 'quarantine') AS part")
+    with changed_settings(rows.sparkSession, _WRITE_UNSORTED):
+        written = write_table(parted, output, "part", rows_per_group)
+    table, quarantine = (written.where(F.col("part") == part) for part in Ingested._fields)
+    return Ingested(table.drop("part", "reason"), quarantine.drop("part"))

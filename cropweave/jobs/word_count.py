@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropweave.functions.text import python_literal
+from cropweave.functions.text import python_literal, words
 from cropweave.operators.materialize import checkpointed
 from cropweave.sources import files
+from cropweave.sources.lines import read_text_blocks
 
 
 def count_words(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -16,9 +17,8 @@ def count_words(spark: SparkSession, source: str, output: str) -> DataFrame:
     """
     if files.exists(files.qualified(spark, output)):
         raise FileExistsError(output)
-    lines = spark.read.text(source, recursiveFileLookup=True)
-    words = lines.selectExpr("explode(split(value, ' ')) AS word")
-    counts = checkpointed(words.groupBy("word").agg(F.expr("count(*) AS n")))
+    occurrences = read_text_blocks(spark, source).selectExpr(f"explode({words()}) AS word")
+    counts = checkpointed(occurrences.groupBy("word").agg(F.expr("count(*) AS n")))
     pairs = counts.selectExpr(f"concat('(', {python_literal('word')}, ', ', n, ')')")
     pairs.write.mode("errorifexists").text(output)
     return counts

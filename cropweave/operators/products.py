@@ -53,7 +53,7 @@ def stack_bands(file_table: DataFrame, bands: Sequence[str] = PRODUCT_BANDS) ->
         F.col("band").isin(list(bands))
         & F.expr(f"{_FILE_NAME} = concat(product, '_', band, '{raster.SUFFIX}')")
     )
-    inspected = raster.readable(raster.inspect_images(named), n_bands=1)
+    inspected = raster.readable(raster.inspect_images(named, to_last_block=True), n_bands=1)
     headers = checkpointed(
         inspected.select("path", "product", "band", "image", "n_bands", "block_height")
     )

@@ -19,7 +19,8 @@ def scene_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ``.tif`` file in the archive with its status and, if it is readable, its grid."""
     status = f"""CASE WHEN problem IS NOT NULL THEN 'unreadable'
         WHEN n_bands = {len(BANDS)} THEN 'ok' ELSE 'wrong_bands' END"""
-    catalog = raster.inspect_images(read_table(spark, data_dir, "scene_files")).selectExpr(
+    held = read_table(spark, data_dir, "scene_files")
+    catalog = raster.inspect_images(held, to_last_block=True).selectExpr(
         "*", "bigint(length(content)) AS n_bytes", f"{status} AS status", *raster.placement()
     )
     return catalog.select(

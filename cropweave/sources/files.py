@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from math import ceil
 from typing import Any
 
 import pyarrow as pa
@@ -18,13 +19,26 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from cropweave.operators.materialize import measured
 from cropweave.session import task_count
 
+BYTES_PER_TASK = 128 * 2**20
+
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_LISTING = pa.schema([("path", pa.string()), ("n_bytes", pa.int64()), ("is_folder", pa.bool_())])
+_LISTING = pa.schema(
+    {
+        "path": pa.string(),
+        "n_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "is_folder": pa.bool_(),
+    }
+)
 _UNFINISHED = ".partial"
+# Files that are still being written, and the checksums that Hadoop keeps beside local files.
+_BOOKKEEPING = r"(^|/)\.[^/]+\.(partial|crc)\z"
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -110,44 +124,71 @@ def read_json(location: str) -> Any:
         return json.loads(stream.read())
 
 
-def entries(folder: str, below: str = "", recursive: bool = False) -> pa.Table:
+def entries(folder: str, below: str = "", recursive: bool = False) -> pa.RecordBatch:
     """What a folder, or one of its subfolders, holds, with paths relative to the folder."""
     system, root = _resolve(folder)
     root = posixpath.normpath(root)
-    found = system.get_file_info(fs.FileSelector(posixpath.join(root, below), recursive=recursive))
-    paths = [info.path.removeprefix(root).lstrip("/") for info in found]
-    are_folders = [info.type == fs.FileType.Directory for info in found]
-    return pa.table([paths, [info.size for info in found], are_folders], schema=_LISTING)
+    selector = fs.FileSelector(posixpath.join(root, below), recursive=recursive)
+    return _listing(system.get_file_info(selector), root)
+
 
+def _listing(found: list[fs.FileInfo], root: str) -> pa.RecordBatch:
+    columns = [
+        [info.path.removeprefix(root).lstrip("/") for info in found],
+        [info.size for info in found],
+        [info.mtime for info in found],
+        [info.type == fs.FileType.Directory for info in found],
+    ]
+    return pa.record_batch(columns, schema=_LISTING)
 
-def list_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """The file table (``path``, ``n_bytes``, ``location``) of a folder and all that lies below it.
 
-    The tree is opened until there are enough subfolders for tasks to share out. Unlike Spark's own
-    listing this one includes empty files, which an ingest has to report.
+def subfolders(listing: pa.RecordBatch) -> list[str]:
+    """The paths of the folders among some :func:`entries`."""
+    return listing.filter(listing["is_folder"])["path"].to_pylist()
+
+
+def list_files(spark: SparkSession, source: str, suffix: str = "") -> DataFrame:
+    """The file table of one file, or of all below a folder, with ``n_bytes`` and ``modified_at``.
+
+    Tasks do the listing: one opens the folder, and its subfolders are then shared out. Unlike
+    Spark's own listing this one includes empty and hidden files, except for Hadoop's checksums.
     """
-    folder = qualified(spark, folder)
-    top = entries(folder)
-    while 0 < len(subfolders := _subfolders(top)) < task_count(spark):
-        found = [entries(folder, subfolder) for subfolder in subfolders]
-        top = pa.concat_tables([top.filter(pc.invert(top["is_folder"])), *found])
+    source = qualified(spark, source)
+    system, path = _resolve(source)
+    kind = system.get_file_info(path).type
+    if kind == fs.FileType.NotFound:
+        raise FileNotFoundError(source)
+    is_folder = kind == fs.FileType.Directory
+    folder = source if is_folder else source.rpartition("/")[0]
+
+    def open_source(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = _resolve(source)
+        if not is_folder:
+            yield _listing([system.get_file_info(path)], posixpath.dirname(path))
+            return
+        top = entries(folder)
+        while len(below := subfolders(top)) == 1:
+            yield top.filter(pc.invert(top["is_folder"]))
+            top = entries(folder, below[0])
+        yield top
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch
-            for subfolder in _subfolders(batch):
-                yield from entries(folder, subfolder, recursive=True).to_batches()
+            yield batch.cast(_LISTING)
+            yield from (entries(folder, below, recursive=True) for below in subfolders(batch))
 
-    listed = spark.createDataFrame(top.combine_chunks())
-    if subfolders:
-        listed = listed.mapInArrow(descend, listed.schema)
-    is_file = ~F.col("is_folder") & ~F.col("path").endswith(_UNFINISHED)
-    wanted = listed.where(is_file & F.col("path").endswith(suffix))
-    return wanted.select("path", "n_bytes", F.concat(F.lit(f"{folder}/"), "path").alias("location"))
+    schema = from_arrow_schema(_LISTING)
+    top = spark.range(0, 1, numPartitions=1).mapInArrow(open_source, schema)
+    listed = top.repartition(task_count(spark), "path").mapInArrow(descend, schema)
+    is_file = ~F.col("is_folder") & ~F.col("path").rlike(_BOOKKEEPING)
+    wanted = listed.where(is_file & F.col("path").endswith(suffix)).drop("is_folder")
+    return wanted.withColumn("location", F.concat(F.lit(f"{folder}/"), "path"))
 
 
-def _subfolders(listing: pa.Table | pa.RecordBatch) -> list[str]:
-    return listing.filter(listing["is_folder"])["path"].to_pylist()
+def share_out(rows: DataFrame, n_bytes: str = "n_bytes") -> DataFrame:
+    """Fix rows that each stand for ``n_bytes`` of reading, and deal them to enough tasks."""
+    kept, total = measured(rows, n_bytes)
+    return kept.repartition(max(task_count(rows.sparkSession), ceil(total / BYTES_PER_TASK)))
 
 
 def read_texts(listed: DataFrame) -> DataFrame:
@@ -160,7 +201,7 @@ def read_texts(listed: DataFrame) -> DataFrame:
                     content = pa.array([stream.read()], pa.binary())
                 yield pa.record_batch({"path": [path], "content": content})
 
-    spread = listed.select("path", "location").repartition(task_count(listed.sparkSession), "path")
+    spread = share_out(listed).select("path", "location")
     loaded = spread.mapInArrow(load, "path string, content binary")
     return loaded.selectExpr("path", "string(content) AS content")
 

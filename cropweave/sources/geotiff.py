@@ -89,10 +89,12 @@ class GeoTiff:
         self.nodata = self._read_nodata()
         self._read_layout()
 
-    def verify(self) -> None:
-        """Decode every block, one at a time, and raise if any is damaged."""
+    def verify(self, bands_read: Sequence[int] = ()) -> None:
+        """Decode every block that reading these bands would not, and raise if any is damaged."""
+        planes_read = {band % self._n_planes for band in bands_read}
         for number in range(self._n_planes * self._down * self._across):
-            self._block(number)
+            if number // (self._down * self._across) not in planes_read:
+                self._block(number)
 
     def read_rows(self, first: int, stop: int, bands: Sequence[int]) -> np.ndarray:
         """The image rows from ``first`` up to ``stop``, as an array of bands, rows and columns."""

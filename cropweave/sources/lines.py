@@ -1,56 +1,108 @@
-"""Text files as numbered lines, without reading any file in one piece."""
+"""Text files as lines, read by byte range so that no file has to fit into one task.
 
+Spark's own text source passes over names that start with ``_`` or ``.``, and drops a leading byte
+order mark. Here every listed file is read, and every byte of it.
+"""
+
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cropweave.operators.materialize import checkpointed, join_side
+from cropweave.functions import arrays
+from cropweave.operators.materialize import checkpointed
 from cropweave.sources import files
 
-_BYTE_ORDER_MARK_BYTES = 3
-_DECODED_URI = "url_decode(replace(uri, '+', '%2B'))"
+BYTES_PER_RANGE = 4 * 2**20
+BYTES_PER_BLOCK = 2**20
+_BYTES_PER_LOOK = 4096
+_RANGE_BYTES = "stop - start"
+_LINE_FEED, _ANY_LINE_END = re.compile(rb"\n"), re.compile(rb"\r\n?|\n")
+
+
+def read_text_blocks(spark: SparkSession, source: str) -> DataFrame:
+    """A file, or all files below a folder, as rows of ``text`` that each hold whole lines.
+
+    Lines end at LF, CRLF or CR, and keep their ends.
+    """
+
+    def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranges = arrays.records(batches)
+        blocks = (block for each in ranges for block in _blocks(each, _ANY_LINE_END))
+        for some in arrays.chunks(blocks, len, BYTES_PER_BLOCK):
+            yield pa.record_batch({"text": some})
+
+    ranges = files.share_out(_ranges(spark, source), _RANGE_BYTES)
+    return ranges.mapInArrow(read_blocks, "text binary").selectExpr("string(text) AS text")
 
 
 def read_numbered_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines of a file, or of all files below a folder, as ``path``, ``line_no`` and ``text``.
 
-    Lines end at LF or CRLF and count from 1 in each file. Spark splits large files between tasks,
-    which number their own lines; the line counts of a file's earlier splits are then added.
+    Lines end at LF or CRLF and count from 1 in each file. All ranges of a file but the last are
+    first read for their line counts, from which the later ones take their numbers.
     """
-    source = files.qualified(spark, source)
-    scanned = spark.read.text(source, lineSep="\n", recursiveFileLookup=True)
-    # The checkpoint fixes the serial numbers, so both uses below see the same ones.
-    lines = checkpointed(
-        scanned.selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_size AS file_size",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS serial",
-            "value",
-        )
-    )
-    # Counting a line feed after every line overshoots by one if the file does not end in one.
-    surplus = "sum(n_bytes) OVER (PARTITION BY uri) - file_size"
-    is_unterminated = f"{surplus} IN (1, 1 - {_BYTE_ORDER_MARK_BYTES})"
-    splits = (
-        lines.groupBy("uri", "file_size", "split")
-        .agg(
-            F.expr("min(serial) AS first_serial"),
-            F.expr("count(*) AS n_lines"),
-            F.expr("sum(octet_length(value) + 1) AS n_bytes"),
-        )
-        .selectExpr(
-            "uri",
-            "split",
-            f"{files.relative_path(_DECODED_URI, source)} AS path",
-            "sum(n_lines) OVER (PARTITION BY uri ORDER BY split) - n_lines - first_serial AS shift",
-            f"if({is_unterminated}, sum(n_lines) OVER (PARTITION BY uri), 0) AS open_line_no",
-        )
-    )
-    ends_in_crlf = r"endswith(value, '\r') AND line_no != open_line_no"
-    return (
-        lines.join(join_side(splits), ["uri", "split"])
-        .selectExpr("*", "int(serial + shift + 1) AS line_no")
-        .selectExpr(
-            "path", "line_no", f"if({ends_in_crlf}, left(value, length(value) - 1), value) AS text"
-        )
+
+    def count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranges = (_blocks(each, _LINE_FEED) for each in batch.to_pylist())
+            counts = [sum(block.count(b"\n") for block in blocks) for blocks in ranges]
+            yield pa.record_batch({"path": batch["path"], "start": batch["stop"], "n": counts})
+
+    def read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for each in arrays.records(batches) for part in _numbered_lines(each))
+        return map(pa.concat_batches, arrays.chunks(parts, lambda p: p.nbytes, BYTES_PER_BLOCK))
+
+    ranges = checkpointed(_ranges(spark, source))
+    followed = files.share_out(ranges.where("stop < n_bytes"), _RANGE_BYTES)
+    counts = followed.mapInArrow(count_lines, "path string, start bigint, n bigint")
+    earlier = counts.selectExpr(
+        "path", "start", "sum(n) OVER (PARTITION BY path ORDER BY start) AS n_earlier"
     )
+    numbered = files.share_out(ranges.join(earlier, ["path", "start"], "left"), _RANGE_BYTES)
+    lines = numbered.mapInArrow(read_lines, "path string, line_no int, text binary")
+    return lines.selectExpr("path", "line_no", "string(text) AS text")
+
+
+def _ranges(spark: SparkSession, source: str) -> DataFrame:
+    """The files in ranges of bytes from ``start`` to ``stop``."""
+    listed = files.list_files(spark, source).where("n_bytes > 0")
+    starts = f"explode(sequence(0, n_bytes - 1, {BYTES_PER_RANGE})) AS start"
+    stop = f"least(start + {BYTES_PER_RANGE}, n_bytes) AS stop"
+    return listed.selectExpr("*", starts).selectExpr("*", stop)
+
+
+def _blocks(byte_range: dict, line_end: re.Pattern) -> Iterator[bytes]:
+    """The lines that begin within a range, many at a time."""
+    with files.open_file(byte_range["location"]) as file:
+        start = _line_start(file, byte_range["start"], line_end)
+        while start < byte_range["stop"]:
+            stop = _line_start(file, min(start + BYTES_PER_BLOCK, byte_range["stop"]), line_end)
+            if stop <= start:
+                raise OSError(f"{byte_range['path']} has shrunk since it was listed.")
+            yield file.read_at(stop - start, start)
+            start = stop
+
+
+def _line_start(file: pa.NativeFile, position: int, line_end: re.Pattern) -> int:
+    """The first position from this one on at which a line begins, or else the file's size."""
+    if not position:
+        return 0
+    for offset in range(position - 1, file.size(), _BYTES_PER_LOOK):
+        # One byte more shows whether a final return is half of a CRLF.
+        found = line_end.search(file.read_at(_BYTES_PER_LOOK + 1, offset))
+        if found and found.start() < _BYTES_PER_LOOK:
+            return offset + found.end()
+    return file.size()
+
+
+def _numbered_lines(byte_range: dict) -> Iterator[pa.RecordBatch]:
+    n_earlier = byte_range["n_earlier"] or 0
+    for block in _blocks(byte_range, _LINE_FEED):
+        lines = block.replace(b"\r\n", b"\n").removesuffix(b"\n").split(b"\n")
+        numbers = pa.array(n_earlier + 1 + np.arange(len(lines)), pa.int32())
+        path = pa.repeat(byte_range["path"], len(lines))
+        yield pa.record_batch({"path": path, "line_no": numbers, "text": lines})
+        n_earlier += len(lines)

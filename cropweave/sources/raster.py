@@ -1,12 +1,13 @@
 """GeoTIFF files to tile rows, and tile rows to GeoTIFF files.
 
-Reading has two steps. :func:`inspect_images` checks every file to its last block, so that a damaged
-file gives no tile at all. :func:`cut_tiles` then decodes the good ones. Files on storage are
-decoded in stripes by separate tasks, each of which fetches only its own byte ranges.
+Reading has two steps: :func:`inspect_images` reads the headers, and :func:`cut_tiles` the pixels. A
+task decodes a whole image before it passes on any tile, so a damaged file gives no tile at all and
+each block is inflated once. Only an image too large for that is checked beforehand, and then
+decoded in stripes by separate tasks.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain, groupby
+from itertools import chain, groupby, product
 from operator import itemgetter
 
 import numpy as np
@@ -18,13 +19,15 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from cropweave.functions import arrays
 from cropweave.operators.materialize import checkpointed, spread
 from cropweave.schema import BANDS
-from cropweave.session import task_count
 from cropweave.sources import files, geotiff
 from cropweave.sources.geotiff import GeoTiff, ImageGrid, UnreadableImage
 
 SUFFIX = ".tif"
 TILE_SIZE = 256
-# Band values per stripe that a task decodes, and per Arrow batch that it hands back.
+IMAGE_CRS = "concat('EPSG:', image.epsg)"
+# Band values that a task may hold, enough for eight bands of 4,096 by 4,096 pixels.
+WHOLE_IMAGE_VALUES = 2**27
+# Band values per stripe that it decodes, and per Arrow batch that it hands back.
 STRIPE_VALUES = 4_000_000
 BATCH_VALUES = 2_000_000
 # Select items that turn a pixel's index in a tile of the standard size into its index in the image.
@@ -50,6 +53,7 @@ _WINDOW = pa.schema(
     [
         ("path", pa.string()),
         ("image", _GRID),
+        ("reason", pa.string()),
         *((name, pa.int32()) for name in ("tile_col", "tile_row", "n_cols", "n_rows", "nodata")),
     ]
 )
@@ -59,29 +63,32 @@ Bands = Sequence[str] | Mapping[str, int]
 
 def read_raster(
     spark: SparkSession,
-    folder: str,
+    source: str,
     bands: Bands = BANDS,
     n_bands: int = len(BANDS),
     tile_size: tuple[int, int] = (TILE_SIZE, TILE_SIZE),
 ) -> DataFrame:
-    """The tiles of all readable images with ``n_bands`` bands in a folder."""
-    return cut_tiles(readable(inspect_folder(spark, folder), n_bands), bands, tile_size)
+    """The tiles of a file, or of all in a folder, if it is readable and has ``n_bands`` bands."""
+    return cut_tiles(readable(inspect_folder(spark, source), n_bands), bands, tile_size)
 
 
-def inspect_folder(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
-    """Inspect the images in a folder, or ``only`` those paths, once for several later steps."""
-    listed = files.list_files(spark, folder, SUFFIX)
+def inspect_folder(spark: SparkSession, source: str, only: DataFrame | None = None) -> DataFrame:
+    """Inspect a file or the images in a folder, or ``only`` those paths, once for later steps."""
+    listed = files.list_files(spark, source, SUFFIX)
     if only is not None:
         listed = listed.join(only.select("path").hint("merge"), "path", "left_semi")
-    return checkpointed(inspect_images(listed.repartition(task_count(spark), "location")))
+    return checkpointed(inspect_images(files.share_out(listed)))
 
 
-def inspect_images(file_table: DataFrame) -> DataFrame:
-    """Add to each ``.tif`` file its ``n_bands``, ``nodata`` and ``image``, or a ``problem``."""
+def inspect_images(file_table: DataFrame, to_last_block: bool = False) -> DataFrame:
+    """Add to each ``.tif`` file its ``n_bands``, ``nodata`` and ``image``, or a ``problem``.
+
+    Damaged pixels are a problem here only if checked ``to_last_block``; else decoding finds them.
+    """
 
     @F.arrow_udf(from_arrow_type(_HEADER))
     def inspect_image(sources: pa.Array) -> pa.Array:
-        return pa.array(map(_header, sources), _HEADER)
+        return pa.array((_header(source, to_last_block) for source in sources), _HEADER)
 
     # Marked nondeterministic so that a later filter on the outcome does not read each file again.
     header = inspect_image.asNondeterministic()(_source_column(file_table))
@@ -90,14 +97,16 @@ def inspect_images(file_table: DataFrame) -> DataFrame:
 
 
 def readable(inspected: DataFrame, n_bands: int) -> DataFrame:
-    """The inspected images that decode and have exactly this many bands."""
-    return inspected.where(f"n_bands = {n_bands}")
+    """The inspected images that have no problem and exactly this many bands."""
+    return inspected.where(f"problem IS NULL AND n_bands = {n_bands}")
 
 
-def refused(inspected: DataFrame, n_bands: int) -> DataFrame:
-    """The other inspected images, as ``path`` and ``reason``."""
-    reason = f"coalesce(problem, concat('has ', n_bands, ' bands instead of {n_bands}'))"
-    return inspected.where(f"NOT n_bands <=> {n_bands}").selectExpr("path", f"{reason} AS reason")
+def tiles_or_reasons(inspected: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
+    """The tiles of the images with just these bands, and a row with a ``reason`` for each other."""
+    wrong_count = f"concat('has ', nullif(n_bands, {len(bands)}), ' bands instead of {len(bands)}')"
+    refused = inspected.selectExpr("path", f"coalesce(problem, {wrong_count}) AS reason")
+    tiles = _decode(readable(inspected, len(bands)), bands, (TILE_SIZE, TILE_SIZE))
+    return tiles.unionByName(refused.where("reason IS NOT NULL"), allowMissingColumns=True)
 
 
 def first_tile_sizes(images: DataFrame) -> DataFrame:
@@ -115,7 +124,7 @@ def placement(
 ) -> list[str]:
     """Select items for the CRS, outer edges and size of ``image``, or of a window of it."""
     return [
-        "concat('EPSG:', image.epsg) AS crs",
+        f"{IMAGE_CRS} AS crs",
         f"image.left + {first_column} * image.pixel_width AS xmin",
         f"image.top - ({first_row} + {n_rows}) * image.pixel_height AS ymin",
         f"image.left + ({first_column} + {n_cols}) * image.pixel_width AS xmax",
@@ -131,8 +140,13 @@ def cut_tiles(
     """Cut readable images into tiles of (columns, rows) from the top left; edge tiles are smaller.
 
     ``bands`` names the bands in file order, or maps names to band numbers from 0 to read only some.
-    Nodata becomes null. Each tile keeps its file's ``path`` and ``image`` grid.
+    Nodata becomes null. Each tile keeps its file's ``path`` and ``image`` grid. An image that
+    turns out to be damaged gives no tile.
     """
+    return _decode(images, bands, tile_size).where("reason IS NULL").drop("reason")
+
+
+def _decode(images: DataFrame, bands: Bands, tile_size: tuple[int, int]) -> DataFrame:
     numbers = dict(bands) if isinstance(bands, Mapping) else {b: i for i, b in enumerate(bands)}
     schema = pa.schema([*_WINDOW, *((name, pa.list_(pa.int32())) for name in numbers)])
 
@@ -144,7 +158,9 @@ def cut_tiles(
     width, height = tile_size
     tiles = _stripes(images, height).mapInArrow(decode, from_arrow_schema(schema))
     window = placement(f"tile_col * {width}", f"tile_row * {height}", "n_cols", "n_rows")
-    return tiles.selectExpr("path", "tile_col", "tile_row", *window, *numbers, "nodata", "image")
+    return tiles.selectExpr(
+        "path", "tile_col", "tile_row", *window, *numbers, "nodata", "image", "reason"
+    )
 
 
 def _source_column(file_table: DataFrame) -> str:
@@ -156,11 +172,13 @@ def _open(source: pa.Scalar) -> pa.NativeFile:
     return files.open_file(source.as_py()) if is_location else pa.BufferReader(source.as_buffer())
 
 
-def _header(source: pa.Scalar) -> dict:
+def _header(source: pa.Scalar, to_last_block: bool) -> dict:
     with _open(source) as file:
         try:
             image = GeoTiff(file)
-            image.verify()
+            n_values = image.grid.width * image.grid.height * image.n_bands
+            if to_last_block or n_values > WHOLE_IMAGE_VALUES:
+                image.verify()
         except UnreadableImage as error:
             return {"problem": str(error)}
     return {
@@ -172,32 +190,49 @@ def _header(source: pa.Scalar) -> dict:
 
 
 def _stripes(images: DataFrame, tile_height: int) -> DataFrame:
-    """The ranges of image rows that tasks decode. Content that sits in a row stays in its task."""
-    if _source_column(images) == "content":
-        return images.selectExpr("path", "0 AS first", "image.height AS stop", "content AS source")
+    """The image rows from ``first`` to ``stop`` that one task decodes, ``step`` rows at a time."""
     wanted = f"greatest(block_height, {STRIPE_VALUES} / image.width / n_bands)"
-    return (
-        images.selectExpr("*", f"ceil({wanted} / {tile_height}) * {tile_height} AS step")
-        .selectExpr("*", "explode(sequence(0L, image.height - 1L, step)) AS first")
-        .selectExpr(
-            "path", "first", "least(first + step, image.height) AS stop", "location AS source"
-        )
-        .repartition(task_count(images.sparkSession), "path", "first")
+    source = _source_column(images)
+    stepped = images.selectExpr("*", f"ceil({wanted} / {tile_height}) * {tile_height} AS step")
+    row_values = "(bigint(image.width) * n_bands)"
+    is_whole = f"{row_values} * image.height <= {WHOLE_IMAGE_VALUES}"
+    n_rows = f"if({is_whole}, image.height, step)"
+    firsts = f"explode(sequence(0L, image.height - 1L, {n_rows})) AS first"
+    stripes = stepped.selectExpr("*", firsts).selectExpr(
+        "path",
+        "first",
+        f"least(first + {n_rows}, image.height) AS stop",
+        "step",
+        f"{is_whole} AS is_whole",
+        f"2 * {row_values} * {n_rows} AS n_bytes",
+        f"{source} AS source",
     )
+    # Content that sits in a row stays in its task.
+    return stripes if source == "content" else files.share_out(stripes)
 
 
 def _windows(
     stripes: pa.RecordBatch, bands: list[int], width: int, height: int
 ) -> Iterator[tuple[dict, np.ndarray]]:
     for stripe, source in zip(stripes.drop_columns("source").to_pylist(), stripes["source"]):
-        with _open(source) as file:
-            image = GeoTiff(file)
-            rows = image.read_rows(stripe["first"], stripe["stop"], bands)
+        stop, step = stripe["stop"], stripe["step"]
+        try:
+            with _open(source) as file:
+                image = GeoTiff(file)
+                if stripe["is_whole"]:
+                    image.verify(bands_read=bands)
+                firsts = range(stripe["first"], stop, step)
+                parts = {at: image.read_rows(at, min(at + step, stop), bands) for at in firsts}
+        except UnreadableImage as error:
+            refusal = {"path": stripe["path"], "reason": str(error), "nodata": None}
+            yield refusal, np.empty((len(bands), 0), np.uint16)
+            continue
         shared = {"path": stripe["path"], "image": image.grid._asdict(), "nodata": image.nodata}
-        for top in range(0, rows.shape[1], height):
-            for left in range(0, rows.shape[2], width):
+        for first in firsts:
+            rows = parts.pop(first)
+            for top, left in product(*map(range, (0, 0), rows.shape[1:], (height, width))):
                 values = rows[:, top : top + height, left : left + width]
-                place = {"tile_col": left // width, "tile_row": (stripe["first"] + top) // height}
+                place = {"tile_col": left // width, "tile_row": (first + top) // height}
                 size = {"n_cols": values.shape[2], "n_rows": values.shape[1]}
                 yield shared | place | size, values.reshape(len(bands), -1)
 

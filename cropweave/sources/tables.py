@@ -16,15 +16,19 @@ BATCH_BYTES_PER_TASK = 128 * 2**20
 # By default, a file stream skips files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+_TILE = f"""crs string, xmin double, ymin double, xmax double, ymax double, n_cols int, n_rows int,
+    nodata int, {typed(BANDS, "array<int>")}, loaded_at timestamp"""
+_FEATURE = f"""feature_id bigint, class_code int, label string, geometry {GEOMETRY_TYPE},
+    drawn_at timestamp"""
+
 # Declared schemas spare every query a footer scan, and streams cannot start without one.
 TABLE_SCHEMAS = {
     "raster_tiles": f"""
         tile_id bigint, cell_name string, interval_no bigint, tile_col int, tile_row int,
-        crs string, xmin double, ymin double, xmax double, ymax double, n_cols int, n_rows int,
-        nodata int, {typed(BANDS, "array<int>")}, loaded_at timestamp""",
-    "field_labels": f"""
-        feature_id bigint, class_code int, label string, geometry {GEOMETRY_TYPE},
-        drawn_at timestamp""",
+        {_TILE}""",
+    "regional_tiles": f"tile_id bigint, interval_no bigint, {_TILE}",
+    "field_labels": _FEATURE,
+    "regional_labels": _FEATURE,
     "municipalities": f"zone_id bigint, zone_name string, geometry {GEOMETRY_TYPE}",
     "composite_intervals": "interval_no bigint, first_day date, final_day date",
     "scene_files": "path string, modified_at timestamp, content binary",
@@ -57,10 +61,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.{{parquet}}")
 
 
-def write_table(
+def write_parquet(
     rows: DataFrame, folder: str, partition_by: str | None = None, rows_per_group: int | None = None
-) -> DataFrame:
-    """Write a new Parquet table and return it as read back. Fails if the folder exists.
+) -> None:
+    """Write a new Parquet table. Fails if the folder exists.
 
     Tiles need a limit on their ``rows_per_group``; see :func:`tiles_per_group`.
     """
@@ -68,6 +72,13 @@ def write_table(
     if rows_per_group:
         writer = writer.option("parquet.block.row.count.limit", rows_per_group)
     writer.parquet(folder, partitionBy=partition_by)
+
+
+def write_table(
+    rows: DataFrame, folder: str, partition_by: str | None = None, rows_per_group: int | None = None
+) -> DataFrame:
+    """Like :func:`write_parquet`, but return the table as read back."""
+    write_parquet(rows, folder, partition_by, rows_per_group)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 

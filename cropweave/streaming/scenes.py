@@ -35,20 +35,20 @@ def start_scene_ingest(
     """Append the tiles of each arriving eight-band scene once, and set other images aside."""
 
     def ingest(arrivals: DataFrame, batch: int) -> None:
-        tiles, quarantine = _tables(arrivals.sparkSession, folder)
         with cached(raster.inspect_images(arrivals)) as inspected:
-            quarantine.append(raster.refused(inspected, len(BANDS)), batch)
-            images = raster.readable(inspected, len(BANDS))
-            rows_per_group = tiles_per_group(raster.first_tile_sizes(images))
-            tiles.append(raster.cut_tiles(images).drop("image"), batch, rows_per_group)
+            sizes = raster.first_tile_sizes(raster.readable(inspected, len(BANDS)))
+            rows = raster.tiles_or_reasons(inspected).drop("image")
+            _table(arrivals.sparkSession, folder).append(rows, batch, tiles_per_group(sizes))
 
     return start_batches(file_table, folder, ingest, every)
 
 
 def read_ingested_scenes(spark: SparkSession, folder: str) -> Ingested:
     """The tile table and the quarantine so far."""
-    return Ingested(*(table.read() for table in _tables(spark, folder)))
+    rows = _table(spark, folder).read()
+    refused = rows.where("reason IS NOT NULL").select("path", "reason")
+    return Ingested(rows.where("reason IS NULL").drop("reason"), refused)
 
 
-def _tables(spark: SparkSession, folder: str) -> tuple[BatchTable, BatchTable]:
-    return BatchTable(spark, f"{folder}/table"), BatchTable(spark, f"{folder}/quarantine")
+def _table(spark: SparkSession, folder: str) -> BatchTable:
+    return BatchTable(spark, f"{folder}/table")

@@ -380,5 +380,6 @@ def _run_log(rng):
 def _documents():
     texts = [None, "", "\n", " ", "a", "a a\r\n", "a  A\rb\n\nc\r\r", "\r\n\r\n", " x\ty ", "é é"]
     texts += ["it's \"so\" '\" back\\slash \x00 \x7f \xa0 ​   \x85 😀 \U000e0001'"] * 2
+    texts += ["\ufeffa b"] * 2
     sources = ["web", None, ""]
     return [{"doc_id": i, "text": text, "source": sources[i % 3]} for i, text in enumerate(texts)]

@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cropweave.schema import BANDS, WINE_MEASURES
+from cropweave.schema import BANDS, WINDOW, WINE_MEASURES
 
 PIXEL = 1 / 4096
 START = datetime(2009, 1, 1, tzinfo=UTC)
@@ -67,7 +67,12 @@ SCHEMAS = {
         "logged_at": _TIME,
     },
     "documents": {"doc_id": _LONG, "text": _TEXT, "source": _TEXT},
+    "benchmark": {"item_id": _LONG, "text": _TEXT},
+    "labels": {"doc_id": _LONG, "quality": _INT},
+    "conversations": {"conv_id": _LONG, "turn": _LONG, "role": _TEXT, "text": _TEXT},
 }
+SCHEMAS["regional_labels"] = SCHEMAS["field_labels"]
+SCHEMAS["regional_tiles"] = {n: t for n, t in SCHEMAS["raster_tiles"].items() if n not in WINDOW}
 
 
 def arrow_table(name, rows):

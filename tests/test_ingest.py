@@ -1,6 +1,10 @@
 """The jobs that turn folders of files into tables."""
 
+import zlib
+from unittest.mock import DEFAULT, Mock
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow.dataset import dataset
 from pyspark.errors import AnalysisException
@@ -47,6 +51,7 @@ def test_band_files_become_tiles_named_after_their_file(spark, data_dir, tmp_pat
 
 def test_a_large_image_is_decoded_in_stripes(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(raster, "STRIPE_VALUES", 1)
+    monkeypatch.setattr(raster, "WHOLE_IMAGE_VALUES", 5000)
     contents = file_contents(awkward_dir, "scene_files")
     tiles = raster.read_raster(spark, write_folder(tmp_path, contents), tile_size=(100, 11))
     expected = list(plain.image_tiles(contents, size=(100, 11)))
@@ -56,10 +61,35 @@ def test_a_large_image_is_decoded_in_stripes(spark, awkward_dir, tmp_path, monke
 def test_full_size_tiles_are_stored_a_few_to_a_row_group(spark, tmp_path):
     blank = tiff.encode(np.zeros((8, 256, 256 * 17), int), deflate=True)
     ingest.ingest_scenes(spark, write_folder(tmp_path / "in", {"a.tif": blank}), f"{tmp_path}/out")
-    parts = dataset(tmp_path / "out" / "table").get_fragments()
+    parts = dataset(tmp_path / "out" / "part=table").get_fragments()
     assert [group.num_rows for part in parts for group in part.row_groups] == [16, 1]
 
 
+def test_each_block_is_inflated_once_and_a_damaged_one_spoils_its_file(monkeypatch):
+    content = tiff.encode(np.arange(8 * 21 * 5).reshape(8, 21, 5), deflate=True, planar=True)
+    inflate = Mock(wraps=zlib.decompress)
+    monkeypatch.setattr(zlib, "decompress", inflate)
+    stripe = {"path": "a.tif", "first": 0, "stop": 21, "step": 7, "is_whole": True}
+    stripes = pa.RecordBatch.from_pylist([stripe | {"source": content}])
+    assert raster._header(stripes["source"][0], to_last_block=False)["n_bands"] == 8
+    assert len(list(raster._windows(stripes, [2, 3], 7, 7))) == 3
+    assert inflate.call_count == 8 * 3
+
+    inflate.side_effect = [DEFAULT] * 23 + [zlib.error()]
+    ((window, _),) = raster._windows(stripes, [2, 3], 7, 7)
+    assert window["reason"] == "damaged deflate block"
+
+
+def test_a_single_file_is_read_by_its_path(spark, awkward_dir, tmp_path):
+    masks = file_contents(awkward_dir, "mask_files")
+    write_folder(tmp_path, masks | {"deep/a.tif": tiff.encode(np.ones((8, 2, 3), int))})
+    tiles = raster.read_raster(spark, f"{tmp_path}/deep/a.tif")
+    assert tiles.select("path", "nir").collect() == [("a.tif", [1] * 6)]
+    path = next(plain.mask_features(masks))["path"]
+    expected = list(plain.mask_features({path.rpartition("/")[2]: masks[path]}))
+    assert_same_rows(read_geojson(spark, f"{tmp_path}/{path}").features, expected)
+
+
 def test_masks_become_features(spark, data_dir, tmp_path):
     contents = file_contents(data_dir, "mask_files")
     folder = write_folder(tmp_path / "in", contents)
@@ -91,17 +121,29 @@ def test_written_geojson_reads_back_exactly(spark, data_dir, tmp_path):
     )
 
 
-def test_lines_keep_their_numbers_when_files_are_split(spark, awkward_dir, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
-    contents = file_contents(awkward_dir, "wine_files")
-    expected = []
+def test_lines_keep_their_numbers_when_files_are_split(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("cropweave.sources.lines.BYTES_PER_RANGE", 41)
+    monkeypatch.setattr("cropweave.sources.lines._BYTES_PER_LOOK", 7)
+    hidden = dict.fromkeys(["lab/_b.csv", "lab/.d.csv", "_late/c.csv"], "a\nb")
+    contents, expected = file_contents(awkward_dir, "wine_files") | hidden, []
     for path, text in contents.items():
-        lines = text.removeprefix("﻿").replace("\r\n", "\n").split("\n")
+        lines = text.replace("\r\n", "\n").split("\n")
         lines = lines if lines[-1] else lines[:-1]
         expected += [{"path": path, "line_no": n, "text": line} for n, line in enumerate(lines, 1)]
     assert_same_rows(read_numbered_lines(spark, write_folder(tmp_path, contents)), expected)
 
 
+def test_csv_numbers_may_be_padded_and_then_quoted(spark, tmp_path):
+    good = {"7.5": 7.5, "  -2 ": -2, '"0.25"': 0.25, ' "-1.5"  ': -1.5, "007": 7}
+    bad = ['" 1"', '"1', '""1""', "+1", ".5", "5.", "1e3", "NaN", "", "\t1", "1" * 19]
+    lines = [f'{field}{",1" * 10}, "6.0" ' for field in ["header", *good, *bad]]
+    folder = write_folder(tmp_path / "in", {"batch.csv": "\r\n".join(lines)})
+    table, quarantine = ingest.ingest_wine_csv(spark, folder, f"{tmp_path}/out")
+    found = table.orderBy("line_no").select("fixed_acidity", "quality").collect()
+    assert found == [(value, 6) for value in good.values()]
+    assert quarantine.groupBy("reason").count().collect() == [("not_number", len(bad))]
+
+
 def test_bad_csv_lines_are_kept_with_their_text(spark, tmp_path):
     good = "7.4,0.7,0,1.9,0.076,11,34,0.9978,3.51,0.56,9.4,5"
     lines = ["header", good, "", "1,2", good.replace("7.4", "NA"), good + "5"]

@@ -16,9 +16,12 @@ def true_counts(data_dir):
     return Counter({row["word"]: row["n"] for row in run_sql(data_dir, WORD_COUNTS)})
 
 
-def test_counts_are_written_as_python_pairs_and_never_overwritten(spark, awkward_dir, tmp_path):
+def test_counts_are_written_as_python_pairs_and_never_overwritten(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("cropweave.sources.lines.BYTES_PER_RANGE", 1)
     documents = read_rows(awkward_dir, "documents")
-    texts = {f"{row['doc_id']}.txt": row["text"] or "" for row in documents}
+    texts = {f"_{row['doc_id']}.txt": row["text"] or "" for row in documents}
     folder, output = write_folder(tmp_path / "in", texts), tmp_path / "out"
     expected = true_counts(awkward_dir)
     assert dict(count_words(spark, folder, str(output)).collect()) == expected
