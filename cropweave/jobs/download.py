@@ -1,38 +1,34 @@
-"""Downloading the scenes under a set of polygons, restartably."""
+"""Downloading the scenes under a set of polygons, restartably.
+
+The scene folder itself says what is done. A file gets its name only once it is whole, and each
+request leaves a small *receipt* as soon as it has ended. A run may therefore stop, and a task be
+repeated, at any point.
+"""
 
 import hashlib
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from http import HTTPStatus
+from itertools import count, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cropweave.operators.manifest import wanted_scenes
 from cropweave.operators.materialize import checkpointed
 from cropweave.session import task_count
-from cropweave.sources import files, raster
+from cropweave.sources import files
 from cropweave.sources.archive import Archive, FetchError
-from cropweave.sources.batch_table import BatchTable
 from cropweave.sources.geojson import read_geojson
 
 TRIES = 2
 
-_SCENE = ("path", "interval_no", "cell_lon", "cell_lat")
-_LOG_ENTRY = pa.schema(
-    [
-        ("path", pa.string()),
-        ("interval_no", pa.int64()),
-        ("cell_lon", pa.int32()),
-        ("cell_lat", pa.int32()),
-        ("attempts", pa.int32()),
-        ("status", pa.int32()),
-        ("error", pa.string()),
-        ("n_bytes", pa.int64()),
-        ("sha256", pa.string()),
-    ]
-)
+_SCENE = "path string, interval_no bigint, cell_lon int, cell_lat int"
+_OUTCOME = "status int, error string, n_bytes bigint, sha256 string, run_no int"
+_RECEIPTS, _RUNS = "_requests/receipts", "_requests/runs"
 
 
 def download_scenes(
@@ -54,74 +50,86 @@ def fetch_missing(
     tries: int = TRIES,
     connections: int | None = None,
 ) -> DataFrame:
-    """Store the wanted scenes that the folder lacks, and return this run's part of the log.
+    """Store the wanted scenes that the folder lacks, and give a row for each that was requested.
 
-    The folder itself says what is done: a file gets its name only once it is whole, and is never
-    requested again. Only failed connections are retried. Every requested path is logged in the
-    folder, with its last ``status`` and either the ``error`` or the stored size and SHA-256.
+    A stored file is never requested again, and only failed connections are retried. A row has this
+    run's ``attempts``, the last ``status`` and either the ``error`` or the stored size and SHA-256.
     ``connections`` limits how many requests the archive gets at once.
     """
     spark = wanted.sparkSession
-    folder = files.qualified(spark, scene_folder)
-    files.create_folder(folder, exist_ok=True)
-    log = _request_log(spark, folder)
-    run_no = (log.last_batch or 0) + 1
-
-    stored = files.list_files(spark, folder, raster.SUFFIX)
-    missing = wanted.select(*_SCENE).join(stored.hint("merge"), "path", "left_anti")
-    if run_no > 1:
-        earlier = log.read().groupBy("path").agg(F.expr("sum(attempts) AS earlier_requests"))
-        missing = missing.join(earlier, "path", "left")
+    run = _Run.begin(archive, files.qualified(spark, scene_folder), tries)
+    schema = StructType.fromDDL(f"{_SCENE}, attempts int, {_OUTCOME}")
+    arrow_schema = to_arrow_schema(schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries = [scene | _fetch(scene, archive, folder, tries) for scene in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(entries, _LOG_ENTRY)
+            requested = ((scene, run.obtain(scene["path"])) for scene in batch.to_pylist())
+            rows = [scene | own[-1] | {"attempts": len(own)} for scene, own in requested if own]
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    # Fixed before the first request, since a listing repeated later would show this run's files.
-    spread = checkpointed(missing).repartition(connections or task_count(spark), "path")
-    requests = spread.mapInArrow(fetch, from_arrow_schema(_LOG_ENTRY))
-    log.append(requests.withColumn("run_no", F.lit(run_no)), run_no)
-    return log.read().where(f"run_no = {run_no}")
+    spread = wanted.repartition(connections or task_count(spark), "path")
+    return checkpointed(spread.mapInArrow(fetch, schema))
 
 
 def download_report(spark: SparkSession, scene_folder: str) -> DataFrame:
-    """One row per path ever requested into the folder, summing up all runs."""
-    by_path = _request_log(spark, scene_folder).read().groupBy("path")
-    return by_path.agg(
-        F.expr("int(sum(attempts)) AS requests"),
-        F.expr("max_by(status, run_no) AS status"),
-        F.expr("max_by(error, run_no) AS error"),
-        F.expr("max_by(if(n_bytes IS NULL, NULL, run_no), run_no) AS stored_in_run"),
-        F.expr("max_by(n_bytes, run_no) AS n_bytes"),
+    """One row per path ever requested into the folder, summing up all runs, finished or not."""
+    texts = files.read_texts(files.list_files(spark, f"{scene_folder}/{_RECEIPTS}"))
+    receipt = F.from_json("content", f"path string, request_no int, {_OUTCOME}").alias("receipt")
+    by_path = texts.select(receipt).groupBy("receipt.path")
+    return by_path.agg(F.expr("max_by(receipt, receipt.request_no) AS last")).selectExpr(
+        "path",
+        "last.request_no AS requests",
+        "last.status",
+        "last.error",
+        "if(last.n_bytes IS NULL, NULL, last.run_no) AS stored_in_run",
+        "last.n_bytes",
     )
 
 
-def _request_log(spark: SparkSession, scene_folder: str) -> BatchTable:
-    return BatchTable(spark, f"{scene_folder}/_requests")
-
-
-def _fetch(scene: dict, archive: Archive, folder: str, tries: int) -> dict:
-    path, earlier = scene["path"], scene.get("earlier_requests") or 0
-    attempts = 0
-    while True:
-        attempts += 1
+@dataclass(frozen=True)
+class _Run:
+    archive: Archive
+    folder: str
+    tries: int
+    number: int
+
+    @classmethod
+    def begin(cls, archive: Archive, folder: str, tries: int) -> "_Run":
+        files.create_folder(f"{folder}/{_RECEIPTS}", exist_ok=True)
+        number = next(n for n in count(1) if not files.exists(f"{folder}/{_RUNS}/{n}.json"))
+        files.write_json(f"{folder}/{_RUNS}/{number}.json", {"tries": tries})
+        return cls(archive, folder, tries, number)
+
+    def obtain(self, path: str) -> list[dict]:
+        """Make whatever requests this run still owes for a path, and give all its receipts."""
+        kept = takewhile(files.exists, (self._receipt_file(path, n) for n in count(1)))
+        receipts = list(map(files.read_json, kept))
+        while True:
+            own = [receipt for receipt in receipts if receipt["run_no"] == self.number]
+            failures = [receipt["status"] for receipt in own if "error" in receipt]
+            has_given_up = any(failures) or len(failures) >= self.tries
+            if has_given_up or files.exists(files.child(self.folder, path)):
+                return own
+            receipts.append(self._request(path, len(receipts) + 1))
+
+    def _request(self, path: str, request_no: int) -> dict:
+        receipt = {"path": path, "request_no": request_no, "run_no": self.number}
         try:
-            stored = _store(archive.fetch(path, earlier + attempts), files.child(folder, path))
+            chunks = self.archive.fetch(path, request_no)
+            # Asking for the first piece here means that a refused request creates nothing.
+            first = next(chunks, b"")
+            with files.create_file(files.child(self.folder, path)) as stream:
+                digest, n_bytes = hashlib.sha256(first), stream.write(first)
+                for chunk in chunks:
+                    digest.update(chunk)
+                    n_bytes += stream.write(chunk)
+                receipt.update(status=HTTPStatus.OK, n_bytes=n_bytes, sha256=digest.hexdigest())
+                # Written before the file gets its name, so that no stored file lacks a receipt.
+                files.write_json(self._receipt_file(path, request_no), receipt)
         except FetchError as error:
-            if error.status is not None or attempts >= tries:
-                return {"attempts": attempts, "status": error.status, "error": str(error)}
-        else:
-            return {"attempts": attempts, "status": HTTPStatus.OK.value, **stored}
-
-
-def _store(chunks: Iterator[bytes], location: str) -> dict:
-    # Asking for the first piece here means that a refused request creates nothing.
-    first = next(chunks, b"")
-    digest = hashlib.sha256(first)
-    with files.create_file(location) as stream:
-        n_bytes = stream.write(first)
-        for chunk in chunks:
-            digest.update(chunk)
-            n_bytes += stream.write(chunk)
-    return {"n_bytes": n_bytes, "sha256": digest.hexdigest()}
+            receipt.update(status=error.status, error=str(error))
+            files.write_json(self._receipt_file(path, request_no), receipt)
+        return receipt
+
+    def _receipt_file(self, path: str, request_no: int) -> str:
+        return files.child(f"{self.folder}/{_RECEIPTS}", f"{path}.{request_no}.json")

@@ -3,10 +3,12 @@
 import io
 import urllib.error
 import urllib.request
+from unittest.mock import Mock
 
 import pytest
 
-from cropweave.jobs.download import download_report, download_scenes
+from cropweave.jobs import download
+from cropweave.jobs.download import download_report, download_scenes, fetch_missing
 from cropweave.sources.archive import FetchError, FolderArchive, HttpArchive, open_archive
 from tests.support import plain
 from tests.support.tables import assert_same_rows, file_contents, read_rows, rows_of, write_folder
@@ -53,6 +55,35 @@ def test_a_second_run_fetches_only_what_the_first_left(spark, data_dir, tmp_path
     assert_same_rows(download_report(spark, str(scenes)).drop("error"), plain.download_summary(log))
 
 
+def test_a_run_that_stops_midway_loses_no_request(spark, tmp_path):
+    contents, scenes = {f"{n}.tif": b"image" for n in range(6)}, f"{tmp_path}/scenes"
+    mirror, asked = FolderArchive(write_folder(tmp_path / "archive", contents)), tmp_path / "asked"
+
+    class StoppingArchive:
+        def fetch(self, path, request_no):
+            with asked.open("a") as log:
+                print(path, file=log)
+            if len(asked.read_text().split()) == 5:
+                raise RuntimeError("made-up stop")
+            yield from mirror.fetch(path, request_no)
+
+    wanted = spark.createDataFrame([(path,) for path in contents], "path string")
+    with pytest.raises(Exception, match="made-up stop"):
+        fetch_missing(wanted, StoppingArchive(), scenes, connections=1)
+    assert fetch_missing(wanted, StoppingArchive(), scenes, connections=1).count() == 2
+    report = download_report(spark, scenes).collect()
+    assert sorted(row.stored_in_run for row in report) == [1, 1, 1, 1, 2, 2]
+    assert len(asked.read_text().split()) == 7
+
+
+def test_a_repeated_task_requests_nothing_again(tmp_path):
+    mirror = Mock(wraps=FolderArchive(write_folder(tmp_path / "archive", {"held.tif": b"image"})))
+    run = download._Run.begin(mirror, f"{tmp_path}/scenes", tries=2)
+    first, again = ([run.obtain(path) for path in ("held.tif", "absent.tif")] for _ in range(2))
+    assert first == again and [own[-1]["status"] for own in again] == [200, 404]
+    assert mirror.fetch.call_count == 2
+
+
 class Response(io.BytesIO):
     def __init__(self, body, announced):
         super().__init__(body)
