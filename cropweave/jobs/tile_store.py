@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropweave.operators.deliveries import current_tiles, newer_deliveries
+from cropweave.operators.deliveries import DELIVERY_KEY, current_tiles, newer_deliveries
+from cropweave.operators.materialize import join_side
 from cropweave.sources.batch_table import BatchTable
 from cropweave.sources.tables import tiles_per_group
 
@@ -10,25 +11,29 @@ from cropweave.sources.tables import tiles_per_group
 class TileStore:
     """Takes new, late and reprocessed deliveries in any order and any number of times.
 
-    An upsert compares keys only and writes only the winning arrivals, so its cost does not depend
-    on how many pixels are stored. Replaced tiles are skipped on reading until :meth:`compact`.
+    The store is partitioned by degree cell. An upsert reads the keys of the cells that it brings
+    tiles for, and rewrites a cell only if it replaces a tile there. Reading is a plain scan.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = BatchTable(spark, folder, merge=current_tiles, compacts_itself=False)
+        # No stored row is ever outdated, so merging only gathers a cell's small files.
+        self._table = BatchTable(spark, folder, merge=lambda rows: rows, partition_by="cell_name")
 
     def upsert(self, deliveries: DataFrame) -> None:
         """Merge a batch of deliveries, each with its own ``tile_id``, all or nothing."""
-        if self._table.last_batch is None:
-            winners = current_tiles(deliveries)
-        else:
-            winners = newer_deliveries(deliveries, self._table.read_unmerged())
-        self._table.append(winners, rows_per_group=tiles_per_group(deliveries))
+        table, rows_per_group = self._table, tiles_per_group(deliveries)
+        if table.last_batch is None:
+            table.append(current_tiles(deliveries), rows_per_group=rows_per_group)
+            return
+        neighbours = table.read_unmerged(table.partitions_of(deliveries))
+        winners = newer_deliveries(deliveries, neighbours)
+        won = join_side(winners.select(*DELIVERY_KEY))
+        outdated = table.partitions_of(neighbours.join(won, list(DELIVERY_KEY), "semi"))
+        survivors = table.read_unmerged(outdated).join(won, list(DELIVERY_KEY), "anti")
+        if outdated:
+            rows_per_group = min(rows_per_group, tiles_per_group(survivors))
+        table.append(winners.unionByName(survivors), None, rows_per_group, replacing=outdated)
 
     def read(self) -> DataFrame:
         """One tile per window and interval, with all its columns."""
         return self._table.read()
-
-    def compact(self) -> None:
-        """Rewrite the store without the tiles that have been replaced."""
-        self._table.compact(tiles_per_group(self._table.read_unmerged()))

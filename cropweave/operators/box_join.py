@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from cropweave.functions.common import clamp, computed_once, double, let, struct
 from cropweave.functions.geometry import boxes_meet, common_box, envelope, longer_side
+from cropweave.operators.materialize import join_side, stored
+from cropweave.schema import EXTENT
 
 FINEST_CELL_DEGREES = 1 / 128
 LEVEL_FACTOR = 16
@@ -29,8 +31,11 @@ TOP_SHAPE_LEVEL = 3
 # Salts per level; the last number also serves all further levels.
 SALTS = (1, 1, 8, 64)
 CHAIN_EDGES = 32
+# All lon/lat shapes lie in this box, which is smaller than a cell of this level.
+WORLD, _WORLD_LEVEL = struct(xmin="-180D", ymin="-90D", xmax="180D", ymax="90D"), 4
 
 _CELL_KEY = ("cell_x", "cell_y", "level", "left_hosts", "salt")
+_JOIN_COLUMNS = ("box", "other_box", "cell_size", *_CELL_KEY)
 # A cell answers for the two by two cells of which it is the lower left one.
 _REACH = struct(
     xmin="cell_x * cell_size",
@@ -71,15 +76,37 @@ def join_boxes_to_shapes(
     describes the same shape within the box.
     """
     left = boxes.selectExpr("*", f"{plane.home_level(span=1)} AS home")
-    # Boxes are cheap to repeat on every level; outlines visit only the levels in use.
-    left_stays = _stays(left, plane, is_left=True, highest_visit=F.lit(TOP_SHAPE_LEVEL))
-    right_stays = _stays(
-        _with_chains(_with_home(shapes, plane)), plane, is_left=False, highest_visit=_top(left)
-    )
-    left_cells = _cells(_cells(left_stays, "y"), "x")
-    right_cells = _outline_cells(right_stays).withColumnRenamed("box", "other_box")
-    pairs = _join(left_cells, right_cells, plane)
-    return pairs.drop("box", "other_box", "cell_size", *_CELL_KEY)
+    pairs = _join(_box_cells(left, plane), _shape_cells(shapes, plane, _top(left)), plane)
+    return pairs.drop(*_JOIN_COLUMNS)
+
+
+@dataclass(frozen=True)
+class ShapeIndex:
+    """Lon/lat shapes that are cut into cells once and stored in order, to be joined many times."""
+
+    cells: DataFrame
+
+    @classmethod
+    def of(cls, shapes: DataFrame) -> "ShapeIndex":
+        """Index shapes that hold their rings in ``lines``."""
+        order = ("left_hosts", "level", "cell_y", "cell_x")
+        cells = stored(_shape_cells(shapes, LON_LAT_PLANE, F.lit(_WORLD_LEVEL)), "shape-cells")
+        return cls(stored(cells.orderBy(*order), "shape-index"))
+
+    def join(self, boxes: DataFrame) -> DataFrame:
+        """Like :func:`join_boxes_to_shapes`. Only the cells around the boxes are read."""
+        left = (
+            boxes.where(boxes_meet("box", WORLD))
+            .withColumn("box", F.expr(common_box("box", WORLD)))
+            .selectExpr("*", f"{LON_LAT_PLANE.home_level(span=1)} AS home")
+        )
+        box_cells = join_side(_box_cells(left, LON_LAT_PLANE))
+        limits = [f"coalesce({edge[1:]}(box.{edge}), 0)" for edge in EXTENT]
+        *around, top = box_cells.selectExpr(*limits, "max(if(left_hosts, level, 0))").first()
+        near = self.cells.where(
+            boxes_meet("other_box", struct(**dict(zip(EXTENT, map(double, around)))))
+        ).where(f"NOT left_hosts OR level <= {top or 0}")
+        return _join(box_cells, near, LON_LAT_PLANE).drop(*_JOIN_COLUMNS)
 
 
 def join_shapes_to_shapes(shapes: DataFrame, others: DataFrame) -> DataFrame:
@@ -87,9 +114,6 @@ def join_shapes_to_shapes(shapes: DataFrame, others: DataFrame) -> DataFrame:
 
     A pair appears once for each ``box`` of a set that covers its common envelope, with outlines
     that are exact within that box. The columns of ``others`` get the prefix ``other_``.
-
-    If both sides have a text column ``heap``, two shapes of the same heap are never paired, at no
-    cost per pair. Shapes that belong to no heap have the empty text.
     """
     plane = LON_LAT_PLANE
     left, right = _with_home(shapes, plane), _with_home(others, plane)
@@ -98,21 +122,23 @@ def join_shapes_to_shapes(shapes: DataFrame, others: DataFrame) -> DataFrame:
     right_cells = _outline_cells(right_stays).withColumnsRenamed(
         {name: f"other_{name}" for name in ("id", "lines", "box")}
     )
-    left_cells = _outline_cells(left_stays)
-    if "heap" in shapes.columns:
-        heaps_in_cell = right_cells.select(*_CELL_KEY, "heap").distinct()
-        left_cells = (
-            left_cells.withColumnRenamed("heap", "own_heap")
-            .join(heaps_in_cell.hint("merge"), list(_CELL_KEY))
-            .where("heap = '' OR heap != own_heap")
-        )
-        plane = Plane(keys=["heap"])
     box = common_box("box", "other_box", _REACH)
-    return _join(left_cells, right_cells, plane).selectExpr(
+    return _join(_outline_cells(left_stays), right_cells, plane).selectExpr(
         "id", "other_id", "lines", "other_lines", computed_once(box=box)
     )
 
 
+def _box_cells(boxes: DataFrame, plane: Plane) -> DataFrame:
+    # Boxes are cheap to repeat on every level; outlines visit only the levels in use.
+    stays = _stays(boxes, plane, is_left=True, highest_visit=F.lit(TOP_SHAPE_LEVEL))
+    return _cells(_cells(stays, "y"), "x")
+
+
+def _shape_cells(shapes: DataFrame, plane: Plane, highest_visit: Column) -> DataFrame:
+    stays = _stays(_with_chains(_with_home(shapes, plane)), plane, False, highest_visit)
+    return _outline_cells(stays).withColumnRenamed("box", "other_box")
+
+
 def _with_home(shapes: DataFrame, plane: Plane) -> DataFrame:
     boxed = shapes.selectExpr("*", computed_once(box=envelope("flatten(lines)")))
     home = f"least({plane.home_level(SHAPE_SPAN)}, {TOP_SHAPE_LEVEL})"

@@ -14,14 +14,20 @@ from cropweave.operators.tiles import read_bands
 from cropweave.schema import CLASSES, GRID, OTHER, PIXEL_INDEX, SOY
 
 LABELLED_KEY = ("tile_id", "feature_id", *PIXEL_INDEX)
+LABELLED_COLUMNS = ("tile_id", "feature_id", "interval_no", "label")
 
 
-def training_shapes(features: DataFrame, key: Sequence[str] = ("feature_id",)) -> DataFrame:
-    """The features of a known crop class: their key, that class as ``label`` and the geometry."""
-    classified = features.where(f"class_code IN {CLASSES!r}")
+def classified_shapes(features: DataFrame, key: Sequence[str] = ("feature_id",)) -> DataFrame:
+    """The features of any class: their key, that class as ``label`` and the geometry."""
+    classified = features.where("class_code IS NOT NULL")
     return classified.selectExpr(*key, "class_code AS label", "geometry")
 
 
+def training_shapes(features: DataFrame, key: Sequence[str] = ("feature_id",)) -> DataFrame:
+    """The same for the two crop classes."""
+    return classified_shapes(features.where(f"class_code IN {CLASSES!r}"), key)
+
+
 def valid_masked_pixels(tiles: DataFrame, masks: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per valid pixel and mask over it: the given columns, its index and its bands."""
     return read_bands(overlay.masked_pixels(tiles, masks), columns).where(pixels.IS_VALID)
@@ -33,7 +39,7 @@ def labelled_pixels(tiles: DataFrame, features: DataFrame) -> DataFrame:
     Repeated deliveries and overlapping features each count.
     """
     masks = overlay.pixel_masks(tiles, training_shapes(features))
-    return valid_masked_pixels(tiles, masks, ["tile_id", "feature_id", "interval_no", "label"])
+    return valid_masked_pixels(tiles, masks, LABELLED_COLUMNS)
 
 
 def conflicting_features(tiles: DataFrame, features: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from cropweave.functions import crs, geometry
 from cropweave.functions.common import computed_once, double, let, struct
 from cropweave.functions.runs import burnt, clipped, inside_runs
-from cropweave.operators.box_join import join_boxes_to_shapes
+from cropweave.operators.box_join import ShapeIndex, join_boxes_to_shapes
+from cropweave.operators.deliveries import DELIVERY_KEY, DELIVERY_ORDER, greatest_per_key
 from cropweave.operators.materialize import join_side, spread
 from cropweave.schema import BANDS, EXTENT, GRID
 
@@ -35,11 +36,27 @@ def outlines(shapes: DataFrame) -> DataFrame:
     return spread(usable(shapes)).selectExpr("* EXCEPT (geometry)", f"{geometry.rings()} AS lines")
 
 
-def pixel_masks(tiles: DataFrame, shapes: DataFrame) -> DataFrame:
+def index_shapes(shapes: DataFrame) -> ShapeIndex:
+    """Check and cut the shapes once, for :func:`pixel_masks` on many batches of tiles."""
+    return ShapeIndex.of(outlines(shapes))
+
+
+def pixel_masks(tiles: DataFrame, shapes: DataFrame | ShapeIndex) -> DataFrame:
     """One mask per placed grid and usable shape that holds a pixel centre of it."""
     return join_side(rasterize(placed_candidates(tiles, shapes)))
 
 
+def current_masks(tiles: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Like :func:`pixel_masks`, but each mask is for the ``tile_id`` of one current tile.
+
+    Deliveries are chosen and meet their masks on keys alone, so one join then fetches the bands.
+    """
+    keys = tiles.select(*DELIVERY_KEY, *DELIVERY_ORDER, *GRID)
+    current = greatest_per_key(keys, DELIVERY_KEY, DELIVERY_ORDER).select("tile_id", *GRID)
+    masks = rasterize(placed_candidates(tiles, shapes)).hint("merge")
+    return join_side(current.join(masks, list(GRID)).drop(*GRID))
+
+
 def contact_masks(tiles: DataFrame, shapes: DataFrame, with_runs: bool = True) -> DataFrame:
     """One mask per placed grid and usable shape that meet, even if only at a point."""
     edges = geometry.edges_between("lines", "ymin", "ymax")
@@ -49,7 +66,7 @@ def contact_masks(tiles: DataFrame, shapes: DataFrame, with_runs: bool = True) -
     return join_side(contacts if with_runs else contacts.drop("runs"))
 
 
-def placed_candidates(tiles: DataFrame, shapes: DataFrame) -> DataFrame:
+def placed_candidates(tiles: DataFrame, shapes: DataFrame | ShapeIndex) -> DataFrame:
     """Placed grids paired with the shapes near them, whose ``lines`` are in the grid's CRS."""
     bounds = crs.lon_lat_bounds()
     box = struct(
@@ -59,7 +76,9 @@ def placed_candidates(tiles: DataFrame, shapes: DataFrame) -> DataFrame:
         ymax=f"{bounds['north']} + {_SLACK}",
     )
     grids = tiles.where(crs.is_placed()).select(*GRID).distinct()
-    pairs = join_boxes_to_shapes(grids.selectExpr("*", computed_once(box=box)), outlines(shapes))
+    boxes = grids.selectExpr("*", computed_once(box=box))
+    is_indexed = isinstance(shapes, ShapeIndex)
+    pairs = shapes.join(boxes) if is_indexed else join_boxes_to_shapes(boxes, outlines(shapes))
     moved = geometry.map_lines("lines", crs.to_mercator)
     return pairs.withColumn("lines", F.expr(f"if({crs.is_web_mercator()}, {moved}, lines)"))
 
@@ -71,17 +90,23 @@ def rasterize(candidates: DataFrame) -> DataFrame:
 
 def covered_tiles(tiles: DataFrame, masks: DataFrame) -> DataFrame:
     """The tiles that have a mask, each once. Use it to spare the others costly work."""
-    return tiles.join(masks, list(GRID), "left_semi")
+    return tiles.join(masks, _mask_key(masks), "left_semi")
 
 
 def masked_tiles(tiles: DataFrame, masks: DataFrame) -> DataFrame:
     """One row per tile and mask of its grid."""
-    return tiles.join(masks, list(GRID))
+    return tiles.join(masks, _mask_key(masks))
+
+
+def _mask_key(masks: DataFrame) -> list[str]:
+    return ["tile_id"] if "tile_id" in masks.columns else list(GRID)
 
 
-def clip_tiles(tiles: DataFrame, masks: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
+def clip_tiles(
+    tiles: DataFrame, masks: DataFrame, keep: Sequence[str], bands: Sequence[str] = BANDS
+) -> DataFrame:
     """One row per tile and mask, with ``n_inside`` and with the bands blank outside the mask."""
-    return clipped(bands).add_to(masked_tiles(tiles, masks))
+    return clipped(bands).expand(masked_tiles(tiles, masks), keep)
 
 
 def label_tiles(tiles: DataFrame, masks: DataFrame, value: str, keep: Sequence[str]) -> DataFrame:

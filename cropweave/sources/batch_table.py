@@ -1,27 +1,32 @@
 """A Parquet table that takes each numbered batch exactly once."""
 
 import uuid
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cropweave.sources import files
-from cropweave.sources.tables import write_table
+from cropweave.sources.tables import write_parquet
 
 MAX_UNMERGED_BATCHES = 16
+# Values are hashed to so many partitions at most, which bounds the size of a commit.
+MAX_PARTITIONS = 2**16
 
 
 class BatchTable:
     """Batches of rows in folders of their own, made visible by a small commit file.
 
     A batch is written to a new folder and counts only once a commit lists it, so a stop at any
-    point leaves the table as it was. Batch numbers must rise, and one writer is assumed.
-
-    With ``merge``, a function that reduces the rows of several batches to the table's true content,
-    the table is an upsert table: an update writes only its own rows, reads apply ``merge``, and
-    from time to time the merged rows replace their batches. Nothing is ever deleted; folders that
-    the latest commit does not list can be left to the storage's retention rules.
+    point leaves the table as it was. Batch numbers must rise, and one writer is assumed. With
+    ``partition_by``, each value of that column is stored apart and can be read or replaced alone.
+
+    With ``merge``, a function that reduces the rows of any consecutive batches to their net effect,
+    the table is an upsert table: an update writes only its own rows, and reads apply ``merge``.
+    When a partition has gathered too many batches they are merged into one, and likewise too many
+    of those, so a row is rewritten a logarithmic number of times. Nothing is ever deleted; folders
+    that the latest commit does not list can be left to the storage's retention rules.
     """
 
     def __init__(
@@ -29,12 +34,12 @@ class BatchTable:
         spark: SparkSession,
         folder: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        compacts_itself: bool = True,
+        partition_by: str | None = None,
     ):
         self._spark = spark
         self._folder = files.qualified(spark, folder)
         self._merge = merge
-        self._compacts_itself = compacts_itself and merge is not None
+        self._partition = partition_by and f"pmod(xxhash64({partition_by}), {MAX_PARTITIONS})"
 
     @property
     def last_batch(self) -> int | None:
@@ -47,51 +52,94 @@ class BatchTable:
         last = self.last_batch
         return last is not None and batch <= last
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which these rows belong."""
+        numbers = rows.selectExpr(self._partition).distinct().collect()
+        return [f"part={number}" for (number,) in numbers]
+
     def append(
-        self, rows: DataFrame, batch: int | None = None, rows_per_group: int | None = None
+        self,
+        rows: DataFrame,
+        batch: int | None = None,
+        rows_per_group: int | None = None,
+        replacing: Collection[str] = (),
     ) -> None:
-        """Add a batch, by default under the next number. A committed batch is not added again."""
-        previous = self._latest_commit() or {"version": 0, "batch": -1, "folders": []}
-        batch = previous["batch"] + 1 if batch is None else batch
-        if batch <= previous["batch"]:
-            return
-        self._commit(rows, previous["version"] + 1, batch, previous["folders"], rows_per_group)
-        if self._compacts_itself and len(previous["folders"]) >= MAX_UNMERGED_BATCHES:
-            self.compact(rows_per_group)
+        """Add a batch, by default under the next number. A committed batch is not added again.
 
-    def compact(self, rows_per_group: int | None = None) -> None:
-        """Replace all batches by one folder that holds the merged rows."""
-        previous = self._latest_commit()
-        self._commit(self.read(), previous["version"] + 1, previous["batch"], [], rows_per_group)
+        The partitions named in ``replacing`` lose their earlier rows in the same step.
+        """
+        commit = self._latest_commit() or {"version": 0, "batch": -1, "partitions": {}}
+        batch = commit["batch"] + 1 if batch is None else batch
+        if batch <= commit["batch"]:
+            return
+        kept = {name: held for name, held in commit["partitions"].items() if name not in replacing}
+        commit |= {"batch": batch, "partitions": kept, "schema": rows.schema.jsonValue()}
+        level = 0
+        while rows is not None:
+            self._commit(commit, rows, level, rows_per_group)
+            rows, level = self._take_surplus(commit, level), level + 1
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the table's whole content."""
+        commit = self._latest_commit()
+        self.append(rows, replacing=commit["partitions"] if commit else ())
 
     def read(self) -> DataFrame:
         """The table's content as of the latest commit."""
         rows = self.read_unmerged()
         return self._merge(rows) if self._merge else rows
 
-    def read_unmerged(self) -> DataFrame:
-        """The rows of all committed batches, including those that later ones have replaced."""
+    def read_unmerged(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The committed rows of all or some partitions, also those that later rows outweigh."""
         commit = self._latest_commit()
         if commit is None:
             raise FileNotFoundError(f"No batch has been committed to {self._folder}.")
-        folders = [f"{self._folder}/{name}" for name in commit["folders"]]
-        return self._spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*folders)
+        held = commit["partitions"]
+        names = held.keys() if partitions is None else held.keys() & partitions
+        return self._scan(commit, [folder for name in names for folder in held[name]])
 
     def _commit(
-        self, rows: DataFrame, version: int, batch: int, kept: list[str], rows_per_group: int | None
+        self, commit: dict, rows: DataFrame, level: int, rows_per_group: int | None
     ) -> None:
-        name = f"batch-{batch}-{uuid.uuid4().hex}"
-        write_table(rows, f"{self._folder}/{name}", rows_per_group=rows_per_group)
-        commit = {
-            "version": version,
-            "batch": batch,
-            "folders": [*kept, name],
-            "schema": rows.schema.jsonValue(),
-        }
-        files.write_json(f"{self._folder}/_commits/{version:012d}.json", commit)
+        """Write rows that have been merged ``level`` times, and list them in the next commit."""
+        name = f"batch-{commit['batch']}-{uuid.uuid4().hex}"
+        folder, written = f"{self._folder}/{name}", [""]
+        if self._partition:
+            parted = rows.selectExpr("*", f"{self._partition} AS part").hint("rebalance", "part")
+            write_parquet(parted, folder, "part", rows_per_group)
+            written = files.subfolders(files.entries(folder))
+        else:
+            write_parquet(rows, folder, rows_per_group=rows_per_group)
+        for partition in written:
+            commit["partitions"].setdefault(partition, {})[f"{name}/{partition}"] = level
+        commit["version"] += 1
+        files.write_json(self._commit_file(commit["version"]), commit)
+
+    def _take_surplus(self, commit: dict, level: int) -> DataFrame | None:
+        """Strike off a level's folders where a partition has too many, and merge their rows."""
+        surplus = []
+        for held in commit["partitions"].values() if self._merge else ():
+            alike = [folder for folder, its_level in held.items() if its_level == level]
+            for folder in alike if len(alike) > MAX_UNMERGED_BATCHES else ():
+                del held[folder]
+                surplus.append(folder)
+        return self._merge(self._scan(commit, surplus)) if surplus else None
+
+    def _scan(self, commit: dict, folders: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(commit["schema"]))
+        return reader.parquet(*(f"{self._folder}/{folder}" for folder in folders))
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self._folder}/_commits/{version:012d}.json"
 
     def _latest_commit(self) -> dict | None:
-        commits = f"{self._folder}/_commits"
-        names = files.entries(commits)["path"].to_pylist() if files.exists(commits) else []
-        latest = max((name for name in names if name.endswith(".json")), default=None)
-        return files.read_json(f"{commits}/{latest}") if latest else None
+        """Versions count from 1 without gaps, so the last is found without listing them."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self._commit_file(version))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        latest = bisect_left(range(1, bound), True, key=is_missing)
+        return files.read_json(self._commit_file(latest)) if latest else None

@@ -1,7 +1,7 @@
 """Running totals over streams: word counts, archive faults and the progress of training runs.
 
 None of them sets a watermark, because a row has to count however late it is. The state of the
-last two grows with the number of faults and runs; on a cluster, use Spark's RocksDB state store.
+last two grows with the number of faults and runs, so it is kept in RocksDB.
 """
 
 from pyspark.sql import DataFrame, SparkSession

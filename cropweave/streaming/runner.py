@@ -8,8 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cropweave.operators.deliveries import greatest_per_key
+from cropweave.session import changed_settings
 from cropweave.sources.batch_table import BatchTable
 
+# RocksDB keeps state off the heap, and with a change log a batch saves only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_batches(
     stream: DataFrame,
@@ -47,7 +56,8 @@ def start_totals(
         else:
             table.append(changed.withColumn("batch", F.lit(batch).cast("bigint")), batch)
 
-    return start_batches(totals, folder, store, every, output_mode="update")
+    with changed_settings(totals.sparkSession, _STATE_ON_DISK):
+        return start_batches(totals, folder, store, every, output_mode="update")
 
 
 def read_totals(spark: SparkSession, key: Sequence[str], folder: str) -> DataFrame:

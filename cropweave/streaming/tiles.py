@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cropweave.ml.forest import Forest
 from cropweave.ml.zonal import soy_counts
+from cropweave.operators.box_join import ShapeIndex
 from cropweave.operators.composites import clear_views, drop_outdated, latest_pixels
 from cropweave.operators.deliveries import (
     DELIVERY_KEY,
@@ -13,8 +14,9 @@ from cropweave.operators.deliveries import (
     current_tiles,
     newer_deliveries,
 )
-from cropweave.operators.labelling import labelled_pixels
+from cropweave.operators.labelling import LABELLED_COLUMNS, training_shapes, valid_masked_pixels
 from cropweave.operators.materialize import cached, checkpointed
+from cropweave.operators.overlay import index_shapes, pixel_masks
 from cropweave.sources.batch_table import BatchTable
 from cropweave.streaming.runner import start_batches
 
@@ -23,11 +25,13 @@ def start_training_pixels(
     tiles: DataFrame, features: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Label each arriving tile against static features and append its labelled pixels once."""
+    shapes = index_shapes(training_shapes(features))
 
     def label(arrivals: DataFrame, batch: int) -> None:
         table = BatchTable(arrivals.sparkSession, f"{folder}/pixels")
         if not table.has_batch(batch):
-            table.append(labelled_pixels(arrivals, features), batch)
+            masks = pixel_masks(arrivals, shapes)
+            table.append(valid_masked_pixels(arrivals, masks, LABELLED_COLUMNS), batch)
 
     return start_batches(tiles, folder, label, every)
 
@@ -69,7 +73,7 @@ def read_clear_mosaic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _mosaic_table(spark: SparkSession, folder: str) -> BatchTable:
-    return BatchTable(spark, f"{folder}/mosaic", drop_outdated)
+    return BatchTable(spark, f"{folder}/mosaic", drop_outdated, partition_by="cell_name")
 
 
 def start_zone_soy_counts(
@@ -79,17 +83,19 @@ def start_zone_soy_counts(
 
     A ledger records the deliveries that have counted and what each added to each zone. A newer
     delivery books its own counts and the reverse of those it replaces, so no old tile is ever read
-    or scored again.
+    or scored again. Of the ledger, a batch reads only the entries of its own cells.
     """
+    shapes = index_shapes(zones.select("zone_id", "geometry"))
 
     def book(arrivals: DataFrame, batch: int) -> None:
-        ledger = BatchTable(arrivals.sparkSession, f"{folder}/ledger", _open_entries)
+        ledger = BatchTable(arrivals.sparkSession, f"{folder}/ledger", _open_entries, "cell_name")
         if ledger.has_batch(batch):
             return
-        booked = None if ledger.last_batch is None else ledger.read_unmerged()
         # Spark would read all columns of the micro-batch again for each look at its keys.
         with cached(arrivals):
-            entries = checkpointed(_ledger_entries(arrivals, booked, zones, forest))
+            is_first = ledger.last_batch is None
+            booked = None if is_first else ledger.read_unmerged(ledger.partitions_of(arrivals))
+            entries = checkpointed(_ledger_entries(arrivals, booked, shapes, forest))
         # The ledger commits last: until it has, a repeated batch works out the same entries.
         _counts_table(arrivals.sparkSession, folder).append(_zone_totals(entries), batch)
         ledger.append(entries, batch)
@@ -120,13 +126,12 @@ def _open_entries(entries: DataFrame) -> DataFrame:
 
 
 def _ledger_entries(
-    arrivals: DataFrame, booked: DataFrame | None, zones: DataFrame, forest: Forest
+    arrivals: DataFrame, booked: DataFrame | None, zones: ShapeIndex, forest: Forest
 ) -> DataFrame:
     """What a batch adds to the ledger. An entry without a zone counts the delivery itself, as 1."""
     delivery = [*DELIVERY_KEY, *DELIVERY_ORDER]
     winners = current_tiles(arrivals) if booked is None else newer_deliveries(arrivals, booked)
-    shapes = zones.select("zone_id", "geometry")
-    by_zone = soy_counts(winners, shapes, forest, [*delivery, "zone_id"])
+    by_zone = soy_counts(winners, pixel_masks(winners, zones), forest, [*delivery, "zone_id"])
     added = by_zone.unionByName(
         winners.selectExpr(*delivery, "bigint(NULL) AS zone_id", "1L AS n_clear", "0L AS n_soy")
     )

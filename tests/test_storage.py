@@ -8,6 +8,8 @@ import pytest
 from cropweave import session
 from cropweave.operators.materialize import BROADCAST_SETTING, collect_small, join_side
 from cropweave.sources import files
+from cropweave.sources.batch_table import BatchTable
+from tests.support.tables import write_folder
 
 
 def stand_in_session(master, settings):
@@ -51,6 +53,17 @@ def test_files_are_written_listed_and_read_at_any_depth(spark, tmp_path):
         files.write_files(table, f"{tmp_path}/tree")
 
 
+def test_files_are_listed_in_tasks_and_shared_out_by_size(spark, tmp_path, monkeypatch, capsys):
+    contents = {f"{i}.txt": "ten bytes." for i in range(300)} | {".0.txt.crc": "checksum"}
+    listed = files.list_files(spark, write_folder(tmp_path, contents))
+    listed.explain()
+    assert "LocalTableScan" not in capsys.readouterr().out and listed.count() == 300
+    monkeypatch.setattr(files, "BYTES_PER_TASK", 20)
+    assert files.share_out(listed).rdd.getNumPartitions() >= 150
+    with pytest.raises(FileNotFoundError):
+        files.list_files(spark, f"{tmp_path}/absent")
+
+
 @pytest.mark.parametrize("path", ["/etc/x", "../x", "a/../../x"])
 def test_a_path_from_the_data_cannot_leave_its_folder(path):
     with pytest.raises(ValueError, match="within the folder"):
@@ -62,3 +75,16 @@ def test_a_failed_write_leaves_nothing_behind(tmp_path):
         stream.write(b"half")
         raise ConnectionError
     assert not list(tmp_path.iterdir())
+
+
+def test_only_a_partitions_recent_batches_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cropweave.sources.batch_table.MAX_UNMERGED_BATCHES", 1)
+
+    def add_up(rows):
+        return rows.groupBy("key").sum("n").toDF("key", "n")
+
+    table = BatchTable(spark, str(tmp_path), add_up, partition_by="key")
+    for key in "abbbbbbb":
+        table.append(spark.sql(f"SELECT '{key}' AS key, 1L AS n"))
+    assert sorted(table.read_unmerged().collect()) == [("a", 1), ("b", 1), ("b", 2), ("b", 4)]
+    assert sorted(table.read().collect()) == [("a", 1), ("b", 7)] and table.last_batch == 7

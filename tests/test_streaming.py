@@ -58,6 +58,7 @@ def test_a_restarted_stream_ends_up_like_sql(
         if lot == 1:
             forget_that_batch_finished(folder, lot)
     assert_matches_sql(result, awkward_dir, expected)
+    assert not list(folder.glob("checkpoint/state/**/*.delta")), "state belongs in RocksDB"
 
 
 def test_a_table_in_a_single_file_can_be_followed_too(spark, data_dir):

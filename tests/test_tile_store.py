@@ -1,5 +1,6 @@
 """The stored table of current tiles."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from cropweave.jobs.tile_store import TileStore
 from cropweave.sources.tables import read_table
 from tests.support import plain
-from tests.support.tables import assert_same_rows, read_rows
+from tests.support.tables import assert_same_rows, frame, read_rows, tile
 
 
 def test_batches_may_come_in_any_order_twice_or_not_to_an_end(spark, awkward_dir, tmp_path):
@@ -25,6 +26,19 @@ def test_batches_may_come_in_any_order_twice_or_not_to_an_end(spark, awkward_dir
     assert_same_rows(store.read(), plain.current([row for row in rows if row["tile_id"] >= 1000]))
 
     store.upsert(early)
-    assert_same_rows(store.read(), plain.current(rows))
-    store.compact()
     assert_same_rows(TileStore(spark, str(tmp_path)).read(), plain.current(rows))
+
+
+def test_a_batch_for_one_cell_touches_no_other(spark, tmp_path, capsys):
+    store = TileStore(spark, str(tmp_path))
+    store.upsert(frame(spark, "raster_tiles", [tile(1, cell_name="far"), tile(2), tile(3, col=1)]))
+    (far,) = (p for p in tmp_path.rglob("*.parquet") if "far" in pq.read_table(p)[1].to_pylist())
+    content = far.read_bytes()
+    # Deliberately corrupted, so that any read of the other cell fails.
+    far.write_bytes(bytes(len(content)))
+    store.upsert(frame(spark, "raster_tiles", [tile(4, hour=1)]))
+    far.write_bytes(content)
+
+    assert sorted(row.tile_id for row in store.read().collect()) == [1, 3, 4]
+    store.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
