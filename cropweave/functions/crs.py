@@ -6,6 +6,7 @@ other. Further systems are in :mod:`cropweave.functions.projections`.
 
 from cropweave.functions.common import double, struct
 from cropweave.functions.pixels import PIXEL_HEIGHT, PIXEL_WIDTH
+from cropweave.schema import EXTENT
 
 LON_LAT = "EPSG:4326"
 WEB_MERCATOR = "EPSG:3857"
@@ -83,20 +84,25 @@ def lon_lat_bounds() -> dict[str, str]:
     }
 
 
-def mercator_bounds() -> dict[str, str]:
-    """A tile's outer edges in web mercator, by column name; null where it leaves that map."""
-    on_map = f"{is_lon_lat()} AND greatest(abs(ymin), abs(ymax)) <= {MAX_LATITUDE}"
-    conversions = {"xmin": mercator_x, "ymin": mercator_y, "xmax": mercator_x, "ymax": mercator_y}
+def mercator_bounds(degrees: dict[str, str] | None = None) -> dict[str, str]:
+    """A tile's outer edges in web mercator, by column name; null where it leaves that map.
+
+    ``degrees`` replaces :func:`lon_lat_bounds` for tiles that are not placed.
+    """
+    west, south, east, north = (degrees or lon_lat_bounds()).values()
+    on_map = f"greatest(abs({south}), abs({north})) <= {MAX_LATITUDE}"
+    converted = mercator_x(west), mercator_y(south), mercator_x(east), mercator_y(north)
     return {
-        f"merc_{edge}": f"if({is_web_mercator()}, {edge}, if({on_map}, {convert(edge)}, NULL))"
-        for edge, convert in conversions.items()
+        f"merc_{edge}": f"if({is_web_mercator()}, {edge}, if({on_map}, {metres}, NULL))"
+        for edge, metres in zip(EXTENT, converted, strict=True)
     }
 
 
 def pixel_hectares(row: str = "row_index") -> str:
-    """The area on the sphere of one pixel in the given row of a placed tile."""
+    """The area of a pixel in the given row: on the sphere if placed, else on a grid in metres."""
     width = f"radians({longitude(PIXEL_WIDTH)})"
     north = latitude(f"(ymax - {row} * {PIXEL_HEIGHT})")
     south = latitude(f"(ymax - ({row} + 1) * {PIXEL_HEIGHT})")
     height = f"(sin(radians({north})) - sin(radians({south})))"
-    return f"({RADIUS} * {RADIUS} * {width} * {height} / 10000)"
+    on_sphere = f"{RADIUS} * {RADIUS} * {width} * {height}"
+    return f"(if({is_placed()}, {on_sphere}, {PIXEL_WIDTH} * {PIXEL_HEIGHT}) / 10000)"

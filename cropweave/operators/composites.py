@@ -1,5 +1,7 @@
 """Combining several images of the same ground: mosaics, medians and changes over time."""
 
+from collections.abc import Mapping, Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +10,17 @@ from cropweave.functions import arrays, crs
 from cropweave.functions.batches import MISSING, Fields, TileBatch
 from cropweave.operators.deliveries import DELIVERY_ORDER
 from cropweave.operators.fragments import BLOCK, Placement, Stack, Stacking
-from cropweave.schema import BANDS, CLASSES, EXTENT, REFLECTANCES, SCENE, WINDOW, typed
+from cropweave.schema import BANDS, CLASSES, EXTENT, PIXEL_INDEX, REFLECTANCES, SCENE, WINDOW, typed
 
 _PIXELS = ("n_cols", "n_rows", "nodata", *BANDS)
 _PLACE = "cell_name string, tile_col int, tile_row int, row_index int, column_index int"
 
 # The later interval lies on top, and within an interval the later delivery.
 _LATEST_VIEW = Stacking(WINDOW, ("interval_no", *DELIVERY_ORDER), REFLECTANCES, opaque=True)
+_SEASON = Stacking(WINDOW, ("interval_no",), REFLECTANCES, opaque=False)
+
+_METRICS = {"{band}_min": 0, "{band}_median": 0.5, "{band}_max": 1}
+SEASON_METRICS = tuple(name.format(band=band) for band in REFLECTANCES for name in _METRICS)
 
 
 def mosaic(tiles: DataFrame, pixels_per_degree: int = 4096, block_size: int = 32) -> DataFrame:
@@ -53,24 +59,83 @@ def mosaic(tiles: DataFrame, pixels_per_degree: int = 4096, block_size: int = 32
 
 def median_composite(tiles: DataFrame) -> DataFrame:
     """Each place's median reflectances over its clear views. Expects current tiles."""
-    season = Stacking(WINDOW, ("interval_no",), REFLECTANCES, opaque=False)
+    return _season_quantiles(tiles, {"{band}": 0.5})
+
+
+def season_metrics(tiles: DataFrame) -> DataFrame:
+    """Each place's ``SEASON_METRICS`` over its clear views. Expects current tiles."""
+    return _season_quantiles(tiles, _METRICS)
 
-    def medians(stack: Stack) -> Fields:
+
+def _season_quantiles(tiles: DataFrame, shares: Mapping[str, float]) -> DataFrame:
+    """``n_clear``, and each reflectance's quantiles at the shares, named by their patterns."""
+
+    def quantiles(stack: Stack) -> Fields:
         _, pixels, n_clear = np.unique(stack.place, return_index=True, return_counts=True)
         first = arrays.offsets(n_clear)[:-1]
-        middle = np.stack([first + (n_clear - 1) // 2, first + n_clear // 2])
         fields = {
             **stack.columns(WINDOW, stack.fragment[pixels]),
             **stack.grid_index(pixels),
             "n_clear": n_clear.astype(np.int32),
         }
         for band in REFLECTANCES:
-            by_place_and_value = np.sort(stack.place * 2**16 + stack.values(band))
-            fields[band] = (by_place_and_value[middle] % 2**16).mean(axis=0)
+            by_place_and_value = np.sort(stack.place * 2**16 + stack.values(band)) % 2**16
+            for name, share in shares.items():
+                at = first + share * (n_clear - 1)
+                around = np.int64([np.floor(at), np.ceil(at)])
+                fields[name.format(band=band)] = by_place_and_value[around].mean(axis=0)
         return fields
 
-    views = season.cut(tiles.select(*WINDOW, "interval_no", *_PIXELS), _clear_in_place)
-    return season.reduce(views, medians, f"{_PLACE}, n_clear int, {typed(REFLECTANCES, 'double')}")
+    names = [name.format(band=band) for band in REFLECTANCES for name in shares]
+    returns = f"{_PLACE}, n_clear int, {typed(names, 'double')}"
+    return _SEASON.reduce(_season_views(tiles), quantiles, returns)
+
+
+def fill_gaps(tiles: DataFrame, intervals: Sequence[int]) -> DataFrame:
+    """Each place's reflectances in all the intervals from its first clear view to its last.
+
+    Where it has no clear view, they are ``filled`` in on the straight line between the nearest
+    views before and after. Expects current tiles.
+    """
+    calendar = np.unique(np.int64(intervals))
+
+    def pair_views(stack: Stack) -> Fields:
+        when = stack.rows["interval_no"].to_numpy()[stack.fragment]
+        views = np.lexsort((when, stack.place))
+        is_last = np.diff(stack.place[views], append=-1) != 0
+        following = np.where(is_last, views, np.roll(views, -1))
+        return {
+            **stack.columns(WINDOW, stack.fragment[views]),
+            **stack.grid_index(views),
+            "seen": when[views],
+            "next_seen": when[following] + is_last,
+            "first": np.searchsorted(calendar, when[views]),
+            "stop": np.searchsorted(calendar, when[following] + is_last),
+            **{band: stack.values(band)[views] for band in REFLECTANCES},
+            **{f"next_{band}": stack.values(band)[following] for band in REFLECTANCES},
+        }
+
+    returns = f"""{_PLACE}, {typed(["seen", "next_seen", "first", "stop"], "bigint")},
+        {typed([*REFLECTANCES, *(f"next_{band}" for band in REFLECTANCES)], "int")}"""
+    numbers = f"CAST(array({', '.join(map(str, calendar))}) AS array<bigint>)"
+    progress = "double(interval_no - seen) / (next_seen - seen)"
+    return (
+        _SEASON.reduce(_season_views(tiles), pair_views, returns)
+        .where("first < stop")
+        .selectExpr("*", "explode(sequence(int(first), int(stop) - 1)) AS position")
+        .selectExpr("*", f"{numbers}[position] AS interval_no")
+        .selectExpr(
+            *WINDOW,
+            *PIXEL_INDEX,
+            "interval_no",
+            "interval_no != seen AS filled",
+            *(f"{band} + (next_{band} - {band}) * {progress} AS {band}" for band in REFLECTANCES),
+        )
+    )
+
+
+def _season_views(tiles: DataFrame) -> DataFrame:
+    return _SEASON.cut(tiles.select(*WINDOW, "interval_no", *_PIXELS), _clear_in_place)
 
 
 def class_changes(tiles: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cropweave.ml.forest import Forest
-from cropweave.operators.labelling import labelled_pixels
+from cropweave.operators.labelling import classified_shapes, labelled_pixels
 from cropweave.sources.tables import read_table
 
 
@@ -20,3 +20,15 @@ def read_labelled_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_forest(spark: SparkSession, data_dir: str) -> Forest:
     """The saved crop classifier."""
     return Forest.from_table(read_table(spark, data_dir, "forest_nodes"))
+
+
+def read_all_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's tiles and the regional ones, with the columns that both have."""
+    regional = read_table(spark, data_dir, "regional_tiles")
+    return regional.union(read_table(spark, data_dir, "raster_tiles").select(*regional.columns))
+
+
+def read_all_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and the regional features that have a class, with that as their ``label``."""
+    regional = read_table(spark, data_dir, "regional_labels")
+    return classified_shapes(regional.union(read_table(spark, data_dir, "field_labels")))

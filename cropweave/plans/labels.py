@@ -8,10 +8,15 @@ from cropweave.functions.sampling import random_split
 from cropweave.operators import labelling, overlay
 from cropweave.operators.labelling import LABELLED_KEY
 from cropweave.operators.manifest import for_each_interval, interval_numbers
-from cropweave.operators.reprojection import projected_masks
+from cropweave.operators.reprojection import lay_shapes
 from cropweave.operators.statistics import per_band
 from cropweave.operators.tiles import read_bands
-from cropweave.plans.inputs import read_labelled_pixels, read_tiles_and_features
+from cropweave.plans.inputs import (
+    read_all_shapes,
+    read_all_tiles,
+    read_labelled_pixels,
+    read_tiles_and_features,
+)
 from cropweave.schema import BANDS
 from cropweave.session import new_work_folder
 from cropweave.sources.tables import read_table, write_table
@@ -61,15 +66,15 @@ def utm_label_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     tiles, features = read_tiles_and_features(spark, data_dir)
     in_utm = tiles.where(projections.is_utm())
     shapes = labelling.training_shapes(features)
-    masks = projected_masks(in_utm, shapes, max_meridian_distance=UTM_REACH)
+    masks = lay_shapes(in_utm, shapes, max_meridian_distance=UTM_REACH).masks()
     inside = labelling.valid_masked_pixels(in_utm, masks, ["tile_id", "feature_id", "label"])
     return inside.select(*LABELLED_KEY, "label")
 
 
 def any_crs_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled pixels of all tiles with a supported EPSG code or PROJ string, on any datum."""
-    tiles, features = read_tiles_and_features(spark, data_dir)
-    masks = projected_masks(tiles, labelling.training_shapes(features))
+    """The pixels inside features of any class, for all imagery in any system and on any datum."""
+    tiles = read_all_tiles(spark, data_dir)
+    masks = lay_shapes(tiles, read_all_shapes(spark, data_dir)).masks()
     inside = labelling.valid_masked_pixels(tiles, masks, ["tile_id", "feature_id", "label", "crs"])
     return inside.select(*LABELLED_KEY, "label", "crs")
 

@@ -10,7 +10,7 @@ from cropweave.functions.projections import project
 from cropweave.functions.systems import SYSTEM_TYPE, UnknownSystem, resolve_system
 from cropweave.plans import imagery, labels
 from cropweave.plans.inputs import read_labelled_pixels
-from cropweave.sources.tables import small_table
+from cropweave.sources.tables import read_table, small_table
 from tests.support import plain
 from tests.support.tables import (
     assert_same_rows,
@@ -135,7 +135,9 @@ def test_utm_tiles_are_labelled_in_their_own_zone(spark, awkward_dir):
 
 
 def test_placed_and_utm_tiles_get_the_labels_that_their_own_queries_give(spark, sample_dir):
-    found = labels.any_crs_label_join(spark, sample_dir).drop("crs")
+    found = labels.any_crs_label_join(spark, sample_dir).drop("crs").where("label IN (0, 1)")
+    for table, key in (("raster_tiles", "tile_id"), ("field_labels", "feature_id")):
+        found = found.join(read_table(spark, sample_dir, table), key, "semi").select(*found.columns)
     placed = read_labelled_pixels(spark, sample_dir).select(*found.columns)
     assert_same_rows(found, placed.union(labels.utm_label_pixels(spark, sample_dir)))
 
@@ -154,3 +156,60 @@ def test_a_small_field_labels_the_pixel_under_it_in_every_system(spark, tmp_path
     report = rows_of(imagery.crs_support_report(spark, data_dir))
     assert {row["crs"] for row in report if row["problem"]} == {"EPSG:1", None}
     assert sum(row["n_tiles"] for row in report if row["method"]) == len(EXAMPLES)
+
+
+def spot_tile(tile_id, crs, place):
+    """A tile of a few millimetres at a place in its system."""
+    return tile(tile_id, crs=crs, origin=tuple(map(float, place)), step=1e-3)
+
+
+def test_tiles_in_every_system_are_found_on_the_map(spark, tmp_path):
+    far = [
+        *(("EPSG:25833", place) for place in ((31, 70), (75, 10), (-20, -84))),
+        *(("EPSG:3031", place) for place in ((179, -85), (-100, -60))),
+        ("EPSG:29192", (-53.6, -24.9)),
+        ("EPSG:3577", (181, -17)),
+        ("+proj=lcc +lat_1=33 +lat_2=45 +lon_0=-96 +x_0=5e5 +units=us-ft +type=crs", (-150, 61)),
+    ]
+    cases = EXAMPLES + [(*case, place) for case, place in zip(far, projected(spark, far))]
+    tiles = [spot_tile(i, crs, place) for i, (crs, _, place) in enumerate(cases)]
+    lost = [tile(-1, crs=""), tile(-2, crs=None), spot_tile(-3, "EPSG:3035", (1e9, 0))]
+    placed = [tile(100), tile(101, origin=(0, 88)), tile(102, crs="EPSG:3857", step=30)]
+    data_dir = write_tables(tmp_path, regional_tiles=tiles + lost, raster_tiles=placed)
+
+    found = {row.tile_id: row for row in imagery.any_crs_tile_bounds(spark, data_dir).collect()}
+    for i, (_, lon_lat, _) in enumerate(cases):
+        assert found[i][1:5] == pytest.approx(lon_lat * 2, abs=3e-6)
+        assert found[i][5:7] == pytest.approx(plain.to_web_mercator(*found[i][1:3]), abs=0.01)
+    assert {found[i][1:] for i in (-1, -2, -3)} == {(None,) * 8}
+    assert [found[i] for i in (100, 101, 102)] == imagery.tile_bounds(spark, data_dir).collect()
+
+
+def test_tiles_far_from_their_meridian_are_labelled_and_losses_are_reported(spark, tmp_path):
+    easts = [20, 26.5, 27.5, 30, 70]
+    places = projected(spark, [("EPSG:25833", (lon, 60)) for lon in easts])
+    tiles = [tile(i, crs="EPSG:25833", origin=place, step=30.0) for i, place in enumerate(places)]
+    fields = [feature(i, polygon(box(x - 0.1, 59.9, x + 0.1, 60.1))) for i, x in enumerate(easts)]
+    tiles.append(spot_tile(9, "EPSG:3035", (1e9, 0)))
+    fields.append(feature(77, polygon(box(-170, -80, 170, 80))))
+    data_dir = write_tables(tmp_path, raster_tiles=tiles, field_labels=fields)
+
+    counts = labels.any_crs_label_join(spark, data_dir).groupBy("tile_id", "feature_id").count()
+    assert sorted(counts.collect()) == [(i, i, 16) for i in range(5)]
+    report = imagery.crs_support_report(spark, data_dir)
+    assert sorted(report.select("crs", "problem").collect()) == [
+        ("EPSG:25833", '1 shapes cannot be projected, such as {"feature_id":77,"label":1}'),
+        ("EPSG:3035", "1 tile grids lie off its map"),
+    ]
+
+
+def test_every_site_may_have_a_system_of_its_own(spark, tmp_path, nothing_fits_broadcast):
+    sites = [(i % 90 * 4 - 179.9, i // 90 * 4 - 50) for i in range(2100)]
+    tiles = [
+        tile(i, crs=f"+proj=tmerc +lon_0={lon + 360 * (i % 2)} +lat_0={lat}", step=30.0)
+        for i, (lon, lat) in enumerate(sites)
+    ]
+    fields = [feature(i, polygon(box(x, y - 0.01, x + 0.01, y))) for i, (x, y) in enumerate(sites)]
+    data_dir = write_tables(tmp_path, regional_tiles=tiles, regional_labels=fields)
+    counts = labels.any_crs_label_join(spark, data_dir).groupBy("tile_id", "feature_id").count()
+    assert sorted(counts.collect()) == [(i, i, 16) for i in range(len(sites))]
