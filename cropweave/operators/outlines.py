@@ -1,143 +1,163 @@
 """Patches of pixels as simplified polygons with holes.
 
-Simplification drops the points along straight borders and turns staircases into slanted lines. It
-never moves a border across a pixel centre, so rasterising an outline gives back exactly its patch
-and rings never cross.
+An outline is made from its *corners*. Walking around a pixel with it on the left, a point counts 1
+where the walk sets off along a row and -1 where it arrives. Added up over any pixels, these weights
+cancel everywhere but at the corners of their common outline. A plain aggregation thus dissolves
+all tile borders, and a task receives no more than the points that it is about to draw.
+
+Simplification turns staircases into slanted lines. It never moves a border across a pixel centre,
+so rasterising an outline gives back exactly its patch and rings never cross.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cropweave.functions import arrays, crs, geometry, pixels, projections
-from cropweave.functions.common import struct
-from cropweave.operators.components import smallest_connected
-from cropweave.operators.materialize import join_side
-from cropweave.operators.patches import FIRST_PIXEL, patch_pieces
+from cropweave.functions import arrays, crs, geometry, pixels
+from cropweave.functions.common import computed_once, let, struct
+from cropweave.functions.projections import to_lon_lat
+from cropweave.operators.materialize import checkpointed, join_side
+from cropweave.operators.patches import BOTTOM, FIRST_PIXEL, TOP, patch_pieces
+from cropweave.operators.reprojection import systems_in_use
 from cropweave.schema import EXTENT, POLYGONS_TYPE, SCENE
 
-SHEET_SIZE = 1024
-_PIXELS_PER_STEP = 500_000
-
-# For each side of a pixel: the corner at which it starts and its direction, with the pixel on the
-# left. Columns grow to the right and rows downwards.
-_CORNERS = np.array([(0, 1), (1, 1), (1, 0), (0, 0)])
-_STEPS = np.array([(1, 0), (0, -1), (-1, 0), (0, 1)])
+# The pixels of a patch that share a coordinate system and a resolution form one part of it.
+_PART = ["patch", "lattice"]
+_CORNERS_PER_STEP = 500_000
 
 
-def patch_outlines(tiles: DataFrame, sheet_size: int = SHEET_SIZE) -> DataFrame:
-    """The soy patches of placed and UTM class tiles: first pixel, ``n_pixels`` and ``geometry``.
+def patch_outlines(tiles: DataFrame, definitions: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per soy patch of any size: its first pixel, name, ``n_pixels`` and ``geometry``.
 
-    The geometry is in lon/lat, with outer rings anticlockwise and holes clockwise. A patch of more
-    than ``sheet_size`` squared pixels is cut at tile borders into sheets of about that size, so no
-    task has to hold an outline of unbounded size. It is also cut where its tiles change their CRS
-    or resolution. Each part is a row, and the parts of one patch share the name in ``patch``.
+    The geometry is in lon/lat, with outer rings anticlockwise and holes clockwise. It is a
+    multipolygon where the patch's tiles change their system or do not adjoin on the ground. If
+    some of them cannot be located, ``problem`` says why; if none can, the geometry is null.
     """
-    locatable = tiles.where(f"{crs.is_placed()} OR {projections.is_utm()}")
-    parts = _parts(patch_pieces(locatable, keep=["crs", *EXTENT], whole_outline=True), sheet_size)
-    polygons = StructType.fromDDL(f"polygons {POLYGONS_TYPE}")
-    traced = parts.mapInArrow(_trace_parts, StructType([*parts.drop("pieces").schema, *polygons]))
-    in_degrees = geometry.map_polygons(
-        "polygons",
-        lambda p: projections.to_lon_lat(f"(xmin + {p}.x * step_x)", f"(ymax - {p}.y * step_y)"),
-    )
-    shape = struct(type="if(size(polygons) = 1, 'Polygon', 'MultiPolygon')", polygons=in_degrees)
-    return traced.selectExpr(*SCENE, *FIRST_PIXEL, "patch", "n_pixels", f"{shape} AS geometry")
-
-
-def _parts(pieces: DataFrame, sheet_size: int) -> DataFrame:
-    """One row per part, with its ``pieces`` placed on the pixel lattice of its first tile."""
     pieces = (
-        pieces.withColumn("crs", F.expr(crs.normalised()))
+        patch_pieces(tiles, keep=["crs", *EXTENT], whole_outline=True)
         .selectExpr("*", f"{pixels.PIXEL_WIDTH} AS step_x", f"{pixels.PIXEL_HEIGHT} AS step_y")
-        .selectExpr("*", "xxhash64(crs, float(step_x), float(step_y)) AS lattice")
+        .selectExpr("*", f"xxhash64({crs.normalised()}, float(step_x), float(step_y)) AS lattice")
     )
-    cut_patches = (
-        pieces.groupBy("patch")
-        .agg(
-            F.min(F.struct(*FIRST_PIXEL)).alias("origin"),
-            F.expr(f"sum(n_pixels) > {sheet_size**2} AS is_vast"),
-            F.expr("min(lattice) != max(lattice) AS is_mixed"),
-        )
-        .where("is_vast OR is_mixed")
+    first_pixel = F.struct(*FIRST_PIXEL).alias("first")
+    parts = pieces.groupBy(*SCENE, *_PART).agg(
+        F.min(F.struct(first_pixel, "crs", "xmin", "ymax", "step_x", "step_y")).alias("origin"),
+        F.expr("sum(n_pixels) AS n_pixels"),
+    )
+    parts = checkpointed(parts.select(*SCENE, *_PART, "n_pixels", "origin.*"))
+    returns = f"patch bigint, lattice bigint, polygons {POLYGONS_TYPE}"
+    traced = parts.join(_corners_by_part(pieces, parts).mapInArrow(_trace_parts, returns), _PART)
+
+    systems = systems_in_use(parts, definitions)
+
+    def on_ground(point: str) -> str:
+        place = struct(x=f"xmin + {point}.x * step_x", y=f"ymax - {point}.y * step_y")
+        return let("place", place, to_lon_lat("place", systems.methods))
+
+    is_lost = f"exists({geometry.vertices('drawn')}, point -> point IS NULL)"
+    in_degrees = geometry.map_polygons("polygons", on_ground)
+    drawn = let("drawn", in_degrees, f"if({is_lost}, NULL, drawn)")
+    located = systems.add_to(traced).selectExpr("*", computed_once(located=drawn))
+    gathered = "collect_list(struct(first, located)) FILTER (WHERE located IS NOT NULL)"
+    problem = "coalesce(problem, 'The tiles lie off the map of their coordinate system')"
+    patches = located.groupBy(*SCENE, "patch").agg(
+        F.expr("min(first) AS first"),
+        F.expr("sum(n_pixels) AS n_pixels"),
+        F.expr(f"flatten(sort_array({gathered}).located) AS polygons"),
+        F.expr(f"min({problem}) FILTER (WHERE located IS NULL) AS problem"),
     )
-    sheet = f"array(floor(xmin / step_x / {sheet_size}), floor(ymax / step_y / {sheet_size}))"
-    name = [*SCENE, *(f"coalesce(origin.{index}, first.{index})" for index in FIRST_PIXEL)]
-    on_lattice = struct(
-        left="bigint(rint((piece.xmin - first.xmin) / first.step_x))",
-        top="bigint(rint((first.ymax - piece.ymax) / first.step_y))",
-        n_cols="piece.n_cols",
-        sides="piece.sides",
+    name = ", ".join([*SCENE, *(f"first.{index}" for index in FIRST_PIXEL)])
+    kind = "CASE WHEN size(polygons) = 1 THEN 'Polygon' WHEN size(polygons) > 1 THEN 'MultiPolygon'"
+    shape = struct(type=f"{kind} END", polygons="polygons")
+    return patches.selectExpr(
+        *SCENE,
+        "first.*",
+        f"concat_ws('/', {name}) AS patch",
+        "n_pixels",
+        f"if(size(polygons) > 0, {shape}, NULL) AS geometry",
+        "problem",
     )
+
+
+def _corners_by_part(pieces: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each part's ``corners``, in pixels from the top left of its first tile."""
+    origins = join_side(parts.selectExpr(*_PART, "struct(xmin, ymax, step_x, step_y) AS origin"))
+    left = "bigint(rint((xmin - origin.xmin) / origin.step_x))"
+    top = "bigint(rint((origin.ymax - ymax) / origin.step_y))"
     return (
-        pieces.join(join_side(cut_patches), "patch", "left")
-        .groupBy(*SCENE, "patch", "origin", "lattice", F.expr(f"if(is_vast, {sheet}, NULL)"))
-        .agg(
-            F.min(F.struct(*FIRST_PIXEL, "crs", "xmin", "ymax", "step_x", "step_y")).alias("first"),
-            F.expr("sum(n_pixels) AS n_pixels"),
-            F.expr("collect_list(struct(xmin, ymax, n_cols, sides)) AS pieces"),
-        )
+        pieces.join(origins, _PART)
+        .selectExpr("*", "explode(sides) AS code")
+        .where(f"code % 4 IN ({BOTTOM}, {TOP})")
         .selectExpr(
-            *SCENE,
-            "first.*",
-            f"concat_ws('/', {', '.join(name)}) AS patch",
-            "n_pixels",
-            f"transform(pieces, piece -> {on_lattice}) AS pieces",
+            *_PART,
+            f"{left} + code DIV 4 % n_cols AS x",
+            f"{top} + code DIV 4 DIV n_cols + int(code % 4 = {BOTTOM}) AS y",
+            f"if(code % 4 = {BOTTOM}, 1, -1) AS weight",
         )
+        .selectExpr(*_PART, "y", "stack(2, x, weight, x + 1, -weight) AS (x, weight)")
+        .groupBy(*_PART, "y", "x")
+        .agg(F.expr("sum(weight) AS weight"))
+        .where("weight != 0")
+        .groupBy(*_PART)
+        .agg(F.expr("sort_array(collect_list(struct(y, x, weight))) AS corners"))
     )
 
 
 def _trace_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for parts in arrays.slices(batch, batch["n_pixels"].to_numpy(), _PIXELS_PER_STEP):
-            yield parts.drop_columns("pieces").append_column("polygons", _trace(parts["pieces"]))
+        for parts in arrays.slices(batch, arrays.lengths(batch["corners"]), _CORNERS_PER_STEP):
+            yield parts.drop_columns("corners").append_column("polygons", _trace(parts["corners"]))
 
 
 def _trace(parts: pa.ListArray) -> pa.Array:
-    """The polygons, in pixel units, around each list of pieces."""
-    pieces = parts.flatten()
-    part_of_piece = np.repeat(np.arange(len(parts)), parts.value_lengths())
-    piece = np.repeat(np.arange(len(pieces)), pieces.field("sides").value_lengths())
-    left, top, width = (pieces.field(name).to_numpy()[piece] for name in ("left", "top", "n_cols"))
-    pixel, side = np.divmod(pieces.field("sides").flatten().to_numpy(), 4)
-    start = np.stack([left + pixel % width, top + pixel // width], 1) + _CORNERS[side]
-
-    # Where two pieces touch, their sides cancel and the pieces belong to one polygon.
-    place = np.column_stack([2 * start + _STEPS[side], part_of_piece[piece]])
-    order = np.lexsort((side, *place.T))
-    one, other = order[:-1], order[1:]
-    opposed = (place[one] == place[other]).all(1) & (side[one] != side[other])
-    one, other = one[opposed], other[opposed]
-    polygon = smallest_connected(len(pieces), piece[one], piece[other])[piece]
-    kept = order[np.isin(order, np.concatenate([one, other]), invert=True)]
-    start, side, polygon = start[kept], side[kept], polygon[kept]
-
-    order, ring = _rings(start, side, polygon)
-    points, ring_of_point = _simplify(start[order].astype(float), ring)
-    polygon_of_ring = polygon[order][np.flatnonzero(np.diff(ring, prepend=-1))]
-    return _nest(points, ring_of_point, polygon_of_ring, part_of_piece)
-
-
-def _rings(start: np.ndarray, side: np.ndarray, polygon: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The sides in walking order, and the ring number of each.
-
-    Where a polygon touches itself at a corner the walk turns right, which keeps every ring simple.
-    """
-    arriving = np.lexsort(((side + 3) % 4, *(start + _STEPS[side]).T, polygon))
-    leaving = np.lexsort((side, *start.T, polygon))
-    following = leaving[np.argsort(arriving)].tolist()
+    """The polygons, in pixel units, that each sorted list of corners describes."""
+    *place, weight = (column.to_numpy() for column in parts.flatten().flatten())
+    columns = (arrays.owners(arrays.lengths(parts)), *place, np.sign(weight))
+    part, y, x, sign = (np.repeat(column, np.abs(weight)) for column in columns)
+    # The corners of a row pair up in turn, and so do those of a column. Where pixels touch only at
+    # a point, that point is two corners, ordered so that the walk turns right and stays simple.
+    by_column = np.lexsort((sign * arrays.positions_within(np.abs(weight)), y, x, part))
+    following = np.empty(len(x), np.int64)
+    following[sign > 0] = np.flatnonzero(sign < 0)
+    following[by_column[sign[by_column] < 0]] = by_column[sign[by_column] > 0]
+
+    order, ring = _rings(following.tolist())
+    points = np.column_stack((x, y))[order].astype(float)
+    part_of_ring = part[order][arrays.group_starts(ring)]
+    return _nest(*_simplify(points, ring), _outer_rings(points, ring, part_of_ring), part_of_ring)
+
+
+def _rings(following: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The corners in walking order, and the ring number of each."""
     order, ends = [], [0]
-    for edge in range(len(following)):
-        while following[edge] >= 0:
-            order.append(edge)
-            following[edge], edge = -1, following[edge]
+    for corner in range(len(following)):
+        while following[corner] >= 0:
+            order.append(corner)
+            following[corner], corner = -1, following[corner]
         if len(order) > ends[-1]:
             ends.append(len(order))
-    return np.array(order), np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+    return np.array(order), arrays.owners(np.diff(ends))
+
+
+def _outer_rings(points: np.ndarray, ring: np.ndarray, part_of_ring: np.ndarray) -> np.ndarray:
+    """For each hole the smallest outer ring around it, and for each outer ring itself."""
+    x, y = points.T
+    after, bounds = _around(ring)[1], arrays.offsets(np.bincount(ring))
+    area = np.bincount(ring, weights=x[after] * y - x * y[after])
+    # A part's first ring is an outer one, and nearly always the only one.
+    first = np.searchsorted(part_of_ring, part_of_ring)
+    outer = np.where(area > 0, np.arange(len(area)), first)
+    is_divided = np.isin(part_of_ring, part_of_ring[outer != first])
+    for candidate in sorted(np.flatnonzero(is_divided & (area > 0)), key=lambda r: -area[r]):
+        edges = np.arange(bounds[candidate], bounds[candidate + 1])
+        for hole in range(first[candidate], np.searchsorted(first, first[candidate], "right")):
+            hole_x, hole_y = points[bounds[hole]] + 0.5
+            crosses = (x[edges] > hole_x) & ((y[edges] < hole_y) != (y[after[edges]] < hole_y))
+            if area[hole] < 0 and np.count_nonzero(crosses) % 2:
+                outer[hole] = candidate
+    return outer
 
 
 def _around(ring: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,40 +174,33 @@ def _turns(points: np.ndarray, ring: np.ndarray) -> np.ndarray:
     return np.sign(in_x * out_y - in_y * out_x)
 
 
-def _corners(points: np.ndarray, ring: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    bends = _turns(points, ring) != 0
-    return points[bends], ring[bends]
-
-
 def _simplify(points: np.ndarray, ring: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keep corners only, and replace the two corners of each one-pixel step by its middle.
+    """Replace the two corners of each one-pixel step by its middle, and drop what is then straight.
 
     A stretch between two steps keeps its middle too, which is on the line if both go the same way.
     """
-    points, ring = _corners(points, ring)
     before, after = _around(ring)
     turn = _turns(points, ring)
     is_step = (np.abs(points[after] - points).sum(1) == 1) & (turn != turn[after])
     takes_middle = is_step | (is_step[before] & is_step[after])
     moved = np.where(takes_middle[:, None], (points + points[after]) / 2, points)
-    kept = takes_middle | ~is_step[before]
-    return _corners(moved[kept], ring[kept])
+    kept = np.flatnonzero(takes_middle | ~is_step[before])
+    bends = kept[_turns(moved[kept], ring[kept]) != 0]
+    return moved[bends], ring[bends]
 
 
 def _nest(
-    points: np.ndarray, ring: np.ndarray, polygon_of_ring: np.ndarray, part_of_polygon: np.ndarray
+    points: np.ndarray, ring: np.ndarray, outer: np.ndarray, part_of_ring: np.ndarray
 ) -> pa.Array:
-    """Close the rings and group them by polygon, outer ring first, and the polygons by part."""
-    x, y = points.T
-    after, n_points = _around(ring)[1], np.bincount(ring)
-    area = np.bincount(ring, weights=x[after] * y - x * y[after])
-    order = np.lexsort((-area, polygon_of_ring))
+    """Close the rings and group them by their outer ring, that first, and the polygons by part."""
+    n_points = np.bincount(ring)
+    order = np.lexsort((outer != np.arange(len(outer)), outer))
     first, count = arrays.offsets(n_points)[order], n_points[order]
     step = arrays.positions_within(count + 1) % np.repeat(count, count + 1)
-    walk = np.repeat(first, count + 1) + step
+    x, y = points[np.repeat(first, count + 1) + step].T
 
-    nested = pa.StructArray.from_arrays([x[walk], y[walk]], names=["x", "y"])
-    polygons, n_rings = np.unique(polygon_of_ring, return_counts=True)
-    for sizes in (count + 1, n_rings, np.bincount(part_of_polygon[polygons])):
+    nested = pa.StructArray.from_arrays([x, y], names=["x", "y"])
+    polygons, n_rings = np.unique(outer, return_counts=True)
+    for sizes in (count + 1, n_rings, np.bincount(part_of_ring[polygons])):
         nested = pa.ListArray.from_arrays(pa.array(arrays.offsets(sizes), pa.int32()), nested)
     return nested

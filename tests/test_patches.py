@@ -2,10 +2,8 @@
 
 import json
 import random
-from collections import defaultdict
 
 import numpy as np
-import pytest
 
 from cropweave.operators import components
 from cropweave.operators.outlines import patch_outlines
@@ -56,11 +54,11 @@ def test_soy_patches(spark, data_dir):
     assert_same_rows(crop_maps.soy_patches(spark, data_dir), expected)
 
 
-def class_map_tiles(spark, classes):
-    """A square map as class tiles of six by six pixels."""
-    parts = classes.reshape(len(classes) // 6, 6, -1, 6).swapaxes(1, 2)
+def class_map_tiles(spark, classes, size=6):
+    """A map as square class tiles."""
+    parts = classes.reshape(len(classes) // size, size, -1, size).swapaxes(1, 2)
     tiles = [
-        tile(10 * row + col, col, row, size=(6, 6), blue=parts[row, col].ravel().tolist())
+        tile(10 * row + col, col, row, size=(size, size), blue=parts[row, col].ravel().tolist())
         for row, col in np.ndindex(parts.shape[:2])
     ]
     return frame(spark, "raster_tiles", tiles).withColumnRenamed("blue", "prediction")
@@ -70,24 +68,23 @@ def twice_the_area(ring):
     return sum(a["x"] * b["y"] - b["x"] * a["y"] for a, b in zip(ring, ring[1:]))
 
 
-@pytest.mark.parametrize("sheet_size", [1024, 12])
-def test_outlines_hold_exactly_the_pixels_of_their_patch(spark, sheet_size):
+def test_outlines_hold_exactly_the_pixels_of_their_patch(spark):
     classes = (np.random.default_rng(5).random((30, 30)) < 0.62).astype(int)
-    patches, n_holes = defaultdict(list), 0
-    for outline in rows_of(patch_outlines(class_map_tiles(spark, classes), sheet_size)):
+    patches, n_holes = [], 0
+    for outline in rows_of(patch_outlines(class_map_tiles(spark, classes))):
         assert plain.is_usable(outline["geometry"])
         edges = plain.edges_of(outline["geometry"])
         centres = ((PIXEL * (x + 0.5), -PIXEL * (y + 0.5)) for y, x in np.ndindex(classes.shape))
         inside = np.reshape([plain.is_inside(edges, *centre) for centre in centres], classes.shape)
         assert inside.sum() == outline["n_pixels"]
-        patches[outline["patch"]] += zip(*np.nonzero(inside))
-        for outer, *holes in outline["geometry"]["polygons"]:
-            assert twice_the_area(outer) > 0 and all(twice_the_area(hole) < 0 for hole in holes)
-            n_holes += len(holes)
+        patches.append(zip(*np.nonzero(inside)))
+        ((outer, *holes),) = outline["geometry"]["polygons"]
+        assert twice_the_area(outer) > 0 and all(twice_the_area(hole) < 0 for hole in holes)
+        n_holes += len(holes)
     soy = set(zip(*np.nonzero(classes)))
     links = [((y, x), other) for y, x in soy for other in {(y + 1, x), (y, x + 1)} & soy]
     expected = plain.linked_groups(soy, links)
-    assert sorted(map(sorted, patches.values())) == sorted(map(sorted, expected))
+    assert sorted(map(sorted, patches)) == sorted(map(sorted, expected))
     assert n_holes
 
 
@@ -97,8 +94,33 @@ def test_a_staircase_becomes_one_line(spark):
     assert len(ring) <= 6
 
 
+def test_a_vast_patch_is_one_feature_without_false_borders(spark):
+    (outline,) = rows_of(patch_outlines(class_map_tiles(spark, np.ones((1024, 1280), int), 256)))
+    ((ring,),) = outline["geometry"]["polygons"]
+    assert (outline["n_pixels"], len(ring)) == (1280 * 1024, 5)
+
+
+def test_a_patch_whose_tiles_lie_apart_or_nowhere_is_still_one_feature(spark):
+    classes = np.ones((6, 18), int)
+    classes[2, 2] = classes[2, 8] = classes[4, 10] = 0
+    tiles = class_map_tiles(spark, classes).selectExpr(
+        "* EXCEPT (xmin, xmax, crs)",
+        "xmin + tile_col AS xmin",
+        "xmax + tile_col AS xmax",
+        "if(tile_col < 2, crs, NULL) AS crs",
+    )
+    (outline,) = rows_of(patch_outlines(tiles))
+    assert (outline["n_pixels"], outline["problem"]) == (105, "No coordinate system is given")
+    polygons = outline["geometry"]["polygons"]
+    assert [[int(ring[0]["x"]) for ring in rings] for rings in polygons] == [[0, 0], [1, 1, 1]]
+
+
 def test_soy_outlines_are_written_as_masks(spark, sample_dir, tmp_path):
     outlines = rows_of(crop_maps.soy_patch_outlines(spark, sample_dir, f"{tmp_path}/out"))
+    summary = crop_maps.soy_patches(spark, sample_dir).drop("n_tiles")
+    assert_same_rows([{name: row[name] for name in summary.columns} for row in outlines], summary)
+    assert all(row["geometry"] or row["problem"] for row in outlines)
+    outlines = [row for row in outlines if row["geometry"]]
     written = {path.name: path.read_text() for path in (tmp_path / "out").iterdir()}
     features = list(plain.mask_features(written))
     assert {feature["class_code"] for feature in features} == {1}
