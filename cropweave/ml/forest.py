@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropweave.functions import pixels
+from cropweave.functions import arrays, pixels
 from cropweave.functions.batches import Fields, TileBatch, TileFunction
+from cropweave.functions.sampling import SEED
 from cropweave.operators.materialize import collect_small
 from cropweave.schema import BANDS
 from cropweave.sources.tables import TABLE_SCHEMAS, small_table
@@ -65,19 +66,6 @@ class Forest:
         nodes = [(i, no, *node) for i, tree in enumerate(self.trees) for no, node in tree.items()]
         return small_table(spark, nodes, TABLE_SCHEMAS["forest_nodes"])
 
-    def cut_to_depth(self, max_depth: int) -> "Forest":
-        """The forest as it stood when its trees had grown ``max_depth`` levels of splits."""
-        first_leaf = 2**max_depth
-
-        def cut(tree: Tree) -> Tree:
-            return {
-                number: node if number < first_leaf else node._replace(band_no=LEAF)
-                for number, node in tree.items()
-                if number < 2 * first_leaf
-            }
-
-        return Forest(tuple(map(cut, self.trees)))
-
     def scores(self, values: np.ndarray) -> np.ndarray:
         """The scores of pixels given as a matrix of bands by pixels, with values 0 to 65535."""
         if not self.trees:
@@ -127,8 +115,10 @@ PIXEL_CLASS = pixels.element("prediction")
 IS_SCORED = f"{PIXEL_CLASS} IS NOT NULL"
 
 
-def score_tiles(tiles: DataFrame, forest: Forest, clear_only: bool = False) -> DataFrame:
-    """Add the tiles ``score`` and ``prediction``, and the counts ``n_scored`` and ``n_soy``.
+def score_tiles(
+    tiles: DataFrame, forest: Forest, clear_only: bool = False, with_scores: bool = False
+) -> DataFrame:
+    """Add the tile ``prediction``, the counts ``n_scored`` and ``n_soy``, and if asked ``score``.
 
     Both tiles are null wherever a pixel is not valid or, with ``clear_only``, not clear.
     """
@@ -138,16 +128,37 @@ def score_tiles(tiles: DataFrame, forest: Forest, clear_only: bool = False) -> D
         scores = forest.scores(np.stack([batch.readings(band) for band in BANDS]))
         is_soy = scored & (scores > SOY_ABOVE)
         return {
-            "score": batch.to_tiles(scores, scored),
             "prediction": batch.to_tiles(is_soy.astype(np.int32), scored),
             "n_scored": batch.count(scored),
             "n_soy": batch.count(is_soy),
-        }
+        } | ({"score": batch.to_tiles(scores, scored)} if with_scores else {})
 
-    returns = "score array<double>, prediction array<int>, n_scored int, n_soy int"
+    returns = "prediction array<int>, n_scored int, n_soy int"
+    returns += ", score array<double>" if with_scores else ""
     return TileFunction(forest_scores, ["nodata", *BANDS], returns).add_to(tiles)
 
 
+def sample_tiles(tiles: DataFrame, forest: Forest, share: float) -> DataFrame:
+    """Add ``n_clear``, ``n_sampled`` for a random share of those pixels, and their ``n_soy``.
+
+    Only the sample is scored. It follows from the ``tile_id``, so it is the same on every run.
+    """
+
+    def sampled_scores(batch: TileBatch) -> Fields:
+        seeds = arrays.mix(batch.column("tile_id").view(np.uint64) + np.uint64(SEED))
+        draws = arrays.mix(batch.spread(seeds) + arrays.positions_within(batch.sizes).view("u8"))
+        is_clear = batch.is_clear()
+        is_sampled = is_clear & (draws < share * 2.0**64)
+        sample, is_soy = np.flatnonzero(is_sampled), np.zeros_like(is_clear)
+        scores = forest.scores(np.stack([batch.readings(band)[sample] for band in BANDS]))
+        is_soy[sample] = scores > SOY_ABOVE
+        marks = {"n_clear": is_clear, "n_sampled": is_sampled, "n_soy": is_soy}
+        return {name: batch.count(marked) for name, marked in marks.items()}
+
+    returns = "n_clear int, n_sampled int, n_soy int"
+    return TileFunction(sampled_scores, ["tile_id", "nodata", *BANDS], returns).add_to(tiles)
+
+
 def pixel_class(forest: Forest) -> Column:
     """The predicted class of a row that holds the eight bands of one valid pixel."""
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropweave.functions import pixels
+from cropweave.functions import crs, pixels
 from cropweave.functions.common import computed_once
 from cropweave.ml.forest import IS_SCORED, PIXEL_CLASS, PIXEL_SCORE, Forest, score_tiles
 from cropweave.operators import overlay
@@ -13,27 +13,37 @@ from cropweave.operators.labelling import training_shapes
 from cropweave.schema import OTHER, SOY
 
 
-def scored_runs(
-    tiles: DataFrame, shapes: DataFrame, forest: Forest, clear_only: bool = False
+def scored_labels(
+    tiles: DataFrame, features: DataFrame, forest: Forest, with_scores: bool = False
 ) -> DataFrame:
-    """One row per placed tile, usable shape and run of pixels inside it, with the tile scored."""
-    masks = overlay.pixel_masks(tiles, shapes)
-    scored = score_tiles(overlay.covered_tiles(tiles, masks), forest, clear_only)
-    return overlay.each_run(overlay.masked_tiles(scored, masks))
+    """``interval_no``, ``label``, ``prediction`` and if asked ``score`` of every labelled pixel."""
+    masks = overlay.pixel_masks(tiles, training_shapes(features))
+    scored = score_tiles(overlay.covered_tiles(tiles, masks), forest, with_scores=with_scores)
+    verdict = {"prediction": PIXEL_CLASS} | ({"score": PIXEL_SCORE} if with_scores else {})
+    inside = overlay.masked_pixels(scored, masks).where(IS_SCORED)
+    return inside.selectExpr("interval_no", "label", computed_once(**verdict))
 
 
-def scored_labels(tiles: DataFrame, features: DataFrame, forest: Forest) -> DataFrame:
-    """``interval_no``, ``label``, ``score`` and ``prediction`` of every labelled pixel."""
-    inside = overlay.run_pixels(scored_runs(tiles, training_shapes(features), forest))
-    verdict = computed_once(score=PIXEL_SCORE, prediction=PIXEL_CLASS)
-    return inside.where(IS_SCORED).selectExpr("interval_no", "label", verdict)
+def soy_counts(tiles: DataFrame, masks: DataFrame, forest: Forest, by: Sequence[str]) -> DataFrame:
+    """``n_clear`` and ``n_soy`` over the clear pixels inside masks, by tile or shape columns."""
+    return soy_areas(tiles, masks, forest, by).select(*by, "n_clear", "n_soy")
 
 
-def soy_counts(tiles: DataFrame, shapes: DataFrame, forest: Forest, by: Sequence[str]) -> DataFrame:
-    """``n_clear`` and ``n_soy`` over the clear pixels inside shapes, by tile or shape columns."""
-    inside = overlay.run_pixels(scored_runs(tiles, shapes, forest, clear_only=True))
-    clear = inside.where(IS_SCORED).groupBy(*by)
-    return clear.agg(F.expr("count(*) AS n_clear"), F.expr(f"sum({PIXEL_CLASS}) AS n_soy"))
+def soy_areas(tiles: DataFrame, masks: DataFrame, forest: Forest, by: Sequence[str]) -> DataFrame:
+    """The same with ``clear_hectares`` and ``soy_hectares``, for tiles placed or in metres."""
+    scored = score_tiles(overlay.covered_tiles(tiles, masks), forest, clear_only=True)
+    runs = overlay.each_run(overlay.masked_tiles(scored, masks))
+    inside = overlay.run_pixels(runs.selectExpr("*", f"{crs.pixel_hectares()} AS hectares"))
+    return (
+        inside.where(IS_SCORED)
+        .groupBy(*by)
+        .agg(
+            F.expr("count(*) AS n_clear"),
+            F.expr("sum(hectares) AS clear_hectares"),
+            F.expr(f"sum({PIXEL_CLASS}) AS n_soy"),
+            F.expr(f"sum({PIXEL_CLASS} * hectares) AS soy_hectares"),
+        )
+    )
 
 
 def class_tiles_within(tiles: DataFrame, shapes: DataFrame, forest: Forest) -> DataFrame:
@@ -45,9 +55,10 @@ def class_tiles_within(tiles: DataFrame, shapes: DataFrame, forest: Forest) -> D
     scored = score_tiles(overlay.covered_tiles(tiles, masks), forest)
     # The mark of the bands does not apply to the classes.
     classes = scored.withColumn("nodata", F.expr("int(NULL)"))
+    key = ["tile_id", *shapes.drop("geometry").columns]
     n_soy, n_other = (F.expr(pixels.count_equal("prediction", label)) for label in (SOY, OTHER))
     return (
-        overlay.clip_tiles(classes, masks, ["prediction"])
+        overlay.clip_tiles(classes, masks, key, ["prediction"])
         .withColumns({"n_scored": n_soy + n_other, "n_soy": n_soy})
         .where("n_scored > 0")
     )

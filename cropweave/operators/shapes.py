@@ -1,19 +1,23 @@
 """How polygons relate to each other and to degree cells. Edges are straight in lon/lat."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropweave.functions import cells, geometry
-from cropweave.functions.common import computed_once, let
-from cropweave.operators.box_join import join_shapes_to_shapes
+from cropweave.functions.common import computed_once, let, struct
+from cropweave.functions.contacts import Group
+from cropweave.operators.box_join import join_boxes_to_shapes, join_shapes_to_shapes
 from cropweave.operators.components import connected_components
 from cropweave.operators.materialize import checkpointed, join_side, measured, spread
 from cropweave.operators.overlay import usable
+from cropweave.schema import EXTENT
 
 # From this many shapes on one spot, linking them through the spot beats comparing their pairs.
 HEAP_SIZE = 64
+POINTS_PER_BUNDLE = 2**17
 
 
 def with_first_copy(features: DataFrame, alike_in: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +61,7 @@ def _spanning_links(shapes: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect the same shapes as all their meeting pairs would.
 
     Shapes that hold a common point meet. Where many do, they are tied into a *heap* with one link
-    each, and only the pairs outside a heap are compared.
+    each, and only the shapes outside all heaps are compared in pairs.
     """
     probes = _lattice_points(shapes)
     crowded, n_crowded = measured(probes.groupBy("x", "y").count().where(f"count >= {HEAP_SIZE}"))
@@ -67,10 +71,50 @@ def _spanning_links(shapes: DataFrame) -> DataFrame:
     pinned = checkpointed(probes.join(crowded, ["x", "y"]).where(holds).select("x", "y", "id"))
     firsts = join_side(pinned.groupBy("x", "y").agg(F.expr("min(id) AS b")))
     heaps = connected_components(pinned.join(firsts, ["x", "y"]).selectExpr("id AS a", "b"))
-    tagged = shapes.join(heaps.toDF("id", "heap"), "id", "left").selectExpr(
-        "id", "geometry", "coalesce(string(heap), '') AS heap"
+    spots = pinned.groupBy("id").agg(F.expr("min(struct(x, y)) AS spot"))
+    placed = checkpointed(shapes.join(heaps.toDF("id", "heap").join(spots, "id"), "id", "left"))
+    loose = placed.where("heap IS NULL").select("id", "geometry")
+    among_loose = meeting_pairs(loose, loose, where="id < other_id").toDF("a", "b")
+    return among_loose.union(heaps).union(_links_to_heaps(placed.where("heap IS NOT NULL"), loose))
+
+
+def _links_to_heaps(heaped: DataFrame, loose: DataFrame) -> DataFrame:
+    """Link each heap to the other heaps and the loose shapes that it meets.
+
+    Heaps are cut into bundles of bounded size. Two bundles are compared as wholes, not shape by
+    shape, and only until something is found that links their heaps.
+    """
+    lines, box = geometry.rings(), computed_once(box=geometry.envelope(geometry.vertices()))
+    n_bundles = f"ceil(sum(size({geometry.vertices()})) / {POINTS_PER_BUNDLE}) AS n_bundles"
+    sizes = join_side(heaped.groupBy("spot").agg(F.expr(n_bundles)))
+    members = heaped.join(sizes, "spot").selectExpr("*", box)
+    extent = struct(**{edge: f"{edge[1:]}(box.{edge})" for edge in EXTENT})
+    bundles = members.groupBy("heap", "spot", F.expr("pmod(xxhash64(id), n_bundles)")).agg(
+        F.expr("min(id) AS id"), F.expr(f"collect_list({lines}) AS shapes"), F.expr(f"{extent} box")
+    )
+    bundles = checkpointed(bundles.select("id", "heap", "shapes", "box"))
+    everyone = bundles.union(loose.selectExpr("id", "id AS heap", f"array({lines})", box))
+    ring = geometry.rectangle_ring(*(f"box.{edge}" for edge in EXTENT))
+    frames = bundles.selectExpr("id AS other_id", "heap AS other_heap", f"array({ring}) AS lines")
+    near = join_boxes_to_shapes(everyone.select("id", "heap", "box"), frames)
+    pairs = (
+        near.where("heap != other_heap")
+        .join(everyone.select("id", "shapes"), "id")
+        .join(bundles.selectExpr("id AS other_id", "shapes AS others"), "other_id")
+        .select("heap", "other_heap", "shapes", "others")
     )
-    return meeting_pairs(tagged, tagged, where="id < other_id").union(heaps).toDF("a", "b")
+    return pairs.mapInArrow(_links, "a bigint, b bigint")
+
+
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pairs in batches:
+        linked = set()
+        for a, b, shapes, others in zip(*pairs.columns, strict=True):
+            link = tuple(sorted((a.as_py(), b.as_py())))
+            if link not in linked and Group.of(shapes.values).meets(Group.of(others.values)):
+                linked.add(link)
+        if linked:
+            yield pa.record_batch(list(map(list, zip(*linked))), names=["a", "b"])
 
 
 def _lattice_points(shapes: DataFrame) -> DataFrame:

@@ -4,20 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropweave.functions import crs, pixels
-from cropweave.functions.common import double
-from cropweave.functions.sampling import uniform
 from cropweave.ml import metrics, zonal
-from cropweave.ml.forest import IS_SCORED, PIXEL_CLASS, Forest, pixel_class, score_tiles
+from cropweave.ml.forest import IS_SCORED, PIXEL_CLASS, Forest, sample_tiles, score_tiles
 from cropweave.operators.composites import class_changes
 from cropweave.operators.deliveries import current_tiles
 from cropweave.operators.materialize import checkpointed
 from cropweave.operators.outlines import patch_outlines
-from cropweave.operators.overlay import run_pixels, usable
+from cropweave.operators.overlay import current_masks, run_pixels, usable
 from cropweave.operators.patches import patch_pieces, summarise_patches
 from cropweave.operators.smoothing import majority_filter
-from cropweave.operators.tiles import clear_pixels
 from cropweave.plans.inputs import read_forest
-from cropweave.schema import BANDS, CLASSES, PIXEL_INDEX, SCENE, SOY
+from cropweave.schema import CLASSES, SCENE, SOY
 from cropweave.session import new_work_folder
 from cropweave.sources.geojson import write_geojson
 from cropweave.sources.tables import read_table
@@ -30,7 +27,7 @@ SAMPLE_SHARE = 0.05
 def stored_forest_score_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score tile and a class tile for every tile."""
     tiles, forest = _tiles_and_forest(spark, data_dir)
-    scored = score_tiles(tiles, forest)
+    scored = score_tiles(tiles, forest, with_scores=True)
     return scored.select("tile_id", "n_cols", "n_rows", "score", "prediction", "n_soy")
 
 
@@ -46,26 +43,15 @@ def accuracy_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def soy_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC curve over the labelled pixels, one point per distinct score, with its area."""
-    return metrics.roc_curve(_scored_labels(spark, data_dir))
+    return metrics.roc_curve(_scored_labels(spark, data_dir, with_scores=True))
 
 
 def municipality_soy_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear and soy pixels, and their hectares, per municipality and interval."""
     tiles, forest = _tiles_and_forest(spark, data_dir)
     zones = read_table(spark, data_dir, "municipalities")
-    shapes = zones.select("zone_id", "geometry")
-    runs = zonal.scored_runs(current_tiles(tiles), shapes, forest, clear_only=True)
-    areas = (
-        run_pixels(runs.selectExpr("*", f"{crs.pixel_hectares()} AS hectares"))
-        .where(IS_SCORED)
-        .groupBy("zone_id", "interval_no")
-        .agg(
-            F.expr("count(*) AS n_clear"),
-            F.expr("sum(hectares) AS clear_hectares"),
-            F.expr(f"sum({PIXEL_CLASS}) AS n_soy"),
-            F.expr(f"sum({PIXEL_CLASS} * hectares) AS soy_hectares"),
-        )
-    )
+    masks = current_masks(tiles, zones.select("zone_id", "geometry"))
+    areas = zonal.soy_areas(tiles, masks, forest, by=["zone_id", "interval_no"])
     return areas.join(zones, "zone_id").select(
         "zone_id", "interval_no", "zone_name", "n_clear", "clear_hectares", "n_soy", "soy_hectares"
     )
@@ -75,8 +61,8 @@ def field_majority_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class that most of each field's clear pixels get, and whether its label disagrees."""
     tiles, forest = _tiles_and_forest(spark, data_dir)
     fields = read_table(spark, data_dir, "field_labels")
-    shapes = fields.select("feature_id", "geometry")
-    counts = zonal.soy_counts(current_tiles(tiles), shapes, forest, by=["feature_id"])
+    masks = current_masks(tiles, fields.select("feature_id", "geometry"))
+    counts = zonal.soy_counts(tiles, masks, forest, by=["feature_id"])
     majority = "int(2 * n_soy > n_clear)"
     return (
         usable(fields)
@@ -133,27 +119,13 @@ def soy_web_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def soy_share_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick estimate of each interval's soy share, from a repeatable sample of clear pixels."""
-    tiles, forest = _tiles_and_forest(spark, data_dir)
-    is_sampled = f"{uniform(['tile_id', *PIXEL_INDEX])} < {double(SAMPLE_SHARE)}"
-    # Blanking the pixels outside the sample folds them into one row, so one scan counts them too.
-    bands = [F.expr(f"if(is_sampled, {band}, 0) AS {band}") for band in BANDS]
-    spectra = (
-        clear_pixels(tiles, ["tile_id", "interval_no"])
-        .selectExpr("*", f"{is_sampled} AS is_sampled")
-        .groupBy("interval_no", "is_sampled", *bands)
-        .agg(F.expr("count(*) AS n"))
-    )
-    n_sampled = "sum(if(is_sampled, n, 0))"
-    n_soy = "sum(if(is_sampled, n * prediction, 0))"
-    return (
-        spectra.withColumn("prediction", pixel_class(forest))
-        .groupBy("interval_no")
-        .agg(
-            F.expr("sum(n) AS n_clear"),
-            F.expr(f"{n_sampled} AS n_sampled"),
-            F.expr(f"try_divide({n_soy}, {n_sampled}) AS soy_share"),
-        )
+    sampled = sample_tiles(*_tiles_and_forest(spark, data_dir), SAMPLE_SHARE)
+    intervals = sampled.groupBy("interval_no").agg(
+        F.expr("sum(n_clear) AS n_clear"),
+        F.expr("sum(n_sampled) AS n_sampled"),
+        F.expr("try_divide(sum(n_soy), sum(n_sampled)) AS soy_share"),
     )
+    return intervals.where("n_clear > 0")
 
 
 def smoothed_class_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,10 +139,13 @@ def soy_patches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def soy_patch_outlines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The soy patches as simplified lon/lat polygons, also written as GeoJSON mask files."""
+    """The soy patches as simplified lon/lat polygons, also written as GeoJSON mask files.
+
+    A patch that cannot be located is in no file, and its row gives the ``problem``.
+    """
     outlines = checkpointed(patch_outlines(_crop_map(spark, data_dir)))
     write_geojson(
-        outlines.selectExpr("*", f"{SOY} AS id", "'soy' AS label"),
+        outlines.where("geometry IS NOT NULL").selectExpr("*", f"{SOY} AS id", "'soy' AS label"),
         ["id", "label", *SCENE, "patch", "n_pixels"],
         output or new_work_folder(spark, "soy-outlines"),
     )
@@ -187,6 +162,7 @@ def _crop_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_tiles(current_tiles(tiles), forest, clear_only=True)
 
 
-def _scored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_labels(spark: SparkSession, data_dir: str, with_scores: bool = False) -> DataFrame:
     tiles, forest = _tiles_and_forest(spark, data_dir)
-    return zonal.scored_labels(tiles, read_table(spark, data_dir, "field_labels"), forest)
+    fields = read_table(spark, data_dir, "field_labels")
+    return zonal.scored_labels(tiles, fields, forest, with_scores)

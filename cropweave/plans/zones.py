@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropweave.functions import pixels
-from cropweave.operators.deliveries import current_tiles
-from cropweave.operators.overlay import clip_tiles, masked_pixels, pixel_masks
+from cropweave.operators.overlay import clip_tiles, current_masks, masked_pixels, pixel_masks
 from cropweave.operators.statistics import per_band
 from cropweave.operators.tiles import read_bands
 from cropweave.schema import BANDS, MEASURED_BANDS
@@ -16,15 +15,15 @@ def municipality_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each placed tile cut to each municipality that holds some of it, blank outside the border."""
     tiles = read_table(spark, data_dir, "raster_tiles")
     zones = read_table(spark, data_dir, "municipalities").select("zone_id", "geometry")
-    clipped = clip_tiles(tiles, pixel_masks(tiles, zones))
+    clipped = clip_tiles(tiles, pixel_masks(tiles, zones), keep=["zone_id", "tile_id"])
     return clipped.select("zone_id", "tile_id", "n_cols", "n_rows", "n_inside", *BANDS)
 
 
 def municipality_band_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, range, mean and spread of each band per municipality and interval of current tiles."""
-    tiles = current_tiles(read_table(spark, data_dir, "raster_tiles"))
+    tiles = read_table(spark, data_dir, "raster_tiles")
     zones = read_table(spark, data_dir, "municipalities").select("zone_id", "geometry")
-    inside = masked_pixels(tiles, pixel_masks(tiles, zones))
+    inside = masked_pixels(tiles, current_masks(tiles, zones))
     statistics = per_band(
         read_bands(inside, ["zone_id", "interval_no"], MEASURED_BANDS),
         by=["zone_id", "interval_no"],
@@ -39,10 +38,10 @@ def municipality_band_statistics(spark: SparkSession, data_dir: str) -> DataFram
 
 def field_ndvi_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field's mean NDVI per interval with a clear view, beside that of its previous one."""
-    tiles = current_tiles(read_table(spark, data_dir, "raster_tiles"))
+    tiles = read_table(spark, data_dir, "raster_tiles")
     fields = read_table(spark, data_dir, "field_labels").select("feature_id", "geometry")
     season = "OVER (PARTITION BY feature_id ORDER BY interval_no)"
-    inside = masked_pixels(tiles, pixel_masks(tiles, fields))
+    inside = masked_pixels(tiles, current_masks(tiles, fields))
     return (
         read_bands(inside, ["feature_id", "interval_no"])
         .where(pixels.IS_CLEAR)

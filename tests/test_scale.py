@@ -3,17 +3,20 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from cropweave.functions import batches
+from cropweave.functions import batches, contacts
 from cropweave.operators import fragments, shapes
 from cropweave.plans import crop_maps, imagery, labels, polygons, zones
 from tests.support.tables import (
+    PIXEL,
     assert_matches_sql,
     box,
     feature,
     frame,
     polygon,
+    ring,
     tile,
     write_tables,
 )
@@ -67,6 +70,51 @@ def test_a_field_that_is_drawn_again_and_again_is_not_compared_pair_by_pair(spar
     assert dict(blocks.groupBy("block_id").count().collect()) == {0: 1, 1: 20_001}
 
 
+@pytest.mark.parametrize(("gap", "blocks"), [(1e-5, {0: 10_000, 1: 10_000}), (-1e-5, {0: 20_000})])
+def test_two_heaps_in_one_cell_are_not_compared_pair_by_pair(spark, gap, blocks):
+    rng = random.Random(4)
+
+    def half_square(i):
+        corners = [(0.01, 0), (0, 0.01), (0.01, 0.01) if i % 2 else (0, 0)]
+        return ring([(x + gap * (i % 2) + rng.uniform(0, 1e-6), y) for x, y in corners])
+
+    fields = [feature(i, polygon(half_square(i))) for i in range(20_000)]
+    found = shapes.touching_blocks(frame(spark, "field_labels", fields))
+    assert dict(found.groupBy("block_id").count().collect()) == blocks
+
+
+def test_groups_meet_exactly_if_two_of_their_shapes_do(monkeypatch):
+    rng = random.Random(5)
+
+    def group(lines):
+        return contacts.Group.of(pa.array(lines))
+
+    def triangles():
+        x, y, size = rng.randrange(12), rng.randrange(12), rng.choice([2, 5, 12])
+        corners = [(x + rng.randrange(size), y + rng.randrange(size)) for _ in range(9)]
+        return [[ring(rng.sample(corners, 3))] for _ in range(4)]
+
+    cases = [(triangles(), triangles()) for _ in range(150)]
+    pairwise = [any(group([a]).meets(group([b])) for a in one for b in two) for one, two in cases]
+    monkeypatch.setattr(contacts, "_FEW_PAIRS", 1)
+    assert [group(one).meets(group(two)) for one, two in cases] == pairwise
+    hollow, inner = [box(0, 0, 9, 9), box(2, 2, 7, 7)], [box(3, 3, 4, 4)]
+    assert not group([hollow]).meets(group([inner]))
+    assert group([hollow]).meets(group([inner, [box(1, 1, 1.5, 1.5)]]))
+
+
+def test_many_zones_on_one_full_size_tile_are_clipped_a_few_at_a_time(spark, tmp_path, capsys):
+    strips = [polygon(box(i, -256, i + 1, 0, PIXEL)) for i in range(64)]
+    data_dir = write_tables(
+        tmp_path,
+        raster_tiles=[tile(1, size=(256, 256))],
+        municipalities=[{"zone_id": i, "geometry": strip} for i, strip in enumerate(strips)],
+    )
+    clipped = zones.municipality_clip(spark, data_dir)
+    assert "ArrowEvalPython" not in plan_of(clipped, capsys)
+    assert clipped.groupBy("n_inside").count().collect() == [(256, 64)]
+
+
 @pytest.mark.parametrize(
     ("query", "bands"),
     [
@@ -91,7 +139,15 @@ def test_bands_stay_where_they_are_while_masks_are_small(spark, awkward_dir, set
     assert n_band_shuffles(crop_maps.municipality_soy_area(spark, awkward_dir), capsys) == 0
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        crop_maps.confusion_matrix,
+        crop_maps.municipality_soy_area,
+        zones.municipality_band_statistics,
+    ],
+)
 def test_bands_are_shuffled_once_to_meet_large_masks(
-    spark, awkward_dir, nothing_fits_broadcast, capsys
+    spark, awkward_dir, nothing_fits_broadcast, capsys, query
 ):
-    assert n_band_shuffles(crop_maps.confusion_matrix(spark, awkward_dir), capsys) == 1
+    assert n_band_shuffles(query(spark, awkward_dir), capsys) == 1
