@@ -6,12 +6,13 @@ from pyspark.sql import SparkSession
 
 from cropweave.jobs.download import fetch_missing
 from cropweave.jobs.ingest import ingest_masks, ingest_scenes
+from cropweave.ml.classifiers import MAX_TRAINING_ROWS
 from cropweave.ml.crop_model import CropModel, train_crop_model
 from cropweave.ml.forest import score_tiles
 from cropweave.operators.labelling import training_shapes, valid_masked_pixels
 from cropweave.operators.manifest import wanted_scenes
 from cropweave.operators.overlay import contact_masks, covered_tiles
-from cropweave.operators.reprojection import projected_masks
+from cropweave.operators.reprojection import lay_shapes
 from cropweave.schema import GRID, PIXEL_INDEX
 from cropweave.sources.archive import Archive
 from cropweave.sources.tables import tiles_per_group, write_table
@@ -28,11 +29,13 @@ def classify_crops(
     scene_folder: str,
     output: str,
     any_crs: bool = False,
+    max_training_rows: int | None = MAX_TRAINING_ROWS,
 ) -> CropModel:
     """Download the scenes under the masks, train a forest on their pixels and map the crops.
 
     Scenes already in ``scene_folder`` are not fetched again, and others that lie there are ignored.
     Only placed scenes are labelled or, with ``any_crs``, those in any supported system.
+    The forest is fitted to a sample of about ``max_training_rows`` at most, or with None to all.
     The new folder ``output`` receives:
 
     * ``masks`` and ``scenes``: the ingested polygons and tiles, each with its quarantine;
@@ -45,11 +48,10 @@ def classify_crops(
     tiles = ingest_scenes(spark, scene_folder, f"{output}/scenes", only=wanted).table
 
     shapes = training_shapes(features.withColumnRenamed("path", "mask_path"), _FEATURE_KEY)
-    masks = projected_masks(tiles, shapes) if any_crs else contact_masks(tiles, shapes)
+    masks = lay_shapes(tiles, shapes).masks() if any_crs else contact_masks(tiles, shapes)
     labelled = valid_masked_pixels(tiles, masks, [*_TILE_KEY, *_FEATURE_KEY, "label"])
-    model = train_crop_model(labelled, [*_TILE_KEY, *_FEATURE_KEY, *PIXEL_INDEX])
+    model = train_crop_model(labelled, [*_TILE_KEY, *_FEATURE_KEY, *PIXEL_INDEX], max_training_rows)
     model.save(output)
-    write_table(model.confusion_matrix, f"{output}/confusion_matrix")
 
     if model.forest:
         scored = score_tiles(covered_tiles(tiles, masks), model.forest)

@@ -1,40 +1,33 @@
 """Training Spark ML classifiers on labelled pixels, repeatably."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
-from math import ceil
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropweave.functions.sampling import SEED, random_split
+from cropweave.functions.sampling import SEED, random_split, uniform
 from cropweave.ml.forest import LEAF, Forest
-from cropweave.ml.spectra import BINS, Spectra
-from cropweave.operators.materialize import cached
-from cropweave.operators.tiles import assemble_tiles, valid_pixels
+from cropweave.operators.materialize import cached, stored
 from cropweave.schema import BANDS, CLASSES, SOY
 from cropweave.session import new_work_folder
 
 IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
+# Classifiers are fitted to a sample of about so many rows at most: thousands for each leaf of a
+# tree. Counting, testing and scoring always use all rows.
+MAX_TRAINING_ROWS = 100_000
 
 # Training partitions follow from the row count alone, so a model does not depend on the cluster.
-_FEWEST_ROWS_PER_TASK = 20_000
+_FEWEST_ROWS_PER_TASK = 12_000
 _MOST_ROWS_PER_TASK = 1_000_000
 _PREFERRED_TASKS = 8
-# No training row stands for more than this share of the pixels.
-_HEAVIEST_ROW_SHARE = 1e-4
-
-# Telling Spark ML the classes spares it a pass, and keeps both even if the rows show only one.
-_LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
 
 
 class FittedNode(NamedTuple):
-    """A node of a fitted tree, with the weight of the training pixels that reached it."""
+    """A node of a fitted tree, with the number of training pixels that reached it."""
 
     tree_no: int
     node_no: int
@@ -48,88 +41,84 @@ class FittedNode(NamedTuple):
         return self.n_soy / self.n_rows if self.n_rows else 0.5
 
 
-def with_split(labelled: DataFrame, key: Sequence[str], test_share: float = 0.2) -> DataFrame:
-    """Add ``split``: 'test' for a random share of the rows, chosen by their key, else 'train'."""
-    return labelled.selectExpr("*", f"{random_split(key, test_share)} AS split")
-
-
-def with_features(pixel_rows: DataFrame) -> DataFrame:
-    """Add the eight bands as the vector ``features``, and type ``label`` as Spark ML wants it."""
-    label = F.col("label").cast("double").alias("label", metadata=_LABEL_METADATA)
-    features = array_to_vector(F.array(*BANDS).cast("array<double>")).alias("features")
-    return pixel_rows.select(*pixel_rows.drop("label").columns, label, features)
-
-
-def fit_classifier(classifier: Estimator, labelled: DataFrame) -> PipelineModel | None:
-    """Fit any Spark ML classifier to ``label`` and the eight bands; None without rows.
+def store_examples(
+    labelled: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[str] = BANDS,
+    partition_by: str | None = None,
+) -> DataFrame:
+    """Compute the labelled rows once, as a table of ``label``, the columns, ``split`` and ``draw``.
 
-    The model takes rows with the band columns and adds ``prediction``. For trees and forests,
-    :func:`fit_trees` is faster.
+    ``split`` is 'test' for a random fifth, else 'train'. ``draw`` is a random number from 0 to 1 by
+    which rows are sampled and ordered. Both follow from the row's unique ``key``.
     """
-    if labelled.isEmpty():
-        return None
-    assembler = VectorAssembler(inputCols=list(BANDS), outputCol="features")
-    return PipelineModel([assembler, classifier.fit(with_features(labelled))])
-
+    chances = f"{random_split(key)} AS split", f"{uniform(key, SEED + 1)} AS draw"
+    return stored(labelled.selectExpr("label", *columns, *chances), "examples", partition_by)
 
-def classify_tiles(tiles: DataFrame, model: Model, key: Sequence[str] = ("tile_id",)) -> DataFrame:
-    """Apply a model from :func:`fit_classifier` to all valid pixels, as tiles of ``prediction``.
 
-    Tiles without a valid pixel give no row. A forest is applied faster, and without a shuffle, by
-    :func:`cropweave.ml.forest.score_tiles`.
-    """
-    valid = valid_pixels(tiles, [*key, "n_cols", "n_rows"])
-    classes = model.transform(valid).withColumn("prediction", F.expr("int(prediction)"))
-    return assemble_tiles(classes, key, ["prediction"]).withColumnRenamed("n_filled", "n_scored")
+def feature_vector(columns: Sequence[str] = BANDS) -> Column:
+    """The columns as Spark ML's vector ``features``."""
+    return array_to_vector(F.array(*columns).cast("array<double>")).alias("features")
 
 
-def crop_forest(max_depth: int = 5) -> RandomForestClassifier:
-    """The standard crop classifier: twenty trees with Gini splits."""
-    return RandomForestClassifier(numTrees=20, maxDepth=max_depth, impurity="gini", seed=SEED)
+def as_training_rows(
+    labelled: DataFrame, columns: Sequence[str] = BANDS, classes: Sequence[int] = CLASSES
+) -> DataFrame:
+    """``features``, and as ``label`` the position of each row's label among the classes."""
+    # Telling Spark ML the classes spares it a pass, and keeps all even if the rows show only one.
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
+    position = F.array_position(F.lit(list(classes)), F.col("label")) - 1.0
+    return labelled.select(position.alias("label", metadata=metadata), feature_vector(columns))
 
 
-def fit_trees(classifier: Estimator, spectra: Spectra) -> Model | None:
-    """Fit a Spark ML tree or forest to tallied pixels; None without any.
+def fit_classifier(
+    classifier: Estimator,
+    examples: DataFrame,
+    max_training_rows: int | None = MAX_TRAINING_ROWS,
+    columns: Sequence[str] = BANDS,
+    classes: Sequence[int] = CLASSES,
+) -> Model | None:
+    """Fit any Spark ML classifier to rows of :func:`store_examples`; None without any.
 
-    Spark ML seeds its sampling per partition, so the rows are laid out in a way that depends on
-    their values alone. The same pixels then give the same model on any cluster and after any retry.
+    Beyond ``max_training_rows``, a random sample of about that size is used; None lifts the bound.
+    Spark ML seeds its sampling per partition, so the rows are laid out by their draws. The same
+    rows then give the same model on any cluster and after any retry.
     """
-    n_rows, n_pixels = spectra.tallies.selectExpr("count(*)", "sum(n)").first()
-    if not n_rows:
+    n_examples = examples.count()
+    if not n_examples:
         return None
+    n_rows = min(n_examples, max_training_rows or n_examples)
     n_tasks = max(
         min(n_rows // _FEWEST_ROWS_PER_TASK, _PREFERRED_TASKS), n_rows // _MOST_ROWS_PER_TASK + 1
     )
-    ordered = (
-        spectra.tallies.repartition(n_tasks, "spectrum")
-        .groupBy("spectrum", "label")
-        .agg(F.expr("sum(n) AS n"))
-        .sortWithinPartitions("spectrum", "label")
-    )
-    # Spark ML keeps one further bin for the value 0.
-    weighted = {classifier.weightCol: "weight", classifier.maxBins: BINS + 1}
-    with cached(ordered):
-        return classifier.fit(_examples(replace(spectra, tallies=ordered), n_pixels), weighted)
-
-
-def _examples(spectra: Spectra, n_pixels: int) -> DataFrame:
-    """Weighted rows. A bootstrap misses a third of them, so a common spectrum gets several."""
-    heaviest = ceil(_HEAVIEST_ROW_SHARE * n_pixels)
-    return with_features(
-        spectra.as_pixels()
-        .selectExpr("*", f"ceil(n / {heaviest}) AS n_parts")
-        .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
-        .selectExpr("label", *BANDS, "(n + part) div n_parts AS weight")
-    )
+    drawn = examples.where(F.col("draw") < n_rows / n_examples).select("draw", "label", *columns)
+    with cached(drawn.repartition(n_tasks, "draw").sortWithinPartitions("draw")) as ordered:
+        return classifier.fit(as_training_rows(ordered, columns, classes))
+
+
+def with_prediction(
+    rows: DataFrame, model: Model, columns: Sequence[str] = BANDS, classes: Sequence[int] = CLASSES
+) -> DataFrame:
+    """The rows with the class that a model of :func:`fit_classifier` predicts."""
+    predicted = model.transform(rows.select("*", feature_vector(columns)))
+    code = F.lit(list(classes))[F.col("prediction").cast("int")]
+    return predicted.select(*rows.columns, code.alias("prediction"))
+
+
+def crop_forest(max_depth: int = 5) -> RandomForestClassifier:
+    """The standard crop classifier: twenty trees with Gini splits."""
+    return RandomForestClassifier(numTrees=20, maxDepth=max_depth, impurity="gini", seed=SEED)
 
 
-def grow_nodes(classifier: Estimator, spectra: Spectra) -> list[FittedNode]:
-    """Fit a tree or forest and list its nodes, numbered from 1, with thresholds for raw pixels."""
-    model = fit_trees(classifier, spectra)
+def grow_nodes(
+    classifier: Estimator, examples: DataFrame, max_training_rows: int | None
+) -> list[FittedNode]:
+    """Fit a tree or forest for soy and list its nodes, numbered from 1."""
+    model = fit_classifier(classifier, examples, max_training_rows)
     if model is None:
         return []
     # The saved form is the only one in which PySpark shows a model's nodes.
-    spark = spectra.tallies.sparkSession
+    spark = examples.sparkSession
     folder = new_work_folder(spark, "trees")
     model.write().save(folder)
     saved = spark.read.parquet(f"{folder}/data")
@@ -139,13 +128,12 @@ def grow_nodes(classifier: Estimator, spectra: Spectra) -> list[FittedNode]:
 
     def walk(tree_no: int, node_id: int, node_no: int) -> Iterator[FittedNode]:
         row = by_id[tree_no, node_id]
-        weights = (sum(row["impurityStats"]), row["impurityStats"][SOY])
+        counts = (sum(row["impurityStats"]), row["impurityStats"][SOY])
         if row["leftChild"] < 0:
-            yield FittedNode(tree_no, node_no, LEAF, 0.0, *weights)
+            yield FittedNode(tree_no, node_no, LEAF, 0.0, *counts)
             return
-        band_no = row["split"]["featureIndex"]
-        threshold = spectra.bins[band_no].cut_at(row["split"]["leftCategoriesOrThreshold"][0])
-        yield FittedNode(tree_no, node_no, band_no, threshold, *weights)
+        threshold = row["split"]["leftCategoriesOrThreshold"][0]
+        yield FittedNode(tree_no, node_no, row["split"]["featureIndex"], threshold, *counts)
         yield from walk(tree_no, row["leftChild"], 2 * node_no)
         yield from walk(tree_no, row["rightChild"], 2 * node_no + 1)
 
@@ -153,7 +141,9 @@ def grow_nodes(classifier: Estimator, spectra: Spectra) -> list[FittedNode]:
     return [node for tree_no in tree_numbers for node in walk(tree_no, 0, 1)]
 
 
-def grow_forest(spectra: Spectra, max_depth: int = 5) -> Forest | None:
+def grow_forest(
+    examples: DataFrame, max_training_rows: int | None = MAX_TRAINING_ROWS
+) -> Forest | None:
     """The standard crop classifier, in the form that scores whole tiles; None without pixels."""
-    nodes = grow_nodes(crop_forest(max_depth), spectra)
+    nodes = grow_nodes(crop_forest(), examples, max_training_rows)
     return Forest.from_rows(nodes) if nodes else None

@@ -5,17 +5,17 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropweave.functions.common import aliased, double
-from cropweave.functions.sampling import SEED, uniform
+from cropweave.functions.sampling import SEED
 from cropweave.operators.materialize import checkpointed
 
 # Centres are final once moving them to their means would lower the error by less than this share.
 SETTLED = 0.005
-_SEEDING_ROWS = 50_000
+_CELLS_PER_COLUMN = 12
 _SEEDING_TASKS = 4
 
 Centre = tuple[float, ...]
@@ -30,17 +30,16 @@ class Cluster(NamedTuple):
     mean: Centre
 
 
-def k_means(rows: DataFrame, key: Sequence[str], columns: Sequence[str], k: int) -> list[Cluster]:
+def k_means(rows: DataFrame, columns: Sequence[str], k: int) -> list[Cluster]:
     """Cluster all rows around k centres, in rising order of centre.
 
     Lloyd steps over all rows go on until the error has settled and no centre is idle. They start
     from good centres, so one or two usually do. There are fewer than k centres only if there are
-    fewer distinct rows. ``key`` identifies a row and makes the result repeatable.
+    fewer distinct rows.
     """
-    n_rows = rows.count()
-    if not n_rows:
+    centres = _first_centres(rows, columns, k)
+    if not centres:
         return []
-    centres = _first_centres(rows, key, columns, k, share=_SEEDING_ROWS / n_rows)
     while True:
         clusters = _assign(rows, columns, sorted(centres))
         error = sum(cluster.sse for cluster in clusters)
@@ -53,22 +52,28 @@ def k_means(rows: DataFrame, key: Sequence[str], columns: Sequence[str], k: int)
             return clusters
 
 
-def _first_centres(
-    rows: DataFrame, key: Sequence[str], columns: Sequence[str], k: int, share: float
-) -> set[Centre]:
-    """The centres that Spark ML finds in a random share of the rows, laid out in a fixed order."""
-    drawn = checkpointed(
-        rows.selectExpr(*columns, f"{uniform(key)} AS draw")
-        .where(F.col("draw") < share)
-        .repartition(_SEEDING_TASKS, "draw")
-        .sortWithinPartitions("draw")
-    )
-    vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(drawn)
+def _first_centres(rows: DataFrame, columns: Sequence[str], k: int) -> set[Centre]:
+    """The centres that Spark ML finds among all rows, pooled in the cells of a coarse grid."""
+    limits = rows.selectExpr(*(f"array(min({name}), max({name}))" for name in columns)).first()
+    if None in limits[0]:
+        return set()
+    cell = [
+        F.expr(f"width_bucket({name}, {double(low)}, {double(high + 1)}, {_CELLS_PER_COLUMN})")
+        for name, (low, high) in zip(columns, limits, strict=True)
+    ]
+    pooled = rows.groupBy(*cell).agg(F.expr("count(*) AS n"), F.expr(f"{_mean(columns)} AS mean"))
+    # Laid out in a fixed order, the same cells give the same centres on any cluster.
+    ordered = pooled.repartition(_SEEDING_TASKS, "mean").sortWithinPartitions("mean")
+    vectors = checkpointed(ordered).select("n", array_to_vector("mean").alias("features"))
     # The default solver fails if it finds fewer than k centres.
-    model = KMeans(k=k, maxIter=10, seed=SEED, solver="row").fit(vectors)
+    model = KMeans(k=k, seed=SEED, solver="row", weightCol="n").fit(vectors)
     return {tuple(centre.tolist()) for centre in model.clusterCenters()}
 
 
+def _mean(columns: Sequence[str]) -> str:
+    return f"array({', '.join(f'sum({name}) / count(*)' for name in columns)})"
+
+
 def _gain_from_moving(cluster: Cluster) -> float:
     return cluster.n_rows * float(np.square(np.subtract(cluster.mean, cluster.centre)).sum())
 
@@ -88,11 +93,10 @@ def _with_nearest(points: DataFrame, columns: Sequence[str], centres: list[Centr
 
 
 def _assign(points: DataFrame, columns: Sequence[str], centres: list[Centre]) -> list[Cluster]:
-    means = ", ".join(f"sum({name}) / count(*)" for name in columns)
     totals = (
         _with_nearest(points, columns, centres)
         .groupBy("nearest")
-        .agg(F.count("*"), F.sum("distance"), F.expr(f"array({means})"))
+        .agg(F.count("*"), F.sum("distance"), F.expr(_mean(columns)))
     )
     return [
         Cluster(centres[nearest], n_rows, sse, tuple(mean))

@@ -1,67 +1,42 @@
 """Training the crop forest on a random part of the labelled pixels and testing it on the rest."""
 
-import logging
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cropweave.ml.classifiers import IS_TEST, IS_TRAIN, grow_forest, with_split
+from cropweave.ml.classifiers import IS_TRAIN, MAX_TRAINING_ROWS, grow_forest, store_examples
+from cropweave.ml.evaluation import Evaluation, evaluate
 from cropweave.ml.forest import Forest, pixel_class
-from cropweave.ml.metrics import confusion_table
-from cropweave.ml.spectra import tally_spectra
-from cropweave.schema import CLASSES
-from cropweave.sources.tables import small_table, write_table
-
-logger = logging.getLogger(__name__)
-
-_EVALUATION = "label int, prediction int, label_rows bigint, n_test bigint, accuracy double"
+from cropweave.sources.tables import write_table
 
 
 @dataclass(frozen=True)
 class CropModel:
-    """A trained forest, None without training rows, and how it did on the held-out rows.
-
-    ``evaluation`` has one row per label and prediction: that label's rows in all, the test rows
-    with that label and prediction, and the overall accuracy.
-    """
+    """A trained forest, None without training rows, and how it did on the held-out rows."""
 
     forest: Forest | None
-    accuracy: float | None
-    evaluation: DataFrame
-
-    @property
-    def confusion_matrix(self) -> DataFrame:
-        """The test counts with sorted predictions as rows and labels as columns."""
-        return confusion_table(self.evaluation.where("n_test > 0"), weight="n_test")
+    evaluation: Evaluation
 
     def save(self, folder: str) -> None:
-        """Write the tables ``evaluation`` and, if there is a forest, ``forest_nodes``."""
-        write_table(self.evaluation, f"{folder}/evaluation")
+        """Write the evaluation and, if there is a forest, the table ``forest_nodes``."""
+        self.evaluation.save(folder)
         if self.forest:
-            nodes = self.forest.to_table(self.evaluation.sparkSession)
-            write_table(nodes, f"{folder}/forest_nodes")
+            nodes = self.forest.to_table(self.evaluation.counts.sparkSession)
+            write_table(nodes.coalesce(1), f"{folder}/forest_nodes")
+
 
+def train_crop_model(
+    labelled: DataFrame, key: Sequence[str], max_training_rows: int | None = MAX_TRAINING_ROWS
+) -> CropModel:
+    """Train on 80 percent of the labelled rows, whose ``key`` is unique, and test on all others.
+
+    If those 80 percent exceed ``max_training_rows``, a sample of about that size stands for them.
+    """
+    examples = store_examples(labelled, key)
+    forest = grow_forest(examples.where(IS_TRAIN), max_training_rows)
 
-def train_crop_model(labelled: DataFrame, key: Sequence[str]) -> CropModel:
-    """Train on 80 percent of the labelled rows, whose ``key`` is unique, and log the accuracy."""
-    spectra = tally_spectra(with_split(labelled, key), by=["split"], bins_from=IS_TRAIN)
-    forest = grow_forest(spectra.where(IS_TRAIN))
-    confusion = Counter()
-    if forest:
-        tested = spectra.where(IS_TEST).as_pixels().withColumn("prediction", pixel_class(forest))
-        counts = tested.groupBy("label", "prediction").agg(F.sum("n")).collect()
-        confusion.update({(label, prediction): n for label, prediction, n in counts})
+    def predict(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("prediction", pixel_class(forest))
 
-    n_correct = sum(confusion[label, label] for label in CLASSES)
-    accuracy = n_correct / confusion.total() if confusion else None
-    logger.info("Accuracy on %d held-out pixels: %s", confusion.total(), accuracy)
-    label_rows = Counter(dict(spectra.tallies.groupBy("label").agg(F.sum("n")).collect()))
-    evaluation = [
-        (label, prediction, label_rows[label], confusion[label, prediction], accuracy)
-        for label in CLASSES
-        for prediction in CLASSES
-    ]
-    return CropModel(forest, accuracy, small_table(labelled.sparkSession, evaluation, _EVALUATION))
+    return CropModel(forest, evaluate(examples, predict if forest else None))

@@ -30,10 +30,12 @@ def classification_report(predictions: DataFrame, by: Sequence[str] = ()) -> Dat
     )
 
 
-def confusion_table(predictions: DataFrame, weight: str = "1") -> DataFrame:
+def confusion_table(
+    predictions: DataFrame, weight: str = "1", classes: Sequence[int] = CLASSES
+) -> DataFrame:
     """Sorted predictions as rows and labels as columns; null where a combination does not occur."""
-    table = predictions.groupBy("prediction").pivot("label", list(CLASSES))
-    names = [f"label_{label}" for label in CLASSES]
+    table = predictions.groupBy("prediction").pivot("label", list(classes))
+    names = [f"label_{label}" for label in classes]
     return table.agg(F.expr(f"sum({weight})")).toDF("prediction", *names).orderBy("prediction")
 
 

@@ -1,27 +1,50 @@
-"""Experiments that guide the choice of a crop classifier. Each takes labelled pixels."""
+"""Experiments that guide the choice of a crop classifier.
 
+Each takes labelled pixels and their unique ``key``. ``max_training_rows`` bounds the random sample
+to which a classifier is fitted, and None fits it to all rows. Tests always use all their rows.
+"""
+
+import logging
 from collections.abc import Sequence
+from itertools import product
 from statistics import fmean
 
+import numpy as np
+from pyspark.ml import Model
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from cropweave.functions.common import aliased
 from cropweave.functions.sampling import SEED
-from cropweave.ml import classifiers
-from cropweave.ml.classifiers import IS_TEST, IS_TRAIN, crop_forest, fit_trees, with_split
-from cropweave.ml.elastic_net import LinearModel
-from cropweave.ml.forest import LEAF, SOY_ABOVE, pixel_class
-from cropweave.ml.spectra import tally_spectra
+from cropweave.ml.classifiers import (
+    IS_TEST,
+    IS_TRAIN,
+    MAX_TRAINING_ROWS,
+    crop_forest,
+    fit_classifier,
+    grow_nodes,
+    store_examples,
+    with_prediction,
+)
+from cropweave.ml.elastic_net import LinearModel, moments
+from cropweave.ml.forest import LEAF, SOY_ABOVE
 from cropweave.operators.manifest import MAX_INTERVALS
 from cropweave.operators.materialize import collect_small
 from cropweave.schema import BANDS, SOY
 from cropweave.session import side_by_side
 from cropweave.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 
-def tree_rules(labelled: DataFrame, max_depth: int = 5) -> DataFrame:
-    """One readable decision tree over all the pixels, as a row per node with its exact counts."""
+def tree_rules(
+    labelled: DataFrame,
+    key: Sequence[str],
+    max_depth: int = 5,
+    max_training_rows: int | None = None,
+) -> DataFrame:
+    """One readable decision tree, as a row per node with the exact counts of its training rows."""
     classifier = DecisionTreeClassifier(maxDepth=max_depth, seed=SEED)
     rules = [
         (
@@ -31,7 +54,7 @@ def tree_rules(labelled: DataFrame, max_depth: int = 5) -> DataFrame:
             int(node.n_soy),
             int(node.soy_share > SOY_ABOVE),
         )
-        for node in sorted(classifiers.grow_nodes(classifier, tally_spectra(labelled)))
+        for node in sorted(grow_nodes(classifier, store_examples(labelled, key), max_training_rows))
     ]
     return small_table(
         labelled.sparkSession,
@@ -41,23 +64,38 @@ def tree_rules(labelled: DataFrame, max_depth: int = 5) -> DataFrame:
     )
 
 
-def with_svm_margin(labelled: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``split``, and the ``margin`` and ``prediction`` of an SVM fitted to its train side."""
-    rows = with_split(labelled, key)
-    classifier = LinearSVC(regParam=0.001, maxIter=20, tol=1e-4)
-    plane = LinearModel(intercept=0.0, weights={})
-    if model := classifiers.fit_classifier(classifier, rows.where(IS_TRAIN)):
-        fitted = model.stages[-1]
-        plane = LinearModel(fitted.intercept, dict(zip(BANDS, fitted.coefficients.toArray())))
-    margins = rows.selectExpr("*", f"{plane.prediction()} AS margin")
+def with_svm_margin(
+    labelled: DataFrame,
+    key: Sequence[str],
+    max_training_rows: int | None = MAX_TRAINING_ROWS,
+    max_iterations: int = 1_000,
+) -> DataFrame:
+    """Each row's ``split``, and the ``margin`` and ``prediction`` of an SVM for the train side.
+
+    The bands are strongly correlated, so the fit is made along their principal axes, where its loss
+    settles within a few dozen iterations. If ``max_iterations`` end it first, that is logged.
+    """
+    examples = store_examples(labelled, key, [*key, *BANDS])
+    train, plane = examples.where(IS_TRAIN), _weighted_bands(np.zeros(len(BANDS)))
+    if spread := moments(train, BANDS, "label"):
+        axes = _principal_axes(spread.covariance[:-1, :-1])
+        along = {f"axis_{i}": _weighted_bands(axis).prediction() for i, axis in enumerate(axes)}
+        turned = train.selectExpr("label", "draw", *aliased(along))
+        classifier = LinearSVC(regParam=0.001, maxIter=max_iterations, tol=1e-4)
+        model = fit_classifier(classifier, turned, max_training_rows, list(along))
+        if model.summary().totalIterations >= max_iterations:
+            logger.warning("The SVM has not converged after %d iterations.", max_iterations)
+        plane = _weighted_bands(model.coefficients.toArray() @ axes, model.intercept)
+    margins = examples.selectExpr(*key, "label", "split", f"{plane.prediction()} AS margin")
     return margins.selectExpr("*", "int(margin > 0) AS prediction")
 
 
-def band_importance(labelled: DataFrame) -> DataFrame:
+def band_importance(
+    labelled: DataFrame, key: Sequence[str], max_training_rows: int | None = None
+) -> DataFrame:
     """The bands ranked by their share of the crop forest's decrease in Gini impurity."""
-    spectra = tally_spectra(labelled)
-    n_train = spectra.tallies.selectExpr("coalesce(sum(n), 0)").first()[0]
-    model = fit_trees(crop_forest(), spectra)
+    examples = store_examples(labelled, key)
+    model, n_train = fit_classifier(crop_forest(), examples, max_training_rows), examples.count()
     shares = model.featureImportances.toArray().tolist() if model else [0.0] * len(BANDS)
     ranked = sorted(zip(BANDS, shares), key=lambda entry: -entry[1])
     return small_table(
@@ -68,60 +106,66 @@ def band_importance(labelled: DataFrame) -> DataFrame:
 
 
 def cross_validate_depth(
-    labelled: DataFrame, depths: Sequence[int], n_folds: int = 3, group: str = "feature_id"
+    labelled: DataFrame,
+    key: Sequence[str],
+    depths: Sequence[int],
+    n_folds: int = 3,
+    group: str = "feature_id",
+    max_training_rows: int | None = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """The forest's accuracy per depth and fold, with the rows of one ``group`` held out together.
 
-    Trees grow level by level, so the top of a deep forest is a shallower forest: one fit per fold
-    serves every depth. The folds share their bins, which do not depend on any label.
+    Each depth and fold has a forest of its own, which sees nothing of the fold it is tested on.
     """
-    spark, depths = labelled.sparkSession, sorted(depths)
-    spectra = tally_spectra(labelled.selectExpr("*", f"pmod({group}, {n_folds}) AS fold"), ["fold"])
-    n_test = dict.fromkeys(range(n_folds), 0)
-    n_test.update(spectra.tallies.groupBy("fold").agg(F.sum("n")).collect())
+    spark = labelled.sparkSession
+    folded = labelled.selectExpr("*", f"pmod({group}, {n_folds}) AS fold")
+    examples = store_examples(folded, key, [*BANDS, "fold"])
+    n_test = dict.fromkeys(range(n_folds), 0) | dict(examples.groupBy("fold").count().collect())
     n_rows = sum(n_test.values())
 
-    def accuracy_by_depth(fold: int) -> dict[int, float]:
+    def accuracy(trial: tuple[int, int]) -> float | None:
+        depth, fold = trial
         if n_test[fold] in (0, n_rows):
-            return {}
-        forest = classifiers.grow_forest(spectra.where(f"fold != {fold}"), depths[-1])
-        classes = {f"at_{depth}": pixel_class(forest.cut_to_depth(depth)) for depth in depths}
-        tested = spectra.where(f"fold = {fold}").as_pixels().withColumns(classes)
-        shares = [f"sum(if({prediction} = label, n, 0)) / sum(n)" for prediction in classes]
-        return dict(zip(depths, tested.selectExpr(*shares).first()))
-
-    folds = side_by_side(spark, accuracy_by_depth, range(n_folds))
-    best = max(depths, key=lambda depth: fmean([fold[depth] for fold in folds if fold] or [0]))
+            return None
+        others = examples.where(f"fold != {fold}")
+        model = fit_classifier(crop_forest(depth), others, max_training_rows)
+        return _n_correct(model, examples.where(f"fold = {fold}")) / n_test[fold]
+
+    trials = list(product(sorted(depths), range(n_folds)))
+    results = dict(zip(trials, side_by_side(spark, accuracy, trials), strict=True))
+
+    def mean_accuracy(depth: int) -> float:
+        return fmean([a for (d, _), a in results.items() if d == depth and a is not None] or [0])
+
+    best = max(sorted(depths), key=mean_accuracy)
     return small_table(
         spark,
         [
-            (depth, fold, n_rows - n, n, folds[fold].get(depth), depth == best)
-            for depth in depths
-            for fold, n in n_test.items()
+            (depth, fold, n_rows - n_test[fold], n_test[fold], result, depth == best)
+            for (depth, fold), result in results.items()
         ],
         "max_depth int, fold int, n_train bigint, n_test bigint, accuracy double, chosen boolean",
     )
 
 
-def compare_intervals(labelled: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The held-out accuracy of a separate crop forest for each ``interval_no``."""
+def compare_intervals(
+    labelled: DataFrame, key: Sequence[str], max_training_rows: int | None = MAX_TRAINING_ROWS
+) -> DataFrame:
+    """The held-out accuracy of a crop forest for each ``interval_no``, from its own rows alone."""
     spark = labelled.sparkSession
-    spectra = tally_spectra(
-        with_split(labelled, key), ["interval_no", "split"], IS_TRAIN, partition_by="interval_no"
-    )
-    sizes = spectra.tallies.groupBy("interval_no").agg(
-        F.expr("sum(n) AS n_labelled"),
-        F.expr(f"sum(if(label = {SOY}, n, 0)) AS n_soy"),
-        F.expr(f"sum(if({IS_TEST}, n, 0)) AS n_test"),
+    examples = store_examples(labelled, key, [*BANDS, "interval_no"], partition_by="interval_no")
+    sizes = examples.groupBy("interval_no").agg(
+        F.expr("count(*) AS n_labelled"),
+        F.expr(f"count_if(label = {SOY}) AS n_soy"),
+        F.expr(f"count_if({IS_TEST}) AS n_test"),
     )
 
     def train_and_test(size: Row) -> tuple:
         if size.n_test in (0, size.n_labelled):
             return (*size, None, None)
-        own = spectra.where(F.col("interval_no") == size.interval_no)
-        model = fit_trees(crop_forest(), own.where(IS_TRAIN))
-        tested = model.transform(classifiers.with_features(own.where(IS_TEST).as_pixels()))
-        n_correct = tested.selectExpr("sum(if(prediction = label, n, 0))").first()[0]
+        own = examples.where(F.col("interval_no") == size.interval_no)
+        model = fit_classifier(crop_forest(), own.where(IS_TRAIN), max_training_rows)
+        n_correct = _n_correct(model, own.where(IS_TEST))
         return (*size, n_correct, n_correct / size.n_test)
 
     intervals = sorted(collect_small(sizes, MAX_INTERVALS, "intervals"))
@@ -131,3 +175,17 @@ def compare_intervals(labelled: DataFrame, key: Sequence[str]) -> DataFrame:
         """interval_no bigint, n_labelled bigint, n_soy bigint, n_test bigint, n_correct bigint,
         accuracy double""",
     )
+
+
+def _principal_axes(covariance: np.ndarray) -> np.ndarray:
+    """The directions in which the bands vary, rounded so that the order of summing cannot show."""
+    variances, axes = np.linalg.eigh(covariance)
+    return axes.T[variances >= 1e-12 * variances.max()].round(9)
+
+
+def _weighted_bands(weights: np.ndarray, intercept: float = 0.0) -> LinearModel:
+    return LinearModel(intercept, dict(zip(BANDS, weights, strict=True)))
+
+
+def _n_correct(model: Model, examples: DataFrame) -> int:
+    return with_prediction(examples, model).where("prediction = label").count()

@@ -7,6 +7,7 @@ from cropweave.plans import (
     crop_maps,
     imagery,
     labels,
+    land_cover,
     models,
     polygons,
     streams,
@@ -15,7 +16,10 @@ from cropweave.plans import (
     zones,
 )
 
-_MODULES = (archive, crop_maps, imagery, labels, models, polygons, streams, wine, words, zones)
+_MODULES = (
+    *(archive, crop_maps, imagery, labels, land_cover, models),
+    *(polygons, streams, wine, words, zones),
+)
 
 QUERIES = {
     name: function

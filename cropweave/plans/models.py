@@ -4,15 +4,18 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 
 from cropweave.ml import studies
-from cropweave.ml.classifiers import classify_tiles, fit_classifier
+from cropweave.ml.classifiers import as_training_rows
 from cropweave.ml.clustering import k_means
 from cropweave.ml.crop_model import train_crop_model
 from cropweave.ml.forest import Forest, score_tiles
+from cropweave.ml.season import PLACE, map_season
+from cropweave.ml.stages import classify_tiles, tile_model
 from cropweave.ml.zonal import class_tiles_within
+from cropweave.operators.composites import SEASON_METRICS
 from cropweave.operators.labelling import LABELLED_KEY
 from cropweave.operators.tiles import clear_pixels
-from cropweave.plans.inputs import read_labelled_pixels
-from cropweave.schema import CLASSES, PIXEL_INDEX, REFLECTANCES
+from cropweave.plans.inputs import read_labelled_pixels, read_tiles_and_features
+from cropweave.schema import CLASSES, REFLECTANCES
 from cropweave.session import new_work_folder
 from cropweave.sources.tables import read_table, small_table
 
@@ -35,34 +38,46 @@ def municipality_scoring_job(
     return scored.select("zone_id", "tile_id", "zone_name", "n_scored", "prediction", "n_soy")
 
 
+def season_crop_map_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One soy map for the season, from each place's range of reflectances.
+
+    ``output`` gets the forest's test on the held-out fifth of the labelled places.
+    """
+    places, evaluation = map_season(*read_tiles_and_features(spark, data_dir))
+    evaluation.save(output or new_work_folder(spark, "season-model"))
+    metrics = f"array({', '.join(SEASON_METRICS)}) AS metrics"
+    return places.selectExpr(*PLACE, "n_clear", metrics, "n_labels", "prediction")
+
+
 def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One readable decision tree that tells soy from other cover, as a row per node."""
-    return studies.tree_rules(read_labelled_pixels(spark, data_dir))
+    return studies.tree_rules(read_labelled_pixels(spark, data_dir), LABELLED_KEY)
 
 
 def linear_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear support vector classifier's margin and class for every labelled pixel."""
-    classified = studies.with_svm_margin(read_labelled_pixels(spark, data_dir), LABELLED_KEY)
-    return classified.select(*LABELLED_KEY, "label", "split", "margin", "prediction")
+    return studies.with_svm_margin(read_labelled_pixels(spark, data_dir), LABELLED_KEY)
 
 
 def naive_bayes_class_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A baseline crop map from a Gaussian naive Bayes classifier, if both classes are labelled."""
-    model = fit_classifier(NaiveBayes(modelType="gaussian"), read_labelled_pixels(spark, data_dir))
-    if model is None or model.stages[-1].numClasses < len(CLASSES):
+    rows = as_training_rows(read_labelled_pixels(spark, data_dir))
+    model = None if rows.isEmpty() else NaiveBayes(modelType="gaussian").fit(rows)
+    if model is None or model.numClasses < len(CLASSES):
         columns = "tile_id bigint, n_cols int, n_rows int, n_scored int, prediction array<int>"
         return small_table(spark, [], columns)
-    return classify_tiles(read_table(spark, data_dir, "raster_tiles"), model)
+    return classify_tiles(read_table(spark, data_dir, "raster_tiles"), tile_model(model))
 
 
 def forest_band_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bands ranked by how much the crop forest relies on them."""
-    return studies.band_importance(read_labelled_pixels(spark, data_dir))
+    return studies.band_importance(read_labelled_pixels(spark, data_dir), LABELLED_KEY)
 
 
 def forest_field_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the forest's depth by cross-validation that holds out whole fields."""
-    return studies.cross_validate_depth(read_labelled_pixels(spark, data_dir), CANDIDATE_DEPTHS)
+    labelled = read_labelled_pixels(spark, data_dir)
+    return studies.cross_validate_depth(labelled, LABELLED_KEY, CANDIDATE_DEPTHS)
 
 
 def forest_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +87,8 @@ def forest_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spectral_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six spectral classes of the clear pixels by k-means, for areas without labels."""
-    clear = clear_pixels(read_table(spark, data_dir, "raster_tiles"), ["tile_id"])
-    clusters = k_means(clear, ["tile_id", *PIXEL_INDEX], REFLECTANCES, SPECTRAL_CLASSES)
+    clear = clear_pixels(read_table(spark, data_dir, "raster_tiles"))
+    clusters = k_means(clear, REFLECTANCES, SPECTRAL_CLASSES)
     return small_table(
         spark,
         [(number, found.centre, found.n_rows, found.sse) for number, found in enumerate(clusters)],

@@ -7,10 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cropweave.ml.classifiers import grow_forest
+from cropweave.ml import studies
+from cropweave.ml.classifiers import fit_classifier
 from cropweave.ml.clustering import k_means
 from cropweave.ml.crop_model import train_crop_model
-from cropweave.ml.spectra import BINS, Bins, tally_spectra
 from cropweave.operators.labelling import LABELLED_KEY
 from cropweave.plans import labels, models
 from cropweave.plans.common_sql import LABELLED, statement
@@ -78,8 +78,8 @@ def test_scored_tiles_and_accuracy_are_those_of_the_saved_forest(spark, data_dir
 def test_the_forest_is_accurate_and_does_not_depend_on_the_layout_of_its_rows(spark, sample_dir):
     rows = labels.read_labelled_pixels(spark, sample_dir)
     first, second = (train_crop_model(pixels, KEY) for pixels in (rows, rows.repartition(5, "nir")))
-    assert first.accuracy >= 0.8
-    assert (first.forest, first.accuracy) == (second.forest, second.accuracy)
+    assert first.forest == second.forest
+    assert first.evaluation.accuracy == second.evaluation.accuracy >= 0.8
 
 
 def test_municipalities_get_the_classes_of_the_pixels_inside_them(spark, awkward_dir, tmp_path):
@@ -112,13 +112,14 @@ def test_tree_rules_count_exactly_the_pixels_that_reach_them(spark, data_dir, sa
     assert accuracy >= (0.8 if data_dir == sample_dir else 0.5)
 
 
-def test_svm_margins_lie_on_one_plane_that_separates_the_classes(spark, sample_dir):
+def test_svm_margins_lie_on_one_plane_that_separates_the_classes(spark, sample_dir, caplog):
     found = models.linear_svm_classifier(spark, sample_dir).toArrow().to_pandas()
     rows = with_split(spark, sample_dir).merge(found, "outer", [*KEY, "label", "split"])
     design = rows[FEATURES].assign(constant=1).to_numpy(float)
     assert np.allclose(design @ np.linalg.lstsq(design, rows.margin)[0], rows.margin)
     assert (rows.prediction == (rows.margin > 0)).all()
-    assert (rows.prediction == rows.label)[rows.split == "test"].mean() >= 0.75
+    assert (rows.prediction == rows.label)[rows.split == "test"].mean() >= 0.83
+    assert "not converged" not in caplog.text
 
 
 def test_naive_bayes_tiles_hold_the_likelier_class(spark, awkward_dir):
@@ -129,7 +130,8 @@ def test_naive_bayes_tiles_hold_the_likelier_class(spark, awkward_dir):
         odds = [prior - (np.log(v) + (values - m) ** 2 / v).sum() / 2 for prior, m, v in classes]
         return int(np.argmax(odds))
 
-    expected = [tile for tile in class_tiles(awkward_dir, predict) if tile["n_scored"]]
+    expected = class_tiles(awkward_dir, predict)
+    assert not all(tile["n_scored"] for tile in expected)
     assert_same_rows(models.naive_bayes_class_tiles(spark, awkward_dir), expected)
 
 
@@ -162,20 +164,49 @@ def test_each_interval_gets_its_own_forest(spark, sample_dir):
     assert not intervals
 
 
-def test_two_spectra_are_learnt_however_often_they_repeat(spark):
-    bands = [f"int(id % 2 * 500) AS {band}" for band in BANDS]
-    spectra = tally_spectra(spark.range(20_000).selectExpr("int(id % 2) AS label", *bands))
-    assert spectra.tallies.count() == 2
-    other, soy = grow_forest(spectra).scores(np.array([[0, 500]] * len(BANDS)))
-    assert (other, soy) == (0, 1)
+def two_classes(spark, n_rows, nir, first_id=0, **columns):
+    """Rows with alternating labels whose bands are constant, except for nir."""
+    others = {band: 1 for band in BANDS} | {"nir": nir} | columns
+    rows = spark.range(first_id, first_id + n_rows).selectExpr("id", "int(id % 2) AS label")
+    return rows.selectExpr("*", *(f"int({value}) AS {name}" for name, value in others.items()))
 
 
-@pytest.mark.parametrize("values", [[], [0], [7], [1, 2, 3, 4, 7], range(0, 65536, 3)])
-def test_every_bin_has_a_stand_in_and_few_values_get_a_bin_each(values):
-    values = np.array(values, int)
-    bins = Bins.of_histogram(values, counts=values % 5 + 1)
-    assert list(np.searchsorted(bins.cuts, bins.stand_ins)) == list(range(len(bins.cuts) + 1))
-    assert len(set(np.searchsorted(bins.cuts, values))) == min(len(values), BINS)
+def test_the_bound_limits_the_fit_but_not_the_test(spark):
+    rows = two_classes(spark, 20_000, "500 * label")
+    model = train_crop_model(rows, ["id"], max_training_rows=200)
+    counts = model.evaluation.counts.toPandas()
+    assert model.evaluation.accuracy == 1 and set(counts.label_rows) == {10_000}
+    assert counts.n_test.sum() == pytest.approx(4000, rel=0.05)
+    root = studies.tree_rules(rows, ["id"], max_training_rows=200).first()
+    assert root.n_labelled == pytest.approx(200, rel=0.2)
+
+
+def test_an_interval_is_judged_alike_whatever_others_there_are(spark):
+    bright = two_classes(spark, 400, "5000 + 100 * label", interval_no=1)
+    dark = two_classes(spark, 30_000, "id % 2999", first_id=400, interval_no=2)
+    alone = studies.compare_intervals(bright, ["id"]).first()
+    assert alone.accuracy == 1
+    assert studies.compare_intervals(bright.union(dark), ["id"]).first() == alone
+
+
+def test_every_depth_and_fold_gets_a_forest_without_that_fold(spark, monkeypatch):
+    fits = []
+
+    def noting_fit(classifier, examples, bound):
+        fits.append((classifier.getMaxDepth(), sorted({row.fold for row in examples.collect()})))
+        return fit_classifier(classifier, examples, bound)
+
+    monkeypatch.setattr(studies, "fit_classifier", noting_fit)
+    studies.cross_validate_depth(two_classes(spark, 60, "label"), ["id"], (1, 2), group="id")
+    assert sorted(fits) == [(depth, used) for depth in (1, 2) for used in ([0, 1], [0, 2], [1, 2])]
+
+
+def test_an_svm_says_if_it_has_not_converged(spark, caplog):
+    rows = two_classes(spark, 300, "40 * label + id % 53", red="id % 7")
+    for max_iterations in (1000, 2):
+        assert "not converged" not in caplog.text
+        studies.with_svm_margin(rows, ["id"], max_iterations=max_iterations)
+    assert "not converged after 2 iterations" in caplog.text
 
 
 def test_clusters_have_settled_and_count_all_clear_pixels(spark, data_dir):
@@ -197,7 +228,7 @@ def test_clusters_have_settled_and_count_all_clear_pixels(spark, data_dir):
 
 def test_rare_values_get_a_centre_if_there_are_centres_to_spare(spark):
     rows = spark.range(2_000_000).selectExpr("id", "if(id < 2, 100 + id, 0) AS value")
-    clusters = k_means(rows, ["id"], ["value"], k=6)
+    clusters = k_means(rows, ["value"], k=6)
     assert [(c.centre, c.n_rows) for c in clusters] == [((0,), 1_999_998), ((100,), 1), ((101,), 1)]
 
 
