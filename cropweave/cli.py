@@ -10,8 +10,10 @@ from cropweave.jobs import ingest
 from cropweave.jobs.class_maps import describe_class_maps, export_class_maps
 from cropweave.jobs.crop_classification import classify_crops
 from cropweave.jobs.download import download_scenes
+from cropweave.jobs.soy_area import measure_soy_area
 from cropweave.jobs.wine_quality import train_from_csv
 from cropweave.jobs.word_count import count_words
+from cropweave.ml.classifiers import MAX_TRAINING_ROWS
 from cropweave.ml.forest import Forest
 from cropweave.plans.catalog import QUERIES
 from cropweave.session import build_session
@@ -43,7 +45,15 @@ def _classify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Download the scenes under the masks, train a forest on them and map the crops."""
     source = open_archive(spark, options.archive)
     inputs = (options.masks, options.intervals, source, options.scenes)
-    return classify_crops(spark, *inputs, options.output, options.any_crs).confusion_matrix
+    settings = (options.output, options.any_crs, options.max_training_rows)
+    return classify_crops(spark, *inputs, *settings).evaluation.confusion_matrix
+
+
+def _soy_area(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add scenes and masks to a store, and report each polygon's hectares of soy per interval."""
+    forest = Forest.from_table(spark.read.parquet(options.forest))
+    areas = measure_soy_area(spark, options.scenes, options.masks, forest, options.store)
+    return write_table(areas, options.output)
 
 
 def _download(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -110,6 +120,12 @@ def _parser() -> argparse.ArgumentParser:
     }
     classify = add("classify", _classify, **fetching, output=new_folder)
     classify.add_argument("--any-crs", action="store_true", help="also label UTM and other scenes")
+    classify.add_argument(
+        "--max-training-rows",
+        type=int,
+        default=MAX_TRAINING_ROWS,
+        help="fit the forest to a sample of about so many pixels; 0 for all",
+    )
     for command in (classify, add("download", _download, **fetching)):
         command.add_argument("--intervals", required=True, type=int, nargs="+", metavar="NUMBER")
 
@@ -120,6 +136,15 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help="such as '1 minute'; without it, stop when up to date")
 
     add("class-maps", _class_maps, scenes=scene_folder, forest="its node table", output=new_folder)
+    add(
+        "soy-area",
+        _soy_area,
+        scenes="a GeoTIFF scene or a folder of them",
+        masks="a GeoJSON mask or a folder of them",
+        forest="its node table",
+        store="the folder that keeps the tiles and polygons of all runs",
+        output=new_folder,
+    )
     add("count-words", _count_words, source="a text file or a folder of them", output=new_folder)
 
     command = add("train-wine", _train_wine, source="CSV files", tracking="the folder of all runs")
