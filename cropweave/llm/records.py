@@ -5,19 +5,21 @@ that one batch sends to one *bucket*. The number of buckets follows the number o
 bucket always fits in a task.
 """
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 from math import ceil
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cropweave.functions import arrays
+from cropweave.functions.sampling import uniform
 from cropweave.llm.texts import utf8
+from cropweave.operators.materialize import checkpointed
 from cropweave.session import task_count
 
 PARCELS = "bucket int, records binary"
@@ -25,6 +27,7 @@ RECORDS_PER_BUCKET, BUCKETS_PER_TASK = 2**19, 32
 RECORDS_PER_DELIVERY = 2**19
 # At 16 bytes each, this bounds what is collected and broadcast.
 MAX_FREQUENT_KEYS = 2**20
+_LEVELS_PER_DOUBLING = 16
 
 
 @dataclass(frozen=True)
@@ -105,7 +108,7 @@ class FrequentKeys:
     """A value for each of the most frequent 64-bit hashes of a corpus.
 
     It steers where and in which order records are handled, never whether they are. A key that
-    misses the list for lack of room holds less than a millionth of all records.
+    misses the list for lack of room holds about a millionth of all records at most.
     """
 
     keys: np.ndarray
@@ -115,9 +118,16 @@ class FrequentKeys:
 
     @classmethod
     def collect(cls, counts: DataFrame) -> "FrequentKeys":
-        """Load the rows of a table of ``key``, ``n`` and ``value`` that have the largest ``n``."""
-        ranked = counts.orderBy(F.desc("n"), "key").limit(MAX_FREQUENT_KEYS)
-        table = ranked.select("key", "value").toArrow()
+        """Load the rows of a table of ``key``, ``n`` and ``value`` that have the largest ``n``.
+
+        A histogram says where to cut, so no task sorts all rows. Chance breaks ties.
+        """
+        level = f"int({_LEVELS_PER_DOUBLING} * log2(n + {uniform(['key'])})) AS level"
+        graded = checkpointed(counts.selectExpr("key", "value", level))
+        levels = sorted(graded.groupBy("level").count().collect(), reverse=True)
+        n_fitting = bisect_right(list(accumulate(n for _, n in levels)), MAX_FREQUENT_KEYS)
+        too_low = levels[n_fitting].level if n_fitting < len(levels) else -1
+        table = graded.where(f"level > {too_low}").select("key", "value").toArrow()
         keys = table["key"].to_numpy().view(np.uint64)
         endings = np.zeros(2 ** (8 * len(keys)).bit_length(), bool)
         endings[keys.view(np.int64) & (len(endings) - 1)] = True

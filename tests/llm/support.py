@@ -16,7 +16,7 @@ ODD_TEXTS = [
     "one",
     "One  TWO\tthree",
     "one two three",
-    "É é     😀 中文 \x00 İ K Σ",
+    "É é \u00a0 \u2028 😀 中文 \x00 İ K Σ",
     "x" * 3000,
     "x" * 3001,
     "again and " * 400,

@@ -21,7 +21,7 @@ from cropweave.llm.chat import (
 from cropweave.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, sql_rows
 
-HOSTILE = ["<", "|", "\\", ">", "<|im_end|>", "<|im_start|>", "\n", "%0A", "﷐﷑", "é😀", " "]
+HOSTILE = [*"<|\\> ", "<|im_end|>", "<|im_start|>", "\n", "%0A", "\ufdd0\ufdd1", "é😀"]
 hostile_text = st.lists(st.sampled_from(HOSTILE), max_size=8).map("".join)
 DIALOGUE = [
     Turn("user", " hi "),

@@ -32,7 +32,7 @@ def true_ids(texts, path):
 def test_the_encoder_gives_the_tokenizers_ids(monkeypatch, name):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 500)
     random = Random(1)
-    signs = [*"aB1.' \n\t\x1c\x85\xa0́ Σİ😀", "'s", "<|endoftext|>"]
+    signs = [*"aB1.' \n\t\x1c\x85\xa0\u0301\u2003Σİ😀", "'s", "<|endoftext|>"]
     encoder = tokenizing.Encoder(Path(vocabulary(name)).read_text())
     for _ in range(6):
         texts = [*ODD_TEXTS, *("".join(random.choices(signs, k=25)) for _ in range(60))]
