@@ -172,8 +172,10 @@ def _links_between_families(
 
     paired = pairs.selectExpr("explode(array(a, b)) AS family").distinct()
     parts = (
-        members.join(families.join(paired, "family"), "family")
-        .groupBy("family", "leader", F.expr("pmod(set_id, n_parts) AS part"))
+        members.join(join_side(families.join(paired, "family")), "family")
+        .selectExpr("*", "pmod(set_id, n_parts) AS part")
+        .repartition("family", "part")
+        .groupBy("family", "part", "leader")
         .agg(F.expr("collect_list(struct(set_id, changes)) AS members"))
         .join(shingles.toDF("leader", "base"), "leader")
     )
