@@ -25,7 +25,8 @@ from cropweave.llm.suffix_array import permuted_common_prefixes, suffix_array
 from cropweave.operators.materialize import stored
 
 MIN_BYTES = 50
-BYTES_PER_PART = 2**18
+# A part of a shard has about so many bytes, or pieces of text, at most.
+BYTES_PER_PART, PIECES_PER_PART = 2**18, 512
 BYTES_PER_ARRAY = 2**20
 _RANGES = "doc_id bigint, start int, stop int, text binary"
 _NOBODY = np.iinfo(np.int64).max
@@ -74,9 +75,8 @@ def remove_repeats(
 
 def _judge_in_shards(pieces: DataFrame, window: int, bytes_per_part: int) -> DataFrame:
     """Byte ranges that repeat, and with their ``text`` those that one part alone cannot settle."""
-    sizes = pieces.groupBy("home").agg(
-        F.expr(f"int(ceil(sum(length(text)) / {bytes_per_part})) AS n_parts")
-    )
+    n_parts = f"greatest(sum(length(text)) / {bytes_per_part}, count(*) / {PIECES_PER_PART})"
+    sizes = pieces.groupBy("home").agg(F.expr(f"int(ceil({n_parts})) AS n_parts"))
     sharded = pieces.join(stored(sizes.where("n_parts > 1"), "homes"), "home", "left").selectExpr(
         "xxhash64(home, pmod(xxhash64(doc_id, start), n_parts)) AS shard",
         "n_parts IS NOT NULL AS is_part",
