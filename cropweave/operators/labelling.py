@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cropweave.functions import pixels
 from cropweave.functions.common import struct
 from cropweave.operators import overlay
-from cropweave.operators.materialize import checkpointed, join_side, spread
+from cropweave.operators.materialize import checkpointed, spread
+from cropweave.operators.overlay import Masks
 from cropweave.operators.shapes import with_first_copy
 from cropweave.operators.tiles import read_bands
 from cropweave.schema import CLASSES, GRID, OTHER, PIXEL_INDEX, SOY
@@ -28,7 +29,7 @@ def training_shapes(features: DataFrame, key: Sequence[str] = ("feature_id",)) -
     return classified_shapes(features.where(f"class_code IN {CLASSES!r}"), key)
 
 
-def valid_masked_pixels(tiles: DataFrame, masks: DataFrame, columns: Sequence[str]) -> DataFrame:
+def valid_masked_pixels(tiles: DataFrame, masks: Masks, columns: Sequence[str]) -> DataFrame:
     """One row per valid pixel and mask over it: the given columns, its index and its bands."""
     return read_bands(overlay.masked_pixels(tiles, masks), columns).where(pixels.IS_VALID)
 
@@ -74,7 +75,7 @@ def conflicting_features(tiles: DataFrame, features: DataFrame) -> DataFrame:
         .withColumn("runs", F.expr(struct(start="runs.start", stop="runs.stop")))
     )
     return (
-        valid_masked_pixels(tiles, join_side(overlaps), ["soy_id", "other_id", "tile_id"])
+        valid_masked_pixels(tiles, Masks.of(overlaps), ["soy_id", "other_id", "tile_id"])
         .groupBy("soy_id", "other_id")
         .agg(F.expr("count(*) AS n_pixels"), F.expr("count(DISTINCT tile_id) AS n_tiles"))
         .join(copies_of("soy"), "soy_id")

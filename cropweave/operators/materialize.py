@@ -75,8 +75,14 @@ def join_side(frame: DataFrame) -> DataFrame:
     Adaptive execution alone would learn the size only after it has shuffled both sides, and splits
     no hot key in a join that comes straight after an aggregate.
     """
+    return sized_join_side(frame)[0]
+
+
+def sized_join_side(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """The :func:`join_side`, and whether it is small enough to be broadcast."""
     kept, n_bytes = measured(frame, _row_bytes(frame.schema))
-    return kept.hint("broadcast" if fits_broadcast(frame, n_bytes) else "merge")
+    is_small = fits_broadcast(frame, n_bytes)
+    return kept.hint("broadcast" if is_small else "merge"), is_small
 
 
 def spread(frame: DataFrame) -> DataFrame:

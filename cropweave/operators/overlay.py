@@ -9,6 +9,7 @@ In every function, all columns of ``shapes`` other than ``geometry`` are carried
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from cropweave.functions.common import computed_once, double, let, struct
 from cropweave.functions.runs import burnt, clipped, inside_runs
 from cropweave.operators.box_join import ShapeIndex, join_boxes_to_shapes
 from cropweave.operators.deliveries import DELIVERY_KEY, DELIVERY_ORDER, greatest_per_key
-from cropweave.operators.materialize import join_side, spread
+from cropweave.operators.materialize import sized_join_side, spread
 from cropweave.schema import BANDS, EXTENT, GRID
 
 # Degrees by which candidate boxes grow, so that no pair is lost to floating-point error.
@@ -26,6 +27,34 @@ _SLACK = double(1e-9)
 _HAS_PIXELS = "size(runs.start) > 0"
 
 
+@dataclass(frozen=True)
+class Masks:
+    """Mask ``rows``, computed once and ready to be joined to tiles on the columns in ``key``.
+
+    If they are too large to broadcast, the hashes of their keys usually are not. Those then keep
+    the tiles without a mask out of the shuffle.
+    """
+
+    rows: DataFrame
+    key: Sequence[str]
+    key_hashes: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str] = GRID) -> "Masks":
+        """Compute and measure the rows."""
+        rows, is_small = sized_join_side(rows)
+        if is_small:
+            return cls(rows, key)
+        hashes, is_small = sized_join_side(rows.select(F.xxhash64(*key).alias("_hash")).distinct())
+        return cls(rows, key, hashes if is_small else None)
+
+    def join_to(self, tiles: DataFrame, how: str) -> DataFrame:
+        """An inner or a semi join of the tiles with the rows."""
+        if self.key_hashes is not None:
+            tiles = tiles.join(self.key_hashes, F.xxhash64(*self.key) == F.col("_hash"), "semi")
+        return tiles.join(self.rows, list(self.key), how)
+
+
 def usable(shapes: DataFrame) -> DataFrame:
     """The shapes whose geometry has no defect."""
     return shapes.where(geometry.is_usable())
@@ -41,12 +70,12 @@ def index_shapes(shapes: DataFrame) -> ShapeIndex:
     return ShapeIndex.of(outlines(shapes))
 
 
-def pixel_masks(tiles: DataFrame, shapes: DataFrame | ShapeIndex) -> DataFrame:
+def pixel_masks(tiles: DataFrame, shapes: DataFrame | ShapeIndex) -> Masks:
     """One mask per placed grid and usable shape that holds a pixel centre of it."""
-    return join_side(rasterize(placed_candidates(tiles, shapes)))
+    return Masks.of(rasterize(placed_candidates(tiles, shapes)))
 
 
-def current_masks(tiles: DataFrame, shapes: DataFrame) -> DataFrame:
+def current_masks(tiles: DataFrame, shapes: DataFrame) -> Masks:
     """Like :func:`pixel_masks`, but each mask is for the ``tile_id`` of one current tile.
 
     Deliveries are chosen and meet their masks on keys alone, so one join then fetches the bands.
@@ -54,16 +83,16 @@ def current_masks(tiles: DataFrame, shapes: DataFrame) -> DataFrame:
     keys = tiles.select(*DELIVERY_KEY, *DELIVERY_ORDER, *GRID)
     current = greatest_per_key(keys, DELIVERY_KEY, DELIVERY_ORDER).select("tile_id", *GRID)
     masks = rasterize(placed_candidates(tiles, shapes)).hint("merge")
-    return join_side(current.join(masks, list(GRID)).drop(*GRID))
+    return Masks.of(current.join(masks, list(GRID)).drop(*GRID), ["tile_id"])
 
 
-def contact_masks(tiles: DataFrame, shapes: DataFrame, with_runs: bool = True) -> DataFrame:
+def contact_masks(tiles: DataFrame, shapes: DataFrame, with_runs: bool = True) -> Masks:
     """One mask per placed grid and usable shape that meet, even if only at a point."""
     edges = geometry.edges_between("lines", "ymin", "ymax")
     meet = let("edges", edges, geometry.meets_rectangle("edges", *EXTENT))
     candidates = inside_runs().add_to(placed_candidates(tiles, shapes))
     contacts = candidates.where(f"{_HAS_PIXELS} OR {meet}").drop("lines")
-    return join_side(contacts if with_runs else contacts.drop("runs"))
+    return Masks.of(contacts if with_runs else contacts.drop("runs"))
 
 
 def placed_candidates(tiles: DataFrame, shapes: DataFrame | ShapeIndex) -> DataFrame:
@@ -88,28 +117,24 @@ def rasterize(candidates: DataFrame) -> DataFrame:
     return inside_runs().add_to(candidates).where(_HAS_PIXELS).drop("lines")
 
 
-def covered_tiles(tiles: DataFrame, masks: DataFrame) -> DataFrame:
+def covered_tiles(tiles: DataFrame, masks: Masks) -> DataFrame:
     """The tiles that have a mask, each once. Use it to spare the others costly work."""
-    return tiles.join(masks, _mask_key(masks), "left_semi")
-
-
-def masked_tiles(tiles: DataFrame, masks: DataFrame) -> DataFrame:
-    """One row per tile and mask of its grid."""
-    return tiles.join(masks, _mask_key(masks))
+    return masks.join_to(tiles, "left_semi")
 
 
-def _mask_key(masks: DataFrame) -> list[str]:
-    return ["tile_id"] if "tile_id" in masks.columns else list(GRID)
+def masked_tiles(tiles: DataFrame, masks: Masks) -> DataFrame:
+    """One row per tile and mask of it."""
+    return masks.join_to(tiles, "inner")
 
 
 def clip_tiles(
-    tiles: DataFrame, masks: DataFrame, keep: Sequence[str], bands: Sequence[str] = BANDS
+    tiles: DataFrame, masks: Masks, keep: Sequence[str], bands: Sequence[str] = BANDS
 ) -> DataFrame:
     """One row per tile and mask, with ``n_inside`` and with the bands blank outside the mask."""
     return clipped(bands).expand(masked_tiles(tiles, masks), keep)
 
 
-def label_tiles(tiles: DataFrame, masks: DataFrame, value: str, keep: Sequence[str]) -> DataFrame:
+def label_tiles(tiles: DataFrame, masks: Masks, value: str, keep: Sequence[str]) -> DataFrame:
     """One row per tile and mask, with a tile ``label`` that holds ``value`` inside the mask."""
     return burnt(value).expand(masked_tiles(tiles, masks), keep)
 
@@ -128,7 +153,7 @@ def run_pixels(runs: DataFrame) -> DataFrame:
     return pixels.selectExpr("* EXCEPT (start, stop)", "pixel - row_index * n_cols AS column_index")
 
 
-def masked_pixels(tiles: DataFrame, masks: DataFrame) -> DataFrame:
+def masked_pixels(tiles: DataFrame, masks: Masks) -> DataFrame:
     """One row per tile, mask and pixel inside it.
 
     The bands remain arrays, to be read with :func:`cropweave.operators.tiles.read_bands`; Spark

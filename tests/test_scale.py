@@ -8,6 +8,7 @@ import pytest
 
 from cropweave.functions import batches, contacts
 from cropweave.operators import fragments, shapes
+from cropweave.operators.materialize import BROADCAST_SETTING
 from cropweave.plans import crop_maps, imagery, labels, polygons, zones
 from tests.support.tables import (
     PIXEL,
@@ -151,3 +152,12 @@ def test_bands_are_shuffled_once_to_meet_large_masks(
     spark, awkward_dir, nothing_fits_broadcast, capsys, query
 ):
     assert n_band_shuffles(query(spark, awkward_dir), capsys) == 1
+
+
+def test_tiles_without_a_mask_are_dropped_before_the_shuffle(spark, awkward_dir, settings, capsys):
+    settings({BROADCAST_SETTING: 4000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    result = crop_maps.confusion_matrix(spark, awkward_dir)
+    plan = plan_of(result, capsys)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin LeftSemi" in plan
+    assert n_band_shuffles(result, capsys) == 1
+    assert_matches_sql(result, awkward_dir, STATEMENTS[crop_maps.confusion_matrix])
