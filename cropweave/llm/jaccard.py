@@ -26,6 +26,7 @@ from cropweave.functions import arrays
 from cropweave.llm import prefix_index, texts
 from cropweave.llm.shingles import SHINGLE_WORDS, ShingleSets
 from cropweave.operators.components import connected_components, smallest_connected
+from cropweave.operators.deliveries import greatest_per_key
 from cropweave.operators.materialize import checkpointed, join_side, stored
 
 THRESHOLD = 0.75
@@ -82,10 +83,18 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, n_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """The rows, unchanged, whose ``doc_id`` is the smallest of its class."""
-    later = near_duplicate_classes(docs, threshold, n_words).where("doc_id != component_id")
-    later = join_side(later.select("doc_id"))
-    return docs.join(later, "doc_id", "anti").select(*texts.other_columns(docs, []))
+    """The rows, unchanged, whose ``doc_id`` is the smallest of its class.
+
+    A row with words that is repeated, id and all, stays once.
+    """
+    classes = near_duplicate_classes(docs, threshold, n_words).where("n_shingles > 0")
+    ids = classes.groupBy("doc_id").agg(F.expr("max(component_id) first"), F.expr("count(*) n"))
+    surplus = join_side(ids.where("first < doc_id OR n > 1"))
+    kept, repeated = docs.join(surplus, "doc_id", "anti"), surplus.where("first = doc_id")
+    if not repeated.isEmpty():
+        repeats = docs.join(repeated, "doc_id", "semi")
+        kept = kept.union(greatest_per_key(repeats, ["doc_id", "text"], ["doc_id"]))
+    return kept.select(*texts.other_columns(docs, []))
 
 
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:

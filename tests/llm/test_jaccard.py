@@ -75,7 +75,7 @@ def test_classes_are_those_of_all_pairs(spark, monkeypatch, threshold, min_repea
 def test_a_tie_links_and_one_document_of_each_class_stays(spark, nothing_fits_broadcast):
     three, four, five = ("a b c d e f g h i"[:length] for length in (13, 15, 17))
     rows = [(7, three), (8, four), (3, three.replace("c", "x")), (4, five.replace("c", "x"))]
-    docs = documents(spark, [*rows, (None, three), (9, None), (10, None)], clashing=["a.b"])
+    docs = documents(spark, [*rows, *rows, (None, three), (9, None), (10, None)], ["a.b", "n"])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([3, 4, 7, 9, 10, None])

@@ -54,7 +54,7 @@ def test_each_stage_acts_on_its_own_cases_alone(spark, corpus_dir):
         assert dict(docs.select("doc_id", "text").collect()) == expected | BLANK
         assert docs.dtypes == columns and docs.where("n_chars != length(text)").isEmpty()
     firsts = pack(spark, docs, corpus_dir).selectExpr("inline(pieces)").where("start = 0")
-    assert sorted(piece.doc_id for piece in firsts.collect()) == sorted([*expected, *BLANK, 3])
+    assert sorted(piece.doc_id for piece in firsts.collect()) == sorted([*expected, *BLANK])
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
