@@ -10,11 +10,12 @@ After Wang et al., "Leveraging Set Relations in Exact Set Similarity Join" (2017
 4. Answer-level skipping: the overlap of two leaders is computed once, and those of their followers
    are derived from it through the differences alone.
 
-A family of similar followers is connected through its leader, so its members are never paired,
+A family of similar followers is connected through its leader, so classes never need its pairs,
 however many near copies it holds. Large families are compared in parts of bounded size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -24,15 +25,16 @@ from pyspark.sql import functions as F
 
 from cropweave.functions import arrays
 from cropweave.llm import prefix_index, texts
+from cropweave.llm.families import Part, all_links, is_similar, spanning_links
 from cropweave.llm.shingles import SHINGLE_WORDS, ShingleSets
-from cropweave.operators.components import connected_components, smallest_connected
+from cropweave.operators.components import connected_components
 from cropweave.operators.deliveries import greatest_per_key
 from cropweave.operators.materialize import checkpointed, join_side, stored
 
 THRESHOLD = 0.75
 # A part of a family has about so many members, or bytes of differences, at most.
 MEMBERS_PER_PART, BYTES_PER_PART = 512, 2**20
-_SHINGLES_PER_PRODUCT = 4096
+_LINKS_PER_BATCH = 2**16
 
 
 def near_duplicate_classes(
@@ -49,30 +51,11 @@ def near_duplicate_classes(
     row without an id. Texts are read whole. Repeated rows are copies, and each gets its row. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
-    limit = Fraction(str(threshold)).limit_denominator(10_000)
-    docs = docs.selectExpr("bigint(doc_id) AS doc_id", "if(doc_id IS NULL, NULL, text) AS text")
-
-    def identify(column: pa.Array) -> dict:
-        shingles = ShingleSets.of_texts(column, n_words)
-        return {"set_id": shingles.ids(), "size": shingles.sizes}
-
-    identified = texts.with_results(docs, identify, "set_id bigint, size bigint")
-    documents = stored(identified.drop("text"), "document-sets")
-    sets = documents.where("size > 0").groupBy("set_id")
-    sets = stored(sets.agg(F.expr("min(doc_id) AS first_id"), F.expr("count(*) AS n")), "sets")
-    (n_shingles,) = documents.selectExpr("coalesce(sum(size), 0)").first()
-    index = stored(prefix_index.build(docs, n_shingles, n_words, limit), "prefix-index")
-
-    leaders = stored(_leaders(index, limit), "leaders")
-    involved = leaders.selectExpr("explode(array(set_id, leader)) AS set_id").distinct()
-    shingles = _shingles_of(sets.join(involved, "set_id", "semi"), docs, n_words)
-    members = stored(_as_differences(leaders, shingles, limit), "differences")
-    to_leaders = members.where("is_similar").selectExpr("set_id AS a", "leader AS b")
-    between = _links_between_families(index, members, shingles, limit)
-    links = to_leaders.union(stored(between, "links"))
-    return documents.join(_classes(sets, links), "set_id", "left").selectExpr(
+    corpus = _Corpus.of(docs, threshold, n_words)
+    to_leaders = corpus.members.where("is_similar").selectExpr("set_id AS a", "leader AS b")
+    others = corpus.compare(spanning_links, "a bigint, b bigint", within="NOT is_similar")
+    classes = _classes(corpus.sets, to_leaders.union(stored(others, "links")))
+    return corpus.documents.join(classes, "set_id", "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
@@ -97,6 +80,107 @@ def drop_near_duplicates(
     return kept.select(*texts.other_columns(docs, []))
 
 
+def similar_pairs(
+    docs: DataFrame, threshold: float = THRESHOLD, n_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """Every link between different sets, as ``doc_id < other_id`` and their exact ``similarity``.
+
+    Documents with the very same set are represented by the smallest id among them. The result is
+    as large as there are links, so prefer :func:`near_duplicate_classes` where groups are vast.
+    """
+    corpus = _Corpus.of(docs, threshold, n_words)
+    links = corpus.compare(all_links, "a bigint, b bigint, similarity double", within="true")
+    for side in "ab":
+        links = links.join(corpus.sets.select("set_id", "first_id").toDF(side, f"{side}_id"), side)
+    return links.selectExpr(
+        "least(a_id, b_id) AS doc_id", "greatest(a_id, b_id) AS other_id", "similarity"
+    )
+
+
+@dataclass(frozen=True)
+class _Corpus:
+    """The stored tables that describe a corpus's sets and their relations."""
+
+    threshold: Fraction
+    # Each document's set_id and size.
+    documents: DataFrame
+    # Each distinct set's first_id, and its number n of documents.
+    sets: DataFrame
+    index: DataFrame
+    # The shingles of the sets that may link, and those sets as members of families.
+    shingles: DataFrame
+    members: DataFrame
+
+    @classmethod
+    def of(cls, docs: DataFrame, threshold: float, n_words: int) -> "_Corpus":
+        if not 0 < threshold <= 1:
+            raise ValueError("The threshold must be above 0 and at most 1.")
+        limit = Fraction(threshold).limit_denominator(10_000)
+        docs = docs.selectExpr("bigint(doc_id) AS doc_id", "if(doc_id IS NULL, NULL, text) AS text")
+
+        def identify(column: pa.Array) -> dict:
+            shingles = ShingleSets.of_texts(column, n_words)
+            return {"set_id": shingles.ids(), "size": shingles.sizes}
+
+        identified = texts.with_results(docs, identify, "set_id bigint, size bigint")
+        documents = stored(identified.drop("text"), "document-sets")
+        sets = documents.where("size > 0").groupBy("set_id")
+        sets = stored(sets.agg(F.expr("min(doc_id) AS first_id"), F.expr("count(*) AS n")), "sets")
+        (n_shingles,) = documents.selectExpr("coalesce(sum(size), 0)").first()
+        index = stored(prefix_index.build(docs, n_shingles, n_words, limit), "prefix-index")
+
+        leaders = stored(_leaders(index, limit), "leaders")
+        involved = leaders.selectExpr("explode(array(set_id, leader)) AS set_id").distinct()
+        shingles = _shingles_of(sets.join(involved, "set_id", "semi"), docs, n_words)
+        members = stored(_as_differences(leaders, shingles, limit), "differences")
+        return cls(limit, documents, sets, index, shingles, members)
+
+    def compare(
+        self, find_links: Callable[[Part, Part, Fraction], dict], returns: str, within: str
+    ) -> DataFrame:
+        """The links between candidate families, and inside those whose members meet ``within``."""
+        threshold = self.threshold
+
+        def compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                sides = (Part.each(rows[f"{side}_base"], rows[f"{side}_members"]) for side in "ab")
+                found = (pa.record_batch(find_links(*pair, threshold)) for pair in zip(*sides))
+                yield from map(pa.concat_batches, arrays.chunks(found, len, _LINKS_PER_BATCH))
+
+        return self._part_pairs(within).mapInArrow(compare_parts, returns)
+
+    def _part_pairs(self, within: str) -> DataFrame:
+        loads = f"count(*) / {MEMBERS_PER_PART}, sum(length(changes)) / {BYTES_PER_PART}"
+        families = self.members.groupBy("family").agg(
+            F.expr(f"int(ceil(greatest({loads}))) AS n_parts"),
+            F.expr(f"count_if({within}) > 1 AS meets_itself"),
+        )
+        families = stored(families, "families")
+        inner = families.where("meets_itself").selectExpr("family AS a", "family AS b")
+        pairs = stored(self._candidate_families().union(inner), "family-pairs")
+
+        paired = pairs.selectExpr("explode(array(a, b)) AS family").distinct()
+        parts = (
+            self.members.join(join_side(families.join(paired, "family")), "family")
+            .selectExpr("*", "pmod(set_id, n_parts) AS part")
+            .repartition("family", "part")
+            .groupBy("family", "part", "leader")
+            .agg(F.expr("collect_list(struct(set_id, changes)) AS members"))
+            .join(self.shingles.toDF("leader", "base"), "leader")
+        )
+        parts = stored(parts.select("family", "part", "base", "members"), "family-parts")
+        for side in "ab":
+            pairs = pairs.join(parts.toDF(side, *(f"{side}_{c}" for c in parts.columns[1:])), side)
+        return pairs.where("a != b OR a_part <= b_part")
+
+    def _candidate_families(self) -> DataFrame:
+        entries = self.index.join(self.members.selectExpr("set_id", "family AS owner"), "set_id")
+        entries = entries.groupBy("shingle", "owner").agg(
+            F.expr("min(size) AS size"), F.expr("max(reach) AS reach")
+        )
+        return prefix_index.candidate_pairs(stored(entries, "family-index"), self.threshold)
+
+
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """The ``component_id`` and document count ``n`` of each set that is copied or linked."""
     linked = sets.join(connected_components(links).toDF("set_id", "component"), "set_id", "left")
@@ -148,7 +232,7 @@ def _as_differences(leaders: DataFrame, shingles: DataFrame, threshold: Fraction
                 {
                     "set_id": rows["set_id"],
                     "leader": rows["leader"],
-                    "is_similar": _is_similar(overlaps, own.sizes + led.sizes, threshold),
+                    "is_similar": is_similar(overlaps, own.sizes + led.sizes, threshold),
                     "changes": changes.to_binary(),
                 }
             )
@@ -159,102 +243,3 @@ def _as_differences(leaders: DataFrame, shingles: DataFrame, threshold: Fraction
     )
     unchanged = leaders.where("set_id = leader").selectExpr("set_id", "leader", "true", "X''")
     return followers.union(unchanged).selectExpr("*", "xxhash64(leader, is_similar) AS family")
-
-
-def _links_between_families(
-    index: DataFrame, members: DataFrame, shingles: DataFrame, threshold: Fraction
-) -> DataFrame:
-    """Enough links (``a``, ``b``) to connect all similar sets that no leader connects."""
-    entries = index.join(members.selectExpr("set_id", "family AS owner"), "set_id")
-    entries = entries.groupBy("shingle", "owner").agg(
-        F.expr("min(size) AS size"), F.expr("max(reach) AS reach")
-    )
-    n_parts = f"greatest(count(*) / {MEMBERS_PER_PART}, sum(length(changes)) / {BYTES_PER_PART})"
-    families = members.groupBy("family").agg(
-        F.expr(f"int(ceil({n_parts})) AS n_parts"),
-        F.expr("count_if(NOT is_similar) > 1 AS is_loose"),
-    )
-    families = stored(families, "families")
-    pairs = prefix_index.candidate_pairs(stored(entries, "family-index"), threshold)
-    pairs = pairs.union(families.where("is_loose").selectExpr("family AS a", "family AS b"))
-    pairs = stored(pairs, "family-pairs")
-
-    paired = pairs.selectExpr("explode(array(a, b)) AS family").distinct()
-    parts = (
-        members.join(join_side(families.join(paired, "family")), "family")
-        .selectExpr("*", "pmod(set_id, n_parts) AS part")
-        .repartition("family", "part")
-        .groupBy("family", "part", "leader")
-        .agg(F.expr("collect_list(struct(set_id, changes)) AS members"))
-        .join(shingles.toDF("leader", "base"), "leader")
-    )
-    parts = stored(parts.select("family", "part", "base", "members"), "family-parts")
-    for side in "ab":
-        pairs = pairs.join(parts.toDF(side, *(f"{side}_{c}" for c in parts.columns[1:])), side)
-
-    def spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            sides = zip(_parts(rows, "a"), _parts(rows, "b"), strict=True)
-            a, b = np.concatenate([_spanning_links(*pair, threshold) for pair in sides], axis=1)
-            yield pa.record_batch({"a": a, "b": b})
-
-    unordered = pairs.where("a != b OR a_part <= b_part")
-    return unordered.mapInArrow(spanning_links, "a bigint, b bigint")
-
-
-class _Part:
-    """Sets that are given by a common ``base`` and the shingles that each adds or removes."""
-
-    def __init__(self, base: np.ndarray, set_ids: np.ndarray, changes: ShingleSets):
-        self.base, self.set_ids = base, set_ids
-        self.changes, self.owners = changes.hashes, arrays.owners(changes.sizes)
-        self.signs = np.where(_contains(base, self.changes), -1, 1)
-        self.sizes = len(base) + self._total(self.signs)
-
-    def overlaps(self, other: "_Part") -> np.ndarray:
-        """How many shingles each set shares with each of the other's, starting from the bases'."""
-        answer = np.count_nonzero(_contains(self.base, other.base))
-        answers = answer + self._gain(other.base)[:, None] + other._gain(self.base)
-        both = np.intersect1d(self.changes, other.changes)
-        for start in range(0, len(both), _SHINGLES_PER_PRODUCT):
-            some = both[start : start + _SHINGLES_PER_PRODUCT]
-            answers += (self._matrix(some) @ other._matrix(some).T).astype(np.int64)
-        return answers
-
-    def _gain(self, shingles: np.ndarray) -> np.ndarray:
-        """How many more of these shingles each set has than the base."""
-        return self._total(self.signs * _contains(shingles, self.changes))
-
-    def _total(self, per_change: np.ndarray) -> np.ndarray:
-        return np.bincount(self.owners, per_change, len(self.set_ids)).astype(np.int64)
-
-    def _matrix(self, shingles: np.ndarray) -> np.ndarray:
-        """Sets by shingles: 1 where the set adds the shingle, -1 where it removes it."""
-        matrix = np.zeros((len(self.set_ids), len(shingles)), np.float32)
-        used = _contains(shingles, self.changes)
-        matrix[self.owners[used], np.searchsorted(shingles, self.changes[used])] = self.signs[used]
-        return matrix
-
-
-def _parts(rows: pa.RecordBatch, side: str) -> Iterator[_Part]:
-    bases = ShingleSets.from_binary(rows[f"{side}_base"]).split()
-    for base, members in zip(bases, rows[f"{side}_members"], strict=True):
-        set_ids, changes = members.values.flatten()
-        yield _Part(base, set_ids.to_numpy(), ShingleSets.from_binary(changes))
-
-
-def _spanning_links(left: _Part, right: _Part, threshold: Fraction) -> np.ndarray:
-    """At most one link per set, which together connect what all links between the parts do."""
-    both_sizes = left.sizes[:, None] + right.sizes
-    first, second = np.nonzero(_is_similar(left.overlaps(right), both_sizes, threshold))
-    ids = np.concatenate((left.set_ids, right.set_ids))
-    roots = ids[smallest_connected(len(ids), first, second + len(left.set_ids))]
-    return np.stack((ids, roots))[:, ids != roots]
-
-
-def _is_similar(overlaps: np.ndarray, both_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    return threshold.denominator * overlaps >= threshold.numerator * (both_sizes - overlaps)
-
-
-def _contains(rising: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return rising.take(np.searchsorted(rising, values), mode="clip") == values

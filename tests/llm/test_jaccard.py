@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from cropweave.llm import jaccard, prefix_index, queries, queries_sql
-from cropweave.llm.jaccard import drop_near_duplicates, near_duplicate_classes
+from cropweave.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from cropweave.llm.shingles import ShingleSets
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, sql_rows, words
 from tests.support import plain
@@ -72,6 +72,18 @@ def test_classes_are_those_of_all_pairs(spark, monkeypatch, threshold, min_repea
     assert sorted(found) == brute_force(rows, Fraction(threshold))
 
 
+def test_no_link_between_different_sets_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "MEMBERS_PER_PART", 7)
+    rows = tangled_corpus()
+    firsts = {shingles(text): doc_id for doc_id, text in sorted(rows, reverse=True)}
+    similarities = (
+        (*sorted((firsts[a], firsts[b])), len(a & b) / (len(a) + len(b) - len(a & b)))
+        for a, b in combinations(firsts, 2)
+    )
+    expected = sorted(link for link in similarities if link[2] >= 0.75)
+    assert sorted(similar_pairs(documents(spark, rows)).collect()) == expected
+
+
 def test_a_tie_links_and_one_document_of_each_class_stays(spark, nothing_fits_broadcast):
     three, four, five = ("a b c d e f g h i"[:length] for length in (13, 15, 17))
     rows = [(7, three), (8, four), (3, three.replace("c", "x")), (4, five.replace("c", "x"))]
