@@ -55,6 +55,12 @@ def build_session(
     return spark
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give any session small Arrow batches, unless it has chosen a size itself."""
+    for name, value in SMALL_ARROW_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings during a block."""
