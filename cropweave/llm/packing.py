@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from cropweave.functions import arrays
 from cropweave.llm import texts
 from cropweave.llm.tokenizing import Encoder
+from cropweave.session import prefer_small_batches
 
 TIERS = (512, 1024, 2048, 4096)
 SEQUENCES_PER_STEP = 8
@@ -73,6 +74,7 @@ def pack_documents(
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or sequences_per_step < 1:
         raise ValueError("Tiers and steps must have positive sizes.")
+    prefer_small_batches(docs.sparkSession)
     # As a broadcast, the encoder keeps the words that it has learnt from one task to the next.
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(Encoder(Path(tokenizer_file).read_text("utf-8")))
@@ -83,6 +85,7 @@ def pack_documents(
         parts = texts.steps(batches, _BYTES_PER_ENCODING)
         for pool in arrays.chunks(parts, attrgetter("nbytes"), BYTES_PER_POOL):
             ids, lengths = map(np.concatenate, zip(*(encoder.encode(p["text"]) for p in pool)))
+            texts.release_memory()
             ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
             doc_ids = pa.concat_arrays([part["doc_id"] for part in pool])
             for steps in batched(plan_steps(lengths.tolist(), tiers, sequences_per_step), 32):

@@ -21,6 +21,7 @@ from cropweave.functions import arrays
 from cropweave.functions.common import double
 from cropweave.functions.sampling import SEED, uniform
 from cropweave.llm import texts
+from cropweave.session import prefer_small_batches
 
 # N-grams are hashed to so many features, which bounds the model whatever the corpus.
 WORD_FEATURES, SHAPE_FEATURES = 2**17, 2**16
@@ -69,6 +70,7 @@ def train_quality_model(
     most ``max_training_rows`` of them; ``cost`` weighs their hinge loss. Without any example,
     every text scores 0.5.
     """
+    prefer_small_batches(examples.sparkSession)
     examples = examples.where("label IN (0, 1)").selectExpr(
         "text", "int(label) AS label", f"{uniform(['doc_id', 'text'], seed)} AS draw"
     )

@@ -23,6 +23,7 @@ from cropweave.llm.anchors import shared_stretches
 from cropweave.llm.records import Exchange
 from cropweave.llm.suffix_array import permuted_common_prefixes, suffix_array
 from cropweave.operators.materialize import stored
+from cropweave.session import prefer_small_batches
 
 MIN_BYTES = 50
 # A part of a shard has about so many bytes, or pieces of text, at most.
@@ -49,6 +50,7 @@ def remove_repeats(
     """
     if min_bytes < 8:
         raise ValueError("Repeats must be at least 8 bytes long.")
+    prefer_small_batches(docs.sparkSession)
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
     ordered = docs.where("doc_id IS NOT NULL")
     stretches = stored(shared_stretches(ordered, min_bytes), "stretches")

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from cropweave.functions import arrays
 from cropweave.functions.arrays import mix
+from cropweave.session import prefer_small_batches
 
 # Few enough for the working arrays to stay in the processor's cache.
 BYTES_PER_STEP = 2**18
@@ -75,10 +76,17 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker lives on, and would keep the peak of every earlier task."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def steps(
     batches: Iterable[pa.RecordBatch], budget: int = BYTES_PER_STEP
 ) -> Iterator[pa.RecordBatch]:
     """The rows again, in batches with about so many bytes of ``text``."""
+    release_memory()
     for rows in batches:
         sizes = pc.fill_null(pc.binary_length(rows["text"]), 0).to_numpy()
         yield from arrays.slices(rows, sizes, budget)
@@ -105,6 +113,7 @@ def with_results(
     docs: DataFrame, kernel: Callable[[pa.Array], dict], returns: str, budget: int = BYTES_PER_STEP
 ) -> DataFrame:
     """The documents with the columns that ``kernel`` computes from a few texts at a time."""
+    prefer_small_batches(docs.sparkSession)
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = steps([pa.record_batch({"text": texts})], budget)
