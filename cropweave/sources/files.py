@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cropweave.operators.materialize import measured
+from cropweave.operators.materialize import checkpointed
 from cropweave.session import task_count
 
 BYTES_PER_TASK = 128 * 2**20
@@ -186,9 +186,9 @@ def list_files(spark: SparkSession, source: str, suffix: str = "") -> DataFrame:
 
 
 def share_out(rows: DataFrame, n_bytes: str = "n_bytes") -> DataFrame:
-    """Fix rows that each stand for ``n_bytes`` of reading, and deal them to enough tasks."""
-    kept, total = measured(rows, n_bytes)
-    return kept.repartition(max(task_count(rows.sparkSession), ceil(total / BYTES_PER_TASK)))
+    """Deal out stored rows that each stand for ``n_bytes`` of reading, to enough tasks."""
+    total = rows.selectExpr(f"coalesce(sum({n_bytes}), 0)").collect()[0][0]
+    return rows.repartition(max(task_count(rows.sparkSession), ceil(total / BYTES_PER_TASK)))
 
 
 def read_texts(listed: DataFrame) -> DataFrame:
@@ -201,7 +201,7 @@ def read_texts(listed: DataFrame) -> DataFrame:
                     content = pa.array([stream.read()], pa.binary())
                 yield pa.record_batch({"path": [path], "content": content})
 
-    spread = share_out(listed).select("path", "location")
+    spread = share_out(checkpointed(listed)).select("path", "location")
     loaded = spread.mapInArrow(load, "path string, content binary")
     return loaded.selectExpr("path", "string(content) AS content")
 

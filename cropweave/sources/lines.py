@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cropweave.functions import arrays
-from cropweave.operators.materialize import checkpointed
+from cropweave.operators.materialize import checkpointed, measured
 from cropweave.sources import files
 
 BYTES_PER_RANGE = 4 * 2**20
@@ -34,7 +34,7 @@ def read_text_blocks(spark: SparkSession, source: str) -> DataFrame:
         for some in arrays.chunks(blocks, len, BYTES_PER_BLOCK):
             yield pa.record_batch({"text": some})
 
-    ranges = files.share_out(_ranges(spark, source), _RANGE_BYTES)
+    ranges = files.share_out(checkpointed(_ranges(spark, source)), _RANGE_BYTES)
     return ranges.mapInArrow(read_blocks, "text binary").selectExpr("string(text) AS text")
 
 
@@ -55,13 +55,15 @@ def read_numbered_lines(spark: SparkSession, source: str) -> DataFrame:
         parts = (part for each in arrays.records(batches) for part in _numbered_lines(each))
         return map(pa.concat_batches, arrays.chunks(parts, lambda p: p.nbytes, BYTES_PER_BLOCK))
 
-    ranges = checkpointed(_ranges(spark, source))
-    followed = files.share_out(ranges.where("stop < n_bytes"), _RANGE_BYTES)
-    counts = followed.mapInArrow(count_lines, "path string, start bigint, n bigint")
-    earlier = counts.selectExpr(
-        "path", "start", "sum(n) OVER (PARTITION BY path ORDER BY start) AS n_earlier"
-    )
-    numbered = files.share_out(ranges.join(earlier, ["path", "start"], "left"), _RANGE_BYTES)
+    ranges, n_followed = measured(_ranges(spark, source), "int(stop < n_bytes)")
+    if n_followed:
+        followed = files.share_out(ranges.where("stop < n_bytes"), _RANGE_BYTES)
+        counts = followed.mapInArrow(count_lines, "path string, start bigint, n bigint")
+        earlier = counts.selectExpr(
+            "path", "start", "sum(n) OVER (PARTITION BY path ORDER BY start) AS n_earlier"
+        )
+        ranges = checkpointed(ranges.join(earlier, ["path", "start"], "left"))
+    numbered = files.share_out(ranges, _RANGE_BYTES)
     lines = numbered.mapInArrow(read_lines, "path string, line_no int, text binary")
     return lines.selectExpr("path", "line_no", "string(text) AS text")
 
@@ -99,7 +101,7 @@ def _line_start(file: pa.NativeFile, position: int, line_end: re.Pattern) -> int
 
 
 def _numbered_lines(byte_range: dict) -> Iterator[pa.RecordBatch]:
-    n_earlier = byte_range["n_earlier"] or 0
+    n_earlier = byte_range.get("n_earlier") or 0
     for block in _blocks(byte_range, _LINE_FEED):
         lines = block.replace(b"\r\n", b"\n").removesuffix(b"\n").split(b"\n")
         numbers = pa.array(n_earlier + 1 + np.arange(len(lines)), pa.int32())

@@ -77,7 +77,7 @@ def inspect_folder(spark: SparkSession, source: str, only: DataFrame | None = No
     listed = files.list_files(spark, source, SUFFIX)
     if only is not None:
         listed = listed.join(only.select("path").hint("merge"), "path", "left_semi")
-    return checkpointed(inspect_images(files.share_out(listed)))
+    return checkpointed(inspect_images(files.share_out(checkpointed(listed))))
 
 
 def inspect_images(file_table: DataFrame, to_last_block: bool = False) -> DataFrame:
