@@ -1,4 +1,4 @@
-"""A forest for however many classes a land cover survey holds."""
+"""A forest for however many classes the land cover labels hold."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

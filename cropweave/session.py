@@ -1,5 +1,6 @@
 """Session settings and the shared folder that holds intermediate results."""
 
+import pickle
 import re
 import tempfile
 import uuid
@@ -7,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings that cannot be changed once a session runs.
@@ -122,5 +123,15 @@ def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
         return [future.result() for future in futures]
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size with its class's code, which executors may not have."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
