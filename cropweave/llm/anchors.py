@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cropweave.functions import arrays
 from cropweave.llm import records, texts
 from cropweave.llm.records import Exchange, FrequentKeys
+from cropweave.session import broadcast
 
 BYTES_PER_HOME = 2048
 # Anchors are counted in tallies of this many; one that repeats so often in a tally is frequent.
@@ -34,7 +35,7 @@ def shared_stretches(docs: DataFrame, window: int) -> DataFrame:
     spark = docs.sparkSession
     (n_bytes,) = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
     exchange = Exchange.sized(spark, _RUN, 4 * n_bytes // window)
-    frequent = spark.sparkContext.broadcast(_homes_of_frequent_anchors(docs, window))
+    frequent = broadcast(spark, _homes_of_frequent_anchors(docs, window))
 
     def by_anchor(runs: np.ndarray) -> np.ndarray:
         return frequent.value.salted(runs["key"], runs["doc_id"])

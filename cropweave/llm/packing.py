@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from cropweave.functions import arrays
 from cropweave.llm import texts
 from cropweave.llm.tokenizing import Encoder
-from cropweave.session import prefer_small_batches
+from cropweave.session import broadcast, prefer_small_batches
 
 TIERS = (512, 1024, 2048, 4096)
 SEQUENCES_PER_STEP = 8
@@ -76,8 +76,7 @@ def pack_documents(
         raise ValueError("Tiers and steps must have positive sizes.")
     prefer_small_batches(docs.sparkSession)
     # As a broadcast, the encoder keeps the words that it has learnt from one task to the next.
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast(Encoder(Path(tokenizer_file).read_text("utf-8")))
+    shared = broadcast(docs.sparkSession, Encoder(Path(tokenizer_file).read_text("utf-8")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, first_id = shared.value, TaskContext.get().partitionId() << 32

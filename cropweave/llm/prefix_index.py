@@ -22,6 +22,7 @@ from cropweave.functions import arrays
 from cropweave.llm import records, texts
 from cropweave.llm.records import Exchange, FrequentKeys
 from cropweave.llm.shingles import ShingleSets
+from cropweave.session import broadcast
 
 _ENTRY = np.dtype([("shingle", "u8"), ("set_id", "i8"), ("size", "i4"), ("reach", "i4")])
 # Shingles are counted in tallies of this many; one that repeats so often in a tally is frequent.
@@ -38,7 +39,7 @@ def build(docs: DataFrame, n_shingles: int, n_words: int, threshold: Fraction) -
     ``n_shingles`` is the total size of all sets.
     """
     spark = docs.sparkSession
-    frequent = spark.sparkContext.broadcast(_frequent_shingles(docs, n_words))
+    frequent = broadcast(spark, _frequent_shingles(docs, n_words))
     exchange = Exchange.sized(spark, _ENTRY, int(n_shingles * (1 - threshold)))
 
     def route(entries: np.ndarray) -> np.ndarray:
