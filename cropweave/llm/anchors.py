@@ -140,6 +140,9 @@ def _stretches(runs: np.ndarray, window: int) -> pa.RecordBatch:
     runs = runs.take(np.lexsort((runs["start"], runs["doc_id"])))
     covered = arrays.offsets(runs["count"])
     firsts = arrays.group_starts(runs["doc_id"], runs["key"], runs["start"] - covered[:-1])
+    # Only a text that repeats itself keeps one home for longer. It travels in several stretches.
+    origins = np.repeat(covered[firsts], np.diff(firsts, append=len(runs)))
+    firsts = arrays.group_starts(origins, (covered[:-1] - origins) // (2 * BYTES_PER_HOME))
     n_windows = np.diff(covered[np.append(firsts, len(runs))])
     stretches = pa.record_batch(
         {

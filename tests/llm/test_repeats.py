@@ -35,6 +35,7 @@ def repetitive_corpus():
     texts += [f"{prose(10 + i, i % 30)} {passage[i % 7 :]} {prose(500 + i, 9)}" for i in range(150)]
     texts += [edited(prose(2, 300), i % 9, i) for i in range(60)]
     texts += ["".join(random.choices("aé", [9, 1], k=random.randint(30, 200))) for _ in range(60)]
+    texts += ["-" * 20_000, "=" + "-" * 15_000]
     rows = list(zip(random.sample(range(-(2**62), 2**62, 2**40), len(texts)), texts))
     return rows + rows[18:30]
 
