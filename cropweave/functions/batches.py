@@ -116,19 +116,32 @@ class TileFunction:
         """The tiles with the results as columns, which replace any of the same name."""
         return with_results(tiles, [self])
 
-    def expand(self, tiles: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def expand(self, tiles: DataFrame, keep: Sequence[str], each: str | None = None) -> DataFrame:
         """The columns ``keep``, the tile's size and the results, if those dwarf the inputs.
 
         A UDF has to answer a whole batch of rows at once; here they are answered a few at a time.
+        With ``each``, a list of structs, a tile is repeated for every struct and gains its fields.
         """
         kept = [*keep, "n_cols", "n_rows"]
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for step in steps(batches, self.cost):
+            for step in steps(_repeated(batches, each) if each else batches, self.cost):
                 yield pa.record_batch({name: step.rows[name] for name in kept} | self.kernel(step))
 
-        schema = StructType([*tiles.select(*kept).schema, *StructType.fromDDL(self.returns)])
-        return tiles.select(*dict.fromkeys([*kept, *self.inputs])).mapInArrow(apply, schema)
+        described = (tiles.select("*", F.inline(each)) if each else tiles).select(*kept)
+        schema = StructType([*described.schema, *StructType.fromDDL(self.returns)])
+        needed = [name for name in tiles.columns if name in (*kept, *self.inputs, each)]
+        return tiles.select(*needed).mapInArrow(apply, schema)
+
+
+def _repeated(batches: Iterable[pa.RecordBatch], each: str) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        owners = arrays.owners(arrays.lengths(rows[each]))
+        items = pa.RecordBatch.from_struct_array(rows[each].flatten()).append_column(each, owners)
+        for some in arrays.slices(items, TileBatch(rows).sizes[owners], PIXELS_PER_STEP):
+            copies = rows.drop_columns(each).take(some[each])
+            names = copies.column_names + some.column_names
+            yield pa.record_batch(copies.columns + some.columns, names=names)
 
 
 def with_results(tiles: DataFrame, functions: Sequence[TileFunction]) -> DataFrame:

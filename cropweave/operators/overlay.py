@@ -22,6 +22,7 @@ from cropweave.operators.deliveries import DELIVERY_KEY, DELIVERY_ORDER, greates
 from cropweave.operators.materialize import sized_join_side, spread
 from cropweave.schema import BANDS, EXTENT, GRID
 
+MASKS_PER_LIST = 4096
 # Degrees by which candidate boxes grow, so that no pair is lost to floating-point error.
 _SLACK = double(1e-9)
 _HAS_PIXELS = "size(runs.start) > 0"
@@ -130,8 +131,16 @@ def masked_tiles(tiles: DataFrame, masks: Masks) -> DataFrame:
 def clip_tiles(
     tiles: DataFrame, masks: Masks, keep: Sequence[str], bands: Sequence[str] = BANDS
 ) -> DataFrame:
-    """One row per tile and mask, with ``n_inside`` and with the bands blank outside the mask."""
-    return clipped(bands).expand(masked_tiles(tiles, masks), keep)
+    """One row per tile and mask, with ``n_inside`` and with the bands blank outside the mask.
+
+    A join would hold a copy of a tile for each of its masks at once, so they reach it in lists.
+    """
+    key = ", ".join(masks.key)
+    list_no = f"row_number() OVER (PARTITION BY {key} ORDER BY {key}) DIV {MASKS_PER_LIST}"
+    mask = F.struct(*masks.rows.drop(*masks.key).columns)
+    lists = masks.rows.selectExpr("*", f"{list_no} AS list_no").groupBy(*masks.key, "list_no")
+    listed = Masks.of(lists.agg(F.collect_list(mask).alias("masks")), masks.key)
+    return clipped(bands).expand(masked_tiles(tiles, listed), keep, each="masks")
 
 
 def label_tiles(tiles: DataFrame, masks: Masks, value: str, keep: Sequence[str]) -> DataFrame:

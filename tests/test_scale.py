@@ -112,7 +112,7 @@ def test_many_zones_on_one_full_size_tile_are_clipped_a_few_at_a_time(spark, tmp
         municipalities=[{"zone_id": i, "geometry": strip} for i, strip in enumerate(strips)],
     )
     clipped = zones.municipality_clip(spark, data_dir)
-    assert "ArrowEvalPython" not in plan_of(clipped, capsys)
+    assert re.search(r"\) MapInArrow\nInput .*masks#", plan_of(clipped, capsys))
     assert clipped.groupBy("n_inside").count().collect() == [(256, 64)]
 
 
