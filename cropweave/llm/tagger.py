@@ -1,10 +1,11 @@
-"""A character-level bidirectional LSTM with CRF transitions that marks spans of text, in NumPy.
+"""A character-level bidirectional LSTM with CRF transitions that marks spans of text.
 
 After Huang, Xu and Yu, "Bidirectional LSTM-CRF Models for Sequence Tagging" (2015). The network
 reads a text in overlapping windows, hundreds at a time. Each character takes its tag scores from
 the window in whose core it lies, and one Viterbi path over the whole text then reconciles the
 windows, so a span that crosses a border comes out whole.
 
+The network is defined and trained in NumPy; :mod:`lstm_runtime` runs its weights over a corpus.
 Arrays are laid out as time, (direction,) feature, window.
 """
 
@@ -17,13 +18,14 @@ import pyarrow as pa
 
 from cropweave.functions import arrays
 from cropweave.llm import texts
+from cropweave.llm.lstm_runtime import compile_network
 
 CORE, MARGIN = 160, 20
 N_HIDDEN, N_EMBEDDED = 12, 8
 # Tag 0 is outside all spans. Kind k begins at tag 2k + 1 and goes on with tag 2k + 2.
 OUTSIDE = 0
 _BLANK = ord("\n")
-_WINDOWS_PER_PASS = 384
+_WINDOWS_PER_PASS = 1200
 
 
 class Span(NamedTuple):
@@ -85,13 +87,13 @@ class Tagger:
         Where outside leads by more than any transitions could make up for, the best path is
         provably outside. It can therefore be found between such positions, one run at a time.
         """
-        via = self.weights.transitions[:, :, None] + self.weights.transitions
+        *layers, transitions = self.weights
+        network, via = compile_network(*layers), transitions[:, :, None] + transitions
         gains = (via - via[:, [OUTSIDE]]).max(axis=(0, 2))
         windows, firsts, n_core = to_windows(symbols, lengths, _BLANK)
         positions, scores = [np.empty(0, np.int64)], [np.empty((0, len(gains)), np.float32)]
         for start in range(0, len(windows), _WINDOWS_PER_PASS):
-            some = windows[start : start + _WINDOWS_PER_PASS].T
-            core = tag_scores(self.weights, read(self.weights, some))[MARGIN:-MARGIN]
+            core = network(windows[start : start + _WINDOWS_PER_PASS].T)[MARGIN:-MARGIN]
             rivals = (core[:, 1:] + gains[1:, None]).max(axis=1)
             window, time = np.nonzero((rivals >= core[:, OUTSIDE]).T)
             in_text = time < n_core[start + window]

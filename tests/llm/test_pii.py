@@ -11,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from cropweave.llm import queries, tagger
+from cropweave.llm.lstm_runtime import compile_network
 from cropweave.llm.pii import starter_tagger, train_pii_tagger, with_personal_data
 from cropweave.llm.pii_examples import starter_examples
 from cropweave.llm.pii_patterns import KINDS, passes_luhn, pattern_spans
@@ -80,6 +81,15 @@ def test_viterbi_finds_the_best_of_all_paths():
     assert tagger.best_paths(scores, np.array(firsts), moves).tolist() == expected
 
 
+@pytest.mark.parametrize("n_windows", [1, 50])
+def test_the_compiled_network_scores_like_the_one_that_was_trained(n_windows):
+    weights = starter_tagger().weights
+    symbols = np.random.default_rng(0).integers(0, 256, (CORE, n_windows), np.uint8)
+    network = compile_network(weights.embedding, weights.gates, weights.emission, weights.tag_bias)
+    expected = tagger.tag_scores(weights, tagger.read(weights, symbols))
+    np.testing.assert_allclose(network(symbols), expected, atol=1e-3)
+
+
 def test_skipping_sure_stretches_leaves_the_best_path_as_it_is():
     model, text = starter_tagger(), " ".join(text for text, _ in starter_examples(20, seed=3))
     windows, _ = tagger.training_windows([(text, [])], KINDS)
