@@ -1,14 +1,16 @@
 """Moving between tiles and pixel rows, and map algebra on whole tiles."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cropweave.functions import algebra, crs, pixels
 from cropweave.functions.batches import with_results
 from cropweave.functions.common import aliased, computed_once
-from cropweave.schema import BANDS, PIXEL_INDEX
+from cropweave.schema import BANDS, PIXEL_INDEX, typed
 
 
 def tile_pixels(tiles: DataFrame) -> DataFrame:
@@ -60,13 +62,31 @@ def assemble_tiles(pixel_rows: DataFrame, key: Sequence[str], bands: Sequence[st
     The rows need ``n_cols``, ``n_rows`` and their pixel index, and no two of a key may share that
     index, so a group is never larger than its tile. ``n_filled`` counts a tile's rows.
     """
-    cell = f"struct(row_index * n_cols + column_index AS pixel, {', '.join(bands)})"
-    tile = [*key, "n_cols", "n_rows"]
-    gathered = pixel_rows.groupBy(*tile).agg(F.expr(f"collect_list({cell}) AS cells"))
-    listed = gathered.select(*tile, *(f"cells.{name}" for name in ("pixel", *bands)))
+    tile, values = [*key, "n_cols", "n_rows"], ["pixel", *bands]
+    stored = {"pixel": "int(row_index * n_cols + column_index)"} | {b: f"int({b})" for b in bands}
+    pieces = _listed_per_batch(pixel_rows.selectExpr(*tile, *aliased(stored)), tile, values)
+    gathered = pieces.groupBy(*tile).agg(F.collect_list(F.struct(*values)).alias("pieces"))
+    listed = gathered.selectExpr(*tile, *(f"flatten(pieces.{name}) AS {name}" for name in values))
     return algebra.scattered("pixel", bands).expand(listed, key)
 
 
+def _listed_per_batch(rows: DataFrame, key: list[str], values: list[str]) -> DataFrame:
+    """One row per key and Arrow batch, with a list of each of the integer ``values``.
+
+    Beyond a few keys, ``collect_list`` sorts all the rows of a task, and spills a row per pixel.
+    """
+
+    def list_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(key, use_threads=False)
+            lists = groups.aggregate([(name, "list") for name in values])
+            lists = lists.select(key + [f"{name}_list" for name in values])
+            yield from lists.rename_columns(key + values).to_batches()
+
+    listed = StructType.fromDDL(typed(values, "array<int>"))
+    return rows.mapInArrow(list_values, StructType([*rows.select(*key).schema, *listed]))
+
+
 def mask_clouds(tiles: DataFrame) -> DataFrame:
     """Blank all bands wherever a pixel is not clear, and add ``n_clear``."""
     return algebra.cloud_masked().add_to(tiles)

@@ -13,9 +13,10 @@ from cropweave.ml.stages import classify_tiles, tile_model
 from cropweave.ml.zonal import class_tiles_within
 from cropweave.operators.composites import SEASON_METRICS
 from cropweave.operators.labelling import LABELLED_KEY
+from cropweave.operators.materialize import stored
 from cropweave.operators.tiles import clear_pixels
 from cropweave.plans.inputs import read_labelled_pixels, read_tiles_and_features
-from cropweave.schema import CLASSES, REFLECTANCES
+from cropweave.schema import BANDS, CLASSES, REFLECTANCES
 from cropweave.session import new_work_folder
 from cropweave.sources.tables import read_table, small_table
 
@@ -61,7 +62,9 @@ def linear_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_class_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A baseline crop map from a Gaussian naive Bayes classifier, if both classes are labelled."""
-    rows = as_training_rows(read_labelled_pixels(spark, data_dir))
+    # Each look at the rows, ours or Spark ML's, would shuffle the bands to their masks again.
+    labelled = stored(read_labelled_pixels(spark, data_dir).select("label", *BANDS), "examples")
+    rows = as_training_rows(labelled)
     model = None if rows.isEmpty() else NaiveBayes(modelType="gaussian").fit(rows)
     if model is None or model.numClasses < len(CLASSES):
         columns = "tile_id bigint, n_cols int, n_rows int, n_scored int, prediction array<int>"

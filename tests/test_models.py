@@ -135,6 +135,22 @@ def test_naive_bayes_tiles_hold_the_likelier_class(spark, awkward_dir):
     assert_same_rows(models.naive_bayes_class_tiles(spark, awkward_dir), expected)
 
 
+def test_naive_bayes_works_out_the_labelled_pixels_once(spark, tmp_path, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    rows = two_classes(spark, 100, "500 * label + id % 7")
+    shuffled = rows.mapInArrow(counting, rows.schema).repartition(2, "id")
+    monkeypatch.setattr(models, "read_labelled_pixels", lambda *_: shuffled)
+    data_dir = tables.write_tables(tmp_path, raster_tiles=[tables.tile(7)])
+    assert models.naive_bayes_class_tiles(spark, data_dir).count() == 1
+    assert n_read.value == 100
+
+
 def test_near_infrared_is_among_the_most_important_bands(spark, sample_dir):
     ranking = models.forest_band_importance(spark, sample_dir).toPandas().set_index("band")
     assert list(ranking.place) == list(range(1, 9))

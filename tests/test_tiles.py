@@ -32,6 +32,21 @@ def test_exploding_dropping_nodata_and_assembling_keeps_the_valid_pixels(spark,
     assert_same_rows(assembled, expected)
 
 
+def test_pixels_are_listed_before_they_are_grouped_into_tiles(spark, settings, capsys):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    keys = [None, 2**60, 2**60 + 1]
+    values = [None, *range(1, 20)]
+    pixels = spark.createDataFrame(
+        [(key, 5, 4, *divmod(at, 5), value) for key in keys for at, value in enumerate(values)],
+        "tile_id bigint, n_cols int, n_rows int, row_index int, column_index int, nir int",
+    )
+    assembled = tile_operators.assemble_tiles(pixels.coalesce(2), ["tile_id"], ["nir"])
+    assembled.explain()
+    assert "MapInArrow" in capsys.readouterr().out.partition("partial_collect_list")[2]
+    found = assembled.orderBy("tile_id").collect()
+    assert found == [(key, 5, 4, 20, values) for key in keys]
+
+
 def test_a_udf_on_pixel_rows_is_not_sent_the_tile_with_every_pixel(spark):
     large = frame(spark, "raster_tiles", [tile(1, size=(256, 256))])
     first_band = F.arrow_udf(lambda *bands: bands[0], "int")
