@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from cropweave.functions import arrays
 from cropweave.functions.batches import Fields, TileBatch, steps
+from cropweave.session import prefer_small_batches
 
 BLOCK = ("block_col", "block_row")
 PLACES_PER_STEP = 2**19
@@ -102,6 +103,8 @@ class Stacking:
 
     def cut(self, tiles: DataFrame, place: Callable[[TileBatch], Placement]) -> DataFrame:
         """The fragments of the tiles. Select only the columns needed, since all go to Python."""
+        # Left to itself, Spark hands a Python worker up to 10,000 tiles at once.
+        prefer_small_batches(tiles.sparkSession)
         keep = [*self.key, *self.order]
 
         def cut_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +138,12 @@ class Stacking:
     def _sort_columns(self) -> tuple[str, ...]:
         return (*self.key, *BLOCK, *self.order)
 
+    @property
+    def _fragments_per_step(self) -> int:
+        return max(PLACES_PER_STEP // self.block_size**2, 1)
+
     def _by_block(self, fragments: DataFrame) -> DataFrame:
+        prefer_small_batches(fragments.sparkSession)
         shuffled = fragments.repartition(*self.key, *BLOCK)
         return shuffled.sortWithinPartitions(*map(F.desc, self._sort_columns))
 
@@ -158,13 +166,20 @@ class Stacking:
 
     def _combine(self, parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Drop the pixels that other fragments of the same task already hide."""
-        top_down = [(name, "descending") for name in self._sort_columns]
         for chunk in arrays.chunks(parts, lambda part: part.nbytes, BYTES_PER_COMBINE):
-            yield from self._whole_blocks([pa.concat_batches(chunk).sort_by(top_down)])
+            yield from self._whole_blocks(self._take_sorted(chunk))
+
+    def _take_sorted(self, parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Empty the list and give its fragments sorted, a few at a time, so none is held twice."""
+        rows = pa.concat_batches(parts)
+        parts.clear()
+        top_down = pc.sort_indices(rows, [(name, "descending") for name in self._sort_columns])
+        for first in range(0, rows.num_rows, self._fragments_per_step):
+            yield rows.take(top_down.slice(first, self._fragments_per_step))
 
     def _whole_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sorted fragments again, in small batches that do not end within a block."""
-        step, unfinished = max(PLACES_PER_STEP // self.block_size**2, 1), []
+        step, unfinished = self._fragments_per_step, []
         for batch in batches:
             for first in range(0, batch.num_rows, step):
                 rows = pa.concat_batches([*unfinished, batch.slice(first, step)])

@@ -6,6 +6,8 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from cropweave.functions.batches import steps
+from cropweave.operators import fragments
 from cropweave.plans import streams, streams_sql
 from cropweave.sources import batch_table
 from cropweave.streaming import scenes
@@ -17,7 +19,9 @@ from tests.support.tables import (
     assert_same_rows,
     file_contents,
     read_rows,
+    tile,
     write_folder,
+    write_tables,
 )
 
 N_LOTS = 3
@@ -61,6 +65,19 @@ def test_a_restarted_stream_ends_up_like_sql(
     assert not list(folder.glob("checkpoint/state/**/*.delta")), "state belongs in RocksDB"
 
 
+def test_the_mosaic_takes_in_a_few_tiles_at_a_time_on_any_session(spark, tmp_path, monkeypatch):
+    def steps_of_small_batches(batches):
+        for batch in batches:
+            if batch.nbytes > 8 * 2**20:
+                raise ValueError(f"A worker was handed {batch.nbytes} bytes at once.")
+            yield from steps([batch])
+
+    monkeypatch.setattr(fragments, "steps", steps_of_small_batches)
+    data_dir = write_tables(tmp_path, raster_tiles=[tile(i, size=(64, 64)) for i in range(120)])
+    mosaic = streams.stream_latest_clear_mosaic(spark.newSession(), data_dir)
+    assert mosaic.groupBy("tile_id").count().collect() == [(119, 64 * 64)]
+
+
 def test_a_table_in_a_single_file_can_be_followed_too(spark, data_dir):
     expected = []
     for tile in plain.image_tiles(file_contents(data_dir, "scene_files")):
