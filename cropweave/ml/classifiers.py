@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -92,8 +93,11 @@ def fit_classifier(
         min(n_rows // _FEWEST_ROWS_PER_TASK, _PREFERRED_TASKS), n_rows // _MOST_ROWS_PER_TASK + 1
     )
     drawn = examples.where(F.col("draw") < n_rows / n_examples).select("draw", "label", *columns)
-    with cached(drawn.repartition(n_tasks, "draw").sortWithinPartitions("draw")) as ordered:
-        return classifier.fit(as_training_rows(ordered, columns, classes))
+    ordered = drawn.repartition(n_tasks, "draw").sortWithinPartitions("draw")
+    # Spark ML reads its input several times, so the vectors are built once. They stay on disk,
+    # which leaves the memory to the copy of the rows that it trains on.
+    with cached(as_training_rows(ordered, columns, classes), StorageLevel.DISK_ONLY) as rows:
+        return classifier.fit(rows)
 
 
 def with_prediction(

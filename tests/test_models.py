@@ -6,8 +6,10 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import functions as F
 
-from cropweave.ml import studies
+from cropweave.ml import classifiers, studies
 from cropweave.ml.classifiers import fit_classifier
 from cropweave.ml.clustering import k_means
 from cropweave.ml.crop_model import train_crop_model
@@ -160,6 +162,24 @@ def test_near_infrared_is_among_the_most_important_bands(spark, sample_dir):
     assert ranking.place["nir"] <= min(3, ranking.place["quality"])
 
 
+@pytest.mark.parametrize("study", [studies.band_importance, studies.tree_rules])
+def test_training_builds_each_feature_vector_once(spark, monkeypatch, study):
+    rows = two_classes(spark, 300, "40 * label + id % 53", red="id % 7")
+    expected = study(rows, ["id"]).collect()
+    n_built, build = spark.sparkContext.accumulator(0), classifiers.feature_vector
+
+    @F.udf(VectorUDT())
+    def counted(vector):
+        n_built.add(1)
+        return vector
+
+    monkeypatch.setattr(
+        classifiers, "feature_vector", lambda columns: counted(build(columns)).alias("features")
+    )
+    assert study(rows, ["id"]).collect() == expected
+    assert n_built.value == 300
+
+
 def test_cross_validation_holds_out_whole_fields(spark, sample_dir):
     result = models.forest_field_cross_validation(spark, sample_dir).toPandas()
     sizes = (labelled(sample_dir).feature_id % 3).value_counts()
