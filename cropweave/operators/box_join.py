@@ -22,6 +22,7 @@ from cropweave.functions.common import clamp, computed_once, double, let, struct
 from cropweave.functions.geometry import boxes_meet, common_box, envelope, longer_side
 from cropweave.operators.materialize import join_side, stored
 from cropweave.schema import EXTENT
+from cropweave.session import task_count
 
 FINEST_CELL_DEGREES = 1 / 128
 LEVEL_FACTOR = 16
@@ -88,10 +89,18 @@ class ShapeIndex:
 
     @classmethod
     def of(cls, shapes: DataFrame) -> "ShapeIndex":
-        """Index shapes that hold their rings in ``lines``."""
-        order = ("left_hosts", "level", "cell_y", "cell_x")
-        cells = stored(_shape_cells(shapes, LON_LAT_PLANE, F.lit(_WORLD_LEVEL)), "shape-cells")
-        return cls(stored(cells.orderBy(*order), "shape-index"))
+        """Index shapes that hold their rings in ``lines``.
+
+        A file holds one level of a belt of latitudes. The shapes are dealt to belts before they are
+        cut, so their many cells are written once and never shuffled.
+        """
+        # The hash lets a heap of shapes on one latitude be split between tasks.
+        northwards = F.expr("array_min(flatten(lines).y)"), F.xxhash64(*shapes.columns)
+        belts = shapes.repartitionByRange(task_count(shapes.sparkSession), *northwards)
+        cells = _shape_cells(belts, LON_LAT_PLANE, F.lit(_WORLD_LEVEL))
+        levels = ["left_hosts", "level"]
+        ordered = cells.sortWithinPartitions(*levels, "cell_y", "cell_x")
+        return cls(stored(ordered, "shape-index", partition_by=levels))
 
     def join(self, boxes: DataFrame) -> DataFrame:
         """Like :func:`join_boxes_to_shapes`. Only the cells around the boxes are read."""

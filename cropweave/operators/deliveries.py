@@ -24,15 +24,17 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     return ranked.where("_place = 1").drop("_place")
 
 
-def current_tiles(tiles: DataFrame) -> DataFrame:
+def current_tiles(tiles: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """The winning delivery of each window and interval. Apply any other filter afterwards.
 
     Few deliveries are replaced. They are found from the key columns alone, and while their ids fit
-    a broadcast, the bands are not shuffled at all.
+    a broadcast, the bands are not shuffled at all. Where those columns are costly to read from
+    ``tiles``, pass a copy of them as ``keys``.
     """
-    winners = tiles.groupBy(*DELIVERY_KEY).agg(F.max(F.struct(*DELIVERY_ORDER)).alias("winner"))
+    keys = tiles if keys is None else keys
+    winners = keys.groupBy(*DELIVERY_KEY).agg(F.max(F.struct(*DELIVERY_ORDER)).alias("winner"))
     winning_ids = winners.select("winner.tile_id").hint("merge")
-    losing_ids = tiles.select("tile_id").join(winning_ids, "tile_id", "left_anti")
+    losing_ids = keys.select("tile_id").join(winning_ids, "tile_id", "left_anti")
     replaced, n_replaced = measured(losing_ids)
     if not n_replaced:
         return tiles
@@ -41,14 +43,18 @@ def current_tiles(tiles: DataFrame) -> DataFrame:
     return tiles.join(F.broadcast(replaced), "tile_id", "left_anti").select(*tiles.columns)
 
 
-def newer_deliveries(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+def newer_deliveries(
+    arrivals: DataFrame, stored: DataFrame, keys: DataFrame | None = None
+) -> DataFrame:
     """The arrivals that win against each other and against the stored deliveries.
 
     ``stored`` needs only the key and order columns. A delivery does not win against itself.
+    ``keys`` may hold a copy of those columns of the arrivals, as in :func:`current_tiles`.
     """
+    keys = arrivals if keys is None else keys
     columns = [*DELIVERY_KEY, *DELIVERY_ORDER]
-    rivals = stored.join(arrivals.select(*DELIVERY_KEY).distinct(), list(DELIVERY_KEY), "left_semi")
-    candidates = arrivals.selectExpr(*columns, "false AS is_stored").unionByName(
+    rivals = stored.join(keys.select(*DELIVERY_KEY).distinct(), list(DELIVERY_KEY), "left_semi")
+    candidates = keys.selectExpr(*columns, "false AS is_stored").unionByName(
         rivals.selectExpr(*columns, "true AS is_stored")
     )
     winners = greatest_per_key(candidates, DELIVERY_KEY, [*DELIVERY_ORDER, "is_stored"])

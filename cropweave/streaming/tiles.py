@@ -17,6 +17,7 @@ from cropweave.operators.deliveries import (
 from cropweave.operators.labelling import LABELLED_COLUMNS, training_shapes, valid_masked_pixels
 from cropweave.operators.materialize import cached, checkpointed
 from cropweave.operators.overlay import index_shapes, pixel_masks
+from cropweave.schema import GRID
 from cropweave.sources.batch_table import BatchTable
 from cropweave.streaming.runner import start_batches
 
@@ -91,11 +92,13 @@ def start_zone_soy_counts(
         ledger = BatchTable(arrivals.sparkSession, f"{folder}/ledger", _open_entries, "cell_name")
         if ledger.has_batch(batch):
             return
-        # Spark would read all columns of the micro-batch again for each look at its keys.
+        # Each look at a micro-batch loads all its columns, even from the cache, so the keys are set
+        # aside. That also fills the cache in one pass; concurrent scans would each read the files.
         with cached(arrivals):
+            keys = checkpointed(arrivals.select(*DELIVERY_KEY, *DELIVERY_ORDER, *GRID))
             is_first = ledger.last_batch is None
-            booked = None if is_first else ledger.read_unmerged(ledger.partitions_of(arrivals))
-            entries = checkpointed(_ledger_entries(arrivals, booked, shapes, forest))
+            booked = None if is_first else ledger.read_unmerged(ledger.partitions_of(keys))
+            entries = checkpointed(_ledger_entries(arrivals, keys, booked, shapes, forest))
         # The ledger commits last: until it has, a repeated batch works out the same entries.
         _counts_table(arrivals.sparkSession, folder).append(_zone_totals(entries), batch)
         ledger.append(entries, batch)
@@ -126,12 +129,19 @@ def _open_entries(entries: DataFrame) -> DataFrame:
 
 
 def _ledger_entries(
-    arrivals: DataFrame, booked: DataFrame | None, zones: ShapeIndex, forest: Forest
+    arrivals: DataFrame,
+    keys: DataFrame,
+    booked: DataFrame | None,
+    zones: ShapeIndex,
+    forest: Forest,
 ) -> DataFrame:
     """What a batch adds to the ledger. An entry without a zone counts the delivery itself, as 1."""
     delivery = [*DELIVERY_KEY, *DELIVERY_ORDER]
-    winners = current_tiles(arrivals) if booked is None else newer_deliveries(arrivals, booked)
-    by_zone = soy_counts(winners, pixel_masks(winners, zones), forest, [*delivery, "zone_id"])
+    if booked is None:
+        winners = current_tiles(arrivals, keys)
+    else:
+        winners = newer_deliveries(arrivals, booked, keys)
+    by_zone = soy_counts(winners, pixel_masks(keys, zones), forest, [*delivery, "zone_id"])
     added = by_zone.unionByName(
         winners.selectExpr(*delivery, "bigint(NULL) AS zone_id", "1L AS n_clear", "0L AS n_soy")
     )

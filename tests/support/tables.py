@@ -12,6 +12,7 @@ from cropweave.schema import BANDS, WINDOW, WINE_MEASURES
 
 PIXEL = 1 / 4096
 START = datetime(2009, 1, 1, tzinfo=UTC)
+ALL_SOY_FOREST = [{"tree_no": 0, "node_no": 1, "band_no": -1, "threshold": 0.0, "soy_share": 1.0}]
 
 _INT, _LONG, _REAL, _TEXT = pa.int32(), pa.int64(), pa.float64(), pa.string()
 _TIME = pa.timestamp("us", "UTC")

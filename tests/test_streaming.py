@@ -7,17 +7,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from cropweave.functions.batches import steps
-from cropweave.operators import fragments
+from cropweave.operators import box_join, fragments, overlay
 from cropweave.plans import streams, streams_sql
 from cropweave.sources import batch_table
 from cropweave.streaming import scenes
 from tests.support import plain
+from tests.support.stages import stages_run
 from tests.support.tables import (
+    ALL_SOY_FOREST,
+    PIXEL,
     SCHEMAS,
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
+    box,
     file_contents,
+    frame,
+    polygon,
     read_rows,
     tile,
     write_folder,
@@ -65,6 +71,62 @@ def test_a_restarted_stream_ends_up_like_sql(
     assert not list(folder.glob("checkpoint/state/**/*.delta")), "state belongs in RocksDB"
 
 
+def test_indexing_shapes_reads_no_cell_back_and_shuffles_none(spark):
+    zones = [{"zone_id": i, "geometry": polygon(box(0, i, 1, i + 1, 0.1))} for i in range(40)]
+    with stages_run(spark) as stages:
+        index = overlay.index_shapes(frame(spark, "municipalities", zones))
+    assert sum(stage.inputRecords() for stage in stages) == 0
+    assert sum(stage.shuffleWriteRecords() for stage in stages) == len(zones)
+    assert sum(stage.outputRecords() for stage in stages) == index.cells.count()
+
+
+def test_a_batch_reads_only_the_nearby_part_of_the_index(spark, monkeypatch):
+    monkeypatch.setattr(box_join, "task_count", lambda spark: 8)
+    zones = [{"zone_id": i, "geometry": polygon(box(0, i - 1, 1, i, 0.1))} for i in range(40)]
+    index = overlay.index_shapes(frame(spark, "municipalities", zones))
+    with stages_run(spark) as stages:
+        masks = overlay.pixel_masks(frame(spark, "raster_tiles", [tile(1)]), index)
+    assert [mask.zone_id for mask in masks.rows.collect()] == [0]
+    assert sum(stage.inputRecords() for stage in stages) < index.cells.count() / 4
+
+
+def test_soy_counts_choose_deliveries_without_loading_the_bands(spark, tmp_path):
+    rng = random.Random(3)
+    data_dir = write_tables(
+        tmp_path,
+        raster_tiles=[
+            tile(i, size=(256, 256), nir=rng.choices(range(1, 65536), k=256 * 256))
+            for i in range(4)
+        ],
+        municipalities=[{"zone_id": 1, "geometry": polygon(box(0, -4, 4, 0, PIXEL))}],
+        forest_nodes=ALL_SOY_FOREST,
+    )
+    with stages_run(spark) as stages:
+        counts = streams.stream_municipality_soy(spark, data_dir)
+    assert counts.collect() == [(1, 662, 16, 16)]
+    with_bands = [stage for stage in stages if stage.inputBytes() > 4 * 256 * 256]
+    assert sum(stage.shuffleWriteRecords() > 0 for stage in with_bands) == 1, "only the scoring"
+
+
+def test_soy_counts_of_repeated_and_incomplete_rows(spark, tmp_path):
+    area = polygon(box(0, -4, 16, 0, PIXEL))
+    zones = [(1, area), (2, area), (2, area), (None, area), (3, None)]
+    data_dir = write_tables(
+        tmp_path,
+        raster_tiles=[
+            *[tile(1), tile(2, hour=1)] * 2,
+            tile(3, col=1),
+            tile(4, col=1, hour=1, crs=None),
+            tile(5, col=2, cell_name=None, interval_no=None, loaded_at=None),
+            tile(6, col=3, nir=None),
+        ],
+        municipalities=[{"zone_id": zone_id, "geometry": shape} for zone_id, shape in zones],
+        forest_nodes=ALL_SOY_FOREST,
+    )
+    expected = [(1, 662, 32, 32), (2, 662, 64, 64), (1, None, 16, 16), (2, None, 32, 32)]
+    assert Counter(streams.stream_municipality_soy(spark, data_dir).collect()) == Counter(expected)
+
+
 def test_the_mosaic_takes_in_a_few_tiles_at_a_time_on_any_session(spark, tmp_path, monkeypatch):
     def steps_of_small_batches(batches):
         for batch in batches:
