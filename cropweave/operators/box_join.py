@@ -10,6 +10,9 @@ Three things keep a large polygon from becoming a hot key:
 * it is spread over up to ``SHAPE_SPAN`` squared cells;
 * each cell gets only the nearby part of its outline;
 * at the coarsest levels, hosts are repeated over salts and each visitor picks one of them.
+
+A small polygon gains nothing by being cut, as each of its cells would get most of its outline. It
+meets boxes one level up instead, where one copy usually does, unless they crowd the cells there.
 """
 
 from collections.abc import Sequence
@@ -20,13 +23,17 @@ from pyspark.sql import functions as F
 
 from cropweave.functions.common import clamp, computed_once, double, let, struct
 from cropweave.functions.geometry import boxes_meet, common_box, envelope, longer_side
-from cropweave.operators.materialize import join_side, stored
+from cropweave.operators.materialize import checkpointed, join_side, stored
 from cropweave.schema import EXTENT
 from cropweave.session import task_count
 
 FINEST_CELL_DEGREES = 1 / 128
 LEVEL_FACTOR = 16
 SHAPE_SPAN = 32
+# A shape is small if it spans fewer of the finest cells than this, which is twice a cell's reach.
+SMALL_SHAPE_SPAN = 4
+# A small shape is compared with at most about so many boxes a cell to spare copies of its outline.
+MAX_BOXES_PER_CELL = 2**13
 # Shapes live no higher than this level, whose cells are 32 degrees wide.
 TOP_SHAPE_LEVEL = 3
 # Salts per level; the last number also serves all further levels.
@@ -77,7 +84,8 @@ def join_boxes_to_shapes(
     describes the same shape within the box.
     """
     left = boxes.selectExpr("*", f"{plane.home_level(span=1)} AS home")
-    pairs = _join(_box_cells(left, plane), _shape_cells(shapes, plane, _top(left)), plane)
+    right = _raise_small_shapes(_with_home(shapes, plane), boxes, plane)
+    pairs = _join(_box_cells(left, plane), _shape_cells(right, plane, _top(left)), plane)
     return pairs.drop(*_JOIN_COLUMNS)
 
 
@@ -94,10 +102,12 @@ class ShapeIndex:
         A file holds one level of a belt of latitudes. The shapes are dealt to belts before they are
         cut, so their many cells are written once and never shuffled.
         """
+        plane, n_belts = LON_LAT_PLANE, task_count(shapes.sparkSession)
         # The hash lets a heap of shapes on one latitude be split between tasks.
         northwards = F.expr("array_min(flatten(lines).y)"), F.xxhash64(*shapes.columns)
-        belts = shapes.repartitionByRange(task_count(shapes.sparkSession), *northwards)
-        cells = _shape_cells(belts, LON_LAT_PLANE, F.lit(_WORLD_LEVEL))
+        # Spark looks at the rows twice, first to choose the ranges.
+        belts = checkpointed(shapes).repartitionByRange(n_belts, *northwards)
+        cells = _shape_cells(_with_home(belts, plane), plane, F.lit(_WORLD_LEVEL))
         levels = ["left_hosts", "level"]
         ordered = cells.sortWithinPartitions(*levels, "cell_y", "cell_x")
         return cls(stored(ordered, "shape-index", partition_by=levels))
@@ -140,11 +150,12 @@ def join_shapes_to_shapes(shapes: DataFrame, others: DataFrame) -> DataFrame:
 def _box_cells(boxes: DataFrame, plane: Plane) -> DataFrame:
     # Boxes are cheap to repeat on every level; outlines visit only the levels in use.
     stays = _stays(boxes, plane, is_left=True, highest_visit=F.lit(TOP_SHAPE_LEVEL))
-    return _cells(_cells(stays, "y"), "x")
+    # Shapes visit only levels above their own, so none comes to a host on the finest.
+    return _cells(_cells(stays.where("level > 0 OR NOT left_hosts"), "y"), "x")
 
 
 def _shape_cells(shapes: DataFrame, plane: Plane, highest_visit: Column) -> DataFrame:
-    stays = _stays(_with_chains(_with_home(shapes, plane)), plane, False, highest_visit)
+    stays = _stays(_with_chains(shapes), plane, False, highest_visit)
     return _outline_cells(stays).withColumnRenamed("box", "other_box")
 
 
@@ -154,6 +165,15 @@ def _with_home(shapes: DataFrame, plane: Plane) -> DataFrame:
     return boxed.selectExpr("*", f"{home} AS home")
 
 
+def _raise_small_shapes(shapes: DataFrame, boxes: DataFrame, plane: Plane) -> DataFrame:
+    """Move the ``home`` of small shapes to level 1, if no cell there holds too many boxes."""
+    cell = [F.expr(f"floor(box.{axis}min / {plane.cell_size})") for axis in "xy"]
+    counts = boxes.withColumn("level", F.lit(1)).groupBy(*plane.keys, *cell).count()
+    has_room = counts.selectExpr(f"max(count) <= {MAX_BOXES_PER_CELL}").scalar()
+    is_small = F.expr(f"{plane.home_level(SMALL_SHAPE_SPAN)} = 0")
+    return shapes.withColumn("home", F.when(is_small & has_room, 1).otherwise(F.col("home")))
+
+
 def _with_chains(shapes: DataFrame) -> DataFrame:
     """Cut ``lines`` into short ``chains``, each with its own box."""
     chain = let(

@@ -10,6 +10,7 @@ In every function, all columns of ``shapes`` other than ``geometry`` are carried
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +64,10 @@ def usable(shapes: DataFrame) -> DataFrame:
 
 def outlines(shapes: DataFrame) -> DataFrame:
     """The usable shapes, with their rings as ``lines`` in place of ``geometry``."""
-    return spread(usable(shapes)).selectExpr("* EXCEPT (geometry)", f"{geometry.rings()} AS lines")
+    # A further shuffle of every outline pays only if most cores would otherwise stand idle.
+    n_cores = shapes.sparkSession.sparkContext.defaultParallelism
+    shared_out = spread(usable(shapes), enough_files=ceil(n_cores / 2))
+    return shared_out.selectExpr("* EXCEPT (geometry)", f"{geometry.rings()} AS lines")
 
 
 def index_shapes(shapes: DataFrame) -> ShapeIndex:
@@ -136,9 +140,12 @@ def clip_tiles(
     A join would hold a copy of a tile for each of its masks at once, so they reach it in lists.
     """
     key = ", ".join(masks.key)
-    list_no = f"row_number() OVER (PARTITION BY {key} ORDER BY {key}) DIV {MASKS_PER_LIST}"
+    list_no = f"row_number() OVER (PARTITION BY _key_hash ORDER BY {key}) DIV {MASKS_PER_LIST}"
     mask = F.struct(*masks.rows.drop(*masks.key).columns)
-    lists = masks.rows.selectExpr("*", f"{list_no} AS list_no").groupBy(*masks.key, "list_no")
+    # By a floating-point key, Spark would shuffle once to number the masks and again to list them.
+    hashed = masks.rows.withColumn("_key_hash", F.xxhash64(*masks.key))
+    numbered = hashed.selectExpr("*", f"{list_no} AS list_no")
+    lists = numbered.groupBy("_key_hash", *masks.key, "list_no")
     listed = Masks.of(lists.agg(F.collect_list(mask).alias("masks")), masks.key)
     return clipped(bands).expand(masked_tiles(tiles, listed), keep, each="masks")
 

@@ -2,14 +2,16 @@
 
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
 from cropweave.functions import batches, contacts
-from cropweave.operators import fragments, shapes
+from cropweave.operators import box_join, fragments, overlay, shapes
 from cropweave.operators.materialize import BROADCAST_SETTING
 from cropweave.plans import crop_maps, imagery, labels, polygons, zones
+from tests.support.stages import stages_run
 from tests.support.tables import (
     PIXEL,
     assert_matches_sql,
@@ -116,6 +118,78 @@ def test_many_zones_on_one_full_size_tile_are_clipped_a_few_at_a_time(spark, tmp
     assert clipped.groupBy("n_inside").count().collect() == [(256, 64)]
 
 
+def small_zones(spark, n_zones):
+    """Zones that each reach into three by three of the finest cells."""
+    square = polygon(box(0.01, 0.01, 0.03, 0.03))
+    rows = [{"zone_id": i, "geometry": square} for i in range(n_zones)]
+    return frame(spark, "municipalities", rows)
+
+
+def tiles_in_small_zones(spark):
+    return frame(spark, "raster_tiles", [tile(i, col=i, origin=(0.02, 0.02)) for i in range(3)])
+
+
+def outlines_shuffled_per_zone(spark, n_zones=100):
+    with stages_run(spark) as stages:
+        masks = overlay.pixel_masks(tiles_in_small_zones(spark), small_zones(spark, n_zones))
+    assert masks.rows.count() == 3 * n_zones
+    return max(stage.shuffleWriteRecords() for stage in stages) / n_zones
+
+
+def test_the_outline_of_a_small_zone_is_shuffled_once(spark):
+    assert outlines_shuffled_per_zone(spark) == 1
+
+
+def test_small_zones_keep_to_fine_cells_where_tiles_crowd_a_coarse_one(spark, monkeypatch):
+    monkeypatch.setattr(box_join, "MAX_BOXES_PER_CELL", 2)
+    assert outlines_shuffled_per_zone(spark) == 9
+
+
+def test_crowded_cells_change_no_clip(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(box_join, "MAX_BOXES_PER_CELL", 0)
+    query = zones.municipality_clip
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query])
+
+
+def test_outlines_that_keep_half_the_cores_busy_stay_where_they_are(spark, tmp_path, capsys):
+    n_files = (spark.sparkContext.defaultParallelism + 1) // 2
+    writer = small_zones(spark, n_files).coalesce(1).write.option("maxRecordsPerFile", 1)
+    writer.parquet(f"{tmp_path}/zones")
+    outlines = overlay.outlines(spark.read.parquet(f"{tmp_path}/zones"))
+    assert "Exchange" not in plan_of(outlines, capsys)
+
+
+def test_masks_are_listed_in_one_shuffle(spark):
+    tiles = tiles_in_small_zones(spark)
+    masks = overlay.pixel_masks(tiles, small_zones(spark, 100))
+    with stages_run(spark) as stages:
+        overlay.clip_tiles(tiles, masks, keep=["zone_id", "tile_id"])
+    # Measuring the lists sends one total per task.
+    moved = [s.shuffleWriteRecords() for s in stages if s.shuffleWriteRecords() > s.numTasks()]
+    assert moved == [300]
+
+
+def test_clipping_repeated_and_incomplete_rows(spark, tmp_path):
+    top_row = polygon(box(0, -1, 2, 0, PIXEL))
+    areas = [(1, top_row), (1, top_row), (None, top_row), (2, None), (3, polygon())]
+    data_dir = write_tables(
+        tmp_path,
+        raster_tiles=[
+            *[tile(1, size=(2, 2))] * 2,
+            tile(2, size=(2, 2), crs=None),
+            tile(None, size=(2, 2), nir=[7]),
+        ],
+        municipalities=[{"zone_id": zone_id, "geometry": shape} for zone_id, shape in areas],
+    )
+    clipped = zones.municipality_clip(spark, data_dir).collect()
+    assert Counter((row.zone_id, row.tile_id, *row.nir) for row in clipped) == {
+        (1, 1, 1, 1, None, None): 4,
+        (None, 1, 1, 1, None, None): 2,
+        (1, None, 7, None, None, None): 2,
+        (None, None, 7, None, None, None): 1,
+    }
+
+
 @pytest.mark.parametrize(
     ("query", "bands"),
     [
