accuracy_by_interval: shuffle classes instead of bands

Symptom: Once the field masks outgrew the broadcast limit, all eight bands of the covered tiles were shuffled only to be scored.
Evidence: With that limit lowered to 240 KB on 0.01 GB of input, the bands of 3,429 tiles made 17 of the 20 MB shuffled.
Fix: Tiles are scored where they lie and only their classes travel to the masks. Nothing new is broadcast; if not even the masks' key hashes fit, tiles under no field are scored instead of shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 438 -> 389 s, shuffle 2.17 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 175 -> 70 MB; at 6 GB of input CPU 1184 -> 908 s, shuffle 12.60 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 281 -> 281 MB; with hot keys, at 1 GB of input CPU 421 -> 411 s, shuffle 2.17 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 175 -> 70 MB.

@@ -1,4 +1,4 @@
-"""A forest's verdicts within polygons. Only tiles under a polygon are scored, each of them once."""
+"""A forest's verdicts within polygons. Tiles that may lie under one are scored, each once."""
 
 from collections.abc import Sequence
 
@@ -14,11 +14,22 @@ from cropweave.schema import OTHER, SOY
 
 
 def scored_labels(
-    tiles: DataFrame, features: DataFrame, forest: Forest, with_scores: bool = False
+    tiles: DataFrame,
+    features: DataFrame,
+    forest: Forest,
+    with_scores: bool = False,
+    in_place: bool = False,
 ) -> DataFrame:
-    """``interval_no``, ``label``, ``prediction`` and if asked ``score`` of every labelled pixel."""
+    """``interval_no``, ``label``, ``prediction`` and if asked ``score`` of every labelled pixel.
+
+    With ``in_place``, tiles are scored where they lie and their verdicts are shuffled to large
+    masks instead of their bands. If not even the masks' key hashes fit a broadcast, that means
+    scoring the tiles under no feature too.
+    """
     masks = overlay.pixel_masks(tiles, training_shapes(features))
-    scored = score_tiles(overlay.covered_tiles(tiles, masks), forest, with_scores=with_scores)
+    placed = tiles.where(f"{crs.is_placed()} AND n_cols > 0 AND n_rows > 0")
+    covered = overlay.covered_tiles(placed, masks, in_place)
+    scored = score_tiles(covered, forest, with_scores=with_scores)
     verdict = {"prediction": PIXEL_CLASS} | ({"score": PIXEL_SCORE} if with_scores else {})
     inside = overlay.masked_pixels(scored, masks).where(IS_SCORED)
     return inside.selectExpr("interval_no", "label", computed_once(**verdict))

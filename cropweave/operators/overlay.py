@@ -40,21 +40,26 @@ class Masks:
     rows: DataFrame
     key: Sequence[str]
     key_hashes: DataFrame | None = None
+    is_broadcast: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str] = GRID) -> "Masks":
         """Compute and measure the rows."""
         rows, is_small = sized_join_side(rows)
         if is_small:
-            return cls(rows, key)
+            return cls(rows, key, is_broadcast=True)
         hashes, is_small = sized_join_side(rows.select(F.xxhash64(*key).alias("_hash")).distinct())
         return cls(rows, key, hashes if is_small else None)
 
+    def sift(self, tiles: DataFrame) -> DataFrame:
+        """The tiles that ``key_hashes`` does not rule out."""
+        if self.key_hashes is None:
+            return tiles
+        return tiles.join(self.key_hashes, F.xxhash64(*self.key) == F.col("_hash"), "semi")
+
     def join_to(self, tiles: DataFrame, how: str) -> DataFrame:
         """An inner or a semi join of the tiles with the rows."""
-        if self.key_hashes is not None:
-            tiles = tiles.join(self.key_hashes, F.xxhash64(*self.key) == F.col("_hash"), "semi")
-        return tiles.join(self.rows, list(self.key), how)
+        return self.sift(tiles).join(self.rows, list(self.key), how)
 
 
 def usable(shapes: DataFrame) -> DataFrame:
@@ -122,8 +127,13 @@ def rasterize(candidates: DataFrame) -> DataFrame:
     return inside_runs().add_to(candidates).where(_HAS_PIXELS).drop("lines")
 
 
-def covered_tiles(tiles: DataFrame, masks: Masks) -> DataFrame:
-    """The tiles that have a mask, each once. Use it to spare the others costly work."""
+def covered_tiles(tiles: DataFrame, masks: Masks, in_place: bool = False) -> DataFrame:
+    """The tiles that have a mask, each once. Use it to spare the others costly work.
+
+    With ``in_place`` no tile is shuffled, so those that only a shuffle could rule out remain too.
+    """
+    if in_place and not masks.is_broadcast:
+        return masks.sift(tiles)
     return masks.join_to(tiles, "left_semi")
 
 

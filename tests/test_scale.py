@@ -13,6 +13,7 @@ from cropweave.operators.materialize import BROADCAST_SETTING
 from cropweave.plans import crop_maps, imagery, labels, polygons, zones
 from tests.support.stages import stages_run
 from tests.support.tables import (
+    ALL_SOY_FOREST,
     PIXEL,
     assert_matches_sql,
     box,
@@ -235,3 +236,40 @@ def test_tiles_without_a_mask_are_dropped_before_the_shuffle(spark, awkward_dir,
     assert "SortMergeJoin" in plan and "BroadcastHashJoin LeftSemi" in plan
     assert n_band_shuffles(result, capsys) == 1
     assert_matches_sql(result, awkward_dir, STATEMENTS[crop_maps.confusion_matrix])
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [4000, -1])
+def test_accuracy_shuffles_no_band_to_meet_large_masks(
+    spark, awkward_dir, settings, capsys, max_broadcast_bytes
+):
+    settings({BROADCAST_SETTING: max_broadcast_bytes, "spark.sql.autoBroadcastJoinThreshold": -1})
+    result = crop_maps.accuracy_by_interval(spark, awkward_dir)
+    assert "SortMergeJoin" in plan_of(result, capsys)
+    assert n_band_shuffles(result, capsys) == 0
+    assert_matches_sql(result, awkward_dir, STATEMENTS[crop_maps.accuracy_by_interval])
+
+
+def test_accuracy_of_repeated_and_incomplete_rows(spark, tmp_path, nothing_fits_broadcast):
+    top_row = polygon(box(0, -1, 4, 0, PIXEL))
+    data_dir = write_tables(
+        tmp_path,
+        raster_tiles=[
+            *[tile(1)] * 2,
+            tile(2, crs=None),
+            tile(3, nir=None),
+            tile(4, interval_no=None, nir=[1]),
+            tile(5, n_cols=None),
+            tile(6, col=9),
+            tile(7, col=9, n_cols=0),
+        ],
+        field_labels=[
+            *[feature(1, top_row)] * 3,
+            feature(None, top_row, class_code=0),
+            feature(2, top_row, class_code=None),
+            feature(3, None),
+        ],
+        forest_nodes=ALL_SOY_FOREST,
+    )
+    ratios = (3 / 4, 3 / 4, 1.0, 6 / 7)
+    report = crop_maps.accuracy_by_interval(spark, data_dir).collect()
+    assert Counter(report) == Counter([(662, 32, *ratios), (None, 4, *ratios)])
